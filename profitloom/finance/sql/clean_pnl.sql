@@ -1,16 +1,16 @@
 WITH summed AS (
     SELECT pnl_month,
-           coalesce(sum(gross_revenue) FILTER (NOT isnan(gross_revenue)), 0)
+           coalesce(sum(gross_revenue) FILTER (isfinite(gross_revenue)), 0)
                AS gross_revenue,
-           coalesce(sum(total_cogs) FILTER (NOT isnan(total_cogs)), 0)
+           coalesce(sum(total_cogs) FILTER (isfinite(total_cogs)), 0)
                AS total_cogs,
-           coalesce(sum(total_discounts) FILTER (NOT isnan(total_discounts)), 0)
+           coalesce(sum(total_discounts) FILTER (isfinite(total_discounts)), 0)
                AS total_discounts,
-           coalesce(sum(total_shipping) FILTER (NOT isnan(total_shipping)), 0)
+           coalesce(sum(total_shipping) FILTER (isfinite(total_shipping)), 0)
                AS total_shipping,
-           coalesce(sum(total_payment_fees) FILTER (NOT isnan(total_payment_fees)), 0)
+           coalesce(sum(total_payment_fees) FILTER (isfinite(total_payment_fees)), 0)
                AS total_payment_fees,
-           coalesce(sum(actual_net_revenue) FILTER (NOT isnan(actual_net_revenue)), 0)
+           coalesce(sum(actual_net_revenue) FILTER (isfinite(actual_net_revenue)), 0)
                AS actual_net_revenue,
            coalesce(sum(monthly_labor_cost), 0)::BIGINT AS monthly_labor_cost,
            coalesce(sum(warehouse_rent), 0)::BIGINT AS warehouse_rent

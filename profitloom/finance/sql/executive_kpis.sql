@@ -10,9 +10,9 @@ WITH filed AS (
     FROM $monthly_operating_profit),
 products AS (
     SELECT count(*) AS sku_rows,
-           coalesce(sum(if(isnan(total_revenue), NULL, total_revenue)), 0) AS sku_total_revenue,
+           coalesce(sum(if(isfinite(total_revenue), total_revenue, NULL)), 0) AS sku_total_revenue,
            coalesce(sum(total_units_sold), 0)::BIGINT AS sku_total_units,
-           100 * coalesce(sum(if(isnan(total_revenue), NULL, total_revenue))
+           100 * coalesce(sum(if(isfinite(total_revenue), total_revenue, NULL))
                               FILTER (lower(eco_friendly) IN ('true', '1', 'yes')), 0)
                / nullif(sku_total_revenue, 0) AS eco_revenue_share_pct
     FROM sku_catalog),

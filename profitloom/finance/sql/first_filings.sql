@@ -1,11 +1,11 @@
 -- The first filing of each month, with NaN as null, and how often the month was filed.
 SELECT * REPLACE (
-           if(isnan(gross_revenue), NULL, gross_revenue) AS gross_revenue,
-           if(isnan(total_cogs), NULL, total_cogs) AS total_cogs,
-           if(isnan(total_discounts), NULL, total_discounts) AS total_discounts,
-           if(isnan(total_shipping), NULL, total_shipping) AS total_shipping,
-           if(isnan(total_payment_fees), NULL, total_payment_fees) AS total_payment_fees,
-           if(isnan(actual_net_revenue), NULL, actual_net_revenue) AS actual_net_revenue),
+           if(isfinite(gross_revenue), gross_revenue, NULL) AS gross_revenue,
+           if(isfinite(total_cogs), total_cogs, NULL) AS total_cogs,
+           if(isfinite(total_discounts), total_discounts, NULL) AS total_discounts,
+           if(isfinite(total_shipping), total_shipping, NULL) AS total_shipping,
+           if(isfinite(total_payment_fees), total_payment_fees, NULL) AS total_payment_fees,
+           if(isfinite(actual_net_revenue), actual_net_revenue, NULL) AS actual_net_revenue),
        count(*) OVER (PARTITION BY pnl_month) AS filings
 FROM monthly_pnl
 WHERE pnl_month IS NOT NULL

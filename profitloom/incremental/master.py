@@ -65,6 +65,8 @@ class StoredMaster:
             load_id, ledger = last_load + 1, ledger.where(F.col("row_id") > loaded_up_to)
         newest = ledger.agg(F.max("row_id")).first()[0]
         if newest is None:
+            if not marks:
+                self.write_load(master_rows(valid_lines(ledger), customers, products), load_id)
             log.info("The master table is up to date")
             return False
         lines = valid_lines(ledger.where(F.col("row_id") <= newest))

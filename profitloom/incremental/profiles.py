@@ -35,6 +35,10 @@ class StoredProfiles:
         self._reports = join_path(path, "reports")
         self._table = StateTable(spark, join_path(path, "profiles"), _newest_versions)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self._table.next_batch() == 0
+
     def read(self) -> DataFrame:
         """The current profiles, with whether and by which file each one was changed."""
         change_kind = (

@@ -1,6 +1,6 @@
 WITH entries AS (
     SELECT left(spend_month, 7) AS spend_month, trim(channel, $WHITE_SPACE) AS label,
-           if(isnan(ad_spend), NULL, ad_spend) AS amount
+           if(isfinite(ad_spend), ad_spend, NULL) AS amount
     FROM marketing_spend
     WHERE spend_month IS NOT NULL)
 SELECT spend_month, coalesce(sum(amount), 0) AS marketing_spend,

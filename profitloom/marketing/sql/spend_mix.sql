@@ -1,5 +1,5 @@
 WITH channels AS (
-    SELECT channel, coalesce(sum(if(isnan(ad_spend), NULL, ad_spend)), 0) AS total_ad_spend
+    SELECT channel, coalesce(sum(if(isfinite(ad_spend), ad_spend, NULL)), 0) AS total_ad_spend
     FROM marketing_spend
     WHERE channel IS NOT NULL
     GROUP BY channel)

@@ -67,7 +67,8 @@ def candidates(
     tastes = owned.groupBy("customer_id", "shelf").agg(F.sum(F.size("taken")).alias("owned"))
 
     reach = F.least(F.col("front") + F.col("owned") + count - 1, "back")
-    weight = F.when(F.col("shelf") == _STORE, _PRIOR_PRODUCTS).otherwise(F.col("owned"))
+    own_taste = F.when(F.col("shelf") != _STORE, ratio("owned", "sales")).otherwise(0.0)
+    affinity = own_taste + _PRIOR_PRODUCTS / max(1, history.count())
     page_numbers = F.sequence(F.floor(F.col("front") / page_size), F.floor(reach / page_size))
     pages = lookup(tastes, extents, "shelf", spread_by=["customer_id"], probe=owned).withColumn(
         "page", F.explode(page_numbers)
@@ -76,7 +77,7 @@ def candidates(
     searched = F.sequence(F.greatest(page_start, "front"), F.least(page_start + page_size - 1, reach))
     free = F.slice(F.coalesce(F.array_except(searched, "taken"), searched), 1, count)
     offers = pages.join(owned, ["customer_id", "shelf", "page"], "left").select(
-        "customer_id", (weight / F.col("sales")).alias("affinity"), F.explode(free).alias("slot")
+        "customer_id", affinity.alias("affinity"), F.explode(free).alias("slot")
     )
     return lookup(offers, shelves, "slot", spread_by=["customer_id"], how="inner").select(
         "customer_id",

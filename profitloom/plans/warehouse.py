@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ def _ensure_warehouse(spark: SparkSession, warehouse: str, location: str) -> str
         raise ValueError(f"A warehouse name has only letters, digits and underscores: {warehouse!r}")
     escaped = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{warehouse}` LOCATION '{escaped}'")
-    return spark.catalog.getDatabase(warehouse).locationUri
+    return unquote(spark.catalog.getDatabase(warehouse).locationUri)
 
 
 def warehouse_load(

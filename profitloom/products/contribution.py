@@ -10,7 +10,7 @@ from profitloom.functions.numbers import or_zero, total
 from profitloom.operators.ranking import Ranking, rank_all, share_of_rows, top_rows
 from profitloom.products.rate_card import apply_fees
 
-WORST_FIRST = ("contribution_proxy", "product_id", "storage_burden")
+WORST_FIRST = ("contribution_proxy", "product_id", "storage_burden", "applied_storage_fee_per_unit")
 FEE_SCENARIOS = {"half": 0.5, "base": 1.0, "double": 2.0}
 CUT_PERCENTAGES = (10, 20, 30)
 
@@ -46,7 +46,7 @@ def storage_total(contributions: DataFrame) -> DataFrame:
 def risk_list(contributions: DataFrame, count: int = 10) -> DataFrame:
     """The products that contribute least, numbered by ``risk_rank``."""
     shown = ["product_id", "category", "contribution_proxy", "return_rate", "storage_burden"]
-    return top_rows(contributions.select(*shown), WORST_FIRST, count, "risk_rank")
+    return top_rows(contributions, WORST_FIRST, count, "risk_rank").select("risk_rank", *shown)
 
 
 def delisted_products(contributions: DataFrame, assumptions: Assumptions = DEFAULTS) -> Ranking:

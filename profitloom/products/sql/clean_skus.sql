@@ -2,10 +2,10 @@ WITH typed AS (
     SELECT product_id, category,
            CASE WHEN color NOT IN $MISSING_MARKERS THEN color END AS color,
            CASE eco_friendly WHEN 'True' THEN true WHEN 'False' THEN false END AS eco_friendly,
-           if(isnan(total_revenue), NULL, total_revenue) AS total_revenue, total_units_sold,
-           if(isnan(gross_margin), NULL, gross_margin) AS gross_margin_pct, average_days_in_inventory,
-           if(isnan(return_rate), NULL, return_rate) AS return_rate,
-           if(isnan(storage_cost_per_unit), NULL, storage_cost_per_unit) AS storage_cost_per_unit
+           if(isfinite(total_revenue), total_revenue, NULL) AS total_revenue, total_units_sold,
+           if(isfinite(gross_margin), gross_margin, NULL) AS gross_margin_pct, average_days_in_inventory,
+           if(isfinite(return_rate), return_rate, NULL) AS return_rate,
+           if(isfinite(storage_cost_per_unit), storage_cost_per_unit, NULL) AS storage_cost_per_unit
     FROM sku_catalog)
 SELECT *, storage_cost_per_unit * average_days_in_inventory AS inventory_cost_burden,
        coalesce(average_days_in_inventory > 60 AND gross_margin_pct < 0.5, false) AS is_dead_stock

@@ -1,12 +1,12 @@
 WITH products AS (
-    SELECT product_id, category, if(isnan(storage_cost_per_unit), NULL, storage_cost_per_unit) AS own_fee,
+    SELECT product_id, category, if(isfinite(storage_cost_per_unit), storage_cost_per_unit, NULL) AS own_fee,
            CASE WHEN lower(eco_friendly) IN ('true', '1', 'yes') THEN 'Eco-Friendly'
                 ELSE 'Standard' END AS handling_type
     FROM sku_catalog),
 matched AS (
     SELECT product_id, p.handling_type, own_fee,
-           min(if(isnan(monthly_storage_fee_per_unit), NULL, monthly_storage_fee_per_unit)) AS card_fee,
-           count(DISTINCT if(isnan(monthly_storage_fee_per_unit), NULL, monthly_storage_fee_per_unit)) AS card_fee_count
+           min(if(isfinite(monthly_storage_fee_per_unit), monthly_storage_fee_per_unit, NULL)) AS card_fee,
+           count(DISTINCT if(isfinite(monthly_storage_fee_per_unit), monthly_storage_fee_per_unit, NULL)) AS card_fee_count
     FROM products p
     LEFT JOIN rate_card c
       ON lower(trim(p.category, $WHITE_SPACE)) = lower(trim(c.category, $WHITE_SPACE))

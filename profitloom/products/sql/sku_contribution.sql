@@ -4,7 +4,7 @@ WITH products AS (
                 ELSE 'Standard' END AS handling_type
     FROM $clean_skus s JOIN sku_catalog raw USING (product_id))
 SELECT product_id, category, handling_type,
-       coalesce(if(isnan(monthly_storage_fee_per_unit), NULL, monthly_storage_fee_per_unit), storage_cost_per_unit, 0)
+       coalesce(if(isfinite(monthly_storage_fee_per_unit), monthly_storage_fee_per_unit, NULL), storage_cost_per_unit, 0)
            AS applied_storage_fee_per_unit,
        coalesce(return_rate, 0) AS return_rate,
        coalesce(total_revenue * gross_margin_pct, 0) AS gross_margin_value,

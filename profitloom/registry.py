@@ -1,26 +1,33 @@
-"""Every job that takes a session and an input folder, by name."""
+"""Every job by name. A public function in one of these modules is a job."""
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from types import ModuleType
 
 from profitloom.customers import queries as customers
 from profitloom.finance import queries as finance
 from profitloom.fulfillment import queries as fulfillment
+from profitloom.incremental import jobs as incremental
 from profitloom.marketing import queries as marketing
 from profitloom.master import queries as master
 from profitloom.models import queries as models
 from profitloom.plans import etl, reporting, warehouse
 from profitloom.products import queries as products
 from profitloom.sources import queries as sources
+from profitloom.streaming import jobs as streaming
+
+
+def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
 
-_RUNS = (etl, reporting, warehouse)
-_QUERIES = (sources, master, finance, fulfillment, products, marketing, customers, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (*_RUNS, *_QUERIES)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+FULL_RUNS = _jobs_in(etl, reporting, warehouse)
+QUERIES = _jobs_in(sources, master, finance, fulfillment, products, marketing, customers, models)
+JOBS = FULL_RUNS | QUERIES
+LOADS = _jobs_in(incremental)
+STREAMS = _jobs_in(streaming)

@@ -28,12 +28,11 @@ class DatabaseFiles:
     open a file in HDFS or an object store, so there each task loads one whole file of up to 2 GB.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._path = path
-        self._mounted = hadoop_path(spark, path)[0].getUri().getScheme() == "file"
+    def __init__(self, spark: SparkSession, path: str, in_place: bool = True):
+        self._in_place = in_place and hadoop_path(spark, path)[0].getUri().getScheme() == "file"
         uri = F.col("_metadata.file_path")
         self._files = spark.read.load(path, "binaryFile").select(
-            uri.alias("file_name"), (uri if self._mounted else F.col("content")).alias("database")
+            uri.alias("file_name"), (uri if self._in_place else F.col("content")).alias("database")
         )
 
     @cached_property
@@ -77,7 +76,7 @@ class DatabaseFiles:
 
         columns = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in kinds.items())
         schema = f"_file string, _rowid bigint, {columns}"
-        if not self._mounted:
+        if not self._in_place:
             return decode_rows(self._files, fetch_whole, schema)
         ranges_schema = "file_name string, database string, first bigint, last bigint"
         ranges = materialize(decode_rows(self._files, plan, ranges_schema), "row-ranges")

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from profitloom.sources.schemas import LEDGER
 from profitloom.storage.files import join_path
 
+FILES_PER_BATCH = 1_000
+
 # State that never expires outgrows the heap, so it goes to RocksDB unless the session says where.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +30,7 @@ class LedgerFeed:
 
     spark: SparkSession
     folder: str
-    files_per_batch: int = 1_000
+    files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
 
     def stream(self) -> DataFrame:

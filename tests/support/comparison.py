@@ -1,5 +1,6 @@
 """Comparing a Spark result with a SQL statement that DuckDB runs on the same tables."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -64,3 +65,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path, name:
         schema = list(zip(expected.columns, kinds))
         assert actual.dtypes == schema, f"{actual.dtypes} != {schema}"
         assert_rows(actual, expected.fetchall(), ROUNDED_COLUMNS.get(name))
+
+
+def read_csv_report(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV export in file order, as another team's tool would read them."""
+    records = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records

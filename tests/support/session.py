@@ -1,0 +1,24 @@
+"""Temporary changes to the session, and looks at its plans."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan, as ``explain`` prints it."""
+    explainer = frame.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(frame._jdf.queryExecution(), "formatted")
