@@ -29,15 +29,12 @@ def account_groups(profiles: DataFrame) -> DataFrame:
     shared = holders.where(F.col("holders") > 1).drop("holders")
     links = lookup(traces, shared, "trace", spread_by=["node"], how="inner")
 
-    members = accounts.join(connected_components(links, "node", "hub"), "node", "left").select(
-        "node", "is_fraud", F.coalesce("component", "node").alias("component")
-    )
-    groups = describe_components(
-        members, group_size=F.count("*"), locked_in_group=F.count_if("is_fraud")
-    )
-    return groups.select(
+    frauds = accounts.where("is_fraud").select("node", "is_fraud")
+    members = connected_components(links, "node", "hub").join(frauds, "node", "left")
+    groups = describe_components(members, size=F.count("*"), frauds=F.count("is_fraud"))
+    return accounts.join(groups.drop("is_fraud"), "node", "left").select(
         F.col("node").alias("profile_key"),
-        F.col("component").alias("group_key"),
-        "group_size",
-        "locked_in_group",
+        F.coalesce("component", "node").alias("group_key"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
+        F.coalesce("frauds", F.col("is_fraud").cast("bigint")).alias("locked_in_group"),
     )

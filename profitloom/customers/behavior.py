@@ -7,28 +7,25 @@ from profitloom.functions.dates import elapsed_days, month_key
 from profitloom.functions.numbers import total
 from profitloom.master.ledger import buyer_lines
 from profitloom.master.profiles import buyer_profiles
+from profitloom.operators.joins import with_scalars
 
 DAYS_PER_MONTH = 30.4
 
 
 def buyer_revenue(lines: DataFrame) -> DataFrame:
-    """Each buyer's ``revenue``; one shuffle cheaper than `buyer_totals`."""
+    """Each buyer's ``revenue``; one shuffle cheaper than `customer_totals`."""
     return buyer_lines(lines).groupBy("customer_id").agg(total("line_revenue").alias("revenue"))
 
 
-def buyer_totals(lines: DataFrame) -> DataFrame:
-    """Each buyer's orders, revenue, and first and last date. Lines without an id are one order.
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Orders, revenue, and first and last date by ``customer_id``; null order ids are one order.
 
     Summing by order first spreads a very busy account over all tasks.
     """
-    orders = (
-        buyer_lines(lines)
-        .groupBy("customer_id", "order_id")
-        .agg(
-            F.sum("line_revenue").alias("revenue"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    orders = lines.groupBy("customer_id", "order_id").agg(
+        F.sum("line_revenue").alias("revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
@@ -38,8 +35,18 @@ def buyer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_days_idle(totals: DataFrame) -> DataFrame:
+    """Add the days from each buyer's ``last_order_date`` to the last of all.
+
+    The row of the lines without a buyer counts toward that last date, and is then left out.
+    """
+    dated = with_scalars(totals, totals.agg(F.max("last_order_date").alias("latest")))
+    idle = elapsed_days("last_order_date", "latest").alias("days_idle")
+    return dated.where(F.col("customer_id").isNotNull()).select(*totals.columns, idle)
+
+
 def with_habits(totals: DataFrame) -> DataFrame:
-    """Add order value, purchase frequency, repeat status and cohort to `buyer_totals`."""
+    """Add order value, purchase frequency, repeat status and cohort to `customer_totals`."""
     orders = F.col("order_count")
     active_days = elapsed_days("first_order_date", "last_order_date") + 1
     active_months = F.greatest(active_days / DAYS_PER_MONTH, F.lit(1.0))
@@ -55,7 +62,7 @@ def with_habits(totals: DataFrame) -> DataFrame:
 
 def purchase_behavior(lines: DataFrame) -> DataFrame:
     """One row per buyer with their totals and habits."""
-    return with_habits(buyer_totals(lines))
+    return with_habits(customer_totals(buyer_lines(lines)))
 
 
 def with_profiles(buyers: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+-- A comparison of the buyers that each channel won in each month.
 SELECT cohort_month, acquisition_channel, count(DISTINCT customer_id) AS customers,
        avg(order_count) AS avg_orders, avg(revenue) AS avg_revenue,
        avg(projected_ltv) AS avg_projected_ltv

@@ -1,3 +1,4 @@
+-- Retention laid out with one row per cohort and a column for each of its first 24 months.
 WITH cohorts AS (
     SELECT cohort_month, cohort_size, map(list(months_later), list(customers_active)) AS active,
            date_diff('month', (cohort_month || '-01')::DATE,

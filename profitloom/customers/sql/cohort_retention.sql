@@ -1,3 +1,4 @@
+-- How many customers of each first-order month come back in each later month.
 WITH dated AS (
     SELECT customer_id, order_date, min(order_date) OVER (PARTITION BY customer_id) AS started
     FROM $clean_transactions),

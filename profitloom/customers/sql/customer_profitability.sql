@@ -1,3 +1,4 @@
+-- Which buyers are profitable, and how concentrated the profit is.
 WITH buyers AS (
     SELECT customer_id, count(*) AS line_count,
            coalesce(sum(round_even(line_margin * 100, 0)), 0)::BIGINT AS margin_cents

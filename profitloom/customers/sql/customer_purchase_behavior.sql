@@ -1,3 +1,4 @@
+-- Each buyer's orders, revenue, frequency and cohort, from a ledger of any layout.
 SELECT customer_id, count(DISTINCT order_id) + max((order_id IS NULL)::INT) AS order_count,
        coalesce(sum(line_revenue), 0) AS revenue,
        min(order_date) AS first_order_date, max(order_date) AS last_order_date,

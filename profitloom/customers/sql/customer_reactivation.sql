@@ -1,4 +1,6 @@
-WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM $buyer_lines),
+-- Each month's buyers as new, retained, reactivated or lapsed, to explain flat retention.
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM $buyer_lines),
 steps AS (SELECT m, lag(m) OVER (PARTITION BY customer_id ORDER BY m) AS previous FROM active),
 flows AS (
     SELECT m, count(*) AS active_customers, count(*) FILTER (previous IS NULL) AS new_customers,

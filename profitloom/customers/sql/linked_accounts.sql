@@ -1,3 +1,4 @@
+-- Profiles grouped by shared addresses and ad clicks, to expose duplicates and fraud rings.
 WITH RECURSIVE traces AS (
     SELECT profile_key, 'address' AS kind, last_login_ip AS trace FROM $flat_profiles
     UNION ALL

@@ -1,3 +1,4 @@
+-- The lifetime value projected at signup against the revenue that customers really brought.
 SELECT utm_medium AS acquisition_channel, tier AS customer_tier, count(*) AS profile_count,
        count(customer_id) AS buying_profiles, avg(projected_ltv) AS avg_projected_ltv,
        avg(coalesce(revenue, 0)) AS avg_realized_revenue,

@@ -1,3 +1,4 @@
+-- High-value buyers who have gone quiet, with their favorite category.
 WITH lines AS (
     SELECT *, coalesce(round_even(line_revenue * 100, 0), 0)::BIGINT AS cents FROM $buyer_lines),
 buyers AS (

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.customers.behavior import buyer_revenue
-from profitloom.functions.dates import elapsed_days
+from profitloom.customers.behavior import buyer_revenue, with_days_idle
 from profitloom.functions.numbers import or_zero, to_cents
-from profitloom.master.ledger import buyer_lines
+from profitloom.master.ledger import buyer_lines, normalize_ids
 from profitloom.master.profiles import buyer_profiles
 from profitloom.operators.joins import with_scalars
 from profitloom.operators.ranking import rank_all, share_of_rows
+from profitloom.storage.workspace import materialize
 
 
 def profit_ranking(lines: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def profit_ranking(lines: DataFrame) -> DataFrame:
 
 def _spending_with_favorite(lines: DataFrame) -> DataFrame:
     categories = (
-        buyer_lines(lines)
+        normalize_ids(lines)
         .groupBy("customer_id", "category")
         .agg(F.sum(to_cents("line_revenue")).alias("cents"), F.max("order_date").alias("latest"))
     )
@@ -42,17 +42,13 @@ def lapsed_top_buyers(
     lines: DataFrame, profiles: DataFrame, top_share: float = 0.2, min_days_idle: int = 90
 ) -> DataFrame:
     """The top spenders, ties included, who have gone quiet and have no locked profile."""
+    buyers = with_days_idle(materialize(_spending_with_favorite(lines), "spending"))
     order = [F.desc("revenue_cents"), "customer_id"]
-    ranking = rank_all(_spending_with_favorite(lines), order, "place")
-    is_top = F.col("place") <= share_of_rows(ranking.size, top_share)
-    marks = ranking.rows.agg(
-        F.min(F.when(is_top, F.col("revenue_cents"))).alias("bar"),
-        F.max("last_order_date").alias("latest"),
-    )
+    ranking = rank_all(buyers.select("revenue_cents", "customer_id"), order, "place")
+    last_of_top = ranking.rows.where(F.col("place") == share_of_rows(ranking.size, top_share))
     locked = buyer_profiles(profiles, "is_locked").where("is_locked").distinct()
     return (
-        with_scalars(ranking.rows, marks)
-        .withColumn("days_idle", elapsed_days("last_order_date", "latest"))
+        with_scalars(buyers, last_of_top.select(F.col("revenue_cents").alias("bar")))
         .where((F.col("revenue_cents") >= F.col("bar")) & (F.col("days_idle") >= min_days_idle))
         .join(locked, "customer_id", "anti")
         .select("customer_id", "revenue_cents", "last_order_date", "days_idle", "favorite_category")

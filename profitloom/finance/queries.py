@@ -52,6 +52,16 @@ def monthly_merged_table(
     return publish(merged, "monthly_merged_table", output_dir)
 
 
+def period_ebitda(
+    spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Net revenue, and profit after marketing and storage, over all filed months."""
+    sources = Sources(spark, data_dir)
+    contributions = product_contributions(sources.catalog, sources.rate_card, assumptions)
+    merged = board.merged_months(sources.pnl, sources.spend, contributions, channels=())
+    return pnl.period_totals(merged)
+
+
 def board_summary(
     spark: SparkSession,
     data_dir: str,

@@ -1,3 +1,4 @@
+-- The months with the highest and the lowest operating profit.
 WITH rated AS (
     SELECT pnl_month, estimated_operating_profit
     FROM $monthly_operating_profit

@@ -1,3 +1,4 @@
+-- The period's profit and the two savings levers.
 SELECT count(*) AS pnl_months,
        coalesce(sum(actual_net_revenue), 0) AS total_net_revenue,
        coalesce(sum(ebitda_proxy), 0) AS total_ebitda_proxy,

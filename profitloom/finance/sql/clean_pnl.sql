@@ -1,3 +1,4 @@
+-- The monthly EBITDA waterfall and cost rates, with all filings of a month summed.
 WITH summed AS (
     SELECT pnl_month,
            coalesce(sum(gross_revenue) FILTER (isfinite(gross_revenue)), 0)

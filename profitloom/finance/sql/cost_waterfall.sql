@@ -1,3 +1,4 @@
+-- Where each year's gross revenue goes on the way to EBITDA, without counting it twice.
 WITH years AS (
     SELECT left(pnl_month, 4) AS pnl_year, coalesce(sum(f.gross_revenue), 0) AS gross,
            [sum(f.total_cogs), sum(f.total_discounts), sum(f.total_shipping),

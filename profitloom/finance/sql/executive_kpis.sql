@@ -1,3 +1,4 @@
+-- One row of headline figures on profit, the catalog and the customer base.
 WITH filed AS (
     SELECT (SELECT count(*) FROM monthly_pnl) AS pnl_rows_raw,
            count(*) AS pnl_months_clean,

@@ -1,3 +1,4 @@
+-- Revenue, margin, shipping and returns by category, region and carrier, with subtotals.
 WITH labelled AS (
     SELECT coalesce(category, '(none)') AS c, coalesce(ship_region, '(none)') AS r,
            coalesce(shipping_provider, '(none)') AS p, *

@@ -1,3 +1,4 @@
+-- The monthly profit after marketing spend and allocated storage cost.
 WITH joined AS (
     SELECT f.* EXCLUDE (line_no, filings),
            (SELECT sum(storage_burden) FROM $sku_contribution) * gross_revenue

@@ -1,3 +1,4 @@
+-- Monthly revenue and costs rebuilt from the ledger, against each month's first filing.
 WITH rebuilt AS (
     SELECT order_month,
            [coalesce(sum(line_revenue), 0), coalesce(sum(line_cogs), 0),

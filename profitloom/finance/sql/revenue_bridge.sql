@@ -1,3 +1,4 @@
+-- Each month's change in revenue, explained by range, volume and price.
 WITH sales AS (
     SELECT product_id, date_trunc('month', order_date) AS m, sum(quantity) AS units,
            sum(line_revenue) AS amount, amount / units AS price

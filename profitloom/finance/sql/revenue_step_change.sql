@@ -14,8 +14,10 @@ series AS (
 splits AS (
     SELECT label, dates[k + 1] AS change_day, amounts[:k] AS earlier, amounts[k + 1:] AS later
     FROM (SELECT *, unnest(range(28, len(amounts) - 27)) AS k FROM series))
-SELECT label AS category, change_day, list_avg(earlier) AS mean_before, list_avg(later) AS mean_after
+SELECT label AS category, change_day,
+       list_avg(earlier) AS mean_before, list_avg(later) AS mean_after
 FROM splits
 QUALIFY row_number() OVER (
     PARTITION BY label
-    ORDER BY list_var_pop(earlier) * len(earlier) + list_var_pop(later) * len(later), change_day) = 1
+    ORDER BY list_var_pop(earlier) * len(earlier) + list_var_pop(later) * len(later),
+             change_day) = 1

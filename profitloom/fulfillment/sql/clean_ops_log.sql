@@ -1,3 +1,4 @@
+-- Labor, rent, orders, incidents and handling times of the warehouse per month.
 SELECT ops_month,
        coalesce(sum(labor_cost), 0)::BIGINT AS total_labor_cost,
        max(warehouse_rent) AS warehouse_rent,

@@ -1,3 +1,4 @@
+-- Labor cost per order by supervisor and month, to see whether inefficiency drives cost.
 WITH worked AS (
     SELECT ops_month, supervisor, sum(labor_cost)::BIGINT AS labor,
            sum(orders_processed)::BIGINT AS handled,

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from profitloom.functions import ColumnOrName, as_column
-from profitloom.functions.text import SPACE
+from profitloom.functions.text import SPACE, strip
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"
 
@@ -21,6 +21,16 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return iso_date_text(text).try_cast("timestamp_ntz")
 
 
+def parse_in_format(text: ColumnOrName, pattern: str) -> Column:
+    """Parse a timestamp by a Spark datetime pattern, giving null if it doesn't fit.
+
+    ``try_to_timestamp`` would apply the session's zone and ``to_timestamp_ntz`` fails on bad text
+    in ANSI mode, so the JSON parser, which does neither, is put to work.
+    """
+    quoted = F.to_json(F.array(strip(text)))
+    return F.get(F.from_json(quoted, "array<timestamp_ntz>", {"timestampNTZFormat": pattern}), 0)
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a zone-less literal."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

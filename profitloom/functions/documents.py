@@ -11,7 +11,8 @@ from profitloom.functions.text import SPACE, ascii_lower
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_LOG_PIECE = rf"(?:\A|\|){SPACE}*+([^|=]*[^|={SPACE}]){SPACE}*+={SPACE}*+([^|]*[^|{SPACE}])"
+_LOG_VALUE = rf"{SPACE}*+={SPACE}*+([^|]*[^|{SPACE}])"
+_LOG_PIECE = rf"(?:\A|\|){SPACE}*+([^|=]*[^|={SPACE}]){_LOG_VALUE}"
 
 
 def schema_of_paths(leaves: Mapping[str, DataType]) -> StructType:
@@ -55,3 +56,9 @@ def log_keys(log: ColumnOrName) -> Column:
 def log_values(log: ColumnOrName) -> Column:
     """The stripped values that belong to `log_keys`, position by position."""
     return F.reverse(F.regexp_extract_all(log, F.lit(_LOG_PIECE), 2))
+
+
+def log_value(log: ColumnOrName, key: str) -> Column:
+    """The last value of one key, or null, found without taking the whole log apart."""
+    pattern = rf"(?i)(?:\A|\|){SPACE}*+\Q{key}\E{_LOG_VALUE}"
+    return F.try_element_at(F.regexp_extract_all(log, F.lit(pattern), 1), F.lit(-1))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.functions.numbers import total
-from profitloom.master.ledger import valid_lines
 from profitloom.master.table import master_rows
 from profitloom.storage.files import create_marker, exists, join_path, list_names
 
@@ -66,11 +65,11 @@ class StoredMaster:
         newest = ledger.agg(F.max("row_id")).first()[0]
         if newest is None:
             if not marks:
-                self.write_load(master_rows(valid_lines(ledger), customers, products), load_id)
+                self.write_load(master_rows(ledger, customers, products), load_id)
             log.info("The master table is up to date")
             return False
-        lines = valid_lines(ledger.where(F.col("row_id") <= newest))
-        self.write_load(master_rows(lines, customers, products), load_id)
+        arrived = ledger.where(F.col("row_id") <= newest)
+        self.write_load(master_rows(arrived, customers, products), load_id)
         create_marker(self._spark, join_path(self._progress, f"{load_id:012d}_{newest}"))
         log.info("Load %d brought the master table up to row %d", load_id, newest)
         return True

@@ -56,8 +56,8 @@ class StoredProfiles:
     def store_originals(self, profiles: DataFrame) -> None:
         """Store the profiles that the exports are changes to."""
         undated = {name: F.lit(None).cast(kind) for name, kind in _RECENCY.items()}
-        originals = flatten_profiles(profiles, *ATTRIBUTES).withColumns(undated)
-        self._table.merge(originals.withColumn("is_original", F.lit(True)), self._table.next_batch())
+        originals = flatten_profiles(profiles, *ATTRIBUTES).withColumn("is_original", F.lit(True))
+        self._table.merge(originals.withColumns(undated), self._table.next_batch())
 
     def merge_exports(self, exports: DataFrame) -> None:
         """Apply export files. Incomplete ones are skipped whole, and listed under ``reports``."""

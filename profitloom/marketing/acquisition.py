@@ -4,14 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.assumptions import DEFAULTS, Assumptions
-from profitloom.functions.dates import month_prefix
+from profitloom.functions.dates import month_index, month_prefix
 from profitloom.functions.numbers import HALF_CENT, or_zero, percent, ratio, round_half_even, total
-from profitloom.functions.text import strip_to_null
+from profitloom.functions.text import fold_label, strip_to_null
 from profitloom.marketing.spend import spend_by_channel, spent
 from profitloom.master.ledger import buyer_lines
 from profitloom.master.profiles import buyer_profiles
+from profitloom.operators.joins import side_by_side
 from profitloom.sources.keyed_json import flatten_profiles
 
+_COHORT = ["month_key", "channel"]
+
 
 def _customers_won() -> list[Column]:
     return [
@@ -45,19 +48,56 @@ def most_efficient_first() -> list[Column]:
     return [F.desc_nulls_last("ltv_to_cac"), F.asc("channel")]
 
 
-def monthly_efficiency(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
-    """CAC and LTV per month and channel. A buyer counts in the month of their first order."""
-    keys = ["month_key", "channel"]
-    channel = strip_to_null("channel").alias("channel")
+def _monthly_budgets(spend: DataFrame) -> DataFrame:
     month = month_prefix(strip_to_null("spend_month")).alias("month_key")
-    budgets = spend.groupBy(month, channel).agg(spent().alias("spend"))
+    budgets = spend.groupBy(month, strip_to_null("channel").alias("channel"))
+    return budgets.agg(spent().alias("spend")).dropna(subset=_COHORT)
 
-    starts = buyer_lines(lines).groupBy("customer_id").agg(F.min("order_month").alias("month_key"))
-    signups = buyer_profiles(profiles, "projected_ltv", channel="acq_channel")
-    won = starts.join(signups, "customer_id").groupBy("month_key", channel).agg(*_customers_won())
 
-    both = budgets.dropna(subset=keys).join(won.dropna(subset=keys), keys, "full")
-    return _with_unit_economics(both, "spend")
+def _signups(profiles: DataFrame, *attributes: str) -> DataFrame:
+    flat = buyer_profiles(profiles, *attributes, channel="acq_channel")
+    return flat.withColumn("channel", strip_to_null("channel")).dropna(subset="channel")
+
+
+def monthly_efficiency(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """CAC and LTV per month and channel. A buyer counts in the month of their first order."""
+    starts = buyer_lines(lines).groupBy("customer_id").agg(F.min("order_month").alias("month_key"))
+    newcomers = starts.join(_signups(profiles, "projected_ltv"), "customer_id")
+    won = newcomers.groupBy(*_COHORT).agg(*_customers_won())
+    return _with_unit_economics(_monthly_budgets(spend).join(won, _COHORT, "full"), "spend")
+
+
+def payback_times(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each month's spend in a channel, when the buyers it won had earned it back in margin.
+
+    Unlike LTV to CAC, this rests on real orders. ``payback_months`` is 0 if that happened within
+    the month itself, and null if it hasn't happened yet.
+    """
+    earnings = (
+        buyer_lines(lines)
+        .groupBy("customer_id", "order_month")
+        .agg(total("line_margin").alias("margin"))
+        .withColumn("month_key", F.min("order_month").over(Window.partitionBy("customer_id")))
+    )
+    age = month_index("order_month") - month_index("month_key")
+    cohorts = (
+        earnings.join(_signups(profiles).distinct(), "customer_id")
+        .groupBy(*_COHORT, age.alias("age"))
+        .agg(F.count("*").alias("buyers"), F.sum("margin").alias("margin"))
+        .withColumn("earned", F.sum("margin").over(Window.partitionBy(*_COHORT).orderBy("age")))
+    )
+    paid = _monthly_budgets(spend).where(F.col("spend") >= HALF_CENT)
+    return (
+        paid.join(cohorts, _COHORT, "left")
+        .groupBy(*_COHORT)
+        .agg(
+            F.max("spend").alias("spend"),
+            or_zero(F.min_by("buyers", "age")).alias("new_customers"),
+            total("margin").alias("margin_to_date"),
+            ratio(total("margin"), F.max("spend")).alias("margin_to_spend"),
+            F.min(F.when(F.col("earned") >= F.col("spend"), F.col("age"))).alias("payback_months"),
+        )
+    )
 
 
 def blended_efficiency(monthly: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -83,7 +123,7 @@ def marginal_costs(monthly: DataFrame, assumptions: Assumptions = DEFAULTS) -> D
     spend, customers = F.col("spend"), F.col("new_customers")
     fitted = F.when(varies(customers), F.regr_slope(customers, spend)).otherwise(0.0)
     slope = F.when(varies(round_half_even(spend, 2)), fitted)
-    marginal = F.when(slope > 0, F.try_divide(F.lit(1.0), slope))
+    marginal = F.when(slope > 0, ratio(F.lit(1.0), slope))
     average = ratio(F.sum(spend), F.sum(customers))
     can_scale = marginal <= assumptions.scalable_cac_multiple * average
     return (
@@ -113,3 +153,19 @@ def largest_segments(profiles: DataFrame, count: int = 3) -> DataFrame:
     rank = F.row_number().over(largest_first).alias("segment_rank")
     ranked = sizes.select("dimension", rank, "segment", "profile_count")
     return ranked.where(F.col("segment_rank") <= count)
+
+
+def channel_spellings(spend: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every spelling of a channel, where it occurs, and the commonest one that it is a variant of.
+
+    CAC joins spend to profiles by this label, so a spelling on one side only distorts it.
+    """
+    spent_on = spend.groupBy("channel").agg(
+        F.count("*").alias("spend_rows"), spent().alias("total_ad_spend")
+    )
+    signups = flatten_profiles(profiles, channel="acq_channel").groupBy("channel")
+    signed_up = signups.agg(F.count("*").alias("profile_count"))
+    labels = side_by_side("channel", spend=spent_on.dropna(), profiles=signed_up.dropna()).fillna(0)
+    uses = F.col("spend_rows") + F.col("profile_count")
+    variants = Window.partitionBy(fold_label("channel")).orderBy(uses.desc(), "channel")
+    return labels.withColumn("usual_spelling", F.first("channel").over(variants))

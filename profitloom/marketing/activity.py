@@ -1,12 +1,14 @@
-"""What the customers of each channel do after they are won, from master rows."""
+"""What customers do after they are won, by the channel or promotion that brought them."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitloom.functions.dates import month_key, week_start
+from profitloom.functions.dates import month_index, month_key, week_start
+from profitloom.functions.documents import log_value
 from profitloom.functions.numbers import HALF_CENT, ratio, round_half_even, total
 from profitloom.master.ledger import known_return_flag
 from profitloom.operators.joins import with_scalars
+from profitloom.storage.workspace import materialize
 
 MONTH_AND_CHANNEL = ("order_month", "acq_channel")
 
@@ -39,6 +41,50 @@ def all_time_activity(monthly: DataFrame) -> DataFrame:
     )
 
 
+def mix_effects(monthly: DataFrame) -> DataFrame:
+    """Split the change in revenue between consecutive months of `monthly_activity` into causes.
+
+    ``customer_effect`` is from more customers, ``mix_effect`` from their shift toward channels
+    that spent more last month, and ``spend_effect`` from changed spending within channels.
+    """
+    month = month_index("order_month")
+    customers, revenue = F.col("unique_customers"), F.col("total_revenue")
+    month_before = Window.partitionBy("acq_channel").orderBy(month).rangeBetween(-1, -1)
+    at_old_rates = F.coalesce(customers * F.max(revenue / customers).over(month_before), revenue)
+    sums = (F.sum(name).alias(name) for name in ("unique_customers", "total_revenue", "expected"))
+    current = monthly.withColumn("expected", at_old_rates).groupBy("order_month").agg(*sums)
+    current = materialize(current, "monthly-mix")
+    prior = current.select(
+        (month + 1).alias("next_month"),
+        revenue.alias("prior_revenue"),
+        (revenue / customers).alias("prior_rate"),
+    )
+    at_old_mix = customers * F.col("prior_rate")
+    return current.join(prior, month == F.col("next_month")).select(
+        "order_month",
+        revenue.alias("revenue"),
+        "prior_revenue",
+        (at_old_mix - F.col("prior_revenue")).alias("customer_effect"),
+        (F.col("expected") - at_old_mix).alias("mix_effect"),
+        (revenue - F.col("expected")).alias("spend_effect"),
+    )
+
+
+def promotion_results(lines: DataFrame) -> DataFrame:
+    """Order value, margin and returns per promotion code; the row without a code is the control."""
+    orders, revenue = F.count_distinct("order_id"), total("line_revenue")
+    costed_revenue = F.sum(F.when(F.col("line_margin").isNotNull(), F.col("line_revenue")))
+    coded = lines.withColumn("promo_code", log_value("transaction_log", "promo"))
+    return coded.groupBy("promo_code").agg(
+        F.count("*").alias("line_count"),
+        orders.alias("order_count"),
+        revenue.alias("revenue"),
+        ratio(revenue, orders).alias("aov"),
+        ratio(F.sum("line_margin"), costed_revenue).alias("margin_rate"),
+        F.avg(known_return_flag()).alias("return_share"),
+    )
+
+
 def weekly_scorecard(attributed: DataFrame) -> DataFrame:
     """Order value, repeat buying, returns and margin per customer, by week and channel.
 
@@ -46,9 +92,10 @@ def weekly_scorecard(attributed: DataFrame) -> DataFrame:
     customer's first week therefore holds one row per week, however many lines they have.
     """
     keys = ["week_start", "acq_channel"]
+    levels = [[*keys, "customer_id"], [*keys, "order_id"]]
     members = (
         attributed.withColumn("week_start", week_start("order_date"))
-        .groupingSets([[*keys, "customer_id"], [*keys, "order_id"]], *keys, "customer_id", "order_id")
+        .groupingSets(levels, *keys, "customer_id", "order_id")
         .agg(
             total("line_revenue").alias("revenue"),
             total("line_margin").alias("margin"),

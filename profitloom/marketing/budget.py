@@ -22,7 +22,7 @@ _LOWEST_ELASTICITY, _HIGHEST_ELASTICITY = 0.05, 0.95
 
 def extreme_channels(efficiency: DataFrame) -> DataFrame:
     """One row with the ``worst`` and the ``best`` channel by LTV to CAC; null without any."""
-    channel = F.struct("channel", "total_ad_spend", "cac")
+    channel = F.struct("channel", "total_ad_spend", "cac", "ltv_to_cac")
     return efficiency.where(F.col("ltv_to_cac").isNotNull()).agg(
         F.min_by(channel, F.struct("ltv_to_cac", "channel")).alias("worst"),
         F.min_by(channel, F.struct(-F.col("ltv_to_cac"), "channel")).alias("best"),
@@ -179,12 +179,12 @@ def judge_experiments(
     )
     history = Window.partitionBy("channel").orderBy("month")
     baseline = history.rangeBetween(-criteria.baseline_months, -1)
-    value_won = F.col("new_customers") * F.col("avg_projected_ltv")
+    value_won = F.sum(F.col("new_customers") * F.col("avg_projected_ltv"))
     compared = paid.withColumns(
         {
             "baseline_spend": F.avg("spend").over(baseline),
             "baseline_customers": F.avg("new_customers").over(baseline),
-            "baseline_return": ratio(F.sum(value_won).over(baseline), F.sum("spend").over(baseline)),
+            "baseline_return": ratio(value_won.over(baseline), F.sum("spend").over(baseline)),
         }
     ).where(F.col("baseline_spend").isNotNull())
 

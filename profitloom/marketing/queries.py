@@ -15,7 +15,7 @@ from profitloom.storage.workspace import new_folder
 
 
 def _monthly_activity(sources: Sources) -> DataFrame:
-    lines = channel_lines(valid_lines(sources.ledger), sources.profiles, "projected_ltv")
+    lines = channel_lines(sources.ledger, sources.profiles, "projected_ltv")
     return activity.monthly_activity(lines)
 
 
@@ -46,10 +46,20 @@ def channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.all_time_activity(_monthly_activity(Sources(spark, data_dir)))
 
 
+def channel_mix_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether revenue moved with the number of customers, their channel mix or their spending."""
+    return activity.mix_effects(_monthly_activity(Sources(spark, data_dir)))
+
+
+def promo_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether orders with a promotion code are larger, thinner in margin or returned more often."""
+    return activity.promotion_results(valid_lines(Sources(spark, data_dir).ledger))
+
+
 def weekly_channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's weekly order value, repeat buying, returns and margin per customer."""
     sources = Sources(spark, data_dir)
-    return activity.weekly_scorecard(channel_lines(valid_lines(sources.ledger), sources.profiles))
+    return activity.weekly_scorecard(channel_lines(sources.ledger, sources.profiles))
 
 
 def repeat_rate_30d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +74,7 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store monthly sketches, and estimate each period's customers and orders from them alone."""
     sources = Sources(spark, data_dir)
-    lines = channel_lines(valid_lines(sources.ledger), sources.profiles)
+    lines = channel_lines(sources.ledger, sources.profiles)
     sketches = activity.monthly_sketches(lines)
     output_dir = output_dir or new_folder(spark, "sketches")
     path = write_export(sketches, output_dir, "channel_sketches", "parquet")
@@ -83,6 +93,26 @@ def channel_cac_ltv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(efficiency, "channel_cac_ltv", output_dir, acquisition.most_efficient_first())
 
 
+def best_worst_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels with the highest and the lowest lifetime value for their acquisition cost."""
+    sources = Sources(spark, data_dir)
+    efficiency = acquisition.channel_efficiency(sources.spend, sources.profiles)
+    ends = budget.extreme_channels(efficiency).unpivot([], ["best", "worst"], "extreme", "found")
+    return ends.dropna().select("extreme", "found.*")
+
+
+def channel_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of channels that keep spend and customers from being matched."""
+    sources = Sources(spark, data_dir)
+    return acquisition.channel_spellings(sources.spend, sources.profiles)
+
+
+def cac_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the buyers won by each month's spend in a channel took to earn it back."""
+    sources = Sources(spark, data_dir)
+    return acquisition.payback_times(sources.spend, valid_lines(sources.ledger), sources.profiles)
+
+
 def monthly_cac_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly spend against the buyers that it newly won."""
     sources = Sources(spark, data_dir)

@@ -1,3 +1,4 @@
+-- Monthly acquisition cost over all channels, and the share won through efficient ones.
 SELECT month_key, sum(spend) AS spend, sum(new_customers)::BIGINT AS new_customers,
        sum(spend) / nullif(sum(new_customers), 0) AS blended_cac,
        coalesce(sum(new_customers) FILTER (ltv_to_cac > 3), 0)::BIGINT AS efficient_customers,

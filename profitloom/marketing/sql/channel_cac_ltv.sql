@@ -1,3 +1,4 @@
+-- Each channel's acquisition cost against the projected value of its customers.
 SELECT channel, total_ad_spend, count(DISTINCT buyer_id) AS new_customers,
        avg(projected_ltv) AS avg_projected_ltv,
        total_ad_spend / nullif(new_customers, 0) AS cac,

@@ -1,3 +1,4 @@
+-- Monthly spend in total, and with a column for each of assumptions.channels.
 WITH entries AS (
     SELECT left(spend_month, 7) AS spend_month, trim(channel, $WHITE_SPACE) AS label,
            if(isfinite(ad_spend), ad_spend, NULL) AS amount

@@ -1,3 +1,4 @@
+-- Each channel's monthly spend against the buyers that it newly won.
 WITH budgets AS (
     SELECT left(spend_month, 7) AS month_key, channel, sum(spend) AS amount
     FROM $clean_marketing

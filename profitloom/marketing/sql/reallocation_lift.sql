@@ -1,3 +1,4 @@
+-- The extra customers and revenue from moving a fifth of the worst channel's spend.
 WITH worth AS (
     SELECT acquisition_channel, avg(revenue) AS mean_revenue
     FROM $customer_behavior_enriched

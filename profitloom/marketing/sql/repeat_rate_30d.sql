@@ -1,3 +1,4 @@
+-- The share of new customers who order again within 30 days, by cohort and channel.
 WITH dated AS (
     SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS started,
            max(order_date) OVER () AS latest

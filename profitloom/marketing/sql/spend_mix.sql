@@ -1,3 +1,4 @@
+-- Each channel's share of all marketing spend.
 WITH channels AS (
     SELECT channel, coalesce(sum(if(isfinite(ad_spend), ad_spend, NULL)), 0) AS total_ad_spend
     FROM marketing_spend

@@ -1,3 +1,4 @@
+-- The three channels and the three regions with the most customer profiles.
 WITH sizes AS (
     SELECT 'channel' AS dimension, utm_medium AS segment, count(*) AS profile_count
     FROM $flat_profiles GROUP BY utm_medium

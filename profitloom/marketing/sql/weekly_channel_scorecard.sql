@@ -1,3 +1,4 @@
+-- Each channel's weekly order value, repeat buying, returns and margin per customer.
 WITH dated AS (
     SELECT *, date_trunc('week', order_date)::DATE AS week_start,
            min(order_date) OVER (PARTITION BY customer_id) AS first_seen

@@ -7,12 +7,12 @@ odd: blank ids, negative quantities, late arrivals and lines sent twice all stay
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.functions.dates import iso_date_text, month_prefix, parse_timestamp
+from profitloom.functions.dates import iso_date_text, month_prefix, parse_in_format, parse_timestamp
 from profitloom.functions.documents import log_keys, log_values
 from profitloom.functions.identifiers import normalize_customer_id
 from profitloom.functions.numbers import or_zero
 from profitloom.functions.text import strip_to_null
-from profitloom.operators.columns import nans_to_nulls, with_column_once
+from profitloom.operators.columns import nans_to_nulls, row_fingerprint, with_column_once
 
 # The keys of the checkout's transaction log that become columns.
 LOG_COLUMNS = {
@@ -24,6 +24,17 @@ LOG_COLUMNS = {
 }
 
 
+def standardize_dates(ledger: DataFrame, *patterns: str) -> DataFrame:
+    """Rewrite order dates in other formats, such as ``dd/MM/yyyy``, so that they are readable.
+
+    Formats are never guessed, as 03/04 is a different day in different shops. The first pattern
+    that fits wins, and a date that fits none is left as it is.
+    """
+    parsed = (parse_in_format("order_date", pattern).cast("string") for pattern in patterns)
+    whole_seconds = (F.substring(text, 1, len("YYYY-MM-DD HH:MM:SS")) for text in parsed)
+    return ledger.withColumn("order_date", F.coalesce(*whole_seconds, "order_date"))
+
+
 def valid_lines(ledger: DataFrame) -> DataFrame:
     """The valid lines with a parsed date, their month, revenue, cost of goods and margin.
 
@@ -58,10 +69,20 @@ def rejected_lines(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
+def digested_lines(ledger: DataFrame) -> DataFrame:
+    """The valid lines with a ``digest`` of their raw content in place of ``row_id``."""
+    content = ledger.drop("row_id")
+    return valid_lines(content.withColumn("digest", row_fingerprint(content)))
+
+
+def normalize_ids(lines: DataFrame) -> DataFrame:
+    """Put lines under their *buyer*, the normalized customer id, which is null if it is blank."""
+    return with_column_once(lines, "customer_id", normalize_customer_id("customer_id"))
+
+
 def buyer_lines(lines: DataFrame) -> DataFrame:
-    """Valid lines under their *buyer*: the normalized customer id. Blank ids are nobody."""
-    normalized = with_column_once(lines, "customer_id", normalize_customer_id("customer_id"))
-    return normalized.where(F.col("customer_id").isNotNull())
+    """The lines that have a buyer, under that buyer."""
+    return normalize_ids(lines).where(F.col("customer_id").isNotNull())
 
 
 def known_return_flag() -> Column:

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.functions.identifiers import customer_id_of_key, normalize_customer_id
 from profitloom.functions.numbers import percent, total
 from profitloom.functions.text import strip
-from profitloom.master.ledger import rejection_reason
+from profitloom.master.ledger import digested_lines, rejection_reason
 from profitloom.sources import Sources, schemas
 from profitloom.sources.delimited import parse_shift_lines
 from profitloom.sources.keyed_json import flatten_profiles
@@ -76,3 +77,53 @@ def source_audit(sources: Sources) -> DataFrame:
         _filter_audit(schemas.RATE_CARD, sources.rate_card, F.lit(False)),
     ]
     return reduce(DataFrame.unionByName, audits)
+
+
+def attribution_outcomes(lines: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Customer ids, lines and revenue by how far the id gets on the way to a channel.
+
+    ``other_spelling`` is the part that can be repaired: a profile exists under the normalized id.
+    """
+    flat = flatten_profiles(profiles, "acq_channel", "is_locked")
+    unlocked = ~F.col("is_locked")
+    exact = flat.groupBy(customer_id_of_key("profile_key").alias("customer_id")).agg(
+        F.bool_or(unlocked).alias("unlocked"),
+        F.bool_or(unlocked & F.col("acq_channel").isNotNull()).alias("attributed"),
+    )
+    loose = profiles.select(normalize_customer_id("profile_key").alias("buyer")).distinct()
+    outcome = (
+        F.when(F.col("attributed"), "attributed")
+        .when(F.col("unlocked"), "no_channel")
+        .when(~F.col("unlocked"), "locked")
+        .when(F.col("buyer").isNotNull(), "other_spelling")
+        .otherwise("no_profile")
+    )
+    return (
+        lines.groupBy("customer_id")
+        .agg(F.count("*").alias("line_count"), F.sum("line_revenue").alias("revenue"))
+        .join(exact, "customer_id", "left")
+        .join(loose, normalize_customer_id("customer_id") == F.col("buyer"), "left")
+        .groupBy(outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("customer_ids"),
+            F.sum("line_count").alias("line_count"),
+            total("revenue").alias("revenue"),
+        )
+    )
+
+
+def resent_lines(ledger: DataFrame) -> DataFrame:
+    """Per month, the valid lines that repeat another one in all but ``row_id``, and their worth."""
+    surplus = F.col("count") - 1
+    return (
+        digested_lines(ledger)
+        .groupBy("digest", "order_month", "line_revenue", "line_margin")
+        .count()
+        .groupBy("order_month")
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.sum(surplus).alias("resent_lines"),
+            total(surplus * F.col("line_revenue")).alias("overstated_revenue"),
+            total(surplus * F.col("line_margin")).alias("overstated_margin"),
+        )
+    )

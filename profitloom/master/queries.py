@@ -16,7 +16,7 @@ from profitloom.master.table import attach_customers, master_rows
 from profitloom.products.catalog import product_dimension
 from profitloom.sources import Sources
 from profitloom.storage.sinks import read_export, write_export
-from profitloom.storage.workspace import new_folder
+from profitloom.storage.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,7 @@ EXPORT_CHECK_COLUMNS = (
 
 def _master(sources: Sources) -> DataFrame:
     customers = customer_dimension(sources.profiles)
-    return master_rows(valid_lines(sources.ledger), customers, product_dimension(sources.catalog))
-
-
-def _join_quality(sources: Sources) -> DataFrame:
-    customers = unlocked_customers(sources.profiles, "acq_channel", "loyalty_tier")
-    products = product_dimension(sources.catalog)
-    return quality.null_counts(master_rows(valid_lines(sources.ledger), customers, products))
+    return master_rows(sources.ledger, customers, product_dimension(sources.catalog))
 
 
 def _export(master: DataFrame, output_dir: str | None, file_format: str) -> DataFrame:
@@ -96,9 +90,11 @@ def quarantine_invalid_lines(
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid order line with its customer and product; logs what the joins left empty."""
     sources = Sources(spark, data_dir)
-    for gap in _join_quality(sources).collect():
+    customers = materialize(customer_dimension(sources.profiles), "customers")
+    master = master_rows(sources.ledger, customers, product_dimension(sources.catalog))
+    for gap in quality.null_counts(master).collect():
         log.info("%s is null in %d of %d rows", gap.column_name, gap.null_count, gap.master_rows)
-    return _master(sources)
+    return master
 
 
 def raw_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +105,21 @@ def raw_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many master rows lack the key customer and product attributes."""
-    return _join_quality(Sources(spark, data_dir))
+    sources = Sources(spark, data_dir)
+    customers = unlocked_customers(sources.profiles, "acq_channel", "loyalty_tier")
+    products = product_dimension(sources.catalog)
+    return quality.null_counts(master_rows(sources.ledger, customers, products))
+
+
+def attribution_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue the channel reports miss, by the reason that its lines have no channel."""
+    sources = Sources(spark, data_dir)
+    return quality.attribution_outcomes(valid_lines(sources.ledger), sources.profiles)
+
+
+def resent_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far lines that were sent twice overstate each month's revenue and margin."""
+    return quality.resent_lines(Sources(spark, data_dir).ledger)
 
 
 def dropped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH parsed AS (
         if(isfinite(selling_price), selling_price, NULL) AS selling_price,
         if(isfinite(cost_price), cost_price, NULL) AS cost_price,
         if(isfinite(shipping_cost), shipping_cost, NULL) AS shipping_cost,
-        if(isfinite(payment_processing_fee), payment_processing_fee, NULL) AS payment_processing_fee)
+        if(isfinite(payment_processing_fee), payment_processing_fee, NULL)
+            AS payment_processing_fee)
     FROM order_ledger)
 SELECT *,
        strftime(order_date, '%Y-%m') AS order_month,

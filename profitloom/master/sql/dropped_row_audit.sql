@@ -1,3 +1,4 @@
+-- The rows that the cleaning of each source reads, drops and delivers.
 SELECT 'order_ledger' AS source_table, count(*) AS rows_in,
        (SELECT count(*) FROM $quarantine_invalid_lines) AS rows_dropped,
        (SELECT count(*) FROM $clean_transactions) AS rows_out

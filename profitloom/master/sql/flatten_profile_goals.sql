@@ -1,3 +1,4 @@
+-- Every profile's goals and model date as flat columns, for building segments.
 WITH listed AS (
     SELECT *, trim(last_model_update, $WHITE_SPACE) AS updated,
            CASE WHEN json_type(secondary_goals) = 'ARRAY'

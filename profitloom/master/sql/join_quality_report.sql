@@ -1,3 +1,4 @@
+-- How many master rows lack the key customer and product attributes.
 WITH counted AS (
     SELECT count(*) AS master_rows,
            [count(acq_channel), count(loyalty_tier), count(gross_margin_pct),

@@ -1,3 +1,4 @@
+-- The source, payment method, promotion, authorization and note in each row's log text.
 WITH pieces AS (
     SELECT row_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
     FROM (SELECT row_id, string_split(transaction_log, '|') AS parts FROM order_ledger)),

@@ -7,6 +7,7 @@ give its customer id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.master.ledger import valid_lines
 from profitloom.master.profiles import unlocked_customers
 from profitloom.operators.joins import lookup, suffix_clashes
 
@@ -21,18 +22,26 @@ PRODUCT_COLUMNS = (
 )
 
 
-def attach_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add customer columns; one that the lines already have gets the suffix ``_customer``."""
-    customers = suffix_clashes(customers, lines, "customer_id", "_customer")
-    return lookup(lines, customers, "customer_id", spread_by=["row_id"])
+def attach_customers(ledger: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add customer columns to raw rows; a name that is taken gets the suffix ``_customer``."""
+    customers = suffix_clashes(customers, ledger.columns, "customer_id", "_customer")
+    return lookup(ledger, customers, "customer_id", spread_by=["row_id"])
 
 
-def master_rows(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add customer columns, then `PRODUCT_COLUMNS`, which get the suffix ``_sku`` on a clash."""
-    enriched = attach_customers(lines, customers)
+def master_rows(ledger: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The ledger's valid lines, followed by the customer columns and the `PRODUCT_COLUMNS`.
+
+    A name that is already taken gets the suffix ``_customer`` or ``_sku``.
+    """
+    lines = valid_lines(ledger)
+    customers = suffix_clashes(customers, lines.columns, "customer_id", "_customer")
     products = products.select("product_id", *PRODUCT_COLUMNS)
-    products = suffix_clashes(products, enriched, "product_id", "_sku")
-    return lookup(enriched, products, "product_id", spread_by=["row_id"], probe=lines)
+    products = suffix_clashes(products, lines.columns + customers.columns, "product_id", "_sku")
+    # The narrow product columns go first, so that the wide customer columns aren't shuffled again.
+    master = lines
+    for dimension, key in ((products, "product_id"), (customers, "customer_id")):
+        master = lookup(master, dimension, key, spread_by=["row_id"], probe=ledger)
+    return master.select(*dict.fromkeys(lines.columns + customers.columns + products.columns))
 
 
 def attributed_customers(profiles: DataFrame, *columns: str) -> DataFrame:
@@ -41,7 +50,7 @@ def attributed_customers(profiles: DataFrame, *columns: str) -> DataFrame:
     return customers.where(F.col("acq_channel").isNotNull())
 
 
-def channel_lines(lines: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
+def channel_lines(ledger: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
     """The master rows with an ``acq_channel``, without the joins and columns that aren't needed."""
-    customers = attributed_customers(profiles, *columns)
-    return lookup(lines, customers, "customer_id", spread_by=["row_id"], how="inner")
+    lines, customers = valid_lines(ledger), attributed_customers(profiles, *columns)
+    return lookup(lines, customers, "customer_id", spread_by=["row_id"], how="inner", probe=ledger)

@@ -13,7 +13,6 @@ from profitloom.models import outlook, recommendations, returns, segments
 from profitloom.models.evaluation import amount_quality, probability_quality
 from profitloom.products.catalog import product_dimension
 from profitloom.sources import Sources
-from profitloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +22,8 @@ def return_risk_model(
 ) -> DataFrame:
     """The chance of a return for every order line from the cutoff on."""
     sources = Sources(spark, data_dir)
-    lines, products = valid_lines(sources.ledger), product_dimension(sources.catalog)
-    scored = returns.return_probabilities(lines, sources.profiles, products, cutoff)
+    products = product_dimension(sources.catalog)
+    scored = returns.return_probabilities(sources.ledger, sources.profiles, products, cutoff)
     log.info("Return risk: %s", probability_quality(scored, "return_probability", "return_flag"))
     return scored
 
@@ -62,9 +61,8 @@ def next_product_recommendations(
 ) -> DataFrame:
     """Ten products for every buyer that they haven't bought yet, best first."""
     sources = Sources(spark, data_dir)
-    purchases = recommendations.first_purchases(valid_lines(sources.ledger), sources.catalog, cutoff)
-    offers = recommendations.candidates(purchases.where("is_history"), sources.catalog, count)
-    offers = materialize(offers, "offers")
-    rates = recommendations.hit_rates(purchases, offers, count).first()
+    purchases = recommendations.first_purchases(valid_lines(sources.ledger), cutoff)
+    lists = recommendations.product_lists(purchases, sources.catalog, count)
+    rates = recommendations.hit_rates(purchases, sources.catalog, lists).first()
     log.info("Recommendations: %s", rates.asDict())
-    return recommendations.best_candidates(offers, count)
+    return recommendations.ranked_recommendations(lists)

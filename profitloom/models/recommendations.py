@@ -16,8 +16,9 @@ from profitloom.functions.dates import midnight
 from profitloom.functions.numbers import ratio
 from profitloom.functions.text import fold_label
 from profitloom.master.ledger import buyer_lines
-from profitloom.operators.joins import lookup
+from profitloom.operators.joins import lookup, with_scalars
 from profitloom.operators.ranking import rank_all
+from profitloom.operators.sizing import measured
 from profitloom.storage.workspace import materialize
 
 _STORE = "store"
@@ -27,16 +28,14 @@ _PRIOR_PRODUCTS = 5
 PAGE_SIZE = 1_024
 
 
-def first_purchases(lines: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """Each buyer's distinct catalog products; ``is_history`` if first bought before the cutoff."""
+def first_purchases(lines: DataFrame, cutoff: date) -> DataFrame:
+    """Each buyer's distinct products; ``is_history`` if first bought before the cutoff."""
     pairs = (
-        buyer_lines(lines)
+        buyer_lines(lines.where(F.col("product_id").isNotNull()))
         .groupBy("customer_id", "product_id")
         .agg((F.min("order_date") < midnight(cutoff)).alias("is_history"))
     )
-    listed = products.select("product_id")
-    known = lookup(pairs, listed, "product_id", spread_by=["customer_id"], how="semi", probe=lines)
-    return materialize(known, "first-purchases")
+    return materialize(pairs, "first-purchases")
 
 
 def _shelves(history: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,67 +48,88 @@ def _shelves(history: DataFrame, products: DataFrame) -> DataFrame:
     return rank_all(placed, ["shelf", F.desc("buyers"), "product_id"], "slot").rows
 
 
-def candidates(
-    history: DataFrame, products: DataFrame, count: int, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """Per buyer and shelf, at least the first ``count`` products they lack, with a ``score``."""
-    shelves = _shelves(history, products)
-    extents = shelves.groupBy("shelf").agg(
-        F.min("slot").alias("front"), F.max("slot").alias("back"), F.sum("buyers").alias("sales")
-    )
+def _owned_pages(history: DataFrame, shelves: DataFrame, page_size: int) -> DataFrame:
+    """Per buyer, shelf and page, the slots ``taken`` by products that they already have."""
     slots = shelves.select("product_id", "shelf", "slot")
-    owned = (
+    return (
         lookup(history, slots, "product_id", spread_by=["customer_id"], how="inner")
         .groupBy("customer_id", "shelf", F.floor(F.col("slot") / page_size).alias("page"))
         .agg(F.collect_list("slot").alias("taken"))
     )
-    owned = materialize(owned, "owned-slots")
+
+
+def _free_slots(owned: DataFrame, shelves: DataFrame, count: int, page_size: int) -> DataFrame:
+    """Per buyer, shelf and page, the first ``free`` slots and the buyer's ``affinity`` to them."""
+    extents = shelves.groupBy("shelf").agg(
+        F.min("slot").alias("front"), F.max("slot").alias("back"), F.sum("buyers").alias("sales")
+    )
+    extents = measured(extents, "shelf-extents")
+    store = extents.agg(F.max("sales").alias("store_sales"))
     tastes = owned.groupBy("customer_id", "shelf").agg(F.sum(F.size("taken")).alias("owned"))
+    tastes = lookup(tastes, extents, "shelf", spread_by=["customer_id"], probe=owned)
+    own_taste = F.when(F.col("shelf") != _STORE, ratio("owned", "sales")).otherwise(0.0)
 
+    # However a buyer's products are placed, enough free slots lie between the front and this one.
     reach = F.least(F.col("front") + F.col("owned") + count - 1, "back")
-    own_taste = F.when(F.col("shelf") != _STORE, ratio("owned", "sales")).otherwise(0.0)
-    affinity = own_taste + _PRIOR_PRODUCTS / max(1, history.count())
     page_numbers = F.sequence(F.floor(F.col("front") / page_size), F.floor(reach / page_size))
-    pages = lookup(tastes, extents, "shelf", spread_by=["customer_id"], probe=owned).withColumn(
-        "page", F.explode(page_numbers)
-    )
-    page_start = F.col("page") * page_size
-    searched = F.sequence(F.greatest(page_start, "front"), F.least(page_start + page_size - 1, reach))
-    free = F.slice(F.coalesce(F.array_except(searched, "taken"), searched), 1, count)
-    offers = pages.join(owned, ["customer_id", "shelf", "page"], "left").select(
-        "customer_id", affinity.alias("affinity"), F.explode(free).alias("slot")
-    )
-    return lookup(offers, shelves, "slot", spread_by=["customer_id"], how="inner").select(
+    pages = with_scalars(tastes, store).withColumn("page", F.explode(page_numbers))
+    start = F.col("page") * page_size
+    searched = F.sequence(F.greatest(start, "front"), F.least(start + page_size - 1, reach))
+    return pages.join(owned, ["customer_id", "shelf", "page"], "left").select(
         "customer_id",
-        "product_id",
         (F.col("shelf") == _STORE).alias("is_best_seller"),
-        (F.col("affinity") * F.col("buyers")).alias("score"),
+        (own_taste + ratio(F.lit(_PRIOR_PRODUCTS), "store_sales")).alias("affinity"),
+        F.slice(F.coalesce(F.array_except(searched, "taken"), searched), 1, count).alias("free"),
     )
 
 
-def best_candidates(offers: DataFrame, count: int) -> DataFrame:
-    """Each buyer's highest-scoring distinct products, numbered by ``recommendation_rank``."""
-    rank = F.row_number().over(
-        Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+def product_lists(
+    purchases: DataFrame, products: DataFrame, count: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Each buyer's ``recommended`` new catalog products, and plain ``best_sellers`` to compare."""
+    history = purchases.where("is_history")
+    shelves = _shelves(history, products)
+    owned = materialize(_owned_pages(history, shelves, page_size), "owned-slots")
+    free = materialize(_free_slots(owned, shelves, count, page_size), "free-slots")
+    slots = free.withColumn("slot", F.explode("free"))
+    offers = lookup(slots, shelves, "slot", spread_by=["customer_id"])
+
+    demerit = -F.col("affinity") * F.col("buyers")
+    best_first = Window.partitionBy("customer_id", "is_best_seller").orderBy(demerit, "product_id")
+    entry = F.struct(demerit, "product_id", "is_best_seller")
+    shortlists = (
+        offers.withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count)
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("shortlist"))
     )
-    # A product is offered twice at most. Trimming first lets one shuffle serve all three steps.
-    shortlist = offers.withColumn("place", rank).where(F.col("place") <= 2 * count)
-    distinct = shortlist.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
-    ranked = distinct.select("customer_id", rank.alias("recommendation_rank"), "product_id")
-    return ranked.where(F.col("recommendation_rank") <= count)
+    best_sellers = F.filter("shortlist", lambda item: item["is_best_seller"])
+    lists = shortlists.select(
+        "customer_id",
+        F.slice(F.array_distinct("shortlist.product_id"), 1, count).alias("recommended"),
+        best_sellers["product_id"].alias("best_sellers"),
+    )
+    return materialize(lists, "product-lists")
+
+
+def ranked_recommendations(lists: DataFrame) -> DataFrame:
+    """One row per buyer and recommended product, numbered from 1."""
+    rows = lists.select("customer_id", F.posexplode("recommended").alias("place", "product_id"))
+    rank = (F.col("place") + 1).alias("recommendation_rank")
+    return rows.select("customer_id", rank, "product_id")
 
 
-def hit_rates(purchases: DataFrame, offers: DataFrame, count: int) -> DataFrame:
-    """One row: of the buyers who later tried something new, the share that each list foresaw."""
-    pair = ["customer_id", "product_id"]
-    lists = {"model": offers, "best_sellers": offers.where("is_best_seller")}
+def hit_rates(purchases: DataFrame, products: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row: of the buyers with a list who later tried something new, the share it foresaw."""
+    kinds = ("recommended", "best_sellers")
     later = purchases.where(~F.col("is_history"))
-    for name, pool in lists.items():
-        chosen = best_candidates(pool, count).withColumnRenamed("recommendation_rank", name)
-        later = later.join(chosen, pair, "left")
-    buyers = later.groupBy("customer_id").agg(*(F.min(name).alias(name) for name in lists))
-    known = purchases.where("is_history").select("customer_id").distinct()
-    return buyers.join(known, "customer_id", "semi").agg(
+    listed = products.select("product_id")
+    tried = lookup(later, listed, "product_id", spread_by=["customer_id"], how="semi")
+    judged = lookup(tried, lists, "customer_id", spread_by=["product_id"], how="inner", probe=later)
+    buyers = judged.groupBy("customer_id").agg(
+        *(F.bool_or(F.array_contains(kind, F.col("product_id"))).alias(kind) for kind in kinds)
+    )
+    return buyers.agg(
         F.count("*").alias("testable_buyers"),
-        *(ratio(F.count(name), F.count("*")).alias(f"{name}_hit_rate") for name in lists),
+        *(ratio(F.count_if(kind), F.count("*")).alias(f"{kind}_hit_rate") for kind in kinds),
     )

@@ -44,9 +44,8 @@ def fit_expectation(
         outcome.cast("double").alias("label"), *(value.alias(name) for name, value in named.items())
     ).persist()
     try:
-        summary = table.selectExpr(
-            "avg(label) AS mean", *(f"min({name}) < max({name}) AS {name}" for name in table.columns)
-        ).first()
+        varies = (f"min({name}) < max({name}) AS {name}" for name in table.columns)
+        summary = table.selectExpr("avg(label) AS mean", *varies).first()
         varying = [name for name in named if summary[name]]
         if not (summary["label"] and varying):
             return F.lit(summary["mean"] or 0.0)

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.dates import midnight
-from profitloom.functions.documents import log_keys
+from profitloom.functions.documents import log_value
 from profitloom.functions.identifiers import normalize_customer_id
-from profitloom.master.ledger import known_return_flag
+from profitloom.master.ledger import known_return_flag, valid_lines
 from profitloom.master.profiles import buyer_profiles
 from profitloom.models.regression import fit_expectation, level_indicators, log_scaled
 from profitloom.operators.joins import lookup
@@ -17,24 +17,29 @@ from profitloom.storage.workspace import materialize
 _LABELS = ("category", "shipping_provider", "acq_channel")
 
 
-def _described_lines(lines: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line exactly once, with what was known of it, its customer and its product."""
-    customers = (
-        buyer_profiles(profiles, "return_rate_pct", "acq_channel")
-        .groupBy("customer_id")
-        .agg(F.max("return_rate_pct").alias("customer_pct"), F.min("acq_channel").alias("acq_channel"))
+def _described_lines(ledger: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
+    """Every valid line exactly once, with what was known of it, its customer and its product."""
+    signups = buyer_profiles(profiles, "return_rate_pct", "acq_channel")
+    customers = signups.groupBy("customer_id").agg(
+        F.max("return_rate_pct").alias("customer_pct"), F.min("acq_channel").alias("acq_channel")
     )
     stated = products.select("product_id", (100 * F.col("return_rate")).alias("product_pct"))
-    lines = lines.withColumn("customer_id", normalize_customer_id("customer_id"))
-    with_customer = lookup(lines, customers, "customer_id", spread_by=["row_id"])
-    return lookup(with_customer, stated, "product_id", spread_by=["row_id"], probe=lines).select(
+    lines = valid_lines(ledger).withColumns(
+        {
+            "customer_id": normalize_customer_id("customer_id"),
+            "promoted": log_value("transaction_log", "promo").isNotNull(),
+        }
+    )
+    for dimension, key in ((stated, "product_id"), (customers, "customer_id")):
+        lines = lookup(lines, dimension, key, spread_by=["row_id"], probe=ledger)
+    return lines.select(
         "row_id",
         "order_date",
         "return_flag",
         "selling_price",
         "customer_pct",
         "product_pct",
-        F.array_contains(log_keys("transaction_log"), "promo").eqNullSafe(True).alias("promoted"),
+        "promoted",
         *_LABELS,
     )
 
@@ -46,10 +51,10 @@ def _measures() -> list[Column]:
 
 
 def return_probabilities(
-    lines: DataFrame, profiles: DataFrame, products: DataFrame, cutoff: date
+    ledger: DataFrame, profiles: DataFrame, products: DataFrame, cutoff: date
 ) -> DataFrame:
     """Score the lines from the cutoff on, by a logistic regression on the lines before it."""
-    described = materialize(_described_lines(lines, profiles, products), "return-features")
+    described = materialize(_described_lines(ledger, profiles, products), "return-features")
     is_recent = F.col("order_date") >= midnight(cutoff)
     training = described.where(~is_recent & known_return_flag().isNotNull())
     features = _measures() + level_indicators(training, _LABELS)

@@ -1,14 +1,17 @@
 """Clusters of buyers by recency, frequency and revenue."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.customers.behavior import buyer_totals
-from profitloom.functions.dates import elapsed_days
+from profitloom.customers.behavior import customer_totals, with_days_idle
 from profitloom.functions.numbers import or_zero, ratio
+from profitloom.master.ledger import normalize_ids
 from profitloom.models.regression import log_scaled
+from profitloom.operators.concurrency import concurrently
 from profitloom.operators.joins import with_scalars
 from profitloom.storage.workspace import materialize
 
@@ -17,9 +20,8 @@ MEASURES = ("days_idle", "order_count", "revenue")
 
 def _buyer_points(lines: DataFrame) -> DataFrame:
     """Each buyer's `MEASURES`, and their ``point``: the logarithms in standard deviations."""
-    totals = materialize(buyer_totals(lines), "buyers")
-    dated = with_scalars(totals, totals.agg(F.max("last_order_date").alias("latest")))
-    buyers = dated.withColumn("days_idle", elapsed_days("last_order_date", "latest"))
+    totals = materialize(customer_totals(normalize_ids(lines)), "buyers")
+    buyers = with_days_idle(totals)
     moments = buyers.agg(
         *(F.avg(log_scaled(name)).alias(f"{name}_mean") for name in MEASURES),
         *(F.stddev_pop(log_scaled(name)).alias(f"{name}_spread") for name in MEASURES),
@@ -35,8 +37,9 @@ def _buyer_points(lines: DataFrame) -> DataFrame:
 def _best_centers(points: DataFrame, count: int, starts: int) -> list[list[float]]:
     """The tightest of several k-means fits, as one start can waste a center on an outlier."""
     vectors = points.select(array_to_vector(F.col("point")).alias("features")).persist()
+    attempts = [KMeans(k=count, seed=seed, maxIter=50, tol=0.01) for seed in range(starts)]
     try:
-        fits = [KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(vectors) for seed in range(starts)]
+        fits = concurrently(points.sparkSession, [partial(one.fit, vectors) for one in attempts])
     finally:
         vectors.unpersist()
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)

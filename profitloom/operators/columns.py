@@ -40,7 +40,7 @@ def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     The optimizer copies a plain projection into every filter on it, which repeats the parsing.
     It doesn't do so for a generator, and a generator of one element costs next to nothing.
     """
-    return frame.withColumn(name, F.explode(F.array(costly)))
+    return frame.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
 
 
 def row_fingerprint(frame: DataFrame) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.operators.sizing import fits_broadcast, shuffle_partitions
+from profitloom.operators.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. It affects the balance, never the result.
 _PROBE_FRACTION = 0.02
@@ -64,18 +64,18 @@ def lookup(
         pieces = _PIECES_PER_PARTITION * shuffle_partitions(dimension)
         salts = _piece_count(key, hot_key_shares(facts if probe is None else probe, key), pieces)
         fact_salts = F.when(F.col(key).isNull(), pieces).otherwise(salts)
-        joined = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), fact_salts)).join(
-            dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-            [key, "_salt"],
-            how,
-        )
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), fact_salts))
+        copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # Hashing the dimension spares the facts a sort, but unlike a sort it can't spill.
+        strategy = "shuffle_hash" if fits_hash_tables(dimension) else "merge"
+        joined = salted.join(copied.hint(strategy), [key, "_salt"], how)
     added = [name for name in joined.columns if name not in {*facts.columns, "_salt"}]
     return joined.select(*facts.columns, *added)
 
 
-def suffix_clashes(dimension: DataFrame, facts: DataFrame, key: str, suffix: str) -> DataFrame:
-    """Rename the dimension's columns that the facts have too, except the join key."""
-    clashes = (set(dimension.columns) & set(facts.columns)) - {key}
+def suffix_clashes(dimension: DataFrame, taken: Sequence[str], key: str, suffix: str) -> DataFrame:
+    """Rename the dimension's columns whose names are taken, except the join key."""
+    clashes = (set(dimension.columns) & set(taken)) - {key}
     return dimension.withColumnsRenamed({name: name + suffix for name in clashes})
 
 

@@ -4,31 +4,44 @@ from pyspark.sql import DataFrame
 
 from profitloom.storage.workspace import materialize
 
+# The compressed input behind one task's hash table; in memory it takes roughly ten times as much.
+_HASH_TABLE_BYTES = 16 * 2**20
+
 
 def _settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, derived from file sizes. Runs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files that a frame is computed from. Runs no job.
+
+    This bounds a frame that filters, projects or aggregates them. The optimizer's estimate is no
+    such bound: it shrinks with every column dropped, whatever that column really held.
+    """
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session shuffles into."""
-    return _settings(frame).numShufflePartitions()
+    return _settings(frame).defaultNumShufflePartitions()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+    """Whether the frame's whole input is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+
+
+def fits_hash_tables(frame: DataFrame) -> bool:
+    """Whether a task can hold one shuffle partition of the frame in memory."""
+    return input_bytes(frame) <= _HASH_TABLE_BYTES * shuffle_partitions(frame)
 
 
 def measured(frame: DataFrame, label: str) -> DataFrame:
-    """Give the optimizer the real size of a frame that is usually far smaller than its input.
+    """Make the real size known of a frame that is usually far smaller than its input.
 
-    Estimates ignore filters and grouping, and adaptive execution corrects them only after the
-    other side of a join has been shuffled. Storing the small side first can save that shuffle.
+    Adaptive execution would find it out only after the other side of a join has been shuffled.
+    Storing the small side first can save that shuffle.
     """
     return frame if fits_broadcast(frame) else materialize(frame, label)
 
@@ -39,6 +52,6 @@ def spread(frame: DataFrame, unique_key: str) -> DataFrame:
     This is for rows that are costly to process. Large inputs are left where they are.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * _settings(frame).filesOpenCostInBytes():
+    if input_bytes(frame) >= cores * _settings(frame).filesOpenCostInBytes():
         return frame
     return frame.repartition(cores, unique_key)

@@ -1,20 +1,18 @@
 """Writing a run's outputs side by side, and accounting for what was written."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.functions import ColumnOrName
 from profitloom.functions.numbers import total
 from profitloom.operators.columns import small_frame
+from profitloom.operators.concurrency import concurrently
 from profitloom.storage.sinks import publish, write_export
 
-_CONCURRENT_JOBS = 8
 _MANIFEST = "output_name string, file_format string, row_count bigint, control_total double"
 
 
@@ -38,13 +36,6 @@ class Output:
         return self.name, self.file_format, tally.get["rows"], tally.get["total"]
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
-    """Run independent Spark actions at once, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [outcome.result() for outcome in pending]
-
-
 def deliver(spark: SparkSession, outputs: Sequence[Output], output_dir: str, run: str) -> DataFrame:
     """Replace all outputs, and return the manifest of their row counts and control totals.
 

@@ -15,7 +15,8 @@ from profitloom.master.ledger import valid_lines
 from profitloom.master.profiles import customer_dimension
 from profitloom.master.quality import null_counts, source_audit
 from profitloom.master.table import master_rows
-from profitloom.plans.delivery import Output, concurrently, deliver
+from profitloom.operators.concurrency import concurrently
+from profitloom.plans.delivery import Output, deliver
 from profitloom.products.catalog import product_dimension
 from profitloom.products.rate_card import normalize_categories
 from profitloom.products.sales import best_sellers_first, product_performance
@@ -55,7 +56,7 @@ def etl_full_run(
     rate_card = normalize_categories(sources.rate_card)
     # Each of these has several readers; stored, the JSON is parsed and the joins are run once.
     customers = materialize(customer_dimension(sources.profiles), "customers")
-    master = materialize(master_rows(lines, customers, products), "master")
+    master = materialize(master_rows(sources.ledger, customers, products), "master")
 
     channels = monthly_activity(master)
     performance = product_performance(lines, customers, products)
@@ -74,6 +75,6 @@ def etl_full_run(
         Output("marketing_clean", spend_by_month_and_channel(sources.spend), "spend"),
         Output("warehouse_clean", rate_card, "monthly_storage_fee_per_unit"),
     ]
-    reports = {"dropped_row_audit": audit, "join_quality_report": null_counts(master)}
-    concurrently(spark, [partial(_report, rows, name, output_dir) for name, rows in reports.items()])
+    checks = {"dropped_row_audit": audit, "join_quality_report": null_counts(master)}
+    concurrently(spark, [partial(_report, rows, name, output_dir) for name, rows in checks.items()])
     return deliver(spark, outputs, output_dir, "etl")

@@ -1,3 +1,4 @@
+-- The row count and control total of every output of the reporting run.
 WITH written(output_name, row_count, control) AS (
     SELECT 'monthly_merged_table', count(*), sum(ebitda_proxy) FROM $monthly_merged_table
     UNION ALL SELECT 'customer_purchase_behavior', count(*), sum(revenue)

@@ -1,3 +1,4 @@
+-- The row count and control total of every output of the extract run.
 WITH written(output_name, file_format, row_count, control) AS (
     SELECT 'transactions_clean', 'csv', count(*), sum(line_revenue) FROM $clean_transactions
     UNION ALL SELECT 'customers_clean', 'csv', count(*), sum(projected_ltv) FROM $clean_customers

@@ -1,3 +1,4 @@
+-- The row count of every warehouse table.
 SELECT 'raw_transactions' AS table_name, count(*) AS row_count FROM order_ledger
 UNION ALL SELECT 'raw_customers', count(*) FROM customer_profiles
 UNION ALL SELECT 'raw_pnl', count(*) FROM monthly_pnl

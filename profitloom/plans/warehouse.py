@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.master.profiles import raw_customers
 from profitloom.master.table import attach_customers
 from profitloom.operators.columns import small_frame
-from profitloom.plans.delivery import concurrently
+from profitloom.operators.concurrency import concurrently
 from profitloom.sources import Sources
 from profitloom.storage.files import join_path
 from profitloom.storage.workspace import new_folder
@@ -20,7 +20,7 @@ DEFAULT_WAREHOUSE = "profitloom_warehouse"
 def _ensure_warehouse(spark: SparkSession, warehouse: str, location: str) -> str:
     """Create the warehouse at this location unless it exists, and return where it is."""
     if not re.fullmatch(r"\w+", warehouse, re.ASCII):
-        raise ValueError(f"A warehouse name has only letters, digits and underscores: {warehouse!r}")
+        raise ValueError(f"A warehouse name is letters, digits and underscores: {warehouse!r}")
     escaped = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{warehouse}` LOCATION '{escaped}'")
     return unquote(spark.catalog.getDatabase(warehouse).locationUri)

@@ -3,18 +3,49 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitloom.functions.numbers import ratio
+from profitloom.functions.numbers import ratio, total
 from profitloom.operators.components import connected_components, describe_components
 from profitloom.operators.cooccurrence import BULK_BASKET_LINES, Baskets
+from profitloom.operators.joins import lookup
 from profitloom.storage.workspace import materialize
 
 
-def order_baskets(lines: DataFrame, bulk_lines: int = BULK_BASKET_LINES) -> Baskets:
-    """The distinct products of each order. Order ids get reused, so the customer is in the key."""
+def _basket_lines(lines: DataFrame) -> DataFrame:
+    """Add ``basket`` and ``item``. Order ids get reused, so the customer is part of the basket."""
     key = F.concat_ws(":", F.length("customer_id").cast("string"), "customer_id", "order_id")
     identified = lines.dropna(subset=["order_id", "product_id"])
-    contents = identified.select(key.alias("basket"), F.col("product_id").alias("item"))
-    return Baskets.of(contents, bulk_lines)
+    return identified.withColumns({"basket": key, "item": F.col("product_id")})
+
+
+def order_baskets(lines: DataFrame, bulk_lines: int = BULK_BASKET_LINES) -> Baskets:
+    """The distinct products of each order."""
+    return Baskets.of(_basket_lines(lines), bulk_lines)
+
+
+def attached_margins(lines: DataFrame, delisted: DataFrame) -> DataFrame:
+    """For each product to be delisted, its own margin and that of the products kept in its orders.
+
+    ``attached_margin`` is what would be lost besides if all of those orders went elsewhere. An
+    order with several delisted products counts for each, so the column doesn't add up.
+    """
+    doomed = delisted.select(F.col("product_id").alias("item"), F.lit(True).alias("doomed"))
+    doomed = materialize(doomed.distinct(), "delisted-products")
+    contents = _basket_lines(lines).groupBy("basket", "item")
+    contents = materialize(contents.agg(total("line_margin").alias("margin")), "basket-margins")
+    marked = lookup(contents, doomed, "item", spread_by=["basket"])
+    kept = marked.where(F.col("doomed").isNull()).groupBy("basket")
+    kept = kept.agg(F.sum("margin").alias("attached"))
+    exposure = (
+        lookup(marked.where("doomed"), kept, "basket", spread_by=["item"], probe=contents)
+        .groupBy("item")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("margin").alias("own_margin"),
+            F.sum("attached").alias("attached_margin"),
+        )
+    )
+    listed = doomed.select("item").join(exposure, "item", "left").fillna(0)
+    return listed.withColumnRenamed("item", "product_id")
 
 
 def _frequent_products(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:

@@ -91,6 +91,14 @@ def bottom_fraction_skus(
     return contribution.delisted_products(contributions, assumptions).rows
 
 
+def delisting_exposure(
+    spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS
+) -> DataFrame:
+    """The margin on other products that rides on each product proposed for delisting."""
+    lines = valid_lines(Sources(spark, data_dir).ledger)
+    return bundles.attached_margins(lines, bottom_fraction_skus(spark, data_dir, assumptions))
+
+
 def sku_rationalization(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:

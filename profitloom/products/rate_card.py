@@ -42,7 +42,10 @@ def compare_fees(catalog: DataFrame, rate_card: DataFrame) -> DataFrame:
         F.min(fee).alias("card_fee"), F.count_distinct(fee).alias("fees")
     )
     products = catalog.withColumn("handling_type", handling_type()).select(
-        "product_id", "handling_type", nan_to_null("storage_cost_per_unit").alias("own_fee"), *labels
+        "product_id",
+        "handling_type",
+        nan_to_null("storage_cost_per_unit").alias("own_fee"),
+        *labels,
     )
     status = (
         F.when(F.col("card_fee").isNull(), "no_card_fee")

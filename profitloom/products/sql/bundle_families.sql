@@ -1,3 +1,4 @@
+-- Families of products that sell together, with the dead stock in each.
 WITH RECURSIVE links AS (
     SELECT product_id, partner_id
     FROM $product_pairs

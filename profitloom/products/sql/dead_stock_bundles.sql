@@ -1,3 +1,4 @@
+-- Up to three healthy products to bundle with each dead one.
 SELECT product_id,
        row_number() OVER (PARTITION BY product_id ORDER BY shared_baskets DESC, partner_id)::INT
            AS partner_rank,

@@ -1,3 +1,4 @@
+-- The catalog's stated totals against the ledger, with unknown and unsold products.
 WITH sold AS (
     SELECT product_id, coalesce(sum(line_revenue), 0) AS ledger_revenue,
            coalesce(sum(quantity), 0)::BIGINT AS ledger_units,

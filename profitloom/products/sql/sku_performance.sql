@@ -1,3 +1,4 @@
+-- Ledger totals per product beside its catalog attributes, highest revenue first.
 SELECT product_id, category,
        round_even(coalesce(sum(line_revenue), 0) * 100, 0) / 100 AS total_revenue,
        coalesce(sum(quantity), 0)::BIGINT AS total_units_sold,

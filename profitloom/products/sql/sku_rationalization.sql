@@ -1,3 +1,4 @@
+-- The savings and margin uplift from delisting the worst fifth of the catalog.
 WITH savings AS (
     SELECT (SELECT count(*) FROM $sku_contribution) AS sku_rows, count(*) AS cut_rows,
            coalesce(sum(storage_burden), 0) AS storage_savings,

@@ -1,3 +1,4 @@
+-- How the savings from delisting change with the storage fee and the depth of the cut.
 WITH scenarios AS (
     SELECT fee_scenario, unnest([10, 20, 30]) AS cut_pct, fee_factor::DOUBLE AS fee_factor
     FROM (VALUES ('half', 0.5), ('base', 1.0), ('double', 2.0)) fees(fee_scenario, fee_factor)),
@@ -8,7 +9,8 @@ ranked AS (
     SELECT *, count(*) OVER (PARTITION BY fee_factor) AS n,
            row_number() OVER (
                PARTITION BY fee_factor
-               ORDER BY gross_margin_value - burden - return_loss_proxy, product_id, burden) AS place
+               ORDER BY gross_margin_value - burden - return_loss_proxy, product_id, burden)
+               AS place
     FROM repriced)
 SELECT s.*, count(place) AS cut_rows,
        coalesce(sum(burden) + 0.25 * sum(return_loss_proxy), 0) AS total_savings,

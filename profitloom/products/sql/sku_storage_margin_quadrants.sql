@@ -1,3 +1,4 @@
+-- Products sorted into stars, costly, thin and dead weight by storage burden and margin.
 WITH rated AS (
     SELECT product_id, category, inventory_cost_burden, gross_margin_pct,
            inventory_cost_burden > quantile_disc(inventory_cost_burden, 0.5) OVER () AS costly,

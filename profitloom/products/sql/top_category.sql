@@ -1,3 +1,4 @@
+-- The category with the most revenue according to the catalog.
 SELECT category, round_even(coalesce(sum(total_revenue), 0) * 100, 0) / 100 AS total_revenue
 FROM $clean_skus
 WHERE category IS NOT NULL

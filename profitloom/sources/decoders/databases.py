@@ -4,7 +4,12 @@ import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
-_PYTHON_TYPES = {"string": str, "bigint": int, "double": float}
+# SQLite lets any column hold any value. One that has no equal in the wanted type reads as null.
+_CONVERSIONS = {
+    "string": "CAST({0} AS TEXT)",
+    "bigint": "CASE WHEN {0} = CAST({0} AS INTEGER) THEN CAST({0} AS INTEGER) END",
+    "double": "CASE WHEN {0} = CAST({0} AS NUMERIC) THEN CAST({0} AS REAL) END",
+}
 _SMALLEST_ROWID, _LARGEST_ROWID = -(2**63), 2**63 - 1
 
 
@@ -16,7 +21,6 @@ def _opened(database: str | bytes) -> Iterator[sqlite3.Connection]:
         if isinstance(database, bytes) and database:
             # Bytes 18 and 19 may ask for a write-ahead log, which can't exist in memory.
             connection.deserialize(database[:18] + b"\x01\x01" + database[20:])
-        connection.text_factory = lambda raw: raw.decode(errors="replace")
         yield connection
 
 
@@ -44,7 +48,9 @@ def text_rows(database: bytes, table: str, columns: Sequence[str | None]) -> lis
     query = f"SELECT {', '.join(map(_quoted, columns))} FROM {_quoted(table)}"
     try:
         with _opened(database) as connection:
-            return [tuple(_coerce(cell, str) for cell in row) for row in connection.execute(query)]
+            connection.text_factory = lambda raw: raw.decode(errors="replace")
+            rows = connection.execute(query)
+            return [tuple(None if cell is None else str(cell) for cell in row) for row in rows]
     except sqlite3.DatabaseError:
         return None
 
@@ -72,28 +78,11 @@ def typed_rows(
     database: str | bytes, table: str, kinds: dict[str, str], first: int | None, last: int | None
 ) -> Iterator[tuple]:
     """The rows of one of the `rowid_ranges`: their number, then the columns in ``kinds``."""
-    source = f"{', '.join(map(_quoted, kinds))} FROM {_quoted(table)}"
-    types = [int, *(_PYTHON_TYPES[kind] for kind in kinds.values())]
+    columns = ", ".join(_CONVERSIONS[kind].format(_quoted(name)) for name, kind in kinds.items())
+    source = f"{columns} FROM {_quoted(table)}"
     with _opened(database) as connection:
         if first is None:
-            rows = connection.execute(f"SELECT row_number() OVER (), {source}")
+            yield from connection.execute(f"SELECT row_number() OVER (), {source}")
         else:
             query = f"SELECT _rowid_, {source} WHERE _rowid_ BETWEEN ? AND ?"
-            rows = connection.execute(query, [first, last])
-        for row in rows:
-            yield tuple(map(_coerce, row, types))
-
-
-def _coerce(cell: object, wanted: type) -> object:
-    """SQLite lets any column hold any value; one that has no equal in the wanted type is null."""
-    if cell is None or type(cell) is wanted:
-        return cell
-    if wanted is str:
-        return str(cell)
-    try:
-        number = float(cell) if not isinstance(cell, bytes) else None
-    except ValueError:
-        return None
-    if wanted is float or number is None:
-        return number
-    return int(number) if number.is_integer() and abs(number) < 2**53 else None
+            yield from connection.execute(query, [first, last])

@@ -11,6 +11,7 @@ from profitloom.functions.dates import day_of, parse_timestamp
 from profitloom.functions.documents import document_of, parse_enveloped, schema_of_paths
 from profitloom.functions.numbers import to_number, to_whole_number
 from profitloom.operators.columns import with_column_once
+from profitloom.operators.sizing import spread
 
 
 def _is_locked(flag: Column) -> Column:
@@ -66,12 +67,11 @@ def flatten_profiles(profiles: DataFrame, *attributes: str, **renamed: str) -> D
     names = {attribute: attribute for attribute in attributes} | renamed
     wanted = {name: PROFILE_ATTRIBUTES[attribute] for name, attribute in names.items()}
     schema = schema_of_paths({item.path: item.stored_as for item in wanted.values()})
+    profiles = spread(profiles, "profile_key")
     parsed = with_column_once(profiles, "_parsed", parse_enveloped("profile_json", schema))
     documents = parsed.withColumn("_profile", document_of(F.col("_parsed")))
-    return documents.select(
-        *(name for name in profiles.columns if name != "profile_json"),
-        *(item.convert(F.col(f"_profile.{item.path}")).alias(name) for name, item in wanted.items()),
-    )
+    values = {name: item.convert(F.col(f"_profile.{item.path}")) for name, item in wanted.items()}
+    return documents.withColumns(values).drop("profile_json", "_parsed", "_profile")
 
 
 def split_entries(files: DataFrame) -> DataFrame:

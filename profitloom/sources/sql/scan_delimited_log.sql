@@ -1,3 +1,4 @@
+-- The warehouse shift log as typed records, with malformed lines marked.
 WITH split AS (
     SELECT line_no, len(string_split(raw_line, '~')) AS n,
            CASE WHEN n <= 9

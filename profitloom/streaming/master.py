@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from profitloom.incremental.master import StoredMaster
-from profitloom.master.ledger import rejected_lines, valid_lines
+from profitloom.master.ledger import rejected_lines
 from profitloom.master.table import master_rows
 from profitloom.storage.files import join_path
 from profitloom.storage.workspace import materialize
@@ -26,7 +26,7 @@ class LiveMaster:
         products = materialize(products, "products")
 
         def store(ledger: DataFrame, batch: int) -> None:
-            self._master.write_load(master_rows(valid_lines(ledger), customers, products), batch)
+            self._master.write_load(master_rows(ledger, customers, products), batch)
             rejects = join_path(self._quarantine, f"load_id={batch}")
             rejected_lines(ledger).write.parquet(rejects, mode="overwrite")
 

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from profitloom.functions.dates import day_of, month_key
 from profitloom.functions.numbers import ratio, total
 from profitloom.marketing.activity import MONTH_AND_CHANNEL
-from profitloom.master.ledger import buyer_lines, valid_lines
+from profitloom.master.ledger import buyer_lines, digested_lines, valid_lines
 from profitloom.master.table import attributed_customers
-from profitloom.operators.columns import row_fingerprint
 from profitloom.operators.joins import lookup
 from profitloom.storage.state import StateTable
 from profitloom.storage.workspace import materialize
@@ -114,8 +113,7 @@ class LiveDailyRevenue(_LiveTable):
     def start(self, feed: LedgerFeed) -> StreamingQuery:
         """Start or resume."""
         # The state holds a digest of each line rather than its text, which can be very long.
-        content = feed.stream().drop("row_id")
-        lines = valid_lines(content.withColumn("digest", row_fingerprint(content))).select(
+        lines = digested_lines(feed.stream()).select(
             "digest",
             day_of("order_date").alias("order_day"),
             F.coalesce("category", F.lit("(none)")).alias("category"),

@@ -15,20 +15,22 @@ _CUSTOMERS = [f"CUST-{number}" for number in range(1, 90)]
 _PRODUCTS = [f"SKU-{number}" for number in range(1, 26)]
 _CATEGORIES = ["Bedding", "Décor", "Add-Ons"]
 _CHANNELS = ["Email", "Affiliate", "Paid Video", "Referral"]
+_REGIONS = ["Coast", "Metro", "Lakes", "Hills"]
 _MONTHS = ["2023-11", "2023-12", "2024-01", "2024-02", "2024-03", "2024-05"]
 
 _ODD_LABELS = [None, "", " ", "DÉCOR", "\tEmail\xa0", "email", "(none)", "None", "\U0001f6cf", "Ａ"]
 _ODD_AMOUNTS = [None, math.nan, 0.0, -0.0, -3.25]
-_ODD_IDS = [None, "", "  ", "guest", "\tguest\xa0", " CUST-2 ", "app:CUST-3/b", "cust-4", "CUST-"]
+_ODD_IDS = [None, "", " \u2003", "guest", "\tguest\xa0"]
+_ODD_IDS += [" CUST-2 ", "app:CUST-3/b", "cust-4", "CUST-"]
 _ODD_DATES = [
-    *(None, "", "　", "pending", "2024-03", "2024-3-1", "2023-02-29", "0000-01-01"),
+    *(None, "", "\u3000", "pending", "2024-03", "2024-3-1", "2023-02-29", "0000-01-01"),
     *("2024-01-01 24:00:00", "2024-01-01 10:00", "2024-01-01T10:00:00Z", "2024-01-01 10:00:60"),
     *("2024-02-29", "\xa02024-01-31T23:59:59\n", "2024-03-10 02:30:00", "2023-11-05 01:30:00"),
 ]
 _ODD_LOGS = [
     *(None, "", "junk", "|||", "=", "src=|=7", " SRC\xa0= app |pay=a=b|pay= ", "src=a|Src=b|x=1"),
     *('note="quoted", twice""', "note=one\ntwo\r\nthree\rfour\n", "note=back\\slash\\", '\\"', '"'),
-    *("#note=午後|É=1|é=2", "note=" + "long, " * 4_000, "None", "﻿note=x", "note=nul\0byte"),
+    *("#note=午後|É=1|é=2", "note=" + "long, " * 4_000, "None", "\ufeffnote=x", "note=nul\0byte"),
 ]
 _ODD_PROFILES = [
     *("{}", "null", "", "[1]", '"text"', '{"sys_meta": {"last_login_ip": "cut'),
@@ -66,9 +68,10 @@ def _ledger(dice: _Dice) -> list[dict]:
             "ship_region": dice.label(["Coast", "Metro"]),
         }
         first = dice.randrange(0, len(_PRODUCTS), 5)
+        family = _PRODUCTS[first : first + 5]
         for _ in range(dice.randint(1, 3)):
             item = {
-                "product_id": dice.mostly(dice.choice(_PRODUCTS[first : first + 5]), [None, "SKU-1 "]),
+                "product_id": dice.mostly(dice.choice(family), [None, "SKU-1 "]),
                 "category": dice.label(_CATEGORIES),
                 "quantity": dice.whole(4),
                 "selling_price": dice.amount(90),
@@ -81,6 +84,7 @@ def _ledger(dice: _Dice) -> list[dict]:
             }
             lines.append(order | item)
     lines += dice.sample(lines, 40)
+    lines.append({"customer_id": " ", "order_date": "2024-06-20"})
     return [{"row_id": 7 * number - 500, **line} for number, line in enumerate(lines)]
 
 
@@ -88,12 +92,12 @@ def _document(dice: _Dice) -> dict:
     attributes = {
         "ip": dice.mostly(f"192.0.2.{dice.randrange(150)}", [None, "", " ", "proxy", "c7"]),
         "click": dice.mostly(f"c{dice.randrange(150)}", [None, "", "\xa0", 7]),
-        "region": dice.mostly(dice.choice(["Coast", "Metro", "Lakes", "Hills"]), [None, 5, [1, "a"]]),
+        "region": dice.mostly(dice.choice(_REGIONS), [None, 5, [1, "a"]]),
         "goals": dice.mostly(["Hosting", "Café"], [None, [], [None], ["", 3, None], "x", {}], 0.5),
         "channel": dice.label(_CHANNELS),
         "tier": dice.mostly(dice.choice(["Basic", "Élite"]), [None, "", True, {"a": 1}, '{"b"']),
         "points": dice.mostly(dice.randrange(999), [*_ODD_NUMBERS, 1.5, 2**63], share=0.4),
-        "ltv": dice.mostly(dice.randrange(99_900) / 100, [*_ODD_NUMBERS[:-1], True, [5]], share=0.3),
+        "ltv": dice.mostly(dice.randrange(99_900) / 100, [*_ODD_NUMBERS[:-1], True, [5]], 0.3),
         "risk": dice.mostly(dice.randrange(200) / 10, _ODD_NUMBERS[:-1]),
         "updated": dice.mostly("2024-05-01", ["never", None, 20240501, *_ODD_DATES[-4:]], 0.4),
         "lock": dice.mostly(False, [True, True, None, "false", 0, {}], share=0.25),
@@ -149,7 +153,8 @@ def _filing(dice: _Dice) -> dict:
         field.name: dice.amount(9_000) if field.kind == "double" else dice.whole(900)
         for field in TABLES["monthly_pnl"].fields
     }
-    return amounts | {"pnl_month": dice.mostly(dice.choice(_MONTHS[1:]), [None, "2024-01 ", "2025-07"], 0.3)}
+    month = dice.mostly(dice.choice(_MONTHS[1:]), [None, "2024-01 ", "2025-07"], share=0.3)
+    return amounts | {"pnl_month": month}
 
 
 def _submission(dice: _Dice) -> dict:

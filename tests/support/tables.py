@@ -46,6 +46,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name].ddl)
 
 
+def read_tables(folder: str) -> dict[str, list[dict]]:
+    """The rows of every raw table in an input folder."""
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in TABLES}
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
     """Make an input folder; the tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)

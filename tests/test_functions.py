@@ -11,7 +11,7 @@ from profitloom.operators.columns import small_frame
 from tests.support.session import settings
 
 TEXT_CASES = {
-    text.strip: {"\t a b\xa0　\n": "a b", "​a": "​a", " ": "", None: None},
+    text.strip: {"\t a b\xa0\u3000\n": "a b", "\u200ba": "\u200ba", " ": "", None: None},
     text.title_case: {
         "add-ons": "Add-Ons",
         "2nd-hand": "2Nd-Hand",
@@ -21,7 +21,10 @@ TEXT_CASES = {
     },
     text.marker_to_null: {"None": None, "N/A": None, "": None, "none": "none", " None": " None"},
     text.strict_flag: {"True": True, "False": False, "TRUE": None, "yes": None, None: None},
-    text.lenient_flag: {"TRUE": True, "1": True, "Yes": True, "y": False, "1\n": False, None: False},
+    text.lenient_flag: {
+        **dict.fromkeys(["TRUE", "1", "Yes"], True),
+        **dict.fromkeys(["y", "1\n", None], False),
+    },
     numbers.to_number: {
         " -1.5e2\xa0": -150.0,
         "+.5": 0.5,

@@ -5,7 +5,6 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 
 from profitloom.master.ledger import valid_lines
@@ -82,8 +81,10 @@ def test_customer_value_is_predicted(spark, sample_dir):
         (queries.next_product_recommendations, "2025-10", "", {"product_id": "SKU-00040"}),
     ],
 )
-def test_held_out_lines_change_no_prediction(spark, small_dir, tmp_path, job, cutoff, outcome, change):
-    rows = {name: pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in tables.TABLES}
+def test_held_out_lines_change_no_prediction(
+    spark, small_dir, tmp_path, job, cutoff, outcome, change
+):
+    rows = tables.read_tables(small_dir)
     for line in rows["order_ledger"]:
         if (line["order_date"] or "").strip() >= cutoff:
             line.update(change)
@@ -159,10 +160,9 @@ def test_recommendations_equal_scoring_every_product(spark, odd_dir, page_size):
         expected += [(customer, rank, product) for rank, (_, product) in enumerate(scores[:10], 1)]
 
     sources = Sources(spark, odd_dir)
-    lines = valid_lines(sources.ledger)
-    purchases = recommendations.first_purchases(lines, sources.catalog, date(2024, 3, 1))
-    offers = recommendations.candidates(purchases.where("is_history"), sources.catalog, 10, page_size)
-    assert_rows(recommendations.best_candidates(offers, 10), expected)
+    purchases = recommendations.first_purchases(valid_lines(sources.ledger), date(2024, 3, 1))
+    lists = recommendations.product_lists(purchases, sources.catalog, 10, page_size)
+    assert_rows(recommendations.ranked_recommendations(lists), expected)
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample_dir, caplog):
@@ -185,5 +185,5 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir, caplog):
     hits = sum(not later[buyer].isdisjoint(recommended[buyer]) for buyer in testable)
     chart_hits = sum(not later[buyer].isdisjoint(charted[buyer][:10]) for buyer in testable)
     assert hits > chart_hits
-    assert f"'model_hit_rate': {hits / len(testable)}" in caplog.text
+    assert f"'recommended_hit_rate': {hits / len(testable)}" in caplog.text
     assert f"'best_sellers_hit_rate': {chart_hits / len(testable)}" in caplog.text

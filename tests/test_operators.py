@@ -54,7 +54,7 @@ def test_ranks_and_running_totals_continue_across_slices(spark):
     sums = accumulate(value for _, value in ordered)
     assert ranking.size == len(rows)
     assert len(ranking.rows.inputFiles()) > 1
-    assert_rows(ranking.rows, [(*row, n, so_far) for n, (row, so_far) in enumerate(zip(ordered, sums), 1)])
+    assert_rows(ranking.rows, [(*row, rank, next(sums)) for rank, row in enumerate(ordered, 1)])
 
 
 def test_shares_of_rows_are_exact():

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from datetime import datetime
 from itertools import product
 from random import Random
 
@@ -12,7 +13,7 @@ from profitloom.assumptions import DEFAULTS, Assumptions
 from profitloom.finance.pnl import Refiling, monthly_filings
 from profitloom.marketing import budget
 from profitloom.marketing.spend import spend_by_month
-from profitloom.master.ledger import valid_lines
+from profitloom.master.ledger import standardize_dates, valid_lines
 from profitloom.master.profiles import customer_dimension
 from profitloom.master.table import master_rows
 from profitloom.operators.columns import small_frame
@@ -78,11 +79,19 @@ def test_cleaning_says_what_it_left_out(spark, tmp_path, caplog, name, message):
     assert message in caplog.text
 
 
+def test_dates_in_other_formats_can_be_declared(spark):
+    days = [" 17/03/2025", "10.03.2024 02:30:00.250", "2024-01-05", "30/02/2024", "03-17-25", None]
+    ledger = tables.frame(spark, "order_ledger", [tables.line(day=day) for day in days])
+    lines = valid_lines(standardize_dates(ledger, "dd/MM/yyyy", "dd.MM.yyyy HH:mm:ss.SSS"))
+    expected = [datetime(2025, 3, 17), datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 5)]
+    assert_rows(lines.select("order_date"), zip(expected))
+
+
 def test_clashing_master_columns_get_a_suffix(spark, small_dir):
     sources = Sources(spark, small_dir)
-    lines = valid_lines(sources.ledger).selectExpr("*", "'till' AS device", "0.5D AS return_rate")
+    ledger = sources.ledger.selectExpr("*", "'till' AS device", "0.5D AS return_rate")
     customers, products = customer_dimension(sources.profiles), product_dimension(sources.catalog)
-    master = master_rows(lines, customers, products)
+    master = master_rows(ledger, customers, products)
     assert {"device_customer", "return_rate_sku"} < set(master.columns)
     assert_rows(master.select("device", "return_rate").distinct(), [("till", 0.5)])
 
@@ -192,7 +201,8 @@ def channel_months(spark, rows):
 
 def test_elasticity_follows_clear_history_and_else_the_prior(spark):
     clear = [(n, "clear", n**4, 10 * n) for n in range(1, 7)]
-    months = channel_months(spark, [*clear, (1, "new", 50, 5), (1, "idle", 9, 0), (2, "idle", 7, 0)])
+    scant = [(1, "new", 50, 5), (1, "idle", 9, 0), (2, "idle", 7, 0)]
+    months = channel_months(spark, clear + scant)
     curves = budget.response_curves(months).select("channel", "customer_value", "elasticity")
     assert_rows(curves, [("clear", 100.0, 0.25), ("new", 100.0, 0.5), ("idle", 0.0, 0.5)])
 

@@ -114,7 +114,7 @@ def test_spend_files_of_every_kind_load_into_one_schema(spark, tmp_path):
     contents = {
         "shared.xlsx": files.workbook(sheet, ignored),
         "inline.xlsx": files.workbook(sheet, shared_strings=False),
-        "a.xlsx - Sheet1.csv": '﻿Month,Notes,Channel,AdSpend\r\n2024-03,"a\n""b""",Email,4\r\n'
+        "a.xlsx - Sheet1.csv": '\ufeffMonth,Notes,Channel,AdSpend\r\n2024-03,"a\n""b""",Email,4\r\n'
         "2024-03,,Email\r\n\r\n".encode(),
         "cut.xlsx": files.workbook(sheet)[:-30],
         "latin.csv": "Month,Channel,AdSpend\n2024-01,Café,1".encode("latin-1"),
@@ -137,7 +137,8 @@ def test_a_database_is_read_in_even_ranges_whatever_its_gaps(spark, tmp_path):
     ledger = odd_tables.build()["order_ledger"][:400]
     row_ids = [-(2**63), *range(198), *range(10**15, 10**15 + 200), 2**63 - 1]
     rows = [[row_id, *row] for row_id, row in zip(row_ids, values(schemas.LEDGER, ledger))]
-    content = files.database({LEDGER_DEFINITION.replace("(", "(row_id INTEGER PRIMARY KEY, "): rows})
+    definition = LEDGER_DEFINITION.replace("(", "(row_id INTEGER PRIMARY KEY, ")
+    content = files.database({definition: rows})
     (tmp_path / "ledger.db").write_bytes(content)
 
     scanned = DatabaseFiles(spark, str(tmp_path)).read_ledger(rows_per_task=100)
@@ -154,7 +155,7 @@ def test_rows_of_several_files_get_distinct_ids(spark, tmp_path, in_place):
     keyed = LEDGER_DEFINITION.replace(")", ", PRIMARY KEY (OrderID)) WITHOUT ROWID")
     for name, definition in {"a.db": LEDGER_DEFINITION, "b.db": keyed}.items():
         (tmp_path / name).write_bytes(files.database({definition: rows}))
-    scanned = DatabaseFiles(spark, str(tmp_path), in_place).read_ledger().orderBy("row_id").collect()
+    scanned = sorted(DatabaseFiles(spark, str(tmp_path), in_place).read_ledger().collect())
     assert [row.quantity for row in scanned] == [2, 3, None] * 2
     assert len({row.row_id for row in scanned}) == 6
 

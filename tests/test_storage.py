@@ -84,14 +84,15 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, max_changes):
         table.merge(changes(spark, a=1, b=batch), batch)
     assert table.next_batch() == 5
     assert_rows(table.read(), [("a", 5), ("b", 10)])
-    stale = table.stale_folders()
-    assert stale and not any(folder in file for folder in stale for file in table.read().inputFiles())
+    stale, needed = table.stale_folders(), table.read().inputFiles()
+    assert stale and not any(folder in file for folder in stale for file in needed)
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     table = StateTable(spark, str(tmp_path), add_up)
     table.merge(changes(spark, a=1), 0)
-    failing = spark.range(99).selectExpr("'a' AS key", "if(id < 98, id, raise_error('x')) AS amount")
+    amount = F.when(F.col("id") < 98, 1).otherwise(F.raise_error("stopped for the test"))
+    failing = spark.range(99).select(F.lit("a").alias("key"), amount.alias("amount"))
     with pytest.raises(PySparkException):
         table.merge(failing, 1)
     assert table.next_batch() == 1

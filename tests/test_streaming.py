@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the batches and however often they are stopped."""
 
+from datetime import date
 from random import Random
 
 import pyarrow.parquet as pq
@@ -49,10 +50,11 @@ def replay(spark, tmp_path, monkeypatch):
         arrive(0)
         start(feed).awaitTermination()
         arrive(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(StateTable, "merge", crash_after(StateTable.merge))
             patch.setattr(StoredMaster, "write_load", crash_after(StoredMaster.write_load))
-            start(feed).awaitTermination()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                start(feed).awaitTermination()
         arrive(2)
         start(feed).awaitTermination()
 
@@ -91,8 +93,6 @@ def test_resent_lines_count_once(spark, table_dir, replay):
     settings_before = spark.conf.getAll
     replay(lambda feed: jobs.follow_daily_revenue(feed, table_dir), rows)
     days = LiveDailyRevenue(spark, table_dir).read()
-    assert_rows(
-        days.withColumn("order_day", days.order_day.cast("string")),
-        [("2024-01-15", "Bedding", 3, 3, 30.0, 9.0, 1), ("2019-06-01", "(none)", 1, 0, 0.0, 0.0, 0)],
-    )
+    late_day = (date(2019, 6, 1), "(none)", 1, 0, 0.0, 0.0, 0)
+    assert_rows(days, [(date(2024, 1, 15), "Bedding", 3, 3, 30.0, 9.0, 1), late_day])
     assert spark.conf.getAll == settings_before
