@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add_command("stream", STREAMS, "keep a stored table current from ledger files")
     stream.add_argument("--feed", required=True, help="folder in which ledger files arrive")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--partitions", type=int, help="of the state; fixed at the first start")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     return parser
 
@@ -67,9 +68,11 @@ def _describe_jobs() -> None:
 def _execute(spark: SparkSession, args: argparse.Namespace, options: dict) -> None:
     job = args.jobs[args.job]
     if args.command == "stream":
-        feed = LedgerFeed(spark, args.feed, args.files_per_batch, args.interval)
+        feed = LedgerFeed(spark, args.feed, args.files_per_batch, args.interval, args.partitions)
         job(feed, **options).awaitTermination()
-    elif args.command == "load" or args.job in FULL_RUNS:
+    elif args.command == "load":
+        job(spark, **options)
+    elif args.job in FULL_RUNS:
         job(spark, **options).show(truncate=False)
     else:
         result = job(spark, **options)

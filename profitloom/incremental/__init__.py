@@ -1 +1,7 @@
 """Stored tables that absorb new data load by load, without being rebuilt."""
+
+from profitloom.incremental.master import StoredMaster
+from profitloom.incremental.profiles import StoredProfiles
+from profitloom.incremental.retention import StoredRetention
+
+__all__ = ["StoredMaster", "StoredProfiles", "StoredRetention"]

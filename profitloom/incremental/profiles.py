@@ -39,6 +39,10 @@ class StoredProfiles:
         """Whether nothing has been stored yet."""
         return self._table.next_batch() == 0
 
+    def stale_folders(self) -> list[str]:
+        """Superseded versions, which may be removed once nobody is reading them."""
+        return self._table.stale_folders()
+
     def read(self) -> DataFrame:
         """The current profiles, with whether and by which file each one was changed."""
         change_kind = (

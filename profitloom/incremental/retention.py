@@ -36,6 +36,10 @@ class StoredRetention:
         self._activity = StateTable(spark, join_path(path, "activity"), _unite_months)
         self._table = StateTable(spark, join_path(path, "retention"), _sum_counts, max_changes=0)
 
+    def stale_folders(self) -> list[str]:
+        """Superseded versions, which may be removed once nobody is reading them."""
+        return self._activity.stale_folders() + self._table.stale_folders()
+
     def read(self) -> DataFrame:
         """The retention table as of the last load."""
         return self._table.read()

@@ -48,23 +48,31 @@ def most_efficient_first() -> list[Column]:
     return [F.desc_nulls_last("ltv_to_cac"), F.asc("channel")]
 
 
-def _monthly_budgets(spend: DataFrame) -> DataFrame:
+def _channel(ignore_case: bool) -> Column:
+    stripped = strip_to_null("channel")
+    return F.initcap(stripped) if ignore_case else stripped
+
+
+def _monthly_budgets(spend: DataFrame, ignore_case: bool = False) -> DataFrame:
     month = month_prefix(strip_to_null("spend_month")).alias("month_key")
-    budgets = spend.groupBy(month, strip_to_null("channel").alias("channel"))
+    budgets = spend.groupBy(month, _channel(ignore_case).alias("channel"))
     return budgets.agg(spent().alias("spend")).dropna(subset=_COHORT)
 
 
-def _signups(profiles: DataFrame, *attributes: str) -> DataFrame:
+def _signups(profiles: DataFrame, *attributes: str, ignore_case: bool = False) -> DataFrame:
     flat = buyer_profiles(profiles, *attributes, channel="acq_channel")
-    return flat.withColumn("channel", strip_to_null("channel")).dropna(subset="channel")
+    return flat.withColumn("channel", _channel(ignore_case)).dropna(subset="channel")
 
 
-def monthly_efficiency(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
+def monthly_efficiency(
+    spend: DataFrame, lines: DataFrame, profiles: DataFrame, ignore_case: bool = False
+) -> DataFrame:
     """CAC and LTV per month and channel. A buyer counts in the month of their first order."""
     starts = buyer_lines(lines).groupBy("customer_id").agg(F.min("order_month").alias("month_key"))
-    newcomers = starts.join(_signups(profiles, "projected_ltv"), "customer_id")
-    won = newcomers.groupBy(*_COHORT).agg(*_customers_won())
-    return _with_unit_economics(_monthly_budgets(spend).join(won, _COHORT, "full"), "spend")
+    signups = _signups(profiles, "projected_ltv", ignore_case=ignore_case)
+    won = starts.join(signups, "customer_id").groupBy(*_COHORT).agg(*_customers_won())
+    both = _monthly_budgets(spend, ignore_case).join(won, _COHORT, "full")
+    return _with_unit_economics(both, "spend")
 
 
 def payback_times(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from profitloom.assumptions import DEFAULTS, Assumptions
@@ -165,6 +165,36 @@ class PassCriteria:
     max_customer_loss: float = 0.05
 
 
+def _with_baselines(monthly: DataFrame, months: int) -> DataFrame:
+    """Each paid month of a channel beside the average of its paid months just before."""
+    is_calendar_month = F.col("month_key").rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z")
+    paid = monthly.where(is_calendar_month & (F.col("spend") >= HALF_CENT))
+    before = _channel_history().rangeBetween(-months, -1)
+    value_won = F.sum(F.col("new_customers") * F.col("avg_projected_ltv"))
+    baselines = {
+        "baseline_spend": F.avg("spend").over(before),
+        "baseline_customers": F.avg("new_customers").over(before),
+        "baseline_return": ratio(value_won.over(before), F.sum("spend").over(before)),
+    }
+    return paid.withColumns(baselines).where(F.col("baseline_spend").isNotNull())
+
+
+def _channel_history() -> WindowSpec:
+    return Window.partitionBy("channel").orderBy(month_index("month_key"))
+
+
+def _with_verdicts(judged: DataFrame, is_efficient: Column) -> DataFrame:
+    passed = F.col("missed_criteria").isNull()
+    missed_twice = F.count("missed_criteria").over(_channel_history().rangeBetween(-1, 0)) == 2
+    action = (
+        F.when(passed, "continue")
+        .when(~missed_twice, "watch")
+        .when(is_efficient, "restore_budget")
+        .otherwise("pause_channel")
+    )
+    return judged.withColumns({"passed": passed, "missed_twice": missed_twice, "action": action})
+
+
 def judge_experiments(
     monthly: DataFrame, criteria: PassCriteria = PassCriteria(), assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
@@ -172,41 +202,27 @@ def judge_experiments(
 
     A ``ramp`` in spend passes if the extra customers cost about as much as the earlier ones. A
     ``cut`` passes if CAC and LTV to CAC improve enough without losing customers. With a ``steady``
-    budget the channel must be efficient. Two misses in consecutive months call for a pause.
+    budget the channel must be efficient. After misses in two consecutive months an efficient
+    channel should go back to its earlier budget, and any other should be paused.
     """
-    paid = monthly.withColumn("month", month_index("month_key")).where(
-        (F.col("spend") >= HALF_CENT) & F.col("month_key").rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z")
-    )
-    history = Window.partitionBy("channel").orderBy("month")
-    baseline = history.rangeBetween(-criteria.baseline_months, -1)
-    value_won = F.sum(F.col("new_customers") * F.col("avg_projected_ltv"))
-    compared = paid.withColumns(
-        {
-            "baseline_spend": F.avg("spend").over(baseline),
-            "baseline_customers": F.avg("new_customers").over(baseline),
-            "baseline_return": ratio(value_won.over(baseline), F.sum("spend").over(baseline)),
-        }
-    ).where(F.col("baseline_spend").isNotNull())
-
     baseline_cac = ratio("baseline_spend", "baseline_customers")
     extra_spend = F.col("spend") - F.col("baseline_spend")
     extra_customers = F.col("new_customers") - F.col("baseline_customers")
     change = ratio(extra_spend, "baseline_spend")
     ramp, cut = change >= criteria.min_spend_change, change <= -criteria.min_spend_change
     marginal_cac = F.when(ramp & (extra_customers > 0), ratio(extra_spend, extra_customers))
-    ltv_to_cac = F.col("ltv_to_cac")
     required_return = (1 + criteria.min_ltv_to_cac_gain) * or_zero("baseline_return")
     tolerated_loss = criteria.max_customer_loss * F.col("baseline_customers")
+    is_efficient = F.col("ltv_to_cac") > assumptions.efficient_ltv_to_cac
     checks = {
         "marginal_cac": (ramp, marginal_cac <= assumptions.scalable_cac_multiple * baseline_cac),
         "cac": (cut, F.col("cac") <= (1 - criteria.min_cac_drop) * baseline_cac),
-        "ltv_to_cac": (cut, ltv_to_cac >= required_return),
+        "ltv_to_cac": (cut, F.col("ltv_to_cac") >= required_return),
         "volume": (cut, -extra_customers <= tolerated_loss),
-        "efficiency": (~ramp & ~cut, ltv_to_cac > assumptions.efficient_ltv_to_cac),
+        "efficiency": (~ramp & ~cut, is_efficient),
     }
     misses = (F.when(due & ~met.eqNullSafe(True), name) for name, (due, met) in checks.items())
-    judged = compared.select(
-        "month",
+    judged = _with_baselines(monthly, criteria.baseline_months).select(
         "month_key",
         "channel",
         F.when(ramp, "ramp").when(cut, "cut").otherwise("steady").alias("test_kind"),
@@ -220,6 +236,4 @@ def judge_experiments(
         "ltv_to_cac",
         F.nullif(F.concat_ws("|", *misses), F.lit("")).alias("missed_criteria"),
     )
-    two_misses = F.count("missed_criteria").over(history.rangeBetween(-1, 0)) == 2
-    verdicts = {"passed": F.col("missed_criteria").isNull(), "pause_channel": two_misses}
-    return judged.withColumns(verdicts).drop("month")
+    return _with_verdicts(judged, is_efficient)

@@ -19,6 +19,12 @@ def _monthly_activity(sources: Sources) -> DataFrame:
     return activity.monthly_activity(lines)
 
 
+def _budget_history(sources: Sources) -> DataFrame:
+    """Budgets are decided per real channel, so ``EMAIL`` and ``Email`` are one here."""
+    lines = valid_lines(sources.ledger)
+    return acquisition.monthly_efficiency(sources.spend, lines, sources.profiles, ignore_case=True)
+
+
 def clean_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend submissions summed to one row per month and channel."""
     return spend.spend_by_month_and_channel(Sources(spark, data_dir).spend)
@@ -158,12 +164,12 @@ def reallocation_lift(
 
 def budget_mix_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """A step-by-step plan that shifts a constant budget toward the highest marginal value."""
-    return budget.budget_shifts(budget.response_curves(monthly_cac_by_channel(spark, data_dir)))
+    return budget.budget_shifts(budget.response_curves(_budget_history(Sources(spark, data_dir))))
 
 
 def budget_test_readout(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """Each channel's monthly budget change judged as an experiment, with channels to pause."""
-    monthly = monthly_cac_by_channel(spark, data_dir)
+    """Each channel's monthly budget change judged as an experiment, with repeated misses flagged."""
+    monthly = _budget_history(Sources(spark, data_dir))
     return budget.judge_experiments(monthly, assumptions=assumptions)

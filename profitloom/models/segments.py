@@ -37,7 +37,8 @@ def _buyer_points(lines: DataFrame) -> DataFrame:
 def _best_centers(points: DataFrame, count: int, starts: int) -> list[list[float]]:
     """The tightest of several k-means fits, as one start can waste a center on an outlier."""
     vectors = points.select(array_to_vector(F.col("point")).alias("features")).persist()
-    attempts = [KMeans(k=count, seed=seed, maxIter=50, tol=0.01) for seed in range(starts)]
+    # The default solver fails when there are fewer distinct points than clusters.
+    attempts = [KMeans(k=count, seed=n, maxIter=50, tol=0.01, solver="row") for n in range(starts)]
     try:
         fits = concurrently(points.sparkSession, [partial(one.fit, vectors) for one in attempts])
     finally:

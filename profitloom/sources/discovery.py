@@ -66,8 +66,8 @@ def list_columns(layouts: DataFrame) -> DataFrame:
 
 def _ranked_table(table: Column) -> Column:
     """A struct that sorts the likeliest order table first."""
-    names = F.lower(F.array_join(table["columns"], " "))
-    score = sum(names.rlike(sign).cast("int") for sign in ORDER_TABLE_SIGNS)
+    names = F.array_join(table["columns"], " ")
+    score = sum(names.rlike(f"(?i){sign}").cast("int") for sign in ORDER_TABLE_SIGNS)
     return F.struct(
         (-score).alias("demerit"), table["name"].alias("name"), table["columns"].alias("columns")
     )
@@ -75,9 +75,8 @@ def _ranked_table(table: Column) -> Column:
 
 def _column_for_role(candidates: tuple[str, ...]) -> Column:
     """Rate each column by the first pattern that it matches: whole names, then parts of names."""
-    words = [candidate.lower() for candidate in candidates]
-    patterns = [rf"\A{word}\z" for word in words] + words
-    cases = " ".join(f"WHEN lower(name) RLIKE r'{p}' THEN {n}" for n, p in enumerate(patterns))
+    patterns = [*(rf"\A{candidate}\z" for candidate in candidates), *candidates]
+    cases = " ".join(f"WHEN name RLIKE r'(?i){sign}' THEN {n}" for n, sign in enumerate(patterns))
     rated = f"transform(_best.columns, (name, at) -> struct(CASE {cases} END AS fit, at, name))"
     return F.expr(f"array_min(filter({rated}, column -> column.fit IS NOT NULL)).name")
 

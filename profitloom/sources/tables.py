@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from profitloom.errors import MissingSourceError, SchemaError
 from profitloom.functions.dates import parse_timestamp
@@ -181,13 +182,14 @@ def _lines_by_role(
     price_column: str | None,
 ) -> DataFrame:
     """Project a Parquet scan onto order lines, making do without the optional roles."""
-    kinds = dict(rows.dtypes)
 
     def text(name: str) -> Column:
         return quoted(name).cast("string")
 
     def number(name: str) -> Column:
-        return nan_to_null(quoted(name)) if kinds[name] == "double" else to_number(text(name))
+        if isinstance(rows.schema[name].dataType, NumericType):
+            return nan_to_null(quoted(name).cast("double"))
+        return to_number(text(name))
 
     revenue = F.lit(0.0)
     if amount_column:

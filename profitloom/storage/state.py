@@ -1,5 +1,6 @@
 """Tables that are kept up to date batch by batch and stay usable if a batch is interrupted."""
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
@@ -8,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.storage.files import create_marker, join_path, list_names
 
+log = logging.getLogger(__name__)
+
+Combiner = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     """One Parquet folder of a table. Its name holds all there is to know about it."""
@@ -35,13 +40,7 @@ class StateTable:
     writer at a time. Nothing is deleted, as readers may still be at work: see `stale_folders`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_changes: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, path: str, combine: Combiner, max_changes: int = 8):
         self._spark = spark
         self._data = join_path(path, "data")
         self._markers = join_path(path, "commits")
@@ -64,6 +63,7 @@ class StateTable:
         name = f"{sequence:012d}-{batch}-{kind}-{uuid4().hex}"
         changes.write.parquet(join_path(self._data, name))
         create_marker(self._spark, join_path(self._markers, name))
+        log.info("Committed batch %d to %s", batch, self._data)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the given keys."""

@@ -3,3 +3,9 @@
 No line is ever too late here, so there are no watermarks and state doesn't expire. Each job keeps
 its checkpoint beside its table, and after a stop resumes without losing or doubling a line.
 """
+
+from profitloom.streaming.feed import LedgerFeed
+from profitloom.streaming.master import LiveMaster
+from profitloom.streaming.totals import LiveBuyers, LiveChannelMonths, LiveDailyRevenue
+
+__all__ = ["LedgerFeed", "LiveBuyers", "LiveChannelMonths", "LiveDailyRevenue", "LiveMaster"]

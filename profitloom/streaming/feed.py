@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from profitloom.session import session_settings
 from profitloom.sources.schemas import LEDGER
 from profitloom.storage.files import join_path
 
@@ -26,12 +27,16 @@ class LedgerFeed:
 
     With an ``interval`` such as ``"1 minute"`` a job keeps running. Without one it works through
     the files that are there, ``files_per_batch`` at a time, and stops.
+
+    A job's first start fixes the number of ``state_partitions`` for good, so choose it for the
+    size that the state will reach. The default is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
+    state_partitions: int | None = None
 
     def stream(self) -> DataFrame:
         """The rows of each file, once."""
@@ -48,12 +53,10 @@ class LedgerFeed:
         """Hand each batch of updates to ``store``, which must cope with a batch coming twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+        chosen = self.spark.conf.getAll
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if name not in chosen}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be taken back then.
-        unset = [name for name in _STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, _STATE_DEFAULTS[name])
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=join_path(path, "checkpoint"))
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)

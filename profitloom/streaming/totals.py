@@ -10,7 +10,7 @@ from profitloom.marketing.activity import MONTH_AND_CHANNEL
 from profitloom.master.ledger import buyer_lines, digested_lines, valid_lines
 from profitloom.master.table import attributed_customers
 from profitloom.operators.joins import lookup
-from profitloom.storage.state import StateTable
+from profitloom.storage.state import Combiner, StateTable
 from profitloom.storage.workspace import materialize
 from profitloom.streaming.distinct import RunningTotals, first_sightings
 from profitloom.streaming.feed import LedgerFeed
@@ -19,11 +19,15 @@ from profitloom.streaming.feed import LedgerFeed
 class _LiveTable:
     """A state table that a stream of changes is folded into."""
 
-    def __init__(self, spark: SparkSession, path: str, combine, max_changes: int):
+    def __init__(self, spark: SparkSession, path: str, combine: Combiner, max_changes: int):
         self._path = path
         self._combine = combine
         self._table = StateTable(spark, path, combine, max_changes)
 
+    def stale_folders(self) -> list[str]:
+        """Superseded versions, which may be removed once nobody is reading them."""
+        return self._table.stale_folders()
+
     def _absorb(self, feed: LedgerFeed, changes: DataFrame) -> StreamingQuery:
         def store(rows: DataFrame, batch: int) -> None:
             self._table.merge(self._combine(rows), batch)

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from profitloom.session import session_settings
 from tests.support import odd_tables, tables
-from tests.support.session import settings
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Take the routes of large data: nothing is broadcast and partitions aren't merged."""
-    with settings(
+    with session_settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from profitloom.functions import dates, documents, identifiers, numbers, text
 from profitloom.operators.columns import small_frame
-from tests.support.session import settings
+from profitloom.session import session_settings
 
 TEXT_CASES = {
     text.strip: {"\t a b\xa0\u3000\n": "a b", "\u200ba": "\u200ba", " ": "", None: None},
@@ -65,7 +65,7 @@ def apply(spark, function, values, kind="string"):
 @pytest.mark.parametrize("function", TEXT_CASES)
 def test_reading_text(spark, function, ansi):
     cases = TEXT_CASES[function]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert dict(zip(cases, apply(spark, function, cases))) == cases
 
 

@@ -129,10 +129,13 @@ def test_segments_are_tight(spark, request, folder):
     assert distances[buyers.index, buyers.segment].sum() <= 0.31 * (points**2).sum().sum()
 
 
-def test_identical_buyers_share_a_segment(spark, tmp_path):
-    ledger = [tables.line(f"CUST-{number}") for number in range(7)]
+@pytest.mark.parametrize(
+    ("quantities", "segments"), [([1], [0]), ([1] * 7, [0] * 7), ([1, 1, 50, 9], [0, 0, 2, 1])]
+)
+def test_few_distinct_buyers_give_few_segments(spark, tmp_path, quantities, segments):
+    ledger = [tables.line(f"CUST-{n}", quantity=quantity) for n, quantity in enumerate(quantities)]
     segmented = queries.customer_segments(spark, tables.write_tables(tmp_path, order_ledger=ledger))
-    assert [row.segment for row in segmented.collect()] == [0] * 7
+    assert [row.segment for row in sorted(segmented.collect())] == segments
 
 
 @pytest.mark.usefixtures("as_if_large")

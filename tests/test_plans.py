@@ -5,7 +5,7 @@ import re
 import pytest
 
 from profitloom.registry import QUERIES
-from tests.support.session import physical_plan
+from tests.support.plans import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -229,19 +229,25 @@ def test_budget_shifts_reach_the_best_mix_on_the_grid(spark):
     assert plan[-1].cumulative_value_gain == pytest.approx(best)
 
 
-def test_two_misses_in_consecutive_months_pause_a_channel(spark):
+def test_two_misses_in_consecutive_months_call_for_action(spark):
     history = [(1, 100, 10), (2, 200, 20), (3, 400, 21), (4, 200, 10), (5, 100, 10), (6, 100, 0)]
-    history += [(8, 100, 2), (9, 100, 2)]
+    history += [(8, 100, 2), (9, 100, 2), (10, 100, 2)]
     months = channel_months(spark, [(month, "Email", *figures) for month, *figures in history])
     verdicts = budget.judge_experiments(months, budget.PassCriteria(baseline_months=1))
     assert_rows(
-        verdicts.select("month_key", "test_kind", "missed_criteria", "passed", "pause_channel"),
+        verdicts.select("month_key", "test_kind", "missed_criteria", "missed_twice", "action"),
         [
-            ("2024-02", "ramp", None, True, False),
-            ("2024-03", "ramp", "marginal_cac", False, False),
-            ("2024-04", "cut", "cac|ltv_to_cac|volume", False, True),
-            ("2024-05", "cut", None, True, False),
-            ("2024-06", "steady", "efficiency", False, False),
-            ("2024-09", "steady", "efficiency", False, False),
+            ("2024-02", "ramp", None, False, "continue"),
+            ("2024-03", "ramp", "marginal_cac", False, "watch"),
+            ("2024-04", "cut", "cac|ltv_to_cac|volume", True, "restore_budget"),
+            ("2024-05", "cut", None, False, "continue"),
+            ("2024-06", "steady", "efficiency", False, "watch"),
+            ("2024-09", "steady", "efficiency", False, "watch"),
+            ("2024-10", "steady", "efficiency", True, "pause_channel"),
         ],
     )
+
+
+def test_budget_decisions_merge_the_spellings_of_a_channel(spark, sample_dir):
+    readout = JOBS["budget_test_readout"](spark, sample_dir)
+    assert_rows(readout.select("channel").distinct(), zip(DEFAULTS.channels))

@@ -30,7 +30,7 @@ def replay(spark, tmp_path, monkeypatch):
     """Feed rows in three shuffled files, and crash once between storing and acknowledging."""
     folder = tmp_path / "feed"
     folder.mkdir()
-    feed = LedgerFeed(spark, str(folder), files_per_batch=1)
+    feed = LedgerFeed(spark, str(folder), files_per_batch=1, state_partitions=3)
 
     def crash_after(store):
         def crashing(*arguments):
