@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from profitloom.functions.dates import elapsed_days, month_key
 from profitloom.functions.numbers import total
 from profitloom.master.ledger import buyer_lines
-from profitloom.master.profiles import buyer_profiles
-from profitloom.operators.joins import with_scalars
+from profitloom.master.profiles import buyer_ids, buyer_profiles
+from profitloom.operators.joins import fan_out, with_scalars
 
 DAYS_PER_MONTH = 30.4
 
@@ -75,7 +75,9 @@ def with_profiles(buyers: DataFrame, profiles: DataFrame) -> DataFrame:
         modeled_return_risk_pct="return_rate_pct",
         macro_region="macro_region",
     )
-    return buyers.join(attributes, "customer_id", "left")
+    ids = buyer_ids(profiles)
+    enriched = fan_out(buyers, attributes, "customer_id", child_id="profile_key", child_keys=ids)
+    return enriched.drop("profile_key")
 
 
 def cohort_summary(enriched: DataFrame) -> DataFrame:

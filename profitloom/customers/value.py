@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from profitloom.customers.behavior import buyer_revenue, with_days_idle
 from profitloom.functions.numbers import or_zero, to_cents
 from profitloom.master.ledger import buyer_lines, normalize_ids
-from profitloom.master.profiles import buyer_profiles
+from profitloom.master.profiles import buyer_profiles, with_buyer
 from profitloom.operators.joins import with_scalars
 from profitloom.operators.ranking import rank_all, share_of_rows
 from profitloom.storage.workspace import materialize
@@ -46,11 +46,11 @@ def lapsed_top_buyers(
     order = [F.desc("revenue_cents"), "customer_id"]
     ranking = rank_all(buyers.select("revenue_cents", "customer_id"), order, "place")
     last_of_top = ranking.rows.where(F.col("place") == share_of_rows(ranking.size, top_share))
-    locked = buyer_profiles(profiles, "is_locked").where("is_locked").distinct()
+    locked = buyer_profiles(profiles, "is_locked").where("is_locked").select("customer_id")
     return (
         with_scalars(buyers, last_of_top.select(F.col("revenue_cents").alias("bar")))
         .where((F.col("revenue_cents") >= F.col("bar")) & (F.col("days_idle") >= min_days_idle))
-        .join(locked, "customer_id", "anti")
+        .join(locked.distinct(), "customer_id", "anti")
         .select("customer_id", "revenue_cents", "last_order_date", "days_idle", "favorite_category")
     )
 
@@ -62,9 +62,9 @@ def projection_errors(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     segment = ["acquisition_channel", "customer_tier"]
     realized = or_zero("revenue")
+    complete = signups.dropna(subset=[*segment, "projected_ltv"])
     return (
-        signups.dropna(subset=[*segment, "projected_ltv"])
-        .join(buyer_revenue(lines), "customer_id", "left")
+        with_buyer(complete, buyer_revenue(lines), profiles, "left")
         .groupBy(*segment)
         .agg(
             F.count("*").alias("profile_count"),

@@ -9,7 +9,7 @@ from profitloom.functions.numbers import HALF_CENT, or_zero, percent, ratio, rou
 from profitloom.functions.text import fold_label, strip_to_null
 from profitloom.marketing.spend import spend_by_channel, spent
 from profitloom.master.ledger import buyer_lines
-from profitloom.master.profiles import buyer_profiles
+from profitloom.master.profiles import buyer_profiles, with_buyer
 from profitloom.operators.joins import side_by_side
 from profitloom.sources.keyed_json import flatten_profiles
 
@@ -70,7 +70,7 @@ def monthly_efficiency(
     """CAC and LTV per month and channel. A buyer counts in the month of their first order."""
     starts = buyer_lines(lines).groupBy("customer_id").agg(F.min("order_month").alias("month_key"))
     signups = _signups(profiles, "projected_ltv", ignore_case=ignore_case)
-    won = starts.join(signups, "customer_id").groupBy(*_COHORT).agg(*_customers_won())
+    won = with_buyer(signups, starts, profiles, "inner").groupBy(*_COHORT).agg(*_customers_won())
     both = _monthly_budgets(spend, ignore_case).join(won, _COHORT, "full")
     return _with_unit_economics(both, "spend")
 
@@ -89,7 +89,7 @@ def payback_times(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> Da
     )
     age = month_index("order_month") - month_index("month_key")
     cohorts = (
-        earnings.join(_signups(profiles).distinct(), "customer_id")
+        earnings.join(_signups(profiles).drop("profile_key").distinct(), "customer_id")
         .groupBy(*_COHORT, age.alias("age"))
         .agg(F.count("*").alias("buyers"), F.sum("margin").alias("margin"))
         .withColumn("earned", F.sum("margin").over(Window.partitionBy(*_COHORT).orderBy("age")))

@@ -170,6 +170,6 @@ def budget_mix_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
 def budget_test_readout(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """Each channel's monthly budget change judged as an experiment, with repeated misses flagged."""
+    """Each channel's budget changes judged as experiments, and what to do about misses."""
     monthly = _budget_history(Sources(spark, data_dir))
     return budget.judge_experiments(monthly, assumptions=assumptions)

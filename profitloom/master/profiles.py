@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.identifiers import customer_id_of_key, normalize_customer_id
 from profitloom.functions.numbers import or_zero
+from profitloom.operators.joins import lookup
 from profitloom.sources.keyed_json import flatten_profiles
 
 # The master table's customer columns, and the profile attribute behind each.
@@ -48,11 +49,21 @@ def customer_dimension(profiles: DataFrame) -> DataFrame:
     return unlocked_customers(profiles, *CUSTOMER_COLUMNS)
 
 
+def buyer_ids(profiles: DataFrame, *keep: str) -> DataFrame:
+    """Each profile's normalized ``customer_id``, which takes no look at the documents."""
+    return profiles.select(normalize_customer_id("profile_key").alias("customer_id"), *keep)
+
+
 def buyer_profiles(profiles: DataFrame, *attributes: str, **renamed: str) -> DataFrame:
-    """One row per profile, locked or not: its normalized ``customer_id`` and some attributes."""
-    return flatten_profiles(profiles, *attributes, **renamed).select(
-        normalize_customer_id("profile_key").alias("customer_id"), *attributes, *renamed
-    )
+    """One row per profile, locked or not: its `buyer_ids`, its key and some attributes."""
+    flat = flatten_profiles(profiles, *attributes, **renamed)
+    return buyer_ids(flat, "profile_key", *attributes, *renamed)
+
+
+def with_buyer(signups: DataFrame, buyers: DataFrame, profiles: DataFrame, how: str) -> DataFrame:
+    """Join rows of `buyer_profiles` to one row per buyer, however many profiles share an id."""
+    probe = buyer_ids(profiles)
+    return lookup(signups, buyers, "customer_id", spread_by=["profile_key"], how=how, probe=probe)
 
 
 def raw_customers(profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

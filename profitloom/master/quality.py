@@ -10,6 +10,7 @@ from profitloom.functions.identifiers import customer_id_of_key, normalize_custo
 from profitloom.functions.numbers import percent, total
 from profitloom.functions.text import strip
 from profitloom.master.ledger import digested_lines, rejection_reason
+from profitloom.master.profiles import buyer_ids
 from profitloom.sources import Sources, schemas
 from profitloom.sources.delimited import parse_shift_lines
 from profitloom.sources.keyed_json import flatten_profiles
@@ -90,7 +91,7 @@ def attribution_outcomes(lines: DataFrame, profiles: DataFrame) -> DataFrame:
         F.bool_or(unlocked).alias("unlocked"),
         F.bool_or(unlocked & F.col("acq_channel").isNotNull()).alias("attributed"),
     )
-    loose = profiles.select(normalize_customer_id("profile_key").alias("buyer")).distinct()
+    loose = buyer_ids(profiles).toDF("buyer").distinct()
     outcome = (
         F.when(F.col("attributed"), "attributed")
         .when(F.col("unlocked"), "no_channel")

@@ -11,31 +11,38 @@ from profitloom.operators.sizing import fits_broadcast, fits_hash_tables, shuffl
 # Hot keys are looked for in this share of the rows. It affects the balance, never the result.
 _PROBE_FRACTION = 0.02
 # A hot key is cut into pieces this much smaller than a partition, so that they pack evenly.
-_PIECES_PER_PARTITION = 16
+_PIECES_PER_PARTITION = 64
 
 
-def hot_key_shares(rows: DataFrame, key: str) -> dict[object, float]:
-    """The keys that would fill over a quarter of a shuffle partition, with their share of rows.
+def hot_key_pieces(rows: DataFrame, key: str) -> dict[object, int]:
+    """The keys, null included, that would fill over a quarter of a shuffle partition.
 
-    There are fewer than four such keys per partition, which bounds what is collected.
+    Each comes with the number of pieces to cut it into. There are fewer than four such keys per
+    partition, which bounds what is collected.
     """
-    limit = 4 * shuffle_partitions(rows)
-    sampled = rows.select(key).sample(_PROBE_FRACTION, seed=0)
-    counts = sampled.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("overall"))
-    largest = counts.orderBy(F.desc("n"), F.desc("overall")).take(limit + 1)
-    return {
-        row[key]: row.n / largest[0].n
-        for row in largest[1:]
-        if row[key] is not None and row.n * limit > largest[0].n
-    }
+    partitions = shuffle_partitions(rows)
+    sampled = rows.select(F.col(key).alias("key")).sample(fraction=_PROBE_FRACTION, seed=0)
+    counts = sampled.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("overall"))
+    largest = counts.orderBy(F.desc("n"), F.desc("overall")).take(4 * partitions + 1)
+    filled = {row.key: partitions * row.n / largest[0].n for row in largest[1:]}
+    return {hot: math.ceil(n * _PIECES_PER_PARTITION) for hot, n in filled.items() if n > 0.25}
 
 
-def _piece_count(key: str, shares: dict[object, float], pieces: int) -> Column:
-    if not shares:
-        return F.lit(1)
-    counts = [math.ceil(share * pieces) for share in shares.values()]
-    by_key = F.map_from_arrays(F.lit(list(shares)), F.lit(counts))
-    return F.when(F.col(key).isin(*shares), by_key[F.col(key)]).otherwise(1)
+def _piece_count(key: str, pieces: dict[object, int]) -> Column:
+    count = F.when(F.col(key).isNull(), pieces.get(None, 1))
+    if named := {hot: number for hot, number in pieces.items() if hot is not None}:
+        by_key = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+        count = count.when(F.col(key).isin(*named), by_key[F.col(key)])
+    return count.otherwise(1)
+
+
+def _salted(rows: DataFrame, pieces: Column, spread_by: Sequence[str]) -> DataFrame:
+    """The salt depends on row content alone, so a retried task sends each row to the same place."""
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
+
+
+def _copied(rows: DataFrame, pieces: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
 def lookup(
@@ -50,27 +57,42 @@ def lookup(
     """Join facts to a dimension without sending all rows of a frequent key to one task.
 
     A dimension within the session's broadcast limit is broadcast. Beyond it the join is shuffled:
-    the facts of each hot key, and those with a null key, are salted by a hash of ``spread_by``,
-    and only the dimension rows of hot keys are copied to every salt. The salt depends on row
-    content alone, so a retried task sends each row to the same place.
+    the facts of each hot key are salted by a hash of ``spread_by``, and only the dimension rows of
+    those keys are copied to every salt.
 
     Hot keys are counted in ``probe``. Pass the table that the facts derive from when the facts
     are costly to compute or are a stream. ``how`` is any join type that keeps or drops facts:
     left, inner, semi or anti. The facts' columns come first, in their order.
     """
+    columns, keys = facts.columns, [key]
     if fits_broadcast(dimension):
-        joined = facts.join(F.broadcast(dimension), key, how)
+        strategy = "broadcast"
     else:
-        pieces = _PIECES_PER_PARTITION * shuffle_partitions(dimension)
-        salts = _piece_count(key, hot_key_shares(facts if probe is None else probe, key), pieces)
-        fact_salts = F.when(F.col(key).isNull(), pieces).otherwise(salts)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), fact_salts))
-        copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         # Hashing the dimension spares the facts a sort, but unlike a sort it can't spill.
         strategy = "shuffle_hash" if fits_hash_tables(dimension) else "merge"
-        joined = salted.join(copied.hint(strategy), [key, "_salt"], how)
-    added = [name for name in joined.columns if name not in {*facts.columns, "_salt"}]
-    return joined.select(*facts.columns, *added)
+        if hot := hot_key_pieces(facts if probe is None else probe, key):
+            pieces = _piece_count(key, hot)
+            facts, dimension = _salted(facts, pieces, spread_by), _copied(dimension, pieces)
+            keys.append("_salt")
+    joined = facts.join(dimension.hint(strategy), keys, how).drop("_salt")
+    return joined.select(*dict.fromkeys(columns + joined.columns))
+
+
+def fan_out(
+    parents: DataFrame, children: DataFrame, key: str, *, child_id: str, child_keys: DataFrame
+) -> DataFrame:
+    """Left join in which it is the right side that may have very many rows for one key.
+
+    ``child_id`` is never null. ``child_keys`` is the children's key column, at its cheapest.
+    """
+    hot = {} if fits_broadcast(children) else hot_key_pieces(child_keys.dropna(), key)
+    if not hot:
+        return parents.join(children, key, "left")
+    pieces = _piece_count(key, hot)
+    salted = _salted(children, pieces, [child_id])
+    joined = _copied(parents, pieces).join(salted, [key, "_salt"], "left").drop("_salt")
+    # A hot parent certainly has children, so its copies that met none are surplus.
+    return joined.where(F.col(child_id).isNotNull() | (pieces == 1))
 
 
 def suffix_clashes(dimension: DataFrame, taken: Sequence[str], key: str, suffix: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Writing a run's outputs side by side, and accounting for what was written."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,8 @@ from profitloom.operators.columns import small_frame
 from profitloom.operators.concurrency import concurrently
 from profitloom.storage.sinks import publish, write_export
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "output_name string, file_format string, row_count bigint, control_total double"
 
 
@@ -36,13 +39,23 @@ class Output:
         return self.name, self.file_format, tally.get["rows"], tally.get["total"]
 
 
-def deliver(spark: SparkSession, outputs: Sequence[Output], output_dir: str, run: str) -> DataFrame:
+def _report(findings: DataFrame, name: str, output_dir: str) -> None:
+    for finding in publish(findings, name, output_dir).collect():
+        log.info("%s: %s", name, finding.asDict())
+
+
+def deliver(
+    spark: SparkSession, outputs: Sequence[Output], output_dir: str, run: str, **checks: DataFrame
+) -> DataFrame:
     """Replace all outputs, and return the manifest of their row counts and control totals.
 
+    ``checks`` are reports of a few rows, which are logged and written beside the outputs.
     ``<run>_manifest.csv`` is emptied first and filled last, so a reader can tell a complete set of
     outputs from what a stopped run left behind.
     """
-    name = f"{run}_manifest"
-    write_export(small_frame(spark, [], _MANIFEST), output_dir, name)
-    written = concurrently(spark, [partial(output.write, output_dir) for output in outputs])
-    return publish(small_frame(spark, written, _MANIFEST).coalesce(1), name, output_dir)
+    manifest = f"{run}_manifest"
+    write_export(small_frame(spark, [], _MANIFEST), output_dir, manifest)
+    writes = [partial(output.write, output_dir) for output in outputs]
+    reports = [partial(_report, findings, name, output_dir) for name, findings in checks.items()]
+    written = concurrently(spark, writes + reports)[: len(writes)]
+    return publish(small_frame(spark, written, _MANIFEST).coalesce(1), manifest, output_dir)

@@ -1,8 +1,5 @@
 """The extract run: seven clean tables, the master table and three analytical datasets."""
 
-import logging
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.assumptions import DEFAULTS, Assumptions
@@ -15,24 +12,14 @@ from profitloom.master.ledger import valid_lines
 from profitloom.master.profiles import customer_dimension
 from profitloom.master.quality import null_counts, source_audit
 from profitloom.master.table import master_rows
-from profitloom.operators.concurrency import concurrently
 from profitloom.plans.delivery import Output, deliver
 from profitloom.products.catalog import product_dimension
 from profitloom.products.rate_card import normalize_categories
 from profitloom.products.sales import best_sellers_first, product_performance
 from profitloom.sources import Sources
 from profitloom.sources.delimited import parse_shift_lines
-from profitloom.storage.sinks import publish
 from profitloom.storage.workspace import materialize, new_folder
 
-log = logging.getLogger(__name__)
-
-
-def _report(findings: DataFrame, name: str, output_dir: str) -> None:
-    """Publish and log a check that has one row per source or per watched column."""
-    for finding in publish(findings, name, output_dir).collect():
-        log.info("%s: %s", name, finding.asDict())
-
 
 def etl_full_run(
     spark: SparkSession,
@@ -76,5 +63,4 @@ def etl_full_run(
         Output("warehouse_clean", rate_card, "monthly_storage_fee_per_unit"),
     ]
     checks = {"dropped_row_audit": audit, "join_quality_report": null_counts(master)}
-    concurrently(spark, [partial(_report, rows, name, output_dir) for name, rows in checks.items()])
-    return deliver(spark, outputs, output_dir, "etl")
+    return deliver(spark, outputs, output_dir, "etl", **checks)

@@ -10,6 +10,8 @@ _CONVERSIONS = {
     "bigint": "CASE WHEN {0} = CAST({0} AS INTEGER) THEN CAST({0} AS INTEGER) END",
     "double": "CASE WHEN {0} = CAST({0} AS NUMERIC) THEN CAST({0} AS REAL) END",
 }
+# SQLite quotes a damaged schema in its complaint, which then may not even be text.
+_DAMAGE = (sqlite3.DatabaseError, UnicodeDecodeError)
 _SMALLEST_ROWID, _LARGEST_ROWID = -(2**63), 2**63 - 1
 
 
@@ -38,7 +40,7 @@ def layout(database: str | bytes) -> list[tuple[str, list[str]]] | None:
                 " WHERE t.type = 'table' AND c.hidden <> 1 ORDER BY t.name, c.cid"
             ):
                 tables.setdefault(table, []).append(column)
-    except sqlite3.DatabaseError:
+    except _DAMAGE:
         return None
     return list(tables.items())
 
@@ -51,7 +53,7 @@ def text_rows(database: bytes, table: str, columns: Sequence[str | None]) -> lis
             connection.text_factory = lambda raw: raw.decode(errors="replace")
             rows = connection.execute(query)
             return [tuple(None if cell is None else str(cell) for cell in row) for row in rows]
-    except sqlite3.DatabaseError:
+    except _DAMAGE:
         return None
 
 

@@ -58,40 +58,43 @@ class DatabaseFiles:
     def read(
         self, table: str, kinds: dict[str, str], rows_per_task: int = ROWS_PER_TASK
     ) -> DataFrame:
-        """A table's columns (name: string, bigint or double), after ``_file`` and ``_rowid``."""
+        """A table's columns (name: string, bigint or double), and a ``_row_no`` across files."""
         if file_name := self.first_file_without(table, list(kinds)):
             raise SchemaError(f"{file_name} has no table {table} with columns {', '.join(kinds)}")
 
-        def plan(file_name: str, database: str) -> Iterator[tuple]:
+        def plan(file_no: int, database: str | bytes) -> Iterator[tuple]:
             for bounds in databases.rowid_ranges(database, table, rows_per_task):
-                yield file_name, database, *bounds
+                yield file_no, database, *bounds
 
-        def fetch(file_name: str, database: str | bytes, first: int, last: int) -> Iterator[tuple]:
+        def fetch(file_no: int, database: str | bytes, first: int, last: int) -> Iterator[tuple]:
             for row in databases.typed_rows(database, table, kinds, first, last):
-                yield file_name, *row
+                yield file_no, *row
 
-        def fetch_whole(file_name: str, database: bytes) -> Iterator[tuple]:
-            for bounds in databases.rowid_ranges(database, table, len(database)):
-                yield from fetch(file_name, database, *bounds)
+        def fetch_whole(file_no: int, database: bytes) -> Iterator[tuple]:
+            for task in plan(file_no, database):
+                yield from fetch(*task)
 
+        numbers = rank_all(self.layouts.select("file_name"), ["file_name"], "file_no").rows
+        files = self._files.join(numbers, "file_name", "left").select("file_no", "database")
         columns = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in kinds.items())
-        schema = f"_file string, _rowid bigint, {columns}"
-        if not self._in_place:
-            return decode_rows(self._files, fetch_whole, schema)
-        ranges_schema = "file_name string, database string, first bigint, last bigint"
-        ranges = materialize(decode_rows(self._files, plan, ranges_schema), "row-ranges")
-        tasks = ranges.repartitionByRange(max(1, ranges.count()), "file_name", "first")
-        return decode_rows(tasks, fetch, schema)
+        schema = f"_file_no bigint, _row_no bigint, {columns}"
+        if self._in_place:
+            ranges_schema = "file_no bigint, database string, first bigint, last bigint"
+            ranges = materialize(decode_rows(files, plan, ranges_schema), "row-ranges")
+            tasks = ranges.repartitionByRange(max(1, ranges.count()), "file_no", "first")
+            rows = decode_rows(tasks, fetch, schema)
+        else:
+            rows = decode_rows(files, fetch_whole, schema)
+        row_no = F.shiftleft(F.col("_file_no") - 1, _ROW_NUMBER_BITS) + F.col("_row_no")
+        return rows.withColumn("_row_no", row_no).drop("_file_no")
 
     def read_ledger(
         self, table: str = LEDGER_DATABASE_TABLE, rows_per_task: int = ROWS_PER_TASK
     ) -> DataFrame:
         """The order ledger. Where it stores no ``row_id``, SQLite's own row numbers serve."""
         kinds = {field.header: field.kind for field in LEDGER.fields}
-        if not self.first_file_without(table, ["row_id"]):
-            return LEDGER.conform(self.read(table, {"row_id": "bigint", **kinds}, rows_per_task))
-        files = self.layouts.select(F.col("file_name").alias("_file"))
-        numbered = rank_all(files, ["_file"], "_file_no").rows
-        row_id = F.shiftleft(F.col("_file_no") - 1, _ROW_NUMBER_BITS) + F.col("_rowid")
-        rows = self.read(table, kinds, rows_per_task).join(numbered, "_file", "left")
-        return LEDGER.conform(rows.withColumn("row_id", row_id))
+        if self.first_file_without(table, ["row_id"]):
+            rows = self.read(table, kinds, rows_per_task).withColumnRenamed("_row_no", "row_id")
+        else:
+            rows = self.read(table, {"row_id": "bigint", **kinds}, rows_per_task)
+        return LEDGER.conform(rows)

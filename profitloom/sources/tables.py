@@ -128,7 +128,7 @@ class Sources:
             choices = choose_order_tables(files.layouts.select("tables")).distinct()
             table, roles = _agreed_choice(choices, path, roles)
             kinds = {column: "string" for column in roles.values() if column}
-            rows = materialize(files.read(table, kinds).drop("_file", "_rowid"), "orders")
+            rows = materialize(files.read(table, kinds).drop("_row_no"), "orders")
         log.info("Orders are read from table %s, with %s", table, roles)
         return DiscoveredOrders(table, roles, _lines_by_role(rows, **roles))
 

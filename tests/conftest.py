@@ -22,6 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
+        # The tests plan far more than they compute, and these three make planning cheaper.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -5,6 +5,7 @@ import sqlite3
 from collections import defaultdict
 from contextlib import closing, suppress
 from datetime import datetime
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -94,6 +95,20 @@ def test_buyer_totals_make_do_with_the_columns_at_hand(spark, shops_dir, tmp_pat
     }
 
 
+def test_randomly_damaged_files_do_not_stop_the_job(spark, tmp_path):
+    intact, dice = SHOPS["tied.db"], Random(0)
+    used = [position for position, byte in enumerate(intact) if byte]
+    rows = [{"file_name": "intact.db", "file_bytes": intact}]
+    for position in dice.sample(used, 100):
+        damaged = intact[:position] + b"\xff" + intact[position + 1 :]
+        rows.append({"file_name": f"{position}.db", "file_bytes": damaged})
+    data_dir = tables.write_tables(tmp_path, shop_databases=rows)
+    buyers = shop_purchase_behavior(spark, data_dir, str(tmp_path))
+    assert buyers.where("file_name = 'intact.db'").count() == 1
+    report = read_csv_report(tmp_path / "shop_databases_skipped.csv")
+    assert {"unreadable", "damaged"} <= {row["problem"] for row in report}
+
+
 def sample_shop_tables(sample_dir):
     """Every table of every readable sample file, as its column names and rows."""
     found = {}

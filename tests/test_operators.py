@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from profitloom.operators.columns import row_fingerprint, small_frame
 from profitloom.operators.components import connected_components
 from profitloom.operators.cooccurrence import Baskets
-from profitloom.operators.joins import lookup, with_scalars
+from profitloom.operators.joins import fan_out, lookup, with_scalars
 from profitloom.operators.ranking import rank_all, share_of_rows
 from tests.support.comparison import assert_rows
 
@@ -39,6 +39,15 @@ def test_lookup_spreads_hot_and_null_keys_over_tasks(spark):
     assert max(sizes.values()) < 1.5 * 60_000 / len(sizes)
 
 
+def test_fan_out_equals_a_left_join_and_is_balanced(spark):
+    parents = small_frame(spark, [("hot",), ("7",), ("childless",), (None,)], "key string")
+    children = skewed_facts(spark, 60_000)
+    joined = fan_out(parents, children, "key", child_id="id", child_keys=children.select("key"))
+    assert_rows(joined, parents.join(children, "key", "left").collect())
+    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < sizes.total() / 4
+
+
 def test_a_summary_without_rows_gives_nulls(spark):
     nothing = spark.range(0).select(F.col("id").alias("total"))
     assert_rows(with_scalars(spark.range(2), nothing), [(0, None), (1, None)])

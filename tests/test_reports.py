@@ -190,6 +190,22 @@ def test_bundles_are_the_same_with_wholesale_orders(spark, tmp_path, bulk_lines)
     assert_matches_sql(families, specification("bundle_families"), data_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name", ["customer_behavior_enriched", "monthly_cac_by_channel", "projected_vs_realized_ltv"]
+)
+def test_one_buyer_may_hold_most_of_the_profiles(spark, tmp_path, name):
+    keys = ["CUST-2", *(f"CUST-1_{number}" for number in range(400))]
+    data_dir = tables.write_tables(
+        tmp_path,
+        order_ledger=[tables.line(f"CUST-{number}") for number in (1, 2, 3)],
+        customer_profiles=[
+            tables.profile(key, channel="Email", tier="Basic", ltv=n) for n, key in enumerate(keys)
+        ],
+    )
+    assert_matches_sql(JOBS[name](spark, data_dir), specification(name), data_dir)
+
+
 def channel_months(spark, rows):
     """Monthly figures from (month, channel, spend, customers); a customer is worth 100."""
     figures = []
