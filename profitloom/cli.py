@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from profitloom.assumptions import DEFAULTS, Assumptions
 from profitloom.errors import MissingSourceError, SchemaError
 from profitloom.registry import FULL_RUNS, JOBS, LOADS, STREAMS
+from profitloom.session import session_builder
 from profitloom.storage.sinks import FILE_FORMATS, write_export
 from profitloom.storage.workspace import temporary_tables
 from profitloom.streaming.feed import FILES_PER_BATCH, LedgerFeed
@@ -102,8 +103,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("profitloom").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"profitloom {args.job}")
-    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder(args.job).getOrCreate()
     try:
         with temporary_tables(spark):
             _execute(spark, args, options)

@@ -22,8 +22,7 @@ def _whole_text(text: ColumnOrName, pattern: str) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """Parse a finite decimal number. A plain cast would also accept ``NaN`` and ``1d``."""
-    number = _whole_text(text, _DECIMAL).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return finite_or_null(_whole_text(text, _DECIMAL).try_cast("double"))
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
@@ -36,6 +35,11 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def finite_or_null(value: ColumnOrName) -> Column:
+    """Give null for NaN and for either infinity."""
+    return F.nullif(F.nullif(nan_to_null(value), F.lit(math.inf)), F.lit(-math.inf))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """Count a missing number as 0."""
     return F.coalesce(value, F.lit(0))

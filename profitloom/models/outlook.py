@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.dates import day_of
-from profitloom.functions.numbers import or_zero, ratio, total
+from profitloom.functions.numbers import finite_or_null, or_zero, ratio, total
 from profitloom.master.ledger import buyer_lines
 from profitloom.master.profiles import buyer_profiles
 from profitloom.models.regression import fit_expectation, log_scaled
@@ -97,7 +97,7 @@ def revenue_forecasts(
     """
     earlier, current = _snapshots(lines, profiles, cutoff, horizon_days)
     visits = fit_expectation(earlier, F.col("future_visits"), _features(), "poisson")
-    spent = F.greatest("revenue", F.lit(0.0))
+    spent = F.greatest(finite_or_null("revenue"), F.lit(0.0))
     typical = current.agg(or_zero(F.avg(ratio(spent, "visits"))).alias("typical_visit"))
     per_visit = (spent + _PRIOR_VISITS * F.col("typical_visit")) / (F.col("visits") + _PRIOR_VISITS)
     return with_scalars(current, typical).select(

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.functions import ColumnOrName
+from profitloom.functions.numbers import finite_or_null
 
 # Enough ridge penalty to settle features that move together, and too little to bias the fit.
 _RIDGE = 1e-3
 
 
 def log_scaled(value: ColumnOrName) -> Column:
-    """``ln(1 + value)``, with missing and negative values as 0."""
-    return F.log1p(F.greatest(value, F.lit(0.0)))
+    """``ln(1 + value)``, with missing, infinite and negative values as 0."""
+    return F.log1p(F.greatest(finite_or_null(value), F.lit(0.0)))
 
 
 def level_indicators(rows: DataFrame, labels: Sequence[str], levels: int = 8) -> list[Column]:

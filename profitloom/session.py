@@ -1,10 +1,25 @@
-"""The session belongs to the caller, so any setting that the library needs is only borrowed."""
+"""Sessions. The jobs run in any session that they are given, and only ever borrow a setting."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Features that these jobs don't use, and a larger cache of generated code. Results are the same
+# without these settings, but planning takes longer.
+_LEAN_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder(purpose: str) -> SparkSession.Builder:
+    """A builder for an application that runs nothing but this library."""
+    return SparkSession.builder.appName(f"profitloom {purpose}").config(map=_LEAN_SETTINGS)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

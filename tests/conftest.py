@@ -7,25 +7,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from profitloom.session import session_settings
+from profitloom.session import session_builder, session_settings
 from tests.support import odd_tables, tables
+from tests.support.plans import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.checkpoint.dir", str(scratch / "shared"))
-        # The tests plan far more than they compute, and these three make planning cheaper.
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -36,14 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the routes of large data: nothing is broadcast and partitions aren't merged."""
-    with session_settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

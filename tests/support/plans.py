@@ -1,7 +1,13 @@
-"""A look at the plans that the session makes."""
+"""Steering and inspecting the plans that the session makes."""
 
 from pyspark.sql import DataFrame
 
+# Make small tables take the routes of large ones: no broadcasts, and no merging of partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def physical_plan(frame: DataFrame) -> str:
     """The formatted plan, as ``explain`` prints it."""

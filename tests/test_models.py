@@ -107,6 +107,16 @@ def test_odd_or_scant_history_still_gives_usable_scores(spark, odd_dir, job, hig
     assert scores and all(0 <= score <= highest for score in scores)
 
 
+@pytest.mark.parametrize(
+    "job", [queries.return_risk_model, queries.customer_value_model, queries.customer_segments]
+)
+def test_an_infinite_price_does_not_spoil_a_model(spark, small_dir, tmp_path, job):
+    rows = tables.read_tables(small_dir)
+    rows["order_ledger"].append(tables.line(selling_price=np.inf))
+    scores = [row[-1] for row in job(spark, tables.write_tables(tmp_path, **rows)).collect()]
+    assert np.isfinite(scores).all() and len(set(scores)) > 1
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "sample_dir"])
 def test_segments_are_tight(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

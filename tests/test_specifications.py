@@ -1,33 +1,40 @@
 """Every job with an exact result against the SQL statement beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from profitloom.registry import JOBS
+from profitloom.session import session_settings
 from profitloom.specs import specification, statements
 from tests.support.comparison import assert_matches_sql
+from tests.support.plans import AS_IF_LARGE
 
 SPECIFIED = [name for name in JOBS if name in statements()]
 UNSPECIFIED = [name for name in JOBS if name not in statements()]
 
-
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), specification(name), data_dir, name)
+# Each input folder, and the settings under which it is processed.
+INPUTS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(request, spark):
+    """The outcome for each selected job. They mostly plan, on one core, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), specification(name), data_dir, name)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_odd_tables_without_broadcasts(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    cases = (test.callspec.params for test in tests)
+    selected = [case["name"] for case in cases if case[request.fixturename] == request.param]
+    with session_settings(spark, INPUTS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNSPECIFIED)
