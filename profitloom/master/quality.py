@@ -11,6 +11,7 @@ from profitloom.functions.numbers import percent, total
 from profitloom.functions.text import strip
 from profitloom.master.ledger import digested_lines, rejection_reason
 from profitloom.master.profiles import buyer_ids
+from profitloom.operators.joins import with_scalars
 from profitloom.sources import Sources, schemas
 from profitloom.sources.delimited import parse_shift_lines
 from profitloom.sources.keyed_json import flatten_profiles
@@ -58,19 +59,26 @@ def ledger_audit(ledger: DataFrame) -> DataFrame:
     return _filter_audit(schemas.LEDGER, ledger, rejection_reason().isNotNull())
 
 
-def profile_audit(profiles: DataFrame) -> DataFrame:
-    """The profiles read, dropped as locked and delivered."""
-    locks = flatten_profiles(profiles, "is_locked")
-    return _filter_audit(schemas.PROFILES, locks, F.col("is_locked"))
+def _profile_audit(profiles: DataFrame, customers: DataFrame) -> DataFrame:
+    read = profiles.agg(F.count("*").alias("rows_in"))
+    return with_scalars(read, customers.agg(F.count("*").alias("rows_out"))).select(
+        F.lit(schemas.PROFILES.name).alias("source_table"),
+        "rows_in",
+        (F.col("rows_in") - F.col("rows_out")).alias("rows_dropped"),
+        "rows_out",
+    )
+
 
+def source_audit(sources: Sources, customers: DataFrame) -> DataFrame:
+    """Rows read, dropped and delivered by the cleaning of each of the seven sources.
 
-def source_audit(sources: Sources) -> DataFrame:
-    """Rows read, dropped and delivered by the cleaning of each of the seven sources."""
+    ``customers`` are the unlocked profiles; a caller that has stored them saves parsing them again.
+    """
     shifts = parse_shift_lines(sources.shift_log, keep_blank=True)
     spend_keys = (strip(name).alias(name) for name in ("spend_month", "channel"))
     audits = [
         ledger_audit(sources.ledger),
-        profile_audit(sources.profiles),
+        _profile_audit(sources.profiles, customers),
         _filter_audit(schemas.CATALOG, sources.catalog, F.lit(False)),
         _grouping_audit(schemas.PNL, sources.pnl.select("pnl_month")),
         _grouping_audit(schemas.SHIFT_LOG, shifts.select("ops_month")),

@@ -58,9 +58,10 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat customer table without locked profiles; logs how many were excluded."""
     profiles = Sources(spark, data_dir).profiles
-    audit = quality.profile_audit(profiles).first()
-    log.info("Excluded %d of %d profiles as locked", audit.rows_dropped, audit.rows_in)
-    return customer_dimension(profiles)
+    customers = materialize(customer_dimension(profiles), "customers")
+    read = profiles.count()
+    log.info("Excluded %d of %d profiles as locked", read - customers.count(), read)
+    return customers
 
 
 def flatten_profile_goals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,8 @@ def resent_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the cleaning of each source reads, drops and delivers."""
-    return quality.source_audit(Sources(spark, data_dir))
+    sources = Sources(spark, data_dir)
+    return quality.source_audit(sources, unlocked_customers(sources.profiles))
 
 
 def export_master_csv(

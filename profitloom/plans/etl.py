@@ -34,13 +34,14 @@ def etl_full_run(
     """
     output_dir = output_dir or new_folder(spark, "etl")
     sources = Sources(spark, data_dir)
-    # Planning the audit opens every source, so a missing one stops the run before any work.
-    audit = source_audit(sources)
-
+    # Every source is opened before any work is done, so that a missing one stops the run early.
     lines = valid_lines(sources.ledger)
     products = product_dimension(sources.catalog, assumptions)
     operations = monthly_operations(parse_shift_lines(sources.shift_log))
     rate_card = normalize_categories(sources.rate_card)
+    pnl = ebitda_waterfall(sources.pnl)
+    spend = spend_by_month_and_channel(sources.spend)
+
     # Each of these has several readers; stored, the JSON is parsed and the joins are run once.
     customers = materialize(customer_dimension(sources.profiles), "customers")
     master = materialize(master_rows(sources.ledger, customers, products), "master")
@@ -57,10 +58,11 @@ def etl_full_run(
         Output("analytics_cohort_retention", retention, "customers_active", COHORT_AND_AGE),
         Output("customers_clean", customers, "projected_ltv"),
         Output("sku_clean", products, "inventory_cost_burden"),
-        Output("pnl_clean", ebitda_waterfall(sources.pnl), "ebitda"),
+        Output("pnl_clean", pnl, "ebitda"),
         Output("ops_clean", operations, "total_labor_cost"),
-        Output("marketing_clean", spend_by_month_and_channel(sources.spend), "spend"),
+        Output("marketing_clean", spend, "spend"),
         Output("warehouse_clean", rate_card, "monthly_storage_fee_per_unit"),
     ]
+    audit = source_audit(sources, customers)
     checks = {"dropped_row_audit": audit, "join_quality_report": null_counts(master)}
     return deliver(spark, outputs, output_dir, "etl", **checks)

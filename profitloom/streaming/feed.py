@@ -12,6 +12,9 @@ from profitloom.storage.files import join_path
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark skips a file that is a week older than the newest one, as a backfill may be.
+_ANY_AGE = "36500d"
+
 # State that never expires outgrows the heap, so it goes to RocksDB unless the session says where.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,7 +43,7 @@ class LedgerFeed:
 
     def stream(self) -> DataFrame:
         """The rows of each file, once."""
-        reader = self.spark.readStream.schema(LEDGER.ddl)
+        reader = self.spark.readStream.schema(LEDGER.ddl).option("maxFileAge", _ANY_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def so_far(self) -> DataFrame:

@@ -17,7 +17,7 @@ class LiveMaster:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._master = StoredMaster(spark, path)
+        self._master = StoredMaster(spark, join_path(path, "master"))
         self._quarantine = join_path(path, "quarantine")
 
     def start(self, feed: LedgerFeed, customers: DataFrame, products: DataFrame) -> StreamingQuery:

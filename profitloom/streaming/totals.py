@@ -46,7 +46,7 @@ class LiveChannelMonths(_LiveTable):
         super().__init__(spark, path, self._TOTALS.combine, max_changes=0)
 
     def start(self, feed: LedgerFeed, profiles: DataFrame) -> StreamingQuery:
-        """Start or resume. The profiles are fixed until the next start."""
+        """Start or resume. The profiles, and which accounts count as hot, last until a restart."""
         customers = materialize(attributed_customers(profiles, "projected_ltv"), "customers")
         lines = valid_lines(feed.stream())
         attributed = lookup(

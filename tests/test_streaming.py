@@ -1,5 +1,7 @@
 """Streams give the batch result, whatever the batches and however often they are stopped."""
 
+import os
+import time
 from datetime import date
 from random import Random
 
@@ -96,3 +98,14 @@ def test_resent_lines_count_once(spark, table_dir, replay):
     late_day = (date(2019, 6, 1), "(none)", 1, 0, 0.0, 0.0, 0)
     assert_rows(days, [(date(2024, 1, 15), "Bedding", 3, 3, 30.0, 9.0, 1), late_day])
     assert spark.conf.getAll == settings_before
+
+
+def test_a_backfilled_file_is_not_skipped_for_its_age(spark, tmp_path, table_dir):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    for customer, modified in {"CUST-1": time.time(), "CUST-2": 1e9}.items():
+        file = folder / f"{customer}.parquet"
+        pq.write_table(tables.arrow_table("order_ledger", [tables.line(customer)]), file)
+        os.utime(file, (modified, modified))
+        jobs.follow_buyers(LedgerFeed(spark, str(folder)), table_dir).awaitTermination()
+    assert LiveBuyers(spark, table_dir).read().count() == 2
