@@ -48,7 +48,10 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
 
 
 def _daily_series(lines: DataFrame) -> DataFrame:
-    """Each category's revenue on every day on which anything at all was sold."""
+    """Each category's revenue on every day on which anything at all was sold.
+
+    The calendar has one entry per day, so it stays small however many lines there are.
+    """
     daily = lines.groupBy("category", day_of("order_date").alias("day")).agg(
         total("line_revenue").alias("revenue")
     )

@@ -137,6 +137,7 @@ def budget_shifts(curves: DataFrame, steps: int = 100, max_change: float = 0.5)
             value.alias(f"{side}_value"),
         )
 
+    # Each side has ``steps`` rows at most, so the running total needs no partitioning.
     gain = F.col("to_value") - F.col("from_value")
     moves = rungs("from", -1).join(rungs("to", 1).drop("moved_spend"), "step_no").where(gain > 0)
     return moves.select(

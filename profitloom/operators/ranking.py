@@ -30,7 +30,10 @@ def share_of_rows(size: int, share: float) -> int:
 
 
 def top_rows(frame: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
-    """The first rows in the given order, numbered from 1 in the leading column ``rank``."""
+    """The first rows in the given order, numbered from 1 in the leading column ``rank``.
+
+    Each task keeps only its own first rows, and the window sees just the ``count`` that remain.
+    """
     position = F.row_number().over(Window.orderBy(*order))
     return frame.orderBy(*order).limit(count).select(position.alias(rank), "*")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from profitloom.errors import SchemaError
 from profitloom.storage.sinks import write_export
 from profitloom.storage.workspace import materialize, new_folder
 
@@ -23,7 +24,7 @@ _ROWS_PER_BATCH = 5_000
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name``, ``file_bytes`` and ``modified_at`` per file at the path."""
+    """One row of ``file_name``, ``file_bytes`` and ``modified_at`` per file with any content."""
     return spark.read.load(path, "binaryFile").select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").alias("file_bytes"),
@@ -31,6 +32,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def refuse_empty_files(files: DataFrame, path: str) -> DataFrame:
+    """Spark passes over files of no bytes, so a failed upload would look like an empty table."""
+    if empty := len(files.inputFiles()) - files.count():
+        raise SchemaError(f"{empty} of the files at {path} have no content")
+    return files
+
+
 def decode_rows(frame: DataFrame, decode: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``decode`` with the columns of each row, and pass on what it yields in Arrow batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -12,7 +12,12 @@ from profitloom.functions.text import strip_to_null
 from profitloom.operators.ranking import rank_all
 from profitloom.operators.sizing import spread
 from profitloom.sources.decoders.sheets import named_cells
-from profitloom.sources.file_sets import decode_rows, fail_on_problems, read_files
+from profitloom.sources.file_sets import (
+    decode_rows,
+    fail_on_problems,
+    read_files,
+    refuse_empty_files,
+)
 from profitloom.sources.schemas import SPEND, Table
 
 
@@ -31,7 +36,8 @@ def sheet_rows(files: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 def read_workbook_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a workbook, or a folder of them, as a declared table."""
-    rows = fail_on_problems(sheet_rows(read_files(spark, path), table.headers))
+    files = refuse_empty_files(read_files(spark, path), path)
+    rows = fail_on_problems(sheet_rows(files, table.headers))
     if table.position:
         rows = rank_all(rows, ["file_name", "row_no"], table.position).rows
     return table.conform(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from profitloom.errors import SchemaError
 from profitloom.operators.ranking import rank_all
 from profitloom.sources.decoders import databases
-from profitloom.sources.file_sets import decode_rows
+from profitloom.sources.file_sets import decode_rows, refuse_empty_files
 from profitloom.sources.schemas import LEDGER, LEDGER_DATABASE_TABLE
 from profitloom.storage.files import hadoop_path
 from profitloom.storage.workspace import materialize
@@ -31,7 +31,7 @@ class DatabaseFiles:
     def __init__(self, spark: SparkSession, path: str, in_place: bool = True):
         self._in_place = in_place and hadoop_path(spark, path)[0].getUri().getScheme() == "file"
         uri = F.col("_metadata.file_path")
-        self._files = spark.read.load(path, "binaryFile").select(
+        self._files = refuse_empty_files(spark.read.load(path, "binaryFile"), path).select(
             uri.alias("file_name"), (uri if self._in_place else F.col("content")).alias("database")
         )
 

@@ -16,7 +16,7 @@ from profitloom.operators.columns import quoted, small_frame, with_column_once
 from profitloom.sources import schemas
 from profitloom.sources.delimited import read_csv_table, read_shift_log
 from profitloom.sources.discovery import ROLE_CANDIDATES, choose_order_tables
-from profitloom.sources.file_sets import fail_on_problems, read_files
+from profitloom.sources.file_sets import fail_on_problems, read_files, refuse_empty_files
 from profitloom.sources.keyed_json import latest_entries, split_entries
 from profitloom.sources.spreadsheets import read_workbook_table
 from profitloom.sources.sqlite import LAYOUT_TYPE, DatabaseFiles
@@ -64,7 +64,8 @@ class Sources:
         """``customer_profiles``: one JSON document per profile key. Also keyed ``.json``."""
 
         def from_documents(path: str) -> DataFrame:
-            entries = fail_on_problems(split_entries(self._text_files(path)))
+            files = refuse_empty_files(self._text_files(path), path)
+            entries = fail_on_problems(split_entries(files))
             return latest_entries(entries, ["profile_key"], ["file_name", "entry_no"])
 
         return self._read(schemas.PROFILES, {".json": from_documents})

@@ -5,13 +5,16 @@ import json
 import pytest
 
 from profitloom.cli import main
+from profitloom.incremental import StoredRetention
 from profitloom.plans.delivery import Output
 from profitloom.plans.etl import etl_full_run
 from profitloom.plans.reporting import bi_full_run
 from profitloom.plans.warehouse import warehouse_load
 from profitloom.registry import JOBS, LOADS, STREAMS
+from profitloom.sources import Sources
 from profitloom.specs import specification
-from tests.support.comparison import assert_matches_sql, read_csv_report
+from profitloom.streaming import LiveChannelMonths
+from tests.support.comparison import assert_matches_sql, assert_rows, read_csv_report
 
 
 def test_a_rerun_of_the_extract_replaces_every_file(spark, small_dir, odd_dir, tmp_path):
@@ -70,6 +73,28 @@ def test_a_warehouse_name_must_be_an_identifier(spark, small_dir):
         warehouse_load(spark, small_dir, "two words")
 
 
+@pytest.mark.parametrize(
+    "name", ["monthly_merged_table", "customer_purchase_behavior", "bottom10_skus"]
+)
+def test_a_single_report_replaces_its_earlier_file(spark, small_dir, odd_dir, tmp_path, name):
+    JOBS[name](spark, small_dir, str(tmp_path))
+    report = JOBS[name](spark, odd_dir, str(tmp_path))
+    assert_matches_sql(report, specification(name), odd_dir)
+    records = read_csv_report(tmp_path / f"{name}.csv")
+    assert (list(records[0]), len(records)) == (report.columns, report.count())
+
+
+def test_quarantine_and_valid_lines_hold_every_row_once(spark, small_dir, odd_dir, tmp_path):
+    for data_dir in (small_dir, odd_dir):
+        JOBS["quarantine_invalid_lines"](spark, data_dir, str(tmp_path))
+    ledger = Sources(spark, odd_dir).ledger
+    valid = spark.read.parquet(str(tmp_path / "valid_lines.parquet"))
+    rejected = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
+    assert rejected.columns == [*ledger.columns, "reason"]
+    stored = valid.select("row_id").union(rejected.select("row_id"))
+    assert_rows(stored, ledger.select("row_id").collect())
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 2 * len(JOBS | LOADS | STREAMS)
@@ -84,6 +109,22 @@ def test_a_job_runs_from_the_command_line(small_dir, tmp_path):
     assert result["dead_stock_count"] == "0"
 
 
+def test_a_load_runs_from_the_command_line(spark, small_dir, tmp_path):
+    folders = ["--data-dir", small_dir, "--output-dir", str(tmp_path)]
+    assert main(["load", "update_retention", *folders]) == 0
+    stored = StoredRetention(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, specification("cohort_retention"), small_dir)
+
+
+def test_a_stream_runs_from_the_command_line(spark, small_dir, tmp_path):
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    Sources(spark, small_dir).ledger.write.parquet(feed)
+    folders = ["--feed", feed, "--data-dir", small_dir, "--output-dir", table]
+    assert main(["stream", "follow_channels", *folders, "--partitions", "2"]) == 0
+    stored = LiveChannelMonths(spark, table).read()
+    assert_matches_sql(stored, specification("unrounded_channel_months"), small_dir)
+
+
 @pytest.mark.usefixtures("spark")
 def test_mistakes_on_the_command_line_are_explained(tmp_path, caplog, capsys):
     command = ["run", "spend_mix", "--data-dir", str(tmp_path), "--output-dir", str(tmp_path)]

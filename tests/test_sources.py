@@ -86,6 +86,21 @@ def test_a_cut_off_required_file_stops_the_job(spark, tmp_path):
         Sources(spark, str(tmp_path)).profiles.collect()
 
 
+@pytest.mark.parametrize(
+    ("file_name", "table"),
+    [
+        ("order_ledger.db", "ledger"),
+        ("customer_profiles.json", "profiles"),
+        ("rate_card.xlsx", "rate_card"),
+        ("sku_catalog.csv", "catalog"),
+    ],
+)
+def test_a_file_without_content_is_no_empty_table(spark, tmp_path, file_name, table):
+    (tmp_path / file_name).touch()
+    with pytest.raises(SchemaError, match=file_name.partition(".")[0]):
+        getattr(Sources(spark, str(tmp_path)), table)
+
+
 def test_the_last_of_a_repeated_profile_field_counts(spark):
     status = '{"status": {"tier": "a", "reward_points": 1}, "status": {"tier": "b", "tier": "c"}}'
     rows = [{"profile_key": "k", "profile_json": f'{{"financial_metrics_v2": {status}}}'}]
@@ -99,6 +114,22 @@ def test_unreadable_exports_are_reported(spark, odd_dir, tmp_path):
     assert {row["file_name"] for row in skipped} == {f"{n}.json" for n in (9, 11, 12, 13, 14, 15)}
 
 
+@pytest.mark.parametrize(
+    ("table", "name"),
+    [
+        ("profile_exports", "scan_keyed_json"),
+        ("spend_files", "scan_spend_files"),
+        ("shop_databases", "shop_purchase_behavior"),
+    ],
+)
+def test_a_folder_of_files_reads_like_a_table_of_them(spark, small_dir, tmp_path, table, name):
+    (tmp_path / table).mkdir()
+    for file in tables.read_tables(small_dir)[table]:
+        content = file["file_text"].encode() if "file_text" in file else file["file_bytes"]
+        (tmp_path / table / file["file_name"]).write_bytes(content)
+    assert_rows(JOBS[name](spark, str(tmp_path)), JOBS[name](spark, small_dir).collect())
+
+
 def test_spend_files_of_every_kind_load_into_one_schema(spark, tmp_path):
     gap = [None] * 26
     sheet = [
