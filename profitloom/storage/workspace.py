@@ -1,18 +1,22 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profitloom.session import session_settings
 from profitloom.storage.files import hadoop_path, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles behind it again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -39,26 +43,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), "profitloom", f"{label}-{uuid4().hex}")
 
 
+def _store(frame: DataFrame, label: str, scope: list[str] | None) -> DataFrame:
+    spark = frame.sparkSession
+    folder = new_folder(spark, label)
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(folder)
+    if scope is not None:
+        scope.append(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, as a Parquet table in the shared folder, and read from there.
 
     This cuts the lineage, and later joins are planned with the table's real size.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, label)
-    frame.write.parquet(folder)
-    if (scoped := _scoped_tables.get()) is not None:
-        scoped.append(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _store(frame, label, _scoped_tables.get())
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that `materialize` created inside it."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """On leaving the block, remove the tables that `materialize` created inside it.
+
+    The block is given a form of `materialize` for the results that must outlive it.
+    """
     created: list[str] = []
+    keep = partial(_store, scope=_scoped_tables.get())
     token = _scoped_tables.set(created)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for folder in created:
