@@ -1,7 +1,7 @@
 """Joins of large fact tables to dimensions and to grand totals."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +14,26 @@ _PROBE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 64
 
 
+def _probed(rows: DataFrame) -> DataFrame:
+    return rows.sample(fraction=_PROBE_FRACTION, seed=0)
+
+
+def _hot_in(sampled: DataFrame, key: str) -> dict[object, int]:
+    partitions = shuffle_partitions(sampled)
+    keys = sampled.select(F.col(key).alias("key"))
+    counts = keys.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("overall"))
+    largest = counts.orderBy(F.desc("n"), F.desc("overall")).take(4 * partitions + 1)
+    filled = {row.key: partitions * row.n / largest[0].n for row in largest[1:] if row.n > 1}
+    return {hot: math.ceil(n * _PIECES_PER_PARTITION) for hot, n in filled.items() if n > 0.25}
+
+
 def hot_key_pieces(rows: DataFrame, key: str) -> dict[object, int]:
     """The keys, null included, that would fill over a quarter of a shuffle partition.
 
     Each comes with the number of pieces to cut it into. There are fewer than four such keys per
     partition, which bounds what is collected.
     """
-    partitions = shuffle_partitions(rows)
-    sampled = rows.select(F.col(key).alias("key")).sample(fraction=_PROBE_FRACTION, seed=0)
-    counts = sampled.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("overall"))
-    largest = counts.orderBy(F.desc("n"), F.desc("overall")).take(4 * partitions + 1)
-    filled = {row.key: partitions * row.n / largest[0].n for row in largest[1:]}
-    return {hot: math.ceil(n * _PIECES_PER_PARTITION) for hot, n in filled.items() if n > 0.25}
+    return _hot_in(_probed(rows.select(key)), key)
 
 
 def _piece_count(key: str, pieces: dict[object, int]) -> Column:
@@ -45,6 +53,17 @@ def _copied(rows: DataFrame, pieces: Column) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
+def salt_hot_keys(
+    rows: DataFrame, key: str, spread_by: Sequence[str], keyed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Give ``keyed(rows)`` a ``salt`` that splits its hot keys, and is null for the other keys.
+
+    ``keyed`` computes the key. Looking for hot keys applies it to a small sample only.
+    """
+    pieces = _piece_count(key, _hot_in(keyed(_probed(rows)), key))
+    return keyed(rows).withColumn("salt", F.when(pieces > 1, F.pmod(F.hash(*spread_by), pieces)))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -1,5 +1,7 @@
 """Size checks that let a job take the cheap route while a table is small."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from profitloom.storage.workspace import materialize
@@ -27,6 +29,16 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return _settings(frame).defaultNumShufflePartitions()
 
 
+def part_count(frame: DataFrame, part_bytes: int, at_least: int) -> int:
+    """Into how many parts a frame must be cut so that each has that many bytes of its input.
+
+    A source that doesn't know its size, such as an RDD, gets the least number.
+    """
+    size = input_bytes(frame)
+    known = size < _settings(frame).defaultSizeInBytes()
+    return max(at_least, math.ceil(size / part_bytes) if known else 0)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's whole input is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return input_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()

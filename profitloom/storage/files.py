@@ -14,6 +14,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same to every machine and library."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = hadoop_path(spark, path)
