@@ -39,14 +39,36 @@ def _row_key() -> Column:
     return F.struct(*identity()).alias("identity")
 
 
-def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join facts that are keyed by `IDENTITY` to the rows that they are about.
+def _keyed(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("identity", F.struct(*IDENTITY))
 
-    The result has the whole input row as the struct ``row``, and the facts' other columns.
-    """
+
+def with_texts(facts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to facts that are keyed by `IDENTITY`, once however often its row repeats."""
+    texts = docs.select(_row_key(), whole_text().alias("text")).dropDuplicates(["identity"])
+    return texts.join(_keyed(facts), "identity").drop("identity")
+
+
+def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every input row as the struct ``row``, with the facts about it, which are keyed by `IDENTITY`."""
     rows = docs.select(F.struct("*").alias("row"), _row_key())
-    keyed = facts.withColumn("identity", F.struct(*IDENTITY)).drop(*IDENTITY)
-    return rows.join(keyed, "identity", how).drop("identity")
+    return rows.join(_keyed(facts).drop(*IDENTITY), "identity", "left").drop("identity")
+
+
+def rewritten(edited: DataFrame, changed: Column) -> DataFrame:
+    """The documents in ``row``, with the column ``text`` as their text where it has ``changed``.
+
+    An ``n_chars`` column is brought up to date, and documents that were edited down to white space
+    are dropped.
+    """
+    fields = edited.schema["row"].dataType
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
+    remaining = edited.select(F.when(changed, row).otherwise(F.col("row")).alias("row"), changed)
+    # A generator, unlike a filter, isn't pushed below the edit, which would then run twice.
+    stays = ~F.col("changed") | F.col("row.text").rlike(r"\S")
+    return remaining.toDF("row", "changed").select(F.inline(F.when(stays, F.array("row"))))
 
 
 def keep_once(docs: DataFrame, keepers: DataFrame) -> DataFrame:
@@ -59,5 +81,4 @@ def keep_once(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     details = F.to_json(row.withField("text", F.lit("")))
     rows = docs.select(_row_key(), row.alias("row"), details.alias("details"))
     single = rows.groupBy("identity").agg(F.min_by("row", "details").alias("row"))
-    wanted = keepers.select(F.struct(*IDENTITY).alias("identity"))
-    return single.join(wanted, "identity", "semi").select("row.*")
+    return single.join(_keyed(keepers), "identity", "semi").select("row.*")

@@ -1,17 +1,24 @@
 """The operators applied to the tables of a corpus folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.llm import byte_bpe
 from profitloom.llm.exact_dedup import exact_duplicates
+from profitloom.llm.line_dedup import duplicate_lines
+from profitloom.llm.packing import cut_pieces, pack
 from profitloom.llm.simhash import near_duplicates
+from profitloom.llm.substring_dedup import repeated_passages
 from profitloom.llm.token_files import read_token_files, write_token_files
 from profitloom.llm.tokenization import tokenizer_file
 from profitloom.llm.top_k import quantize, top_k_search
+from profitloom.llm.toxicity import score_toxicity, train_toxicity
+from profitloom.llm.toxicity_model import ToxicityModel
 from profitloom.storage.files import join_path
 from profitloom.storage.workspace import new_folder
 
+SEQUENCE_TOKENS = 2048
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
@@ -35,6 +42,33 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
 
 
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line."""
+    return duplicate_lines(_table(spark, data_dir, "documents"), max_edits=2)
+
+
+def _held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learned from the folder's labelled documents that aren't held out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out())
+    return train_toxicity(_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of training."""
+    scored = score_toxicity(_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -60,3 +94,17 @@ def stored_tokens(
     write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
     stored = read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of the documents in a training sequence, with a checksum of its ids."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The `sequence_layout` of the whole corpus."""
+    return sequence_layout(_table(spark, data_dir, "documents"), tokenizer_dir)
