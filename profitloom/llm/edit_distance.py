@@ -62,6 +62,10 @@ def segment_keys(text: Column, length: Column, limit: int) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
+def _code_points(text: Column) -> Column:
+    return F.slice(F.transform(F.split(text, ""), F.ascii), 1, F.length(text))
+
+
 def character_counts(text: Column) -> Column:
     """The counts of 32 classes of characters, each modulo 4 in a two-bit Gray code.
 
@@ -73,7 +77,7 @@ def character_counts(text: Column) -> Column:
         return counts.bitwiseXOR(_shift_left(low_bit, odd))
 
     one = F.lit(1).cast("long")
-    low_bits = F.transform(F.split(text, ""), lambda letter: _shift_left(one, F.ascii(letter) * 2))
+    low_bits = F.transform(_code_points(text), lambda letter: _shift_left(one, letter % 32 * 2))
     return F.aggregate(low_bits, F.lit(0).cast("long"), count)
 
 
@@ -102,10 +106,6 @@ def _trimmed_and_reversed(pair: Column) -> Column:
     return _let(_common_prefix(pair[0], pair[1]), without)
 
 
-def _code_points(text: Column) -> Column:
-    return F.slice(F.transform(F.split(text, ""), F.ascii), 1, F.length(text))
-
-
 def _band_distance(rows: Column, columns: Column, limit: int) -> Column:
     """Bit b of each vector stands for the cell that is b - limit rows below the main diagonal."""
     width, gap = 2 * limit + 1, F.size(rows) - F.size(columns)

@@ -22,6 +22,7 @@ _WORD_LETTERS = 24
 _SLACK = 0.5
 _RIDGE = 0.05
 _DISGUISES = 300
+_UNKNOWN_SENTENCES = 300
 
 
 class Sentences:
@@ -220,9 +221,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
         chosen[_highest(lottery, insulting, limit)] = True
 
         kernels = _sentence_kernels(sentences, chosen, kernel, landmarks)
-        points = np.vstack([kernels, kernel.matrix(disguised, landmarks)]) @ to_nystrom
-        signs = np.append(np.where(clean[chosen], -1.0, 1.0), np.ones(len(disguised)))
-        weights, bias = fit_svm(points, signs, training.cost)
+        # Sentences that resemble no landmark, as in a language not seen here, must come out clean.
+        unknown = np.zeros((_UNKNOWN_SENTENCES, len(landmarks)))
+        points = np.vstack([kernels, kernel.matrix(disguised, landmarks), unknown]) @ to_nystrom
+        is_clean = np.concatenate([clean[chosen], [False] * len(disguised), [True] * len(unknown)])
+        weights, bias = fit_svm(points, np.where(is_clean, -1.0, 1.0), training.cost)
         machine = ToxicityModel(kernel, landmarks, to_nystrom @ weights, bias, np.zeros(4))
         per_word = machine.word_scores(sentences.words)
         margins = sentences.sums(per_word) + bias
