@@ -52,8 +52,10 @@ def row_fingerprint(frame: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
+) -> DataFrame:
     """A frame of a few bookkeeping rows that can be evaluated without Python workers."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

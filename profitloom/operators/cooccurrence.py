@@ -1,13 +1,15 @@
 """Exact counts of the baskets that two items share, for baskets of any size.
 
-An ordinary basket is paired up directly, which is bounded work per line. A bulk basket, such as a
-wholesale order for half the catalog, is never expanded into its item pairs. Two exact reductions
-stand in for that:
+An ordinary basket is paired up directly, which is bounded work per line. Pairing up a bulk basket,
+such as a wholesale order for half the catalog, is cut down by two exact reductions:
 
 * Items in exactly the same bulk baskets are *twins*. Overlaps are counted once per set of twins.
 * A pair that must share ``n`` baskets shares one outside an item's ``n - 1`` widest ones (the
   prefix filter of Chaudhuri et al., 2006). Those widest baskets therefore propose no pairs; they
   are only looked up for pairs proposed elsewhere.
+
+Many different bulk baskets that overlap can still leave quadratically many pairs. They are counted
+across tasks and never stored: callers reduce them before they write anything.
 """
 
 from dataclasses import dataclass
@@ -15,13 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitloom.functions.numbers import or_zero
 from profitloom.operators.joins import lookup
 from profitloom.operators.sizing import spread
 from profitloom.storage.workspace import materialize
 
 BULK_BASKET_LINES = 200
 
-_AS_PARTNER = {"item": "partner", "twins": "partner_twins"}
+_AS_PARTNER = {"item": "partner", "twins": "partner_twins", "held": "partner_held"}
+_PAIR = ("item", "partner", "shared")
 
 
 @dataclass(frozen=True)
@@ -68,20 +72,23 @@ class Baskets:
         ``preference``. Every pair with ``min_shared`` baskets is listed, with one exception.
         Twins that meet an item in bulk baskets only all share the same number with it, so they
         are represented by the ``twins_listed`` most preferred ones of their set.
+
+        If both sides hold the same products, ``items`` may say how many baskets each has
+        ``needed``. Pairs that fall short of that at both ends may then be left out.
         """
-        pairs = self._ordinary_pairs(min_shared if self.bulk is None else 1)
-        pairs = pairs.join(items, "item", "semi").join(partners, "partner", "semi")
-        if self.bulk is None:
-            return pairs
 
-        pairs = materialize(pairs, "ordinary-pairs")
-        overlaps = _BulkOverlaps(self.bulk, min_shared)
-        proposed = overlaps.propose(items, partners, twins_listed)
-        candidates = materialize(pairs.drop("shared").unionByName(proposed).distinct(), "pairs")
+        def wanted(pairs: DataFrame) -> DataFrame:
+            return pairs.join(items, "item", "semi").join(partners, "partner", "semi")
+
+        if self.bulk is None:
+            return wanted(self._ordinary_pairs(min_shared))
+        overlaps = _BulkOverlaps(self.bulk)
+        completed = overlaps.complete(wanted(self._ordinary_pairs(1)), min_shared)
+        # A pair that is also in ordinary baskets has its full count in the first of these.
         return (
-            pairs.unionByName(overlaps.shared_by(candidates))
+            completed.unionByName(overlaps.bulk_pairs(items, partners, min_shared, twins_listed))
             .groupBy("item", "partner")
-            .agg(F.sum("shared").alias("shared"))
+            .agg(F.max("shared").alias("shared"))
             .where(F.col("shared") >= min_shared)
         )
 
@@ -102,32 +109,57 @@ class Baskets:
 class _BulkOverlaps:
     """What items share in bulk baskets, worked out between sets of twins."""
 
-    def __init__(self, bulk: DataFrame, min_shared: int):
+    def __init__(self, bulk: DataFrame):
         # A 128-bit fingerprint of an item's baskets, which doesn't require collecting them.
         halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "basket"))) for seed in (1, 2))
-        twins = bulk.groupBy("item").agg(F.concat_ws("-", *halves).alias("twins"))
-        self._bulk = bulk
+        twins = bulk.groupBy("item").agg(
+            F.concat_ws("-", *halves).alias("twins"), F.count("*").alias("held")
+        )
         self._twins = materialize(twins, "twins")
-
         one_of_each = self._twins.groupBy("twins").agg(F.min("item").alias("item"))
-        held = materialize(bulk.join(one_of_each, "item").drop("item"), "twin-baskets")
-        widths = held.groupBy("basket").agg(F.count("*").alias("width"))
-        widest_first = Window.partitionBy("twins").orderBy(F.desc("width"), "basket")
-        widest = (
-            lookup(held, widths, "basket", spread_by=["twins"])
-            .withColumn("place", F.row_number().over(widest_first))
-            .where(F.col("place") < min_shared)
+        self._held = materialize(bulk.join(one_of_each, "item").drop("item"), "twin-baskets")
+
+    def _add_shared(self, pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+        """Add to ``shared`` those of each set of twins' ``baskets`` that hold the partner too."""
+        theirs = self._held.withColumnsRenamed(_AS_PARTNER).withColumn("both", F.lit(True))
+        tried = pairs.join(baskets, "twins", "left").join(theirs, ["basket", "partner_twins"], "left")
+        counted = tried.groupBy(*pairs.columns).agg(F.count("both").alias("more"))
+        return counted.withColumn("shared", F.col("shared") + F.col("more"))
+
+    def complete(self, pairs: DataFrame, min_shared: int) -> DataFrame:
+        """Add the bulk baskets to pairs from ordinary ones, unless that can't take them far enough."""
+        described = pairs.join(self._twins, "item", "left").join(
+            self._twins.withColumnsRenamed(_AS_PARTNER), "partner", "left"
         )
-        self._widest = materialize(widest.select("twins", "basket"), "widest-baskets")
+        at_most = F.least(or_zero("held"), or_zero("partner_held"))
+        hopeful = materialize(described.where(F.col("shared") + at_most >= min_shared), "pairs")
+        completed = self._add_shared(hopeful.where(at_most > 0), self._held)
+        return hopeful.where(at_most == 0).select(*_PAIR).union(completed.select(*_PAIR))
+
+    def _overlaps(self, asking: DataFrame, answering: DataFrame) -> DataFrame:
+        """The pairs of sets of twins that share as many baskets as the asking set has ``needed``."""
+        others = self._held.withColumnsRenamed(_AS_PARTNER).join(answering, "partner_twins", "semi")
+        others = materialize(others, "partner-baskets")
+        widths = others.groupBy("basket").agg(F.count("*").alias("width"))
+        widest_first = Window.partitionBy("twins").orderBy(F.desc("width"), "basket")
+        held = self._held.join(asking, "twins")
+        held = lookup(held, widths, "basket", spread_by=["twins"], how="inner", probe=self._held)
+        is_wide = F.row_number().over(widest_first) < F.col("needed")
+        held = materialize(held.withColumn("is_wide", is_wide), "item-baskets")
 
-        narrower = spread(held.join(self._widest, ["twins", "basket"], "anti"), "twins")
-        others = held.withColumnsRenamed(_AS_PARTNER)
+        narrower = spread(held.where("NOT is_wide"), "twins")
         meetings = lookup(narrower, others, "basket", spread_by=["twins"], how="inner", probe=held)
-        met = meetings.groupBy("twins", "partner_twins").agg(F.count("*").alias("shared"))
-        self._met = materialize(met, "twin-overlaps")
+        met = meetings.groupBy("twins", "partner_twins", "needed").agg(F.count("*").alias("shared"))
+        widest = held.where("is_wide").select("twins", "basket")
+        return self._add_shared(met, widest).where("shared >= needed")
 
-    def propose(self, items: DataFrame, partners: DataFrame, twins_listed: int) -> DataFrame:
-        """Pair each item with the preferred partners of every set of twins that it meets."""
+    def bulk_pairs(
+        self, items: DataFrame, partners: DataFrame, min_shared: int, twins_listed: int
+    ) -> DataFrame:
+        """Each item with the preferred partners of each set of twins, by their bulk baskets alone."""
+        mutual = "needed" in items.columns
+        needed = F.greatest(F.min("needed"), F.lit(min_shared)) if mutual else F.lit(min_shared)
+        members = self._twins.join(items, "item")
         preferred = Window.partitionBy("partner_twins").orderBy("preference", "partner")
         listed = (
             partners.join(self._twins.withColumnsRenamed(_AS_PARTNER), "partner")
@@ -135,22 +167,9 @@ class _BulkOverlaps:
             .where(F.col("place") <= twins_listed)
             .select("partner_twins", "partner")
         )
-        return (
-            self._twins.join(items, "item", "semi")
-            .join(self._met.join(listed, "partner_twins"), "twins")
-            .where(F.col("item") != F.col("partner"))
-            .select("item", "partner")
-        )
-
-    def shared_by(self, pairs: DataFrame) -> DataFrame:
-        """Rows whose ``shared`` add up to the number of bulk baskets that hold each pair."""
-        pairs = pairs.join(self._twins, "item")
-        in_narrower = pairs.join(self._twins.withColumnsRenamed(_AS_PARTNER), "partner").join(
-            self._met, ["twins", "partner_twins"]
-        )
-        in_widest = pairs.join(self._widest, "twins").join(
-            self._bulk.withColumnsRenamed(_AS_PARTNER), ["basket", "partner"], "semi"
-        )
-        return in_narrower.select("item", "partner", "shared").unionByName(
-            in_widest.select("item", "partner", F.lit(1).alias("shared"))
-        )
+        overlaps = self._overlaps(members.groupBy("twins").agg(needed.alias("needed")), listed)
+        if mutual:
+            ends = ("twins", "partner_twins")
+            overlaps = overlaps.select(F.stack(F.lit(2), *ends, *ends[::-1]).alias(*ends), "shared")
+        pairs = members.select("item", "twins").join(overlaps.join(listed, "partner_twins"), "twins")
+        return pairs.where(F.col("item") != F.col("partner")).select(*_PAIR)

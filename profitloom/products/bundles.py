@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from profitloom.functions.numbers import ratio, total
 from profitloom.operators.components import connected_components, describe_components
 from profitloom.operators.cooccurrence import BULK_BASKET_LINES, Baskets
+from profitloom.operators.forests import spanning_links
 from profitloom.operators.joins import lookup
 from profitloom.storage.workspace import materialize
 
@@ -26,7 +27,8 @@ def attached_margins(lines: DataFrame, delisted: DataFrame) -> DataFrame:
     """For each product to be delisted, its own margin and that of the products kept in its orders.
 
     ``attached_margin`` is what would be lost besides if all of those orders went elsewhere. An
-    order with several delisted products counts for each, so the column doesn't add up.
+    order with several delisted products counts for each, so the column doesn't add up. Lines
+    without an order id count toward ``own_margin`` only.
     """
     doomed = delisted.select(F.col("product_id").alias("item"), F.lit(True).alias("doomed"))
     doomed = materialize(doomed.distinct(), "delisted-products")
@@ -38,14 +40,13 @@ def attached_margins(lines: DataFrame, delisted: DataFrame) -> DataFrame:
     exposure = (
         lookup(marked.where("doomed"), kept, "basket", spread_by=["item"], probe=contents)
         .groupBy("item")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("margin").alias("own_margin"),
-            F.sum("attached").alias("attached_margin"),
-        )
+        .agg(F.count("*").alias("order_count"), F.sum("attached").alias("attached_margin"))
     )
-    listed = doomed.select("item").join(exposure, "item", "left").fillna(0)
-    return listed.withColumnRenamed("item", "product_id")
+    own = lines.groupBy(F.col("product_id").alias("item"))
+    own = own.agg(F.sum("line_margin").alias("own_margin"))
+    listed = doomed.join(exposure, "item", "left").join(own, "item", "left").fillna(0)
+    product = F.col("item").alias("product_id")
+    return listed.select(product, "order_count", "own_margin", "attached_margin")
 
 
 def _frequent_products(baskets: Baskets, products: DataFrame, min_baskets: int) -> DataFrame:
@@ -101,13 +102,15 @@ def product_families(
     """
     frequent = _frequent_products(baskets, products, min_shared)
     partners = _as_partners(frequent).withColumn("preference", F.col("partner_baskets"))
-    pairs = baskets.shared_counts(frequent, partners, min_shared=min_shared, twins_listed=1)
+    items = frequent.withColumn("needed", F.ceil(F.col("baskets") / one_basket_in))
+    pairs = baskets.shared_counts(items, partners, min_shared=min_shared, twins_listed=1)
     links = (
         pairs.join(frequent, "item")
         .join(partners, "partner")
         .where(one_basket_in * F.col("shared") >= F.least("baskets", "partner_baskets"))
     )
-    members = connected_components(links, "item", "partner").join(
+    forest = spanning_links(links, "item", "partner")
+    members = connected_components(forest, "item", "partner").join(
         frequent.withColumnRenamed("item", "node"), "node"
     )
     families = describe_components(

@@ -9,7 +9,9 @@ contents AS (
 exposed AS (
     SELECT *, sum(margin) FILTER (kept) OVER (PARTITION BY customer_id, order_id) AS attached
     FROM contents)
-SELECT product_id, count(order_id) AS order_count, coalesce(sum(margin), 0) AS own_margin,
+SELECT product_id, count(order_id) AS order_count,
+       (SELECT coalesce(sum(line_margin), 0) FROM $clean_transactions sold
+        WHERE sold.product_id = delisted.product_id) AS own_margin,
        coalesce(sum(attached), 0) AS attached_margin
 FROM delisted LEFT JOIN exposed USING (product_id)
 GROUP BY product_id

@@ -24,10 +24,12 @@ def session_builder(purpose: str) -> SparkSession.Builder:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings inside the block, and restore the previous state afterwards."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
+    # What is set already is left to whoever set it, who may be another thread.
+    found = {name: spark.conf.get(name, None) for name in settings}
+    previous = {name: value for name, value in found.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in previous:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in previous.items():
