@@ -1,15 +1,12 @@
 """Comparing the members of buckets in bounded tiles, and joining the links into components."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.operators.components import connected_components
+from profitloom.operators.forests import spanning_links
 from profitloom.storage.workspace import materialize
 
 _LINKS_PER_TASK = 1_000_000
@@ -30,37 +27,6 @@ def tiles(bucket: Column, block: Column, partners: Column) -> Column:
     return F.inline(F.transform(F.sequence(F.lit(0), partners - 1), pairing))
 
 
-def merge_links(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Add links to a forest in which every node points at the smallest node of its tree."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        roots = roots.copy()
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-    return roots
-
-
-def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
-    """The same components as one link from each node to the smallest."""
-    ends = pa.concat_arrays(links.columns)
-    nodes = ends.unique().sort()
-    one, other = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    roots = merge_links(np.arange(len(nodes)), one, other)
-    return pa.record_batch([nodes, nodes.take(roots)], names=links.schema.names)
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= _LINKS_PER_TASK:
-            yield _stars(pa.concat_batches(pending))
-            pending = []
-    if pending:
-        yield _stars(pa.concat_batches(pending))
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for both ends of the links ``one, other``.
 
@@ -69,5 +35,5 @@ def components(links: DataFrame) -> DataFrame:
     """
     stored = materialize(links.select("one", "other"), "links")
     tasks = max(1, math.ceil(stored.count() / _LINKS_PER_TASK))
-    contracted = stored.coalesce(tasks).mapInArrow(_contract, stored.schema)
+    contracted = spanning_links(stored.coalesce(tasks), "one", "other")
     return connected_components(contracted, "one", "other")

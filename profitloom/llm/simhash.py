@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.llm.batches import groups
-from profitloom.llm.clustering import components, merge_links, tiles
+from profitloom.llm.clustering import components, tiles
 from profitloom.llm.corpus import IDENTITY, identified, keep_once, seniority
 from profitloom.llm.gray_index import GrayIndex
+from profitloom.operators.forests import merge_links
 from profitloom.operators.joins import lookup
 from profitloom.storage.workspace import materialize, temporary_tables
 

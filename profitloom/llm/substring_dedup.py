@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.llm.batches import chunks, groups, list_array
-from profitloom.llm.clustering import components, merge_links, tiles
+from profitloom.llm.clustering import components, tiles
 from profitloom.llm.corpus import IDENTITY, attach, identified, rewritten, seniority, with_texts
 from profitloom.llm.minhash import Matching
+from profitloom.operators.forests import merge_links
 from profitloom.operators.joins import lookup
 from profitloom.storage.workspace import materialize, temporary_tables
 

@@ -1,7 +1,5 @@
 """Training the toxicity classifier on a bounded sample, and scoring a corpus with it."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
