@@ -19,8 +19,15 @@ from profitloom.streaming.feed import FILES_PER_BATCH, LedgerFeed
 
 log = logging.getLogger(__name__)
 
-# Options that are handed to a job as the parameter of the same name.
-_JOB_OPTIONS = ("data_dir", "assumptions", "cutoff", "warehouse")
+# The parameters of jobs that can be set here, and the option for each.
+_JOB_OPTIONS = {
+    "data_dir": "--data-dir",
+    "assumptions": "--assumptions",
+    "cutoff": "--cutoff",
+    "warehouse": "--warehouse",
+    "date_formats": "--date-format",
+    "roles": "--roles",
+}
 
 
 def _assumptions(text: str) -> Assumptions:
@@ -42,6 +49,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", required=True, help="folder to write to")
         example = json.dumps({"dead_stock_days": DEFAULTS.dead_stock_days})
         command.add_argument("--assumptions", type=_assumptions, help=f"JSON, such as {example}")
+        command.add_argument(
+            "--date-format",
+            dest="date_formats",
+            action="append",
+            help="another format of order dates, such as dd/MM/yyyy; may be repeated",
+        )
         command.set_defaults(jobs=jobs)
         return command
 
@@ -49,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model can't see")
     run.add_argument("--warehouse", help="name of the schema to load")
+    run.add_argument("--roles", type=json.loads, help='JSON, such as {"price_column": "NetPrice"}')
 
     add_command("load", LOADS, "merge the input into a stored table")
 
@@ -84,7 +98,7 @@ def _job_options(parser: argparse.ArgumentParser, args: argparse.Namespace) -> d
     accepted = inspect.signature(args.jobs[args.job]).parameters
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name, None))}
     for name in options.keys() - accepted.keys():
-        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
+        parser.error(f"{args.job} takes no {_JOB_OPTIONS[name]}")
     if "data_dir" in accepted and "data_dir" not in options:
         parser.error(f"{args.job} needs --data-dir")
     if "output_dir" in accepted:

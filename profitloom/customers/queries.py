@@ -1,12 +1,20 @@
 """Jobs on buyers and cohorts."""
 
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.customers import behavior, retention, value
+from profitloom.customers import behavior, retention, sales_sources, value
 from profitloom.customers.accounts import account_groups
 from profitloom.master.ledger import buyer_lines, valid_lines
-from profitloom.sources import Sources
-from profitloom.storage.sinks import publish
+from profitloom.sources import Sources, discovery
+from profitloom.sources.file_sets import split_off_problems
+from profitloom.storage.sinks import publish, read_export, write_export
+from profitloom.storage.workspace import new_folder, temporary_tables
+
+# Left to guess, a shop's cost price may be taken for the price that it sells at.
+SHOP_ROLES = MappingProxyType({"price_column": "SellingPrice"})
 
 
 def _enriched_buyers(sources: Sources) -> DataFrame:
@@ -15,10 +23,15 @@ def _enriched_buyers(sources: Sources) -> DataFrame:
 
 
 def customer_purchase_behavior(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = (),
+    roles: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish each buyer's orders, revenue, frequency and cohort, from a ledger of any layout."""
-    buyers = behavior.purchase_behavior(Sources(spark, data_dir).discover_orders().lines)
+    orders = Sources(spark, data_dir, date_formats).discover_orders(**(roles or {}))
+    buyers = behavior.purchase_behavior(orders.lines)
     return publish(buyers, "customer_purchase_behavior", output_dir)
 
 
@@ -90,3 +103,24 @@ def projected_vs_realized_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles grouped by shared addresses and ad clicks, to expose duplicates and fraud rings."""
     return account_groups(Sources(spark, data_dir).profiles)
+
+
+def consolidate_sales_sources(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    roles: Mapping[str, str] = SHOP_ROLES,
+) -> DataFrame:
+    """Store ledger and shop sales as one table, and show each buyer's business across both.
+
+    The table and columns read from each shop file, and the skipped files, are reported beside it.
+    """
+    sources, output_dir = Sources(spark, data_dir), output_dir or new_folder(spark, "sales")
+    with temporary_tables(spark):
+        layouts = discovery.with_layouts(sources.shop_databases).drop("file_bytes")
+        write_export(discovery.choose_order_tables(layouts, **roles), output_dir, "shop_columns")
+        shop_lines = discovery.shop_lines(sources.shop_databases, **roles)
+        shop_lines = split_off_problems(shop_lines, "shop_databases", output_dir)
+        sales = sales_sources.all_sales(valid_lines(sources.ledger), shop_lines)
+        path = write_export(sales, output_dir, "sales", "parquet")
+    return sales_sources.business_by_source(read_export(spark, path, sales.schema))

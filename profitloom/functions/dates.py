@@ -56,6 +56,11 @@ def month_key(moment: ColumnOrName) -> Column:
     return month_prefix(day_of(moment).cast("string"))
 
 
+def is_calendar_month(key: ColumnOrName) -> Column:
+    """Whether a text is a real ``YYYY-MM``."""
+    return as_column(key).rlike(r"\A(?!0000)\d{4}-(0[1-9]|1[0-2])\z")
+
+
 def month_index(key: ColumnOrName) -> Column:
     """Number a ``YYYY-MM`` key so that consecutive months differ by one."""
     return F.substring(key, 1, 4).try_cast("int") * 12 + F.substring(key, 6, 2).try_cast("int") - 1

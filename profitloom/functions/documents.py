@@ -1,15 +1,16 @@
 """Parsing of semi-structured text: JSON documents and ``key=value`` logs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 from profitloom.functions import ColumnOrName
 from profitloom.functions.text import SPACE, ascii_lower
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CONTENT, _END, _MISFIT = "envelope_content", "envelope_end", "envelope_misfit"
 
 _LOG_VALUE = rf"{SPACE}*+={SPACE}*+([^|]*[^|{SPACE}])"
 _LOG_PIECE = rf"(?:\A|\|){SPACE}*+([^|=]*[^|={SPACE}]){_LOG_VALUE}"
@@ -30,19 +31,51 @@ def schema_of_paths(leaves: Mapping[str, DataType]) -> StructType:
 
 
 def parse_enveloped(text: ColumnOrName, schema: DataType) -> Column:
-    """Parse JSON text into a struct of ``document`` and ``complete``.
+    """Parse JSON text into an envelope for `document_of` and `has_misfits`.
 
-    ``from_json`` stops at the end of the first value and overlooks whatever follows. Putting the
-    text in an envelope exposes that: ``complete`` is only reached after exactly one value.
+    ``from_json`` stops at the end of the first value and overlooks whatever follows. As the first
+    of two list elements, the text must be exactly one value: more members or values either break
+    the list or lengthen it.
     """
-    envelope = StructType().add("document", schema).add("complete", BooleanType())
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, envelope, _STANDARD_JSON)
+    envelope = StructType().add(_CONTENT, ArrayType(schema)).add(_END, BooleanType())
+    wrapped = F.concat(F.lit(f'{{"{_CONTENT}":['), text, F.lit(f',null],"{_END}":true}}'))
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": _MISFIT}
+    return F.from_json(wrapped, envelope.add(_MISFIT, StringType()), options)
 
 
 def document_of(envelope: Column) -> Column:
     """The document in a result of `parse_enveloped`, or null if its text was malformed."""
-    return F.when(envelope["complete"], envelope["document"])
+    return F.when(envelope[_END] & (F.size(envelope[_CONTENT]) == 2), envelope[_CONTENT][0])
+
+
+def has_misfits(envelope: Column) -> Column:
+    """Whether the parser passed over a value that isn't of its declared type."""
+    return envelope[_MISFIT].isNotNull()
+
+
+def with_strings_marked(text: ColumnOrName) -> Column:
+    """The same JSON, but with a blank at the start of each string and name.
+
+    Members that are read as text then start with a bracket only if they are objects or lists.
+    """
+    return F.replace(text, F.lit('"'), F.lit('" '))
+
+
+def openings_at(text: ColumnOrName, paths: Sequence[str]) -> Column:
+    """For each dotted path, the first character of the value there, which for a string is a blank.
+
+    Of a name given twice, the last counts. This parses once per level, so it is for rare cases.
+    """
+
+    def member(parent: Column, name: Column) -> Column:
+        objects = F.when(parent.startswith("{"), parent)
+        entries = F.map_entries(F.from_json(objects, "map<string,string>", _STANDARD_JSON))
+        named = F.filter(entries, lambda entry: entry["key"] == F.concat(F.lit(" "), name))
+        return F.try_element_at(named, F.lit(-1))["value"]
+
+    root = F.ltrim(with_strings_marked(text), F.lit(" \t\r\n"))
+    names = F.lit([path.split(".") for path in paths])
+    return F.transform(names, lambda path: F.left(F.aggregate(path, root, member), F.lit(1)))
 
 
 def log_keys(log: ColumnOrName) -> Column:

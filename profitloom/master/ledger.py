@@ -30,6 +30,8 @@ def standardize_dates(ledger: DataFrame, *patterns: str) -> DataFrame:
     Formats are never guessed, as 03/04 is a different day in different shops. The first pattern
     that fits wins, and a date that fits none is left as it is.
     """
+    if not patterns:
+        return ledger
     parsed = (parse_in_format("order_date", pattern).cast("string") for pattern in patterns)
     whole_seconds = (F.substring(text, 1, len("YYYY-MM-DD HH:MM:SS")) for text in parsed)
     return ledger.withColumn("order_date", F.coalesce(*whole_seconds, "order_date"))

@@ -1,8 +1,10 @@
 """Jobs that clean the ledger and the profiles, and build, check and export the master table."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from profitloom.master import quality
 from profitloom.master.ledger import log_metadata, rejected_lines, valid_lines
@@ -47,9 +49,11 @@ def _export(master: DataFrame, output_dir: str | None, file_format: str) -> Data
     return read_export(spark, path, master.schema).select(*EXPORT_CHECK_COLUMNS)
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """The valid order lines with their month and financials; logs how many rows were dropped."""
-    ledger = Sources(spark, data_dir).ledger
+    ledger = Sources(spark, data_dir, date_formats).ledger
     audit = quality.ledger_audit(ledger).first()
     log.info("Dropped %d of %d ledger rows as invalid", audit.rows_dropped, audit.rows_in)
     return valid_lines(ledger)
@@ -88,14 +92,15 @@ def quarantine_invalid_lines(
     )
 
 
-def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_master(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """Every valid order line with its customer and product; logs what the joins left empty."""
-    sources = Sources(spark, data_dir)
-    customers = materialize(customer_dimension(sources.profiles), "customers")
-    master = master_rows(sources.ledger, customers, product_dimension(sources.catalog))
-    for gap in quality.null_counts(master).collect():
-        log.info("%s is null in %d of %d rows", gap.column_name, gap.null_count, gap.master_rows)
-    return master
+    master, tally = _master(Sources(spark, data_dir, date_formats)), Observation()
+    gaps = (F.count_if(F.col(name).isNull()).alias(name) for name in quality.WATCHED_COLUMNS)
+    stored = materialize(master.observe(tally, F.count("*").alias("rows"), *gaps), "master")
+    counts = tally.get
+    for name in quality.WATCHED_COLUMNS:
+        log.info("%s is null in %d of %d rows", name, counts[name], counts["rows"])
+    return stored
 
 
 def raw_master(spark: SparkSession, data_dir: str) -> DataFrame:

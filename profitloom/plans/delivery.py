@@ -12,7 +12,7 @@ from profitloom.functions import ColumnOrName
 from profitloom.functions.numbers import total
 from profitloom.operators.columns import small_frame
 from profitloom.operators.concurrency import concurrently
-from profitloom.storage.sinks import publish, write_export
+from profitloom.storage.sinks import write_export
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,9 @@ class Output:
 
 
 def _report(findings: DataFrame, name: str, output_dir: str) -> None:
-    for finding in publish(findings, name, output_dir).collect():
+    rows = findings.collect()
+    write_export(small_frame(findings.sparkSession, rows, findings.schema).coalesce(1), output_dir, name)
+    for finding in rows:
         log.info("%s: %s", name, finding.asDict())
 
 
@@ -58,4 +60,6 @@ def deliver(
     writes = [partial(output.write, output_dir) for output in outputs]
     reports = [partial(_report, findings, name, output_dir) for name, findings in checks.items()]
     written = concurrently(spark, writes + reports)[: len(writes)]
-    return publish(small_frame(spark, written, _MANIFEST).coalesce(1), manifest, output_dir)
+    lines = small_frame(spark, written, _MANIFEST).coalesce(1)
+    write_export(lines, output_dir, manifest)
+    return lines

@@ -1,5 +1,7 @@
 """The extract run: seven clean tables, the master table and three analytical datasets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.assumptions import DEFAULTS, Assumptions
@@ -18,7 +20,7 @@ from profitloom.products.rate_card import normalize_categories
 from profitloom.products.sales import best_sellers_first, product_performance
 from profitloom.sources import Sources
 from profitloom.sources.delimited import parse_shift_lines
-from profitloom.storage.workspace import materialize, new_folder
+from profitloom.storage.workspace import materialize, new_folder, temporary_tables
 
 
 def etl_full_run(
@@ -26,14 +28,19 @@ def etl_full_run(
     data_dir: str,
     output_dir: str | None = None,
     assumptions: Assumptions = DEFAULTS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Clean all sources, build the master table and publish it with three analytical datasets.
 
     Returns the manifest of the twelve outputs. Reports on the rows that were dropped and on the
     gaps that the joins left are written beside them. A rerun replaces everything.
     """
-    output_dir = output_dir or new_folder(spark, "etl")
-    sources = Sources(spark, data_dir)
+    with temporary_tables(spark):
+        outputs, checks = _prepare(Sources(spark, data_dir, date_formats), assumptions)
+        return deliver(spark, outputs, output_dir or new_folder(spark, "etl"), "etl", **checks)
+
+
+def _prepare(sources: Sources, assumptions: Assumptions) -> tuple[list[Output], dict[str, DataFrame]]:
     # Every source is opened before any work is done, so that a missing one stops the run early.
     lines = valid_lines(sources.ledger)
     products = product_dimension(sources.catalog, assumptions)
@@ -64,5 +71,4 @@ def etl_full_run(
         Output("warehouse_clean", rate_card, "monthly_storage_fee_per_unit"),
     ]
     audit = source_audit(sources, customers)
-    checks = {"dropped_row_audit": audit, "join_quality_report": null_counts(master)}
-    return deliver(spark, outputs, output_dir, "etl", **checks)
+    return outputs, {"dropped_row_audit": audit, "join_quality_report": null_counts(master)}

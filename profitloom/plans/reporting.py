@@ -1,5 +1,7 @@
 """The reporting run: monthly profit, buyers, cohorts, channels, products and the board summary."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from profitloom.marketing.acquisition import channel_efficiency, most_efficient_
 from profitloom.plans.delivery import Output, deliver
 from profitloom.products.contribution import product_contributions, risk_list
 from profitloom.sources import Sources
-from profitloom.storage.workspace import materialize, new_folder
+from profitloom.storage.workspace import materialize, new_folder, temporary_tables
 
 
 def bi_full_run(
@@ -18,14 +20,23 @@ def bi_full_run(
     data_dir: str,
     output_dir: str | None = None,
     assumptions: Assumptions = DEFAULTS,
+    date_formats: Sequence[str] = (),
+    roles: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish seven reporting tables and the board summary, straight from the raw sources.
 
     The order table and the roles of its columns are discovered and logged, and the summary names
-    the table. Returns the manifest of the eight outputs. A rerun replaces everything.
+    the table; ``roles`` such as ``{"price_column": "NetPrice"}`` override that. Returns the manifest
+    of the eight outputs. A rerun replaces everything.
     """
-    sources = Sources(spark, data_dir)
-    orders = sources.discover_orders()
+    output_dir = output_dir or new_folder(spark, "reporting")
+    with temporary_tables(spark):
+        outputs = _prepare(Sources(spark, data_dir, date_formats), assumptions, roles or {})
+        return deliver(spark, outputs, output_dir, "reporting").drop("file_format")
+
+
+def _prepare(sources: Sources, assumptions: Assumptions, roles: Mapping[str, str]) -> list[Output]:
+    orders = sources.discover_orders(**roles)
     contributions = product_contributions(sources.catalog, sources.rate_card, assumptions)
     months = merged_months(sources.pnl, sources.spend, contributions, assumptions.channels)
     efficiency = materialize(channel_efficiency(sources.spend, sources.profiles), "channels")
@@ -36,7 +47,7 @@ def bi_full_run(
     by_channel = behavior.cohort_channel_summary(enriched)
     summary = savings_summary(months, contributions, efficiency, assumptions)
     summary = summary.withColumn("order_table", F.lit(orders.table_name))
-    outputs = [
+    return [
         Output("monthly_merged_table", months, "ebitda_proxy"),
         Output("customer_purchase_behavior", buyers, "revenue"),
         Output("customer_behavior_enriched", enriched, "projected_ltv"),
@@ -46,5 +57,3 @@ def bi_full_run(
         Output("bottom10_skus", risk_list(contributions), "contribution_proxy", ["risk_rank"]),
         Output("board_summary", summary, "sku_savings"),
     ]
-    output_dir = output_dir or new_folder(spark, "reporting")
-    return deliver(spark, outputs, output_dir, "reporting").drop("file_format")

@@ -1,10 +1,11 @@
 """Finding the orders in a database whose table and column names aren't known in advance."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.errors import SchemaError
 from profitloom.functions.dates import parse_timestamp
 from profitloom.functions.identifiers import normalize_customer_id
 from profitloom.functions.numbers import or_zero, to_number, total
@@ -36,6 +37,12 @@ ROLE_CANDIDATES = {
 }
 
 
+def check_roles(declared: Mapping[str, str]) -> None:
+    """Fail on a role that doesn't exist, which would otherwise be ignored."""
+    if unknown := declared.keys() - ROLE_CANDIDATES.keys():
+        raise SchemaError(f"{min(unknown)} is none of the roles {', '.join(ROLE_CANDIDATES)}")
+
+
 def with_layouts(files: DataFrame) -> DataFrame:
     """Add to each database file its ``tables``, which are null if it is no database."""
 
@@ -81,10 +88,16 @@ def _column_for_role(candidates: tuple[str, ...]) -> Column:
     return F.expr(f"array_min(filter({rated}, column -> column.fit IS NOT NULL)).name")
 
 
-def choose_order_tables(layouts: DataFrame) -> DataFrame:
-    """Replace ``tables`` by a status, the likeliest order table and the roles of its columns."""
+def choose_order_tables(layouts: DataFrame, **declared: str) -> DataFrame:
+    """Replace ``tables`` by a status, the likeliest order table and the roles of its columns.
+
+    A column that is ``declared`` for a role replaces the guess wherever the table has it.
+    """
+    check_roles(declared)
     best = with_column_once(layouts, "_best", F.array_min(F.transform("tables", _ranked_table)))
     roles = {role: _column_for_role(names) for role, names in ROLE_CANDIDATES.items()}
+    for role, name in declared.items():
+        roles[role] = F.when(F.array_contains("_best.columns", name), name).otherwise(roles[role])
     status = (
         F.when(F.col("tables").isNull(), "unreadable")
         .when(F.col("_best").isNull(), "no_tables")
@@ -100,7 +113,7 @@ def choose_order_tables(layouts: DataFrame) -> DataFrame:
     )
 
 
-def _order_cells(files: DataFrame) -> DataFrame:
+def _order_cells(files: DataFrame, **declared: str) -> DataFrame:
     """Read the chosen columns of each file in the task that chose them, so no file is shuffled."""
 
     def fetch(file_name: str, content: bytes, status: str, table: str, *columns: str | None):
@@ -111,7 +124,7 @@ def _order_cells(files: DataFrame) -> DataFrame:
         known = (order_column is not None, amount_column is not None)
         return ((file_name, None, *known, *row) for row in rows)
 
-    chosen = choose_order_tables(with_layouts(files))
+    chosen = choose_order_tables(with_layouts(files), **declared)
     return decode_rows(
         chosen.select("file_name", "file_bytes", "file_status", "table_name", *ROLE_CANDIDATES),
         fetch,
@@ -121,21 +134,31 @@ def _order_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def shop_buyer_totals(files: DataFrame) -> DataFrame:
-    """Orders, revenue and dates per shop file and buyer. Skipped files keep a ``problem`` row."""
+def shop_lines(files: DataFrame, **declared: str) -> DataFrame:
+    """The shops' rows with a buyer and a readable date. Skipped files keep a ``problem`` row."""
     revenue = F.when(F.col("has_amount"), to_number("amount")).otherwise(
         to_number("quantity") * to_number("price")
     )
-    rows = _order_cells(files).withColumns(
-        {"customer_id": normalize_customer_id("customer"), "order_date": parse_timestamp("date")}
+    rows = _order_cells(files, **declared).select(
+        "file_name",
+        "problem",
+        normalize_customer_id("customer").alias("customer_id"),
+        parse_timestamp("date").alias("order_date"),
+        "has_order_id",
+        "order_id",
+        or_zero(revenue).alias("revenue"),
     )
-    usable = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    return rows.where("customer_id IS NOT NULL AND order_date IS NOT NULL OR problem IS NOT NULL")
+
+
+def shop_buyer_totals(files: DataFrame) -> DataFrame:
+    """Orders, revenue and dates per shop file and buyer. Skipped files keep a ``problem`` row."""
     per_order = (
-        rows.where(usable | F.col("problem").isNotNull())
+        shop_lines(files)
         .groupBy("file_name", "problem", "customer_id", "has_order_id", "order_id")
         .agg(
             F.count("*").alias("lines"),
-            F.sum(or_zero(revenue)).alias("revenue"),
+            F.sum("revenue").alias("revenue"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )

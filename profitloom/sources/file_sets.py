@@ -7,6 +7,7 @@ A bad file never stops a job. Readers return one row for it with a non-null ``pr
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from profitloom.errors import SchemaError
+from profitloom.operators.columns import small_frame
 from profitloom.storage.sinks import write_export
 from profitloom.storage.workspace import materialize, new_folder
 
@@ -32,6 +34,16 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_all_files(spark: SparkSession, path: str) -> DataFrame:
+    """`read_files` and the files of no bytes, which Spark lists but passes over. They have no date."""
+    files = read_files(spark, path)
+    listed = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
+    if len(listed) == files.count():
+        return files
+    empty = small_frame(spark, listed, "file_name string").exceptAll(files.select("file_name"))
+    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+
+
 def refuse_empty_files(files: DataFrame, path: str) -> DataFrame:
     """Spark passes over files of no bytes, so a failed upload would look like an empty table."""
     if empty := len(files.inputFiles()) - files.count():

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 from profitloom.functions.dates import day_of, parse_timestamp
-from profitloom.functions.documents import document_of, parse_enveloped, schema_of_paths
+from profitloom.functions.documents import (
+    document_of,
+    has_misfits,
+    openings_at,
+    parse_enveloped,
+    schema_of_paths,
+    with_strings_marked,
+)
 from profitloom.functions.numbers import to_number, to_whole_number
 from profitloom.operators.columns import with_column_once
 from profitloom.operators.sizing import spread
@@ -54,8 +61,12 @@ PROFILE_ATTRIBUTES = {
     "is_fraud": _Attribute(_FRAUD_LOCK, _is_fraud, VariantType()),
 }
 
-# A noncharacter, which Unicode reserves for a program's internal use.
-_TEXT_MARK = "\uffff"
+
+def _container(item: _Attribute) -> tuple[str, str]:
+    """The innermost object or list that an attribute needs, and the bracket that opens it."""
+    if isinstance(item.stored_as, ArrayType):
+        return item.path, "["
+    return item.path.rpartition(".")[0], "{"
 
 
 def flatten_profiles(profiles: DataFrame, *attributes: str, **renamed: str) -> DataFrame:
@@ -69,33 +80,48 @@ def flatten_profiles(profiles: DataFrame, *attributes: str, **renamed: str) -> D
     schema = schema_of_paths({item.path: item.stored_as for item in wanted.values()})
     profiles = spread(profiles, "profile_key")
     parsed = with_column_once(profiles, "_parsed", parse_enveloped("profile_json", schema))
-    documents = parsed.withColumn("_profile", document_of(F.col("_parsed")))
-    values = {name: item.convert(F.col(f"_profile.{item.path}")) for name, item in wanted.items()}
-    return documents.withColumns(values).drop("profile_json", "_parsed", "_profile")
+    # The parser skips a value of the wrong kind, which leaves an earlier one of that name standing.
+    containers = dict(map(_container, wanted.values()))
+    openings = F.when(has_misfits(F.col("_parsed")), openings_at("profile_json", list(containers)))
+    documents = with_column_once(parsed, "_openings", openings)
+    documents = documents.withColumn("_profile", document_of(F.col("_parsed")))
+
+    def value(item: _Attribute) -> Column:
+        path, bracket = _container(item)
+        opening = f"_openings[{list(containers).index(path)}]"
+        stands = f"_openings IS NULL OR {opening} = '{bracket}'"
+        return item.convert(F.expr(f"CASE WHEN {stands} THEN _profile.{item.path} END"))
+
+    values = {name: value(item) for name, item in wanted.items()}
+    return documents.withColumns(values).drop("profile_json", "_parsed", "_openings", "_profile")
 
 
 def split_entries(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by a row of ``entry_no``, ``profile_key``, ``profile_json`` per entry.
 
-    A key that occurs twice gives two rows. A file that isn't one complete JSON object gives a
-    single row with a ``problem``.
+    A key that occurs twice gives two rows, and a value that is no object gives a null profile. A
+    file that isn't one complete JSON object gives a single row with a ``problem``.
     """
-    # Entries are taken as text, and a string that holds JSON would then pass for an object.
-    # Such strings are marked beforehand; in keys and inside real objects the mark is removed.
-    marked = F.regexp_replace("file_text", r'"(?=(?:\s|\\[nrt])*+\{)', f'"{_TEXT_MARK}')
+    # Entries are taken as text, and only a second reading tells an object from a string of JSON.
     entries_type = MapType(StringType(), StringType())
-    parsed = with_column_once(files, "_parsed", parse_enveloped(marked, entries_type))
-    entries = document_of(F.col("_parsed"))
-    rows = parsed.withColumn("problem", F.when(entries.isNull(), "no complete JSON object")).select(
-        *(name for name in files.columns if name != "file_text"),
-        "problem",
-        F.posexplode_outer(entries).alias("entry_no", "profile_key", "profile_json"),
+    parsed = files
+    for name, text in (("_plain", "file_text"), ("_marked", with_strings_marked("file_text"))):
+        parsed = with_column_once(parsed, name, parse_enveloped(text, entries_type))
+    plain, marked = document_of(F.col("_plain")), document_of(F.col("_marked"))
+    entries = F.zip_with(
+        F.map_entries(plain),
+        F.map_values(marked),
+        lambda entry, kind: entry.withField("value", F.when(kind.startswith("{"), entry["value"])),
     )
-    return rows.where(F.col("problem").isNotNull() | F.col("profile_key").isNotNull()).withColumns(
-        {
-            "profile_key": F.replace("profile_key", F.lit(_TEXT_MARK), F.lit("")),
-            "profile_json": F.replace("profile_json", F.lit(f'"{_TEXT_MARK}'), F.lit('"')),
-        }
+    kept = [name for name in files.columns if name != "file_text"]
+    problem = F.when(plain.isNull(), "no complete JSON object").alias("problem")
+    rows = parsed.select(*kept, problem, F.posexplode_outer(entries).alias("entry_no", "entry"))
+    return rows.where("problem IS NOT NULL OR entry IS NOT NULL").select(
+        *kept,
+        "problem",
+        "entry_no",
+        F.col("entry.key").alias("profile_key"),
+        F.col("entry.value").alias("profile_json"),
     )
 
 

@@ -1,5 +1,6 @@
 """The declared layout of every raw input."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,16 +42,17 @@ class Table:
         """The schema, as Spark's readers take it."""
         return ", ".join(f"{field.name} {field.kind}" for field in self.all_fields)
 
-    def conform(self, frame: DataFrame) -> DataFrame:
+    def conform(self, frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Give a frame exactly the declared names, order and types, or say what it lacks.
 
         Columns may come under their own name or their header, with stray white space around it.
+        Those in ``keep`` follow as they are.
         """
         headers = {field.header: field.name for field in self.fields if field.header}
         frame = strip_headers(frame).withColumnsRenamed(headers)
         require_columns(frame, self.name, (field.name for field in self.all_fields))
         found = dict(frame.dtypes)
-        return frame.select(*(_typed(field, found[field.name]) for field in self.all_fields))
+        return frame.select(*(_typed(field, found[field.name]) for field in self.all_fields), *keep)
 
 
 def _typed(field: Field, found: str) -> Column | str:

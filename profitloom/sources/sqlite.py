@@ -3,10 +3,11 @@
 from collections.abc import Iterator
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.errors import SchemaError
+from profitloom.operators.joins import lookup
 from profitloom.operators.ranking import rank_all
 from profitloom.sources.decoders import databases
 from profitloom.sources.file_sets import decode_rows, refuse_empty_files
@@ -21,6 +22,11 @@ ROWS_PER_TASK = 500_000
 _ROW_NUMBER_BITS = 44
 
 
+def row_across_files(file_no: Column, row_no: Column) -> Column:
+    """One number for a row of a file, where files are numbered from 1."""
+    return F.shiftleft(file_no.cast("bigint") - 1, _ROW_NUMBER_BITS) + row_no
+
+
 class DatabaseFiles:
     """A SQLite file, or a folder of them that together hold one database.
 
@@ -45,6 +51,10 @@ class DatabaseFiles:
         found = decode_rows(self._files, inspect, f"file_name string, tables {LAYOUT_TYPE}")
         return materialize(found, "layouts")
 
+    @cached_property
+    def _numbers(self) -> DataFrame:
+        return rank_all(self.layouts.select("file_name"), ["file_name"], "file_no").rows
+
     def first_file_without(self, table: str, columns: list[str]) -> str | None:
         """Name a file that lacks the table or one of these columns, if there is any."""
         complete = F.exists(
@@ -59,6 +69,11 @@ class DatabaseFiles:
         self, table: str, kinds: dict[str, str], rows_per_task: int = ROWS_PER_TASK
     ) -> DataFrame:
         """A table's columns (name: string, bigint or double), and a ``_row_no`` across files."""
+        rows = self._rows(table, kinds, rows_per_task)
+        row_no = row_across_files(F.col("_file_no"), F.col("_row_no"))
+        return rows.withColumn("_row_no", row_no).drop("_file_no")
+
+    def _rows(self, table: str, kinds: dict[str, str], rows_per_task: int) -> DataFrame:
         if file_name := self.first_file_without(table, list(kinds)):
             raise SchemaError(f"{file_name} has no table {table} with columns {', '.join(kinds)}")
 
@@ -74,19 +89,15 @@ class DatabaseFiles:
             for task in plan(file_no, database):
                 yield from fetch(*task)
 
-        numbers = rank_all(self.layouts.select("file_name"), ["file_name"], "file_no").rows
-        files = self._files.join(numbers, "file_name", "left").select("file_no", "database")
+        files = self._files.join(self._numbers, "file_name", "left").select("file_no", "database")
         columns = ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in kinds.items())
         schema = f"_file_no bigint, _row_no bigint, {columns}"
         if self._in_place:
             ranges_schema = "file_no bigint, database string, first bigint, last bigint"
             ranges = materialize(decode_rows(files, plan, ranges_schema), "row-ranges")
             tasks = ranges.repartitionByRange(max(1, ranges.count()), "file_no", "first")
-            rows = decode_rows(tasks, fetch, schema)
-        else:
-            rows = decode_rows(files, fetch_whole, schema)
-        row_no = F.shiftleft(F.col("_file_no") - 1, _ROW_NUMBER_BITS) + F.col("_row_no")
-        return rows.withColumn("_row_no", row_no).drop("_file_no")
+            return decode_rows(tasks, fetch, schema)
+        return decode_rows(files, fetch_whole, schema)
 
     def read_ledger(
         self, table: str = LEDGER_DATABASE_TABLE, rows_per_task: int = ROWS_PER_TASK
@@ -98,3 +109,21 @@ class DatabaseFiles:
         else:
             rows = self.read(table, {"row_id": "bigint", **kinds}, rows_per_task)
         return LEDGER.conform(rows)
+
+    def ledger_by_file(self, table: str = LEDGER_DATABASE_TABLE) -> DataFrame:
+        """The ledger with the ``source_file`` of each row, and a ``source_row`` that rises there.
+
+        Unlike the ids that `read_ledger` makes up, these don't change when another file appears.
+        ``row_id`` is null unless the files store one.
+        """
+        kinds = {field.header: field.kind for field in LEDGER.fields}
+        if self.first_file_without(table, ["row_id"]):
+            rows = self._rows(table, kinds, ROWS_PER_TASK).withColumn("row_id", F.lit(None))
+        else:
+            rows = self._rows(table, {"row_id": "bigint", **kinds}, ROWS_PER_TASK)
+        name = F.substring_index("file_name", "/", -1).alias("source_file")
+        names = self._numbers.select(F.col("file_no").alias("_file_no"), name)
+        rows = materialize(rows.withColumn("row_id", F.col("row_id").cast("bigint")), "ledger-rows")
+        named = lookup(rows, names, "_file_no", spread_by=["_row_no"])
+        placed = named.withColumn("source_row", F.coalesce("row_id", "_row_no"))
+        return LEDGER.conform(placed, keep=["source_file", "source_row"])

@@ -1,8 +1,9 @@
 """The raw inputs in an input folder, whichever format each one comes in."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,17 @@ from pyspark.sql.types import NumericType
 from profitloom.errors import MissingSourceError, SchemaError
 from profitloom.functions.dates import parse_timestamp
 from profitloom.functions.numbers import nan_to_null, to_number
+from profitloom.master.ledger import standardize_dates
 from profitloom.operators.columns import quoted, small_frame, with_column_once
 from profitloom.sources import schemas
 from profitloom.sources.delimited import read_csv_table, read_shift_log
-from profitloom.sources.discovery import ROLE_CANDIDATES, choose_order_tables
-from profitloom.sources.file_sets import fail_on_problems, read_files, refuse_empty_files
+from profitloom.sources.discovery import ROLE_CANDIDATES, check_roles, choose_order_tables
+from profitloom.sources.file_sets import (
+    fail_on_problems,
+    read_all_files,
+    read_files,
+    refuse_empty_files,
+)
 from profitloom.sources.keyed_json import latest_entries, split_entries
 from profitloom.sources.spreadsheets import read_workbook_table
 from profitloom.sources.sqlite import LAYOUT_TYPE, DatabaseFiles
@@ -29,6 +36,15 @@ Readers = dict[str, Callable[[str], DataFrame]]
 
 _DATABASE_SUFFIXES = (".db", ".sqlite")
 
+# The ledger's own column for each role, by its header and by its name.
+_DECLARED_ROLES = {
+    "customer_column": ("CustomerID", "customer_id"),
+    "date_column": ("OrderDate", "order_date"),
+    "order_column": ("OrderID", "order_id"),
+    "quantity_column": ("Quantity", "quantity"),
+    "price_column": ("SellingPrice", "selling_price"),
+}
+
 
 class DiscoveredOrders(NamedTuple):
     """The table and columns that were picked, and their rows under standard names."""
@@ -42,12 +58,14 @@ class Sources:
     """The raw tables of an input folder, each with its declared columns and types.
 
     A table is the file or folder ``<table name>.parquet``. Failing that, it is read from the
-    format of its system of origin, found by suffix. Nothing is cleaned here.
+    format of its system of origin, found by suffix. Nothing is cleaned here, except that
+    order dates in one of the ``date_formats``, such as ``dd/MM/yyyy``, are rewritten as ISO dates.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()):
         self._spark = spark
         self._data_dir = data_dir
+        self._date_formats = date_formats
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -57,15 +75,25 @@ class Sources:
             # Stored as Parquet, it is decoded once and its size is known to the optimizer.
             return materialize(DatabaseFiles(self._spark, path).read_ledger(), "ledger")
 
-        return self._read(schemas.LEDGER, dict.fromkeys(_DATABASE_SUFFIXES, from_database))
+        ledger = self._read(schemas.LEDGER, dict.fromkeys(_DATABASE_SUFFIXES, from_database))
+        return standardize_dates(ledger, *self._date_formats)
+
+    @cached_property
+    def ledger_by_file(self) -> DataFrame | None:
+        """The ledger as `DatabaseFiles.ledger_by_file` gives it; None unless it is in SQLite."""
+        suffix, path = self._locate(schemas.LEDGER, [".parquet", *_DATABASE_SUFFIXES])
+        if suffix == ".parquet":
+            return None
+        ledger = DatabaseFiles(self._spark, path).ledger_by_file()
+        return standardize_dates(ledger, *self._date_formats)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """``customer_profiles``: one JSON document per profile key. Also keyed ``.json``."""
 
         def from_documents(path: str) -> DataFrame:
-            files = refuse_empty_files(self._text_files(path), path)
-            entries = fail_on_problems(split_entries(files))
+            files = refuse_empty_files(read_files(self._spark, path), path)
+            entries = fail_on_problems(split_entries(_as_text(files)))
             return latest_entries(entries, ["profile_key"], ["file_name", "entry_no"])
 
         return self._read(schemas.PROFILES, {".json": from_documents})
@@ -99,39 +127,40 @@ class Sources:
     @cached_property
     def profile_exports(self) -> DataFrame:
         """``profile_exports``: one row per export. Also a folder of files, dated by the files."""
-        return self._read(schemas.PROFILE_EXPORTS, {"": self._text_files})
+        return self._read(schemas.PROFILE_EXPORTS, {"": lambda path: _as_text(self._files(path))})
 
     @cached_property
     def spend_files(self) -> DataFrame:
         """``spend_files``: one row per agency file. Also a folder of the files."""
-        return self._read(schemas.SPEND_FILES, {"": lambda path: read_files(self._spark, path)})
+        return self._read(schemas.SPEND_FILES, {"": self._files})
 
     @cached_property
     def shop_databases(self) -> DataFrame:
         """``shop_databases``: one row per outlet's database. Also a folder of the files."""
-        return self._read(schemas.SHOP_DATABASES, {"": lambda path: read_files(self._spark, path)})
+        return self._read(schemas.SHOP_DATABASES, {"": self._files})
 
     def discover_orders(self, **roles: str) -> DiscoveredOrders:
         """Read ``order_ledger`` without assuming its layout.
 
         The lines are those with a customer and a readable date, as ``customer_id``,
-        ``order_date``, ``order_id`` and ``line_revenue``. A keyword such as
-        ``price_column="SellingPrice"`` overrides the guess for that role.
+        ``order_date``, ``order_id`` and ``line_revenue``. Roles are guessed only if the table lacks
+        the ledger's declared columns. A keyword such as ``price_column="SellingPrice"`` has the
+        last word on that role.
         """
+        check_roles(roles)
         suffix, path = self._locate(schemas.LEDGER, [".parquet", *_DATABASE_SUFFIXES])
         if suffix == ".parquet":
             rows = self._spark.read.parquet(path)
             layout = [([(schemas.LEDGER.name, rows.columns)],)]
             layouts = small_frame(self._spark, layout, f"tables {LAYOUT_TYPE}")
-            table, roles = _agreed_choice(choose_order_tables(layouts), path, roles)
+            table, roles = _agreed_choice(layouts, path, roles)
         else:
             files = DatabaseFiles(self._spark, path)
-            choices = choose_order_tables(files.layouts.select("tables")).distinct()
-            table, roles = _agreed_choice(choices, path, roles)
+            table, roles = _agreed_choice(files.layouts.select("tables"), path, roles, many=True)
             kinds = {column: "string" for column in roles.values() if column}
             rows = materialize(files.read(table, kinds).drop("_row_no"), "orders")
         log.info("Orders are read from table %s, with %s", table, roles)
-        return DiscoveredOrders(table, roles, _lines_by_role(rows, **roles))
+        return DiscoveredOrders(table, roles, _lines_by_role(rows, self._date_formats, **roles))
 
     def _locate(self, table: schemas.Table, suffixes: list[str]) -> tuple[str, str]:
         for suffix in suffixes:
@@ -152,21 +181,37 @@ class Sources:
         }
         return self._read(table, readers)
 
-    def _text_files(self, path: str) -> DataFrame:
-        return read_files(self._spark, path).select(
-            "file_name",
-            F.col("modified_at").alias("exported_at"),
-            F.ltrim(F.col("file_bytes").cast("string"), F.lit("\ufeff")).alias("file_text"),
-        )
+    def _files(self, path: str) -> DataFrame:
+        return read_all_files(self._spark, path)
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.select(
+        "file_name",
+        F.col("modified_at").alias("exported_at"),
+        F.ltrim(F.col("file_bytes").cast("string"), F.lit("\ufeff")).alias("file_text"),
+    )
 
 
-def _agreed_choice(choices: DataFrame, path: str, overrides: dict[str, str]) -> tuple[str, dict]:
-    found = choices.take(2)
+def _agreed_choice(
+    layouts: DataFrame, path: str, overrides: dict[str, str], many: bool = False
+) -> tuple[str, dict]:
+    own = "get(filter(all_tables, one -> one.name = table_name), 0).columns"
+    named = sorted({*chain(*_DECLARED_ROLES.values()), *filter(None, overrides.values())})
+    choices = choose_order_tables(layouts.withColumn("all_tables", F.col("tables")))
+    choices = choices.withColumn("present", F.array_intersect(F.lit(named), F.expr(own)))
+    found = (choices.drop("all_tables").distinct() if many else choices).take(2)
     if len(found) > 1:
         raise SchemaError(f"The files in {path} don't share one order table")
     if not found or found[0].table_name is None:
         raise SchemaError(f"{path} has no tables")
-    roles = {role: found[0][role] for role in ROLE_CANDIDATES} | overrides
+    roles = {role: found[0][role] for role in ROLE_CANDIDATES}
+    for names in zip(*_DECLARED_ROLES.values()):
+        if set(names) <= set(found[0].present):
+            roles = dict.fromkeys(roles) | dict(zip(_DECLARED_ROLES, names))
+    if missing := set(overrides.values()) - set(found[0].present) - {None}:
+        raise SchemaError(f"Table {found[0].table_name} in {path} has no column {min(missing)}")
+    roles |= overrides
     for role in ("customer", "date"):
         if roles[f"{role}_column"] is None:
             raise SchemaError(f"Table {found[0].table_name} in {path} has no {role} column")
@@ -175,6 +220,7 @@ def _agreed_choice(choices: DataFrame, path: str, overrides: dict[str, str]) ->
 
 def _lines_by_role(
     rows: DataFrame,
+    date_formats: Sequence[str],
     customer_column: str,
     date_column: str,
     order_column: str | None,
@@ -204,5 +250,6 @@ def _lines_by_role(
         (text(order_column) if order_column else own_order).alias("order_id"),
         revenue.alias("line_revenue"),
     )
+    lines = standardize_dates(lines, *date_formats)
     dated = with_column_once(lines, "order_date", parse_timestamp("order_date"))
     return dated.dropna(subset=["customer_id", "order_date"])

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from profitloom.functions import ColumnOrName
 from profitloom.storage.files import join_path
-from profitloom.storage.workspace import new_folder
+from profitloom.storage.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +58,12 @@ def read_export(spark: SparkSession, path: str, schema: StructType, **options: s
 def publish(
     frame: DataFrame, name: str, output_dir: str | None, order: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
-    """Write a report as CSV and return the written rows, so that it is computed only once.
+    """Write a report as CSV and return its rows, computing them only once.
 
+    The rows come from a typed copy, since CSV can neither hold every text nor be split for reading.
     Without an output folder the report goes to a new one in the cluster's shared folder.
     """
-    spark = frame.sparkSession
-
-    def arranged(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*order) if order else rows
-
-    path = write_export(arranged(frame), output_dir or new_folder(spark, "report"), name)
-    return arranged(read_export(spark, path, frame.schema, **KEEP_EMPTY_TEXT))
+    rows = materialize(frame, name)
+    rows = rows.orderBy(*order) if order else rows
+    write_export(rows, output_dir or new_folder(frame.sparkSession, "report"), name)
+    return rows

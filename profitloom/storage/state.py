@@ -59,9 +59,16 @@ class StateTable:
         kind = "changes" if 0 < len(earlier) <= self._max_changes else "full"
         if kind == "full" and earlier:
             changes = self._combine(self._scan(earlier).unionByName(changes))
+        self._commit(changes, batch, kind, history)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Commit a new version of the whole table as the next batch."""
+        self._commit(rows, self.next_batch(), "full", self._history())
+
+    def _commit(self, rows: DataFrame, batch: int, kind: str, history: list[_Commit]) -> None:
         sequence = history[-1].sequence + 1 if history else 0
         name = f"{sequence:012d}-{batch}-{kind}-{uuid4().hex}"
-        changes.write.parquet(join_path(self._data, name))
+        rows.write.parquet(join_path(self._data, name))
         create_marker(self._spark, join_path(self._markers, name))
         log.info("Committed batch %d to %s", batch, self._data)
 
@@ -75,6 +82,11 @@ class StateTable:
             rows = rows.join(keys, keys.columns, "semi")
         return rows if len(live) == 1 else self._combine(rows)
 
+    def before(self, batch: int) -> DataFrame | None:
+        """The rows, not combined, that earlier batches stored: what a replay must start from."""
+        earlier = self._live(self._history(), before=batch)
+        return self._scan(earlier) if earlier else None
+
     def stale_folders(self) -> list[str]:
         """Committed folders that the table no longer needs, for a housekeeping job to expire."""
         history = self._history()

@@ -196,3 +196,63 @@ def test_a_database_without_the_ledger_is_named(spark, tmp_path):
     (tmp_path / "other.db").write_bytes(files.database({"settings (name)": []}))
     with pytest.raises(SchemaError, match="other.db has no table transactions_master"):
         DatabaseFiles(spark, str(tmp_path)).read_ledger()
+
+
+def test_only_one_whole_object_is_an_export_however_it_is_escaped(spark, tmp_path):
+    email = json.dumps(tables.document(channel="Email"))
+    as_text = json.dumps(email)
+    texts = {
+        "members": f'{{"a": {email}}},"b":{email}',
+        "values": f'{{"a": {email}}},{{}}',
+        "closed": f'{{"a": {email}}}],"b":[1',
+        "strings": f'{{"plain": {as_text}, "escaped": "\\u007b{as_text[2:]}, "object": {email}}}',
+        "keys": f'{{"k": {email}, "\uffffk": null, "{{\\"": 1}}',
+    }
+    exports = [{"file_name": name, "file_text": text} for name, text in texts.items()]
+    data_dir = tables.write_tables(tmp_path, profile_exports=exports)
+    assert_rows(
+        scan_keyed_json(spark, data_dir, data_dir).select("profile_key", "utm_medium"),
+        [("object", "Email"), ("k", "Email")]
+        + [(key, None) for key in ("plain", "escaped", "\uffffk", '{"')],
+    )
+    skipped = read_csv_report(tmp_path / "profile_exports_skipped.csv")
+    assert sorted(row["file_name"] for row in skipped) == ["closed", "members", "values"]
+
+
+def test_a_parent_repeated_as_another_kind_of_value_hides_the_first(spark):
+    source = '"source": {"utm_medium": "Email"}'
+    locked = json.dumps(tables.document(channel="Email", lock=True, goals=["a"]))
+    texts = {
+        "scalar": locked[:-1] + ', "financial_metrics_v2": 5}',
+        "inner": f'{{"acquisition_telemetry": {{{source}, "source": "{{}}"}}}}',
+        "restored": f' {{"acquisition_telemetry": [], "acquisition_telemetry": {{{source}}}}}',
+        "list": locked.replace('["a"]', '["a"], "secondary_goals": 1'),
+        "trailing": locked + ',"x":1',
+    }
+    rows = [{"profile_key": key, "profile_json": text} for key, text in texts.items()]
+    profiles = tables.frame(spark, "customer_profiles", rows)
+    assert_rows(
+        flatten_profiles(profiles, "acq_channel", "is_locked", "secondary_goals"),
+        [
+            ("scalar", "Email", False, ["a"]),
+            ("inner", None, False, None),
+            ("restored", "Email", False, None),
+            ("list", "Email", True, None),
+            ("trailing", None, False, None),
+        ],
+    )
+
+
+def test_files_without_content_are_reported(spark, tmp_path):
+    for folder in ("profile_exports", "spend_files", "shop_databases"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "failed é+100%").touch()
+    (tmp_path / "profile_exports" / "fine é+100%").write_text('{"a": {}}')
+    data_dir = str(tmp_path)
+    assert scan_keyed_json(spark, data_dir, data_dir).count() == 1
+    assert scan_spend_files(spark, data_dir, data_dir).isEmpty()
+    for source in ("profile_exports", "spend_files"):
+        (skipped,) = read_csv_report(tmp_path / f"{source}_skipped.csv")
+        assert skipped["file_name"] == "failed é+100%"
+    found = JOBS["discover_order_table"](spark, data_dir).select("file_name", "file_status")
+    assert_rows(found, [("failed é+100%", "no_tables")])
