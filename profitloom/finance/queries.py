@@ -1,16 +1,23 @@
 """Jobs on profit and loss."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitloom.assumptions import DEFAULTS, Assumptions
-from profitloom.finance import board, pnl, reconciliation, revenue
+from profitloom.finance import board, orders, pnl, reconciliation, revenue
 from profitloom.fulfillment.shifts import monthly_operations
+from profitloom.functions.numbers import total
 from profitloom.marketing.acquisition import channel_efficiency
 from profitloom.master.ledger import valid_lines
 from profitloom.products.contribution import product_contributions
 from profitloom.sources import Sources
 from profitloom.sources.delimited import parse_shift_lines
-from profitloom.storage.sinks import publish
+from profitloom.storage.sinks import publish, read_export, write_export
+from profitloom.storage.workspace import materialize, new_folder
+
+log = logging.getLogger(__name__)
 
 
 def clean_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +122,26 @@ def margin_and_returns_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of order values per month, to see whether large orders inflate the mean."""
     return revenue.order_value_spread(valid_lines(Sources(spark, data_dir).ledger))
+
+
+def order_economics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each order's size, revenue and margin, and whether it needs eco packing or a sign-off."""
+    sources = Sources(spark, data_dir)
+    unidentified = valid_lines(sources.ledger.where("order_id IS NULL")).count()
+    log.info("%d valid lines have no order id and belong to no order", unidentified)
+    table = orders.order_totals(valid_lines(sources.ledger), sources.catalog)
+    path = write_export(table, output_dir or new_folder(spark, "orders"), "orders", "parquet")
+    return read_export(spark, path, table.schema)
+
+
+def product_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product earns after its share of labor, rent, marketing and storage."""
+    sources = Sources(spark, data_dir)
+    contributions = product_contributions(sources.catalog, sources.rate_card)
+    merged = board.merged_months(sources.pnl, sources.spend, contributions, channels=())
+    sales = materialize(orders.product_months(valid_lines(sources.ledger)), "product-months")
+    overhead = materialize(orders.monthly_overhead(merged, sales), "overhead")
+    unspread = overhead.where("month_revenue IS NULL")
+    months, amount = unspread.agg(F.count("*"), sum(map(total, orders.OVERHEAD))).first()
+    log.info("%.2f of overhead in %d filed months had no revenue to be spread over", amount, months)
+    return orders.net_profits(sales, overhead)

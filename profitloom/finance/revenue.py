@@ -1,6 +1,6 @@
 """Where revenue comes from and why it changed, from valid order lines."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.functions.dates import day_of, month_from_index, month_index
@@ -96,57 +96,33 @@ def level_shifts(lines: DataFrame, min_days: int = 28) -> DataFrame:
     )
 
 
-def _cells_of(labels: Column) -> Column:
-    """The cube cells that a combination of labels counts in: one for each subset of them."""
-    bits = {name: 1 << position for position, name in enumerate(reversed(CUBE_LABELS))}
-
-    def cell(mask: Column) -> Column:
-        shown = (
-            F.when(mask.bitwiseAND(bits[name]) > 0, "(all)").otherwise(labels[name]).alias(name)
-            for name in CUBE_LABELS
-        )
-        return F.struct(mask.alias("rolled_up"), *shown)
-
-    return F.transform(F.sequence(F.lit(0), F.lit(sum(bits.values()))), cell)
-
-
 def margin_cube(lines: DataFrame) -> DataFrame:
     """Lines, orders, revenue, margin, shipping and returns for every subset of `CUBE_LABELS`.
 
     ``rolled_up`` has one bit per label that is summed over and shown as ``(all)``.
 
-    A plain ``cube`` with a distinct count would shuffle every order eight times. Here each order is
-    shuffled once, to find the label combinations that it touches; there can't be more of those than
-    the cube has rows. Orders that touch the same ones are counted together, and then rolled up.
+    Lines are first summed per order and labels, so only those sums are copied to the eight cells.
+    Orders are then told apart by aggregation, which spreads a much reused order id over tasks.
     """
-    labels = F.struct(*(F.coalesce(name, F.lit("(none)")).alias(name) for name in CUBE_LABELS))
-    returned = F.when(F.col("return_flag") == 1, F.col("line_revenue"))
+    labels = (F.coalesce(name, F.lit("(none)")).alias(name) for name in CUBE_LABELS)
     amounts = {
         "revenue": "line_revenue",
         "margin": "line_margin",
         "shipping_cost": "shipping_cost",
-        "returned_revenue": returned,
+        "returned_revenue": F.when(F.col("return_flag") == 1, F.col("line_revenue")),
     }
-    sums = lines.groupBy(labels.alias("labels")).agg(
+    orders = lines.groupBy("order_id", *labels).agg(
         F.count("*").alias("line_count"),
         *(F.sum(amount).alias(name) for name, amount in amounts.items()),
     )
-    orders = (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set(labels)).alias("touched"))
-        .groupBy("touched")
-        .agg(F.count("*").alias("order_count"))
-    )
-    sums = sums.withColumn("touched", F.array("labels"))
-    both = orders.unionByName(sums, allowMissingColumns=True)
-    cells = F.array_distinct(F.flatten(F.transform("touched", _cells_of)))
-    measures = ["line_count", "order_count", *amounts]
-    return (
-        both.select(F.inline(cells), *measures)
-        .groupBy("rolled_up", *CUBE_LABELS)
-        .agg(*(total(name).alias(name) for name in measures))
+    cells = orders.cube(*CUBE_LABELS).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        *(total(name).alias(name) for name in amounts),
     )
+    shown = (F.coalesce(name, F.lit("(all)")).alias(name) for name in CUBE_LABELS)
+    return cells.select("rolled_up", *shown, "line_count", "order_count", *amounts)
 
 
 def order_value_spread(lines: DataFrame, accuracy: int = 2_000) -> DataFrame:

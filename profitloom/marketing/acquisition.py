@@ -53,13 +53,15 @@ def _channel(ignore_case: bool) -> Column:
     return F.initcap(stripped) if ignore_case else stripped
 
 
-def _monthly_budgets(spend: DataFrame, ignore_case: bool = False) -> DataFrame:
+def monthly_budgets(spend: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """The ``spend`` of each ``month_key`` and stripped ``channel``."""
     month = month_prefix(strip_to_null("spend_month")).alias("month_key")
     budgets = spend.groupBy(month, _channel(ignore_case).alias("channel"))
     return budgets.agg(spent().alias("spend")).dropna(subset=_COHORT)
 
 
-def _signups(profiles: DataFrame, *attributes: str, ignore_case: bool = False) -> DataFrame:
+def channel_signups(profiles: DataFrame, *attributes: str, ignore_case: bool = False) -> DataFrame:
+    """The profiles that name a ``channel``, under their buyer and with some attributes."""
     flat = buyer_profiles(profiles, *attributes, channel="acq_channel")
     return flat.withColumn("channel", _channel(ignore_case)).dropna(subset="channel")
 
@@ -69,9 +71,9 @@ def monthly_efficiency(
 ) -> DataFrame:
     """CAC and LTV per month and channel. A buyer counts in the month of their first order."""
     starts = buyer_lines(lines).groupBy("customer_id").agg(F.min("order_month").alias("month_key"))
-    signups = _signups(profiles, "projected_ltv", ignore_case=ignore_case)
+    signups = channel_signups(profiles, "projected_ltv", ignore_case=ignore_case)
     won = with_buyer(signups, starts, profiles, "inner").groupBy(*_COHORT).agg(*_customers_won())
-    both = _monthly_budgets(spend, ignore_case).join(won, _COHORT, "full")
+    both = monthly_budgets(spend, ignore_case).join(won, _COHORT, "full")
     return _with_unit_economics(both, "spend")
 
 
@@ -79,7 +81,7 @@ def payback_times(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> Da
     """For each month's spend in a channel, when the buyers it won had earned it back in margin.
 
     Unlike LTV to CAC, this rests on real orders. ``payback_months`` is 0 if that happened within
-    the month itself, and null if it hasn't happened yet.
+    the month itself, and null if it hasn't happened yet. The spellings of a channel count as one.
     """
     earnings = (
         buyer_lines(lines)
@@ -88,13 +90,14 @@ def payback_times(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> Da
         .withColumn("month_key", F.min("order_month").over(Window.partitionBy("customer_id")))
     )
     age = month_index("order_month") - month_index("month_key")
+    members = channel_signups(profiles, ignore_case=True).drop("profile_key").distinct()
     cohorts = (
-        earnings.join(_signups(profiles).drop("profile_key").distinct(), "customer_id")
+        earnings.join(members, "customer_id")
         .groupBy(*_COHORT, age.alias("age"))
         .agg(F.count("*").alias("buyers"), F.sum("margin").alias("margin"))
         .withColumn("earned", F.sum("margin").over(Window.partitionBy(*_COHORT).orderBy("age")))
     )
-    paid = _monthly_budgets(spend).where(F.col("spend") >= HALF_CENT)
+    paid = monthly_budgets(spend, ignore_case=True).where(F.col("spend") >= HALF_CENT)
     return (
         paid.join(cohorts, _COHORT, "left")
         .groupBy(*_COHORT)

@@ -127,23 +127,27 @@ def weekly_scorecard(attributed: DataFrame) -> DataFrame:
     )
 
 
-def early_repeat_rates(lines: DataFrame, customers: DataFrame, days: int = 30) -> DataFrame:
-    """The share of each cohort and channel that ordered again within ``days`` of first ordering.
-
-    Customers who haven't had that long yet are left out, as they would drag the rate down.
-    """
+def first_visits(lines: DataFrame) -> DataFrame:
+    """Each customer's earliest order date, ``start``, and the next later one, ``comeback``."""
     moments = lines.select("customer_id", "order_date").distinct()
     visit = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
     # Spark applies this limit in every task before the shuffle, so a busy account stays small.
     first_two = moments.withColumn("visit", visit).where(F.col("visit") <= 2)
-    starts = first_two.groupBy("customer_id").agg(
+    return first_two.groupBy("customer_id").agg(
         F.min("order_date").alias("start"),
         F.max(F.when(F.col("visit") == 2, F.col("order_date"))).alias("comeback"),
     )
+
+
+def early_repeat_rates(lines: DataFrame, customers: DataFrame, days: int = 30) -> DataFrame:
+    """The share of each cohort and channel that ordered again within ``days`` of first ordering.
+
+    Customers who haven't had that long yet are left out, as they would drag the rate down.
+    """
     deadline = F.timestamp_add("DAY", F.lit(days), "start")
     latest = lines.agg(F.max("order_date").alias("latest"))
     counts = (
-        with_scalars(starts, latest)
+        with_scalars(first_visits(lines), latest)
         .where(deadline <= F.col("latest"))
         .join(customers.select("customer_id", "acq_channel"), "customer_id")
         .distinct()

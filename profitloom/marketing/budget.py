@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from profitloom.assumptions import DEFAULTS, Assumptions
-from profitloom.functions.dates import month_index
-from profitloom.functions.numbers import HALF_CENT, floored_ratio, or_zero, ratio, total
+from profitloom.functions.dates import is_calendar_month, month_from_index, month_index
+from profitloom.functions.numbers import HALF_CENT, NEGLIGIBLE, floored_ratio, or_zero, ratio, total
 from profitloom.operators.joins import with_scalars
-from profitloom.operators.ranking import top_rows
 from profitloom.storage.workspace import materialize
 
 NO_CHANNEL = "N/A"
 
+_SUMMED = ("spend", "new_customers", "value_won")
+
 # Before its history is seen, a channel is expected to win 0.5% more customers for 1% more spend,
 # give or take 0.25. Whatever the history says, returns stay positive and diminishing.
 _PRIOR_ELASTICITY, _PRIOR_SPREAD = 0.5, 0.25
@@ -103,55 +104,73 @@ def response_curves(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _rungs(curves: DataFrame, steps: int, max_change: float) -> DataFrame:
+    """Each channel's way down (``direction`` -1) and up in equal rungs, with their returns per unit."""
+    sized = with_scalars(curves, curves.agg((total("monthly_spend") / steps).alias("longest")))
+    reach = max_change * F.col("monthly_spend")
+    count = F.greatest(F.ceil(reach / F.col("longest") - NEGLIGIBLE), F.lit(1))
+    ladder = sized.withColumn("rung", F.explode(F.sequence(F.lit(1), count)))
+    ladder = ladder.withColumn("direction", F.explode(F.lit([-1, 1])))
+
+    def scale(rung: Column) -> Column:
+        return F.greatest(1 + F.col("direction") * rung * max_change / count, F.lit(0.0))
+
+    reached, left = scale(F.col("rung")), scale(F.col("rung") - 1)
+    response = F.abs(F.pow(reached, "elasticity") - F.pow(left, "elasticity"))
+    customers = F.col("monthly_customers") * response / (reach / count)
+    return ladder.select(
+        "channel",
+        "direction",
+        "rung",
+        (reach / count).alias("size"),
+        (F.col("monthly_spend") * left).alias("spend_before"),
+        customers.alias("customers"),
+        (customers * F.col("customer_value")).alias("value"),
+    )
+
+
 def budget_shifts(curves: DataFrame, steps: int = 100, max_change: float = 0.5) -> DataFrame:
     """The moves of monthly budget that add lifetime value, most rewarding first.
 
-    The budget is cut into equal ``steps``, and no channel may change by more than ``max_change``
-    of its spend, as its curve isn't known further out. Returns diminish, so the best plan takes
-    the least valuable step of current spend, gives it to the most valuable additional step, and
-    goes on while that is a gain. Ranking both kinds of step and pairing them by rank does this.
+    No channel may change by more than ``max_change`` of its spend, as its curve isn't known further
+    out. That range is cut into rungs of at most one in ``steps`` of the whole budget, so even the
+    smallest channel has one. Returns diminish, so the best plan lines up current spend from its
+    least valuable rung and additional spend from its most valuable, and moves money along both
+    lines while that is a gain. A step ends wherever a rung of either line does.
     """
     if not 0 < max_change <= 1:
         raise ValueError("max_change must be above 0 and at most 1")
-    curves = materialize(curves, "response-curves")
-    sized = with_scalars(curves, curves.agg((total("monthly_spend") / steps).alias("moved_spend")))
-    stride = F.col("moved_spend") / F.col("monthly_spend")
-    reach = F.floor(max_change / stride)
-    ladder = sized.where(reach >= 1).withColumn("rung", F.explode(F.sequence(F.lit(1), reach)))
-
-    def rungs(side: str, direction: int) -> DataFrame:
-        def scale(rung: Column) -> Column:
-            return F.greatest(1 + direction * rung * stride, F.lit(0.0))
-
-        reached, left = scale(F.col("rung")), scale(F.col("rung") - 1)
-        response = F.abs(F.pow(reached, "elasticity") - F.pow(left, "elasticity"))
-        customers = F.col("monthly_customers") * response
-        value = customers * F.col("customer_value")
-        return top_rows(ladder, [-direction * value, "channel", "rung"], steps, "step_no").select(
-            "step_no",
-            "moved_spend",
-            F.col("channel").alias(f"{side}_channel"),
-            (F.col("monthly_spend") * reached).alias(f"{side}_spend_after"),
-            ratio("moved_spend", customers).alias(f"{side}_marginal_cac"),
-            customers.alias(f"{side}_customers"),
-            value.alias(f"{side}_value"),
-        )
+    rungs = _rungs(materialize(curves, "response-curves"), steps, max_change)
+    direction = F.col("direction")
+    line = Window.partitionBy(direction).orderBy(-direction * F.col("value"), "channel", "rung")
+    lined_up = rungs.withColumn("start", F.sum("size").over(line) - F.col("size"))
+
+    # Each line has at most ``steps`` rungs plus one per channel, so they need no partitioning.
+    along = Window.orderBy("start", "direction")
 
-    # Each side has ``steps`` rows at most, so the running total needs no partitioning.
-    gain = F.col("to_value") - F.col("from_value")
-    moves = rungs("from", -1).join(rungs("to", 1).drop("moved_spend"), "step_no").where(gain > 0)
-    return moves.select(
-        "step_no",
-        "from_channel",
-        "to_channel",
-        "moved_spend",
-        "from_spend_after",
-        "to_spend_after",
-        "from_marginal_cac",
-        "to_marginal_cac",
-        (F.col("to_customers") - F.col("from_customers")).alias("customer_gain"),
+    def current(wanted: int) -> Column:
+        rung = F.when(direction == wanted, F.struct(*lined_up.columns))
+        return F.last(rung, ignorenulls=True).over(along)
+
+    stop = F.coalesce(F.lead("start").over(along), F.col("start") + F.col("size"))
+    pairs = lined_up.select(
+        "start", stop.alias("stop"), current(-1).alias("donor"), current(1).alias("taker")
+    )
+    donor, taker, stop = F.col("donor"), F.col("taker"), F.col("stop")
+    moved, in_order = stop - F.col("start"), Window.orderBy("start")
+    gain = moved * (taker["value"] - donor["value"])
+    return pairs.where((moved > NEGLIGIBLE * stop) & (gain > 0)).select(
+        F.row_number().over(in_order).alias("step_no"),
+        donor["channel"].alias("from_channel"),
+        taker["channel"].alias("to_channel"),
+        moved.alias("moved_spend"),
+        (donor["spend_before"] - (stop - donor["start"])).alias("from_spend_after"),
+        (taker["spend_before"] + (stop - taker["start"])).alias("to_spend_after"),
+        ratio(F.lit(1.0), donor["customers"]).alias("from_marginal_cac"),
+        ratio(F.lit(1.0), taker["customers"]).alias("to_marginal_cac"),
+        (moved * (taker["customers"] - donor["customers"])).alias("customer_gain"),
         gain.alias("value_gain"),
-        F.sum(gain).over(Window.orderBy("step_no")).alias("cumulative_value_gain"),
+        F.sum(gain).over(in_order).alias("cumulative_value_gain"),
     )
 
 
@@ -166,31 +185,60 @@ class PassCriteria:
     max_customer_loss: float = 0.05
 
 
+def _with_silent_months(monthly: DataFrame) -> DataFrame:
+    """Spend, customers and value per calendar month and channel; zeros where a channel fell silent."""
+    dated = monthly.where(is_calendar_month("month_key"))
+    value_won = F.col("new_customers") * F.col("avg_projected_ltv")
+    next_month = month_from_index(month_index("month_key") + 1).alias("month_key")
+    both = dated.withColumns({"value_won": value_won, "seen": F.lit(True)}).unionByName(
+        dated.select(next_month, "channel"), allowMissingColumns=True
+    )
+    merged = both.groupBy("month_key", "channel").agg(
+        *(total(name).alias(name) for name in _SUMMED),
+        *(F.max(name).alias(name) for name in ("cac", "ltv_to_cac", "seen")),
+    )
+    is_reported = F.max("seen").over(Window.partitionBy("month_key"))
+    return merged.withColumn("seen", is_reported).where("seen")
+
+
 def _with_baselines(monthly: DataFrame, months: int) -> DataFrame:
-    """Each paid month of a channel beside the average of its paid months just before."""
-    is_calendar_month = F.col("month_key").rlike(r"\A\d{4}-(0[1-9]|1[0-2])\z")
-    paid = monthly.where(is_calendar_month & (F.col("spend") >= HALF_CENT))
+    """Each paid month of a channel, and the first unpaid one, beside the months just before.
+
+    The channel's own baseline is the average of its paid months. ``blended`` and ``blended_before``
+    hold the figures of all channels together.
+    """
+    figures = materialize(_with_silent_months(monthly), "channel-months")
     before = _channel_history().rangeBetween(-months, -1)
-    value_won = F.sum(F.col("new_customers") * F.col("avg_projected_ltv"))
-    baselines = {
-        "baseline_spend": F.avg("spend").over(before),
-        "baseline_customers": F.avg("new_customers").over(before),
-        "baseline_return": ratio(value_won.over(before), F.sum("spend").over(before)),
-    }
-    return paid.withColumns(baselines).where(F.col("baseline_spend").isNotNull())
+    is_paid = F.col("spend") >= HALF_CENT
+    own = figures.withColumns(
+        {
+            "baseline_spend": F.avg(F.when(is_paid, F.col("spend"))).over(before),
+            "baseline_customers": F.avg(F.when(is_paid, F.col("new_customers"))).over(before),
+            "is_judged": F.max(is_paid).over(_channel_history().rangeBetween(-1, 0)),
+        }
+    )
+    # One row per calendar month is left for this window.
+    earlier = Window.orderBy(month_index("month_key")).rangeBetween(-months, -1)
+    blended = figures.groupBy("month_key").agg(*(F.sum(name).alias(name) for name in _SUMMED))
+    blended = blended.select(
+        "month_key",
+        F.struct(*_SUMMED).alias("blended"),
+        F.struct(*(F.avg(name).over(earlier).alias(name) for name in _SUMMED)).alias("blended_before"),
+    )
+    return own.where("is_judged AND baseline_spend IS NOT NULL").join(blended, "month_key")
 
 
 def _channel_history() -> WindowSpec:
     return Window.partitionBy("channel").orderBy(month_index("month_key"))
 
 
-def _with_verdicts(judged: DataFrame, is_efficient: Column) -> DataFrame:
+def _with_verdicts(judged: DataFrame, deserves_budget: Column) -> DataFrame:
     passed = F.col("missed_criteria").isNull()
     missed_twice = F.count("missed_criteria").over(_channel_history().rangeBetween(-1, 0)) == 2
     action = (
         F.when(passed, "continue")
         .when(~missed_twice, "watch")
-        .when(is_efficient, "restore_budget")
+        .when(deserves_budget, "restore_budget")
         .otherwise("pause_channel")
     )
     return judged.withColumns({"passed": passed, "missed_twice": missed_twice, "action": action})
@@ -199,12 +247,13 @@ def _with_verdicts(judged: DataFrame, is_efficient: Column) -> DataFrame:
 def judge_experiments(
     monthly: DataFrame, criteria: PassCriteria = PassCriteria(), assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """Give every paid month of a channel a verdict against its own preceding months.
+    """Give every paid month of a channel a verdict against the preceding months.
 
     A ``ramp`` in spend passes if the extra customers cost about as much as the earlier ones. A
-    ``cut`` passes if CAC and LTV to CAC improve enough without losing customers. With a ``steady``
-    budget the channel must be efficient. After misses in two consecutive months an efficient
-    channel should go back to its earlier budget, and any other should be paused.
+    ``cut``, even one to nothing, is meant to help the whole mix: it passes if the blended CAC and
+    LTV to CAC of all channels improve enough without losing customers overall. With a ``steady``
+    budget the channel must be efficient. After misses in two consecutive months a channel that is
+    efficient or was cut to nothing should go back to its earlier budget; others should be paused.
     """
     baseline_cac = ratio("baseline_spend", "baseline_customers")
     extra_spend = F.col("spend") - F.col("baseline_spend")
@@ -212,14 +261,17 @@ def judge_experiments(
     change = ratio(extra_spend, "baseline_spend")
     ramp, cut = change >= criteria.min_spend_change, change <= -criteria.min_spend_change
     marginal_cac = F.when(ramp & (extra_customers > 0), ratio(extra_spend, extra_customers))
-    required_return = (1 + criteria.min_ltv_to_cac_gain) * or_zero("baseline_return")
-    tolerated_loss = criteria.max_customer_loss * F.col("baseline_customers")
+    now, then = F.col("blended"), F.col("blended_before")
+    blended_cac, earlier_cac = (ratio(mix["spend"], mix["new_customers"]) for mix in (now, then))
+    blended_return, earlier_return = (ratio(mix["value_won"], mix["spend"]) for mix in (now, then))
+    required_return = (1 + criteria.min_ltv_to_cac_gain) * or_zero(earlier_return)
+    required_customers = (1 - criteria.max_customer_loss) * then["new_customers"]
     is_efficient = F.col("ltv_to_cac") > assumptions.efficient_ltv_to_cac
     checks = {
         "marginal_cac": (ramp, marginal_cac <= assumptions.scalable_cac_multiple * baseline_cac),
-        "cac": (cut, F.col("cac") <= (1 - criteria.min_cac_drop) * baseline_cac),
-        "ltv_to_cac": (cut, F.col("ltv_to_cac") >= required_return),
-        "volume": (cut, -extra_customers <= tolerated_loss),
+        "cac": (cut, blended_cac <= (1 - criteria.min_cac_drop) * earlier_cac),
+        "ltv_to_cac": (cut, blended_return >= required_return),
+        "volume": (cut, now["new_customers"] >= required_customers),
         "efficiency": (~ramp & ~cut, is_efficient),
     }
     misses = (F.when(due & ~met.eqNullSafe(True), name) for name, (due, met) in checks.items())
@@ -235,6 +287,8 @@ def judge_experiments(
         baseline_cac.alias("baseline_cac"),
         marginal_cac.alias("marginal_cac"),
         "ltv_to_cac",
+        blended_cac.alias("blended_cac"),
+        earlier_cac.alias("baseline_blended_cac"),
         F.nullif(F.concat_ws("|", *misses), F.lit("")).alias("missed_criteria"),
     )
-    return _with_verdicts(judged, is_efficient)
+    return _with_verdicts(judged, is_efficient | (F.col("spend") < HALF_CENT))

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.assumptions import DEFAULTS, Assumptions
 from profitloom.customers.behavior import buyer_revenue, with_profiles
 from profitloom.finance import pnl
-from profitloom.marketing import acquisition, activity, budget, spend
+from profitloom.marketing import acquisition, activity, budget, criteria, spend
 from profitloom.master.ledger import valid_lines
 from profitloom.master.table import attributed_customers, channel_lines
 from profitloom.operators.joins import with_scalars
 from profitloom.sources import Sources
 from profitloom.storage.sinks import publish, read_export, write_export
-from profitloom.storage.workspace import new_folder
+from profitloom.storage.workspace import materialize, new_folder
 
 
 def _monthly_activity(sources: Sources) -> DataFrame:
@@ -173,3 +173,21 @@ def budget_test_readout(
     """Each channel's budget changes judged as experiments, and what to do about misses."""
     monthly = _budget_history(Sources(spark, data_dir))
     return budget.judge_experiments(monthly, assumptions=assumptions)
+
+
+def portfolio_pass_criteria(
+    spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Whether each month's whole mix improved enough in cost, value, volume and margin."""
+    sources = Sources(spark, data_dir)
+    lines = valid_lines(sources.ledger)
+    monthly = acquisition.monthly_efficiency(sources.spend, lines, sources.profiles)
+    figures = criteria.portfolio_figures(materialize(monthly, "channel-months"), lines, assumptions)
+    return criteria.judge_changes(figures, "month_key", [], criteria.PORTFOLIO_TARGETS)
+
+
+def channel_quality_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each channel's new buyers got cheaper, more loyal, less risky and more profitable."""
+    sources = Sources(spark, data_dir)
+    figures = criteria.channel_figures(sources.spend, valid_lines(sources.ledger), sources.profiles)
+    return criteria.judge_changes(figures, "cohort_month", ["channel"], criteria.CHANNEL_TARGETS)

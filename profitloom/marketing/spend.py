@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions.dates import month_prefix
-from profitloom.functions.numbers import nan_to_null, percent, total
+from profitloom.functions.numbers import nan_to_null, or_zero, percent, total
 from profitloom.functions.text import strip
 from profitloom.operators.columns import strip_headers
 from profitloom.operators.joins import with_scalars
 
-MAX_CHANNEL_COLUMNS = 1_000
+_PIVOT_LIMIT = "spark.sql.pivotMaxValues"
 
 
 def spent(condition: Column | None = None) -> Column:
@@ -48,9 +48,10 @@ def channel_shares(spend: DataFrame) -> DataFrame:
 
 def _channels_in(spend: DataFrame) -> list[str]:
     names = spend.select(strip("channel").alias("channel")).dropna().distinct()
-    found = names.take(MAX_CHANNEL_COLUMNS + 1)
-    if len(found) > MAX_CHANNEL_COLUMNS:
-        raise ValueError(f"Over {MAX_CHANNEL_COLUMNS} channels can't each get a column; list some")
+    limit = int(spend.sparkSession.conf.get(_PIVOT_LIMIT))
+    found = names.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"There are over {limit} channels; list some, or raise {_PIVOT_LIMIT}")
     return sorted(row.channel for row in found)
 
 
@@ -60,14 +61,22 @@ def spend_by_month(spend: DataFrame, channels: Sequence[str] | None = None) -> D
     Without a list, every channel found gets a column, in sorted order. Spellings that would give
     the same column name, such as ``EMAIL`` and ``Email``, are told apart by trailing underscores.
     """
-    columns = {"marketing_spend": spent()}
-    for channel in _channels_in(spend) if channels is None else channels:
+    channels = _channels_in(spend) if channels is None else list(channels)
+    months = spend.where(F.col("spend_month").isNotNull()).withColumns(
+        {"spend_month": month_prefix("spend_month"), "channel": strip("channel")}
+    )
+    if not channels:
+        return months.groupBy("spend_month").agg(spent().alias("marketing_spend"))
+
+    columns = {"spend_month": F.col("spend_month"), "marketing_spend": F.col("all")}
+    for channel in channels:
         name = "marketing_" + re.sub(r"\W+", "_", channel.lower())
         while name in columns:
             name += "_"
-        columns[name] = spent(strip("channel") == channel)
-    return (
-        spend.where(F.col("spend_month").isNotNull())
-        .groupBy(month_prefix("spend_month").alias("spend_month"))
-        .agg(*(amount.alias(name) for name, amount in columns.items()))
-    )
+        columns[name] = or_zero(F.col("by_channel")[channel])
+    # A submission is added up once, however many columns there are.
+    listed = F.when(F.col("channel").isin(channels), F.struct("channel", "amount"))
+    by_channel = F.map_from_entries(F.collect_list(listed)).alias("by_channel")
+    amounts = months.groupBy("spend_month", "channel").agg(spent().alias("amount"))
+    wide = amounts.groupBy("spend_month").agg(F.sum("amount").alias("all"), by_channel)
+    return wide.select(*(column.alias(name) for name, column in columns.items()))

@@ -5,14 +5,18 @@ from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.functions import ColumnOrName
-from profitloom.functions.numbers import finite_or_null
+from profitloom.functions.numbers import finite_or_null, or_zero, total
+from profitloom.operators.joins import lookup, with_scalars
+from profitloom.operators.sizing import measured
 
 # Enough ridge penalty to settle features that move together, and too little to bias the fit.
 _RIDGE = 1e-3
+# A level starts out with this many events, at just the usual rate.
+_PRIOR_EVENTS = 5
 
 
 def log_scaled(value: ColumnOrName) -> Column:
@@ -20,13 +24,31 @@ def log_scaled(value: ColumnOrName) -> Column:
     return F.log1p(F.greatest(finite_or_null(value), F.lit(0.0)))
 
 
-def level_indicators(rows: DataFrame, labels: Sequence[str], levels: int = 8) -> list[Column]:
-    """A true-or-false feature for each common value of each label; rare ones share the baseline."""
-    counts = rows.unpivot([], list(labels), "label", "level").dropna().groupBy("label", "level")
-    commonest_first = Window.partitionBy("label").orderBy(F.desc("count"), "level")
-    ranked = counts.count().withColumn("place", F.row_number().over(commonest_first))
-    common = ranked.where(F.col("place") <= levels).select("label", "level").collect()
-    return [F.col(label).eqNullSafe(level) for label, level in sorted(common)]
+def with_level_effect(
+    rows: DataFrame, history: DataFrame, label: str, outcome: Column, row_id: str
+) -> DataFrame:
+    """Add ``<label>_effect``: the log of how much more often than usual its level has the outcome.
+
+    Levels are tallied in ``history``. ``outcome`` is 0 or 1, and null for rows that mustn't be
+    learned from. Every level counts, but a rare one is pulled toward no effect. A row that is
+    learned from gets the effect in the other half of such rows, or its own outcome would leak.
+    """
+    half = F.pmod(F.xxhash64(row_id), F.lit(2))
+    tallies = {}
+    for number in (0, 1):
+        tallies[f"_events{number}"] = total(F.when(half == number, outcome))
+        tallies[f"_trials{number}"] = F.count(F.when(half == number, outcome))
+    levels = history.groupBy(label).agg(*(tally.alias(name) for name, tally in tallies.items()))
+    joined = lookup(rows, measured(levels, "levels"), label, spread_by=[row_id], probe=history)
+
+    def seen(kind: str) -> Column:
+        usable = (F.when(outcome.isNull() | (half != n), F.col(f"_{kind}{n}")) for n in (0, 1))
+        return sum(map(or_zero, usable))
+
+    expected = seen("trials") * or_zero("_usual")
+    effect = F.log((seen("events") + _PRIOR_EVENTS) / (expected + _PRIOR_EVENTS))
+    usual = history.agg(F.avg(outcome).alias("_usual"))
+    return with_scalars(joined, usual).select(*rows.columns, effect.alias(f"{label}_effect"))
 
 
 def fit_expectation(

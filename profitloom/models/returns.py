@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from profitloom.functions.dates import midnight
 from profitloom.functions.documents import log_value
 from profitloom.functions.identifiers import normalize_customer_id
+from profitloom.functions.text import fold_label
 from profitloom.master.ledger import known_return_flag, valid_lines
 from profitloom.master.profiles import buyer_profiles
-from profitloom.models.regression import fit_expectation, level_indicators, log_scaled
+from profitloom.models.regression import fit_expectation, log_scaled, with_level_effect
 from profitloom.operators.joins import lookup
 from profitloom.storage.workspace import materialize
 
@@ -30,8 +31,9 @@ def _described_lines(ledger: DataFrame, profiles: DataFrame, products: DataFrame
             "promoted": log_value("transaction_log", "promo").isNotNull(),
         }
     )
+    keys = ledger.select("product_id", normalize_customer_id("customer_id").alias("customer_id"))
     for dimension, key in ((stated, "product_id"), (customers, "customer_id")):
-        lines = lookup(lines, dimension, key, spread_by=["row_id"], probe=ledger)
+        lines = lookup(lines, dimension, key, spread_by=["row_id"], probe=keys)
     return lines.select(
         "row_id",
         "order_date",
@@ -40,7 +42,7 @@ def _described_lines(ledger: DataFrame, profiles: DataFrame, products: DataFrame
         "customer_pct",
         "product_pct",
         "promoted",
-        *_LABELS,
+        *(fold_label(name).alias(name) for name in _LABELS),
     )
 
 
@@ -56,9 +58,11 @@ def return_probabilities(
     """Score the lines from the cutoff on, by a logistic regression on the lines before it."""
     described = materialize(_described_lines(ledger, profiles, products), "return-features")
     is_recent = F.col("order_date") >= midnight(cutoff)
-    training = described.where(~is_recent & known_return_flag().isNotNull())
-    features = _measures() + level_indicators(training, _LABELS)
-    probability = fit_expectation(training, F.col("return_flag"), features, "binomial")
-    return described.where(is_recent).select(
+    outcome, lines = F.when(~is_recent, known_return_flag()), described
+    for label in _LABELS:
+        lines = with_level_effect(lines, described, label, outcome, "row_id")
+    features = _measures() + [F.col(f"{label}_effect") for label in _LABELS]
+    probability = fit_expectation(lines.where(outcome.isNotNull()), outcome, features, "binomial")
+    return lines.where(is_recent).select(
         "row_id", "return_flag", probability.alias("return_probability")
     )

@@ -46,10 +46,6 @@ class LedgerFeed:
         reader = self.spark.readStream.schema(LEDGER.ddl).option("maxFileAge", _ANY_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def so_far(self) -> DataFrame:
-        """The rows that have arrived by now, as an ordinary table."""
-        return self.spark.read.schema(LEDGER.ddl).parquet(self.folder)
-
     def start(
         self, updates: DataFrame, store: Callable[[DataFrame, int], None], path: str
     ) -> StreamingQuery:

@@ -1,5 +1,7 @@
 """Running totals by channel, buyer and day, each kept in a table that is updated per batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,9 @@ from profitloom.marketing.activity import MONTH_AND_CHANNEL
 from profitloom.master.ledger import buyer_lines, digested_lines, valid_lines
 from profitloom.master.table import attributed_customers
 from profitloom.operators.joins import lookup
+from profitloom.storage.files import join_path
 from profitloom.storage.state import Combiner, StateTable
-from profitloom.storage.workspace import materialize
+from profitloom.storage.workspace import materialize, temporary_tables
 from profitloom.streaming.distinct import RunningTotals, first_sightings
 from profitloom.streaming.feed import LedgerFeed
 
@@ -35,27 +38,68 @@ class _LiveTable:
         return feed.start(changes, store, self._path)
 
 
+def _add_up_months(changes: DataFrame) -> DataFrame:
+    measures = (name for name in changes.columns if name not in MONTH_AND_CHANNEL)
+    return changes.groupBy(*MONTH_AND_CHANNEL).agg(*(total(name).alias(name) for name in measures))
+
+
 class LiveChannelMonths(_LiveTable):
-    """Exact distinct customers and orders, revenue and LTV per month and acquisition channel."""
+    """Exact distinct customers and orders, revenue and LTV per month and acquisition channel.
 
-    _TOTALS = RunningTotals(
-        MONTH_AND_CHANNEL, {"unique_customers": "customer_id", "total_orders": "order_id"}
-    )
+    Each batch is joined to the profiles on its own, so an account is spread over tasks as soon as
+    it turns busy. The customers and orders that were counted before are kept in a second table, of
+    which a batch reads only its own months.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, self._TOTALS.combine, max_changes=0)
+        super().__init__(spark, path, _add_up_months, max_changes=0)
+        self._counted = StateTable(spark, join_path(path, "counted"), self._by_month)
+
+    @staticmethod
+    def _by_month(members: DataFrame) -> DataFrame:
+        ranges = members.repartitionByRange("order_month", "member")
+        return ranges.sortWithinPartitions("order_month")
+
+    def stale_folders(self) -> list[str]:
+        """Superseded versions, which may be removed once nobody is reading them."""
+        return super().stale_folders() + self._counted.stale_folders()
 
     def start(self, feed: LedgerFeed, profiles: DataFrame) -> StreamingQuery:
-        """Start or resume. The profiles, and which accounts count as hot, last until a restart."""
+        """Start or resume. The profiles last until a restart."""
         customers = materialize(attributed_customers(profiles, "projected_ltv"), "customers")
-        lines = valid_lines(feed.stream())
-        attributed = lookup(
-            lines, customers, "customer_id", spread_by=["row_id"], how="inner", probe=feed.so_far()
-        )
-        changes = self._TOTALS.updates(
-            attributed, revenue=total("line_revenue"), ltv=F.avg("projected_ltv")
-        )
-        return self._absorb(feed, changes)
+        return feed.start(feed.stream(), partial(self._store, customers), self._path)
+
+    def _new_members(self, lines: DataFrame, batch: int) -> DataFrame:
+        """The customers and orders of each month and channel that no earlier batch counted."""
+        members = lines.unpivot(MONTH_AND_CHANNEL, ["customer_id", "order_id"], "kind", "member")
+        members = members.dropna().distinct()
+        if (counted := self._counted.before(batch)) is None:
+            return members
+        months = [row.order_month for row in lines.select("order_month").distinct().collect()]
+        return members.join(counted.where(F.col("order_month").isin(months)), members.columns, "anti")
+
+    def _store(self, customers: DataFrame, ledger: DataFrame, batch: int) -> None:
+        with temporary_tables(ledger.sparkSession):
+            lines = valid_lines(ledger).select(
+                "row_id", "order_month", "customer_id", "order_id", "line_revenue"
+            )
+            lines = lookup(
+                lines, customers, "customer_id", spread_by=["row_id"], how="inner", probe=ledger
+            )
+            lines = materialize(lines, "attributed-lines")
+            new = materialize(self._new_members(lines, batch), "new-members")
+            counts = new.groupBy(*MONTH_AND_CHANNEL).agg(
+                F.count_if(F.col("kind") == "customer_id").alias("unique_customers"),
+                F.count_if(F.col("kind") == "order_id").alias("total_orders"),
+            )
+            sums = lines.groupBy(*MONTH_AND_CHANNEL).agg(
+                F.sum("line_revenue").alias("total_revenue"),
+                F.sum("projected_ltv").alias("ltv"),
+                F.count("projected_ltv").alias("valued_lines"),
+            )
+            changes = counts.unionByName(sums, allowMissingColumns=True)
+            self._counted.merge(new, batch)
+            self._table.merge(_add_up_months(changes), batch)
 
     def read(self) -> DataFrame:
         """The figures as of the last batch."""
@@ -63,9 +107,9 @@ class LiveChannelMonths(_LiveTable):
             *MONTH_AND_CHANNEL,
             "unique_customers",
             "total_orders",
-            F.col("totals.revenue").alias("total_revenue"),
-            F.col("totals.ltv").alias("avg_projected_ltv"),
-            ratio("totals.revenue", "total_orders").alias("avg_order_value"),
+            "total_revenue",
+            ratio("ltv", "valued_lines").alias("avg_projected_ltv"),
+            ratio("total_revenue", "total_orders").alias("avg_order_value"),
         )
 
 

@@ -7,10 +7,13 @@ from datetime import datetime
 from itertools import product
 from random import Random
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
 from profitloom.assumptions import DEFAULTS, Assumptions
 from profitloom.finance.pnl import Refiling, monthly_filings
+from profitloom.finance.revenue import margin_cube
 from profitloom.marketing import budget
 from profitloom.marketing.spend import spend_by_month
 from profitloom.master.ledger import standardize_dates, valid_lines
@@ -20,8 +23,10 @@ from profitloom.operators.columns import small_frame
 from profitloom.products import bundles
 from profitloom.products.catalog import product_dimension
 from profitloom.registry import JOBS
+from profitloom.session import session_settings
 from profitloom.sources import Sources
 from profitloom.specs import specification
+from profitloom.storage import workspace
 from tests.support import tables
 from tests.support.comparison import assert_matches_sql, assert_rows, database
 
@@ -267,3 +272,77 @@ def test_two_misses_in_consecutive_months_call_for_action(spark):
 def test_budget_decisions_merge_the_spellings_of_a_channel(spark, sample_dir):
     readout = JOBS["budget_test_readout"](spark, sample_dir)
     assert_rows(readout.select("channel").distinct(), zip(DEFAULTS.channels))
+
+
+def net_changes(spark, curves):
+    changes = defaultdict(float)
+    for step in budget.budget_shifts(small_frame(spark, curves, CURVES)).collect():
+        changes[step.from_channel] -= step.moved_spend
+        changes[step.to_channel] += step.moved_spend
+    return changes
+
+
+def test_a_tiny_efficient_channel_gains_budget(spark):
+    curves = [("large", 985.0, 10.0, 100.0, 0.5), ("tiny", 15.0, 15.0, 100.0, 0.5)]
+    assert net_changes(spark, curves) == pytest.approx({"large": -7.5, "tiny": 7.5})
+
+
+def test_many_equally_funded_channels_get_a_plan(spark):
+    changes = net_changes(spark, [(f"{n:02}", 100.0, float(n), 100.0, 0.5) for n in range(1, 61)])
+    # Halving the spend loses 29% of the customers and adding half wins 22%: 26 is the last donor.
+    expected = {f"{n:02}": -50 for n in range(1, 27)} | {f"{n:02}": 50 for n in range(35, 61)}
+    assert changes == pytest.approx(expected)
+
+
+def test_cuts_are_judged_by_the_blended_figures(spark):
+    history = [(1, "Email", 100, 50), (1, "Podcast", 300, 3), (1, "Video", 300, 3)]
+    history += [(2, "Email", 100, 54), (2, "Podcast", 100, 1), (3, "Email", 100, 20)]
+    verdicts = budget.judge_experiments(channel_months(spark, history))
+    cuts = verdicts.where("test_kind = 'cut'")
+    assert_rows(
+        cuts.select("month_key", "channel", "spend", "blended_cac", "missed_criteria"),
+        [
+            ("2024-02", "Podcast", 100.0, 200 / 55, None),
+            ("2024-02", "Video", 0.0, 200 / 55, None),
+            ("2024-03", "Podcast", 0.0, 5.0, "volume"),
+        ],
+    )
+
+
+def test_the_number_of_channel_columns_is_the_sessions_to_limit(spark):
+    rows = [{"spend_month": "2024-01", "channel": f"{n:04}", "ad_spend": 2.0} for n in range(1_001)]
+    spend = tables.frame(spark, "marketing_spend", rows)
+    assert_rows(spend_by_month(spend), [("2024-01", 2_002.0, *[2.0] * 1_001)])
+    with session_settings(spark, {"spark.sql.pivotMaxValues": "9"}):
+        with pytest.raises(ValueError, match="pivotMaxValues"):
+            spend_by_month(spend)
+
+
+def test_an_order_id_with_very_many_labels_counts_once_per_cell(spark):
+    line = valid_lines(tables.frame(spark, "order_ledger", [tables.line()]))
+    lines = line.withColumn("category", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    cube = margin_cube(lines.withColumn("category", F.col("category").cast("string")))
+    shapes = cube.groupBy(F.col("rolled_up") >= 4, "line_count", "order_count").count()
+    assert_rows(shapes, [(False, 1, 1, 400_000), (True, 100_000, 1, 4)])
+
+
+def test_overlapping_wholesale_orders_store_no_pairs(spark, tmp_path):
+    dice, scratch = Random(1), tmp_path / "scratch"
+    orders = [dice.sample(range(600), 300) for _ in range(20)]
+    orders += [dice.sample(range(600, 6_000), 20) for _ in range(200)]
+    ledger = [
+        tables.line(order_id=str(number), product_id=f"P{item}")
+        for number, items in enumerate(orders)
+        for item in items
+    ]
+    catalog = [
+        {"product_id": f"P{n}", "average_days_in_inventory": 90, "gross_margin": dice.random()}
+        for n in range(6_000)
+    ]
+    data_dir = tables.write_tables(tmp_path, order_ledger=ledger, sku_catalog=catalog)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "shared_folder", lambda _: str(scratch))
+        for name in ("dead_stock_bundles", "bundle_families"):
+            assert_matches_sql(JOBS[name](spark, data_dir), specification(name), data_dir)
+    stored = [ds.dataset(table).count_rows() for table in (scratch / "profitloom").iterdir()]
+    assert max(stored) < len(ledger)
