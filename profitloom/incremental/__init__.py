@@ -2,6 +2,7 @@
 
 from profitloom.incremental.master import StoredMaster
 from profitloom.incremental.profiles import StoredProfiles
+from profitloom.incremental.restatement import RestatedMaster
 from profitloom.incremental.retention import StoredRetention
 
-__all__ = ["StoredMaster", "StoredProfiles", "StoredRetention"]
+__all__ = ["RestatedMaster", "StoredMaster", "StoredProfiles", "StoredRetention"]

@@ -1,5 +1,7 @@
 """Jobs that merge what is in an input folder into a stored table, and return a view of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.assumptions import DEFAULTS, Assumptions
@@ -10,15 +12,21 @@ from profitloom.master.ledger import valid_lines
 from profitloom.master.profiles import customer_dimension
 from profitloom.products.catalog import product_dimension
 from profitloom.sources import Sources
+from profitloom.storage.workspace import temporary_tables
 
 
 def refresh_master(
-    spark: SparkSession, data_dir: str, output_dir: str, assumptions: Assumptions = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    assumptions: Assumptions = DEFAULTS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Add the ledger rows that arrived since the last run to the stored master table."""
-    sources, stored = Sources(spark, data_dir), StoredMaster(spark, output_dir)
+    sources, stored = Sources(spark, data_dir, date_formats), StoredMaster(spark, output_dir)
     products = product_dimension(sources.catalog, assumptions)
-    stored.refresh(sources.ledger, customer_dimension(sources.profiles), products)
+    with temporary_tables(spark):
+        stored.catch_up(sources, customer_dimension(sources.profiles), products)
     return stored.read()
 
 

@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.numbers import total
 from profitloom.master.table import master_rows
+from profitloom.operators.columns import small_frame
+from profitloom.operators.joins import lookup
+from profitloom.operators.ranking import rank_all
+from profitloom.sources import Sources
+from profitloom.sources.schemas import LEDGER
+from profitloom.sources.sqlite import row_across_files
 from profitloom.storage.files import create_marker, exists, join_path, list_names
+from profitloom.storage.state import StateTable
+from profitloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
+def _furthest(progress: DataFrame) -> DataFrame:
+    return progress.groupBy("source_file", "file_no").agg(F.max("loaded").alias("loaded"))
+
+
 class StoredMaster:
     """Master rows in plain Parquet, laid out as ``rows/order_month=YYYY-MM/load_id=N``.
 
@@ -24,6 +36,7 @@ class StoredMaster:
         self._rows = join_path(path, "rows")
         self._schema = join_path(path, "schema")
         self._progress = join_path(path, "progress")
+        self._files = StateTable(spark, join_path(path, "files"), _furthest, max_changes=0)
 
     def read(self) -> DataFrame:
         """All stored rows, with the ``load_id`` that brought each."""
@@ -58,18 +71,82 @@ class StoredMaster:
 
         Row ids rise in order of arrival, so the filter on them lets Parquet skip the older data.
         """
-        load_id = 0
-        if marks := list_names(self._spark, self._progress):
-            last_load, loaded_up_to = map(int, marks[-1].split("_"))
-            load_id, ledger = last_load + 1, ledger.where(F.col("row_id") > loaded_up_to)
+        load_id, loaded_up_to = self._next_load()
+        if loaded_up_to is not None:
+            ledger = ledger.where(F.col("row_id") > loaded_up_to)
         newest = ledger.agg(F.max("row_id")).first()[0]
+        arrived = ledger.where(F.col("row_id") <= F.lit(newest))
+        if newest is not None or not load_id:
+            self.write_load(master_rows(arrived, customers, products), load_id)
         if newest is None:
-            if not marks:
-                self.write_load(master_rows(ledger, customers, products), load_id)
             log.info("The master table is up to date")
             return False
-        arrived = ledger.where(F.col("row_id") <= newest)
-        self.write_load(master_rows(arrived, customers, products), load_id)
-        create_marker(self._spark, join_path(self._progress, f"{load_id:012d}_{newest}"))
-        log.info("Load %d brought the master table up to row %d", load_id, newest)
+        self._mark(load_id, newest)
         return True
+
+    def catch_up(self, sources: Sources, customers: DataFrame, products: DataFrame) -> DataFrame:
+        """Refresh from an input folder, and return its ledger with the row ids that are used here."""
+        if (ledger := sources.ledger_by_file) is None:
+            self.refresh(sources.ledger, customers, products)
+            return sources.ledger
+        return self._refresh_by_file(ledger, customers, products)
+
+    def add_missing(self, master: DataFrame) -> bool:
+        """Add master rows of lines that a refresh passed over, unless they are stored already."""
+        load_id, loaded_up_to = self._next_load()
+        stored = self.read().where(F.col("load_id") < load_id)
+        missing = materialize(master.join(stored, "row_id", "anti"), "missing-rows")
+        if missing.isEmpty():
+            return False
+        self.write_load(missing, load_id)
+        self._mark(load_id, loaded_up_to)
+        return True
+
+    def _next_load(self) -> tuple[int, int | None]:
+        """The number of the next load, and the last ``row_id`` that a `refresh` took in."""
+        if not (marks := list_names(self._spark, self._progress)):
+            return 0, None
+        last_load, loaded_up_to = marks[-1].split("_")
+        return int(last_load) + 1, int(loaded_up_to) if loaded_up_to else None
+
+    def _mark(self, load_id: int, loaded_up_to: int | None) -> None:
+        name = f"{load_id:012d}_{'' if loaded_up_to is None else loaded_up_to}"
+        create_marker(self._spark, join_path(self._progress, name))
+        log.info("Load %d is in the master table", load_id)
+
+    def _refresh_by_file(
+        self, ledger: DataFrame, customers: DataFrame, products: DataFrame
+    ) -> DataFrame:
+        """Database files grow independently, so progress is kept for each of them.
+
+        A row without a ``row_id`` gets one from its place and its file's number, which the file
+        keeps from when it was first seen.
+        """
+        load_id, loaded_up_to = self._next_load()
+        files = materialize(self._file_progress(ledger, load_id), "ledger-files")
+        rows = lookup(ledger, files, "source_file", spread_by=["source_row"])
+        made_up = row_across_files(F.col("file_no"), F.col("source_row"))
+        rows = rows.withColumn("row_id", F.coalesce("row_id", made_up))
+        has_grown = not files.where("loaded_before IS NULL OR loaded > loaded_before").isEmpty()
+        if has_grown or not load_id:
+            arrived = rows.where("loaded_before IS NULL OR source_row > loaded_before")
+            self.write_load(master_rows(LEDGER.conform(arrived), customers, products), load_id)
+        if has_grown:
+            self._files.merge(files.drop("loaded_before"), load_id)
+            self._mark(load_id, loaded_up_to)
+        return LEDGER.conform(rows)
+
+    def _file_progress(self, ledger: DataFrame, load_id: int) -> DataFrame:
+        """Each file's number, and its last row ``loaded`` after and before this load."""
+        known = small_frame(self._spark, [], "source_file string, file_no bigint, loaded bigint")
+        if (stored := self._files.before(load_id)) is not None:
+            known = _furthest(stored)
+        present = ledger.groupBy("source_file").agg(F.max("source_row").alias("newest"))
+        # No file is ever forgotten, so ranking the known ones first gives them their old numbers.
+        order = [F.asc_nulls_last("file_no"), "source_file"]
+        return rank_all(known.join(present, "source_file", "full"), order, "place").rows.select(
+            "source_file",
+            F.col("place").alias("file_no"),
+            F.greatest("loaded", "newest").alias("loaded"),
+            F.col("loaded").alias("loaded_before"),
+        )

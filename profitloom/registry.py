@@ -8,6 +8,7 @@ from profitloom.customers import queries as customers
 from profitloom.finance import queries as finance
 from profitloom.fulfillment import queries as fulfillment
 from profitloom.incremental import jobs as incremental
+from profitloom.incremental import queries as repairs
 from profitloom.marketing import queries as marketing
 from profitloom.master import queries as master
 from profitloom.models import queries as models
@@ -27,7 +28,9 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 FULL_RUNS = _jobs_in(etl, reporting, warehouse)
-QUERIES = _jobs_in(sources, master, finance, fulfillment, products, marketing, customers, models)
+QUERIES = _jobs_in(
+    sources, master, repairs, finance, fulfillment, products, marketing, customers, models
+)
 JOBS = FULL_RUNS | QUERIES
 LOADS = _jobs_in(incremental)
 STREAMS = _jobs_in(streaming)

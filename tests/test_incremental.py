@@ -3,12 +3,14 @@
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from profitloom.incremental import jobs, master
+from profitloom.incremental import RestatedMaster, jobs, master, queries
+from profitloom.sources.schemas import LEDGER
 from profitloom.specs import specification
 from profitloom.storage import state
-from tests.support import odd_tables, tables
+from tests.support import files, odd_tables, tables
 from tests.support.comparison import assert_matches_sql, assert_rows, read_csv_report
 
 
@@ -103,3 +105,81 @@ def test_an_older_export_never_overwrites_a_newer_one(load, tmp_path):
     )
     (skipped,) = read_csv_report(tmp_path / "reports" / "merge_1_skipped.csv")
     assert skipped["file_name"] == "3.json"
+
+
+def test_database_files_may_grow_and_appear_in_any_order(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "order_ledger.db"
+    folder.mkdir()
+    for name in ("customer_profiles", "sku_catalog"):
+        pq.write_table(tables.arrow_table(name, []), tmp_path / f"{name}.parquet")
+
+    def refresh(**sizes):
+        definition = f"transactions_master ({', '.join(LEDGER.headers)})"
+        for name, size in sizes.items():
+            lines = (tables.line(order_id=f"{name}{number}") for number in range(1, size + 1))
+            rows = [[line.get(field.name) for field in LEDGER.fields] for line in lines]
+            (folder / f"{name}.db").write_bytes(files.database({definition: rows}))
+        return jobs.refresh_master(spark, str(tmp_path), str(tmp_path / "stored"))
+
+    refresh(b=1, c=1)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_before_marking(patch, master, "progress")
+        refresh(a=1)
+    stored = refresh(b=2)
+    assert_rows(stored.select("order_id", "load_id"), [("b1", 0), ("c1", 0), ("a1", 1), ("b2", 1)])
+    assert stored.select("row_id").distinct().count() == 4
+
+
+def test_misdated_lines_are_added_once_and_the_rest_quarantined(load, spark, tmp_path, monkeypatch):
+    days = ["2024-01-15", " 03/04/2024 ", "25/12/2024 10:20:30", "2024-05-06T07:08:09.25"]
+    days += ["3/4/2024", "31/02/2024", None]
+    rows = {
+        "order_ledger": [*(tables.line(day=day) for day in days), tables.line(None, "03/04/2024")],
+        "customer_profiles": [
+            tables.profile("CUST-1", channel="Referral"),
+            tables.profile("usr_profile_CUST-1", channel="Email"),
+        ],
+    }
+    load(jobs.refresh_master, **rows)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_before_marking(patch, master, "progress")
+        load(queries.backfill_misdated_lines, **rows)
+    load(queries.backfill_misdated_lines, **rows)
+    recovered = [
+        (2, days[1], "month_first", datetime(2024, 3, 4), 2, "Email"),
+        (3, days[2], "day_first", datetime(2024, 12, 25, 10, 20, 30), 2, "Email"),
+        (4, days[3], "fractional", datetime(2024, 5, 6, 7, 8, 9, 250_000), 2, "Email"),
+    ]
+    lost = [(row_id, days[row_id - 1], None, None, 0, None) for row_id in (5, 6, 7)]
+    assert_rows(load(queries.backfill_misdated_lines, **rows), recovered + lost)
+    added = master.StoredMaster(spark, str(tmp_path)).read().where("load_id > 0")
+    expected = [(row[3], f"{row[3]:%Y-%m}", 3.0) for row in recovered]
+    assert_rows(added.select("order_date", "order_month", "line_margin"), expected * 2)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "quarantine.parquet")).select("row_id", "reason"),
+        [(5, "unreadable_date"), (6, "unreadable_date"), (7, "missing_date"), (8, "missing_customer")],
+    )
+
+
+def test_exports_restate_the_master_atomically_and_once(load, spark, tmp_path, monkeypatch):
+    rows = {
+        "order_ledger": [tables.line(customer) for customer in ("a", "a", "b", "c", "d")],
+        "customer_profiles": [tables.profile(key, channel="Email", ltv=10) for key in "abd"],
+    }
+    video = tables.document(channel="Video", ltv=40)
+    exports = [export("1.json", 1, usr_profile_a=video, b=tables.document(lock=True), c=video)]
+    load(queries.restate_master_profiles, **rows)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_before_marking(patch, state, "master")
+        load(queries.restate_master_profiles, profile_exports=exports, **rows)
+    assert RestatedMaster(spark, str(tmp_path)).read().count() == 5
+    load(queries.restate_master_profiles, profile_exports=exports, **rows)
+    assert_rows(
+        load(queries.restate_master_profiles, profile_exports=exports, **rows),
+        [
+            ("2024-01", "Email", 4, 3, 40.0, 30.0, 10.0, 10.0),
+            ("2024-01", "Video", 0, 3, 0.0, 30.0, None, 40.0),
+            ("2024-01", "(none)", 1, 1, 10.0, 10.0, None, None),
+        ],
+    )
+    assert len(list((tmp_path / "master" / "commits").glob("0*"))) == 2
