@@ -176,7 +176,7 @@ class Codec:
     def encode(self, texts: pa.Array, pattern: str) -> pa.ListArray:
         """The ids of each UTF-8 text. ``pattern`` finds the words, and has no capturing groups."""
         split, number_of = regex.compile(pattern).findall, defaultdict(count().__next__)
-        per_text = (split(text.as_py().decode(errors="replace")) for text in texts.cast(pa.binary()))
+        per_text = (split(raw.as_py().decode(errors="replace")) for raw in texts.cast(pa.binary()))
         numbered = [np.fromiter(map(number_of.__getitem__, words), np.int32) for words in per_text]
         occurrences = list_array(numbered, np.int32)
         encoded = self._encode_words([word.encode() for word in number_of]).take(occurrences.values)

@@ -44,13 +44,13 @@ def _keyed(facts: DataFrame) -> DataFrame:
 
 
 def with_texts(facts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the ``text`` to facts that are keyed by `IDENTITY`, once however often its row repeats."""
+    """Add the ``text`` to facts keyed by `IDENTITY`, once however often its row repeats."""
     texts = docs.select(_row_key(), whole_text().alias("text")).dropDuplicates(["identity"])
     return texts.join(_keyed(facts), "identity").drop("identity")
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every input row as the struct ``row``, with the facts about it, which are keyed by `IDENTITY`."""
+    """Every input row as the struct ``row``, with the facts about its `IDENTITY`."""
     rows = docs.select(F.struct("*").alias("row"), _row_key())
     return rows.join(_keyed(facts).drop(*IDENTITY), "identity", "left").drop("identity")
 

@@ -72,7 +72,7 @@ def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             part = f"{shard['shard'][0]}/{number}" if entry.digest in salted else None
             group = (keeper[0], entry.holders)
             rows.append((*keeper, *group, True, entry.digest, part, part and entry.content))
-            rows += [(*copy, *group, False, entry.digest, part, None) for copy in holders.elements()]
+            rows += [(*one, *group, False, entry.digest, part, None) for one in holders.elements()]
         yield _batch(rows, _MEMBERS, _MEMBER_TYPES)
 
 

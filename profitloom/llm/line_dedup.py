@@ -50,10 +50,13 @@ def _suspects(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     shared = materialize(buckets.where("probing > 1 AND listed > 0"), "shared-segments")
     colliding = lookup(entries, shared, "key", spread_by=[*IDENTITY, "number"], how="inner")
     by_line = colliding.repartition(*IDENTITY).groupBy(*IDENTITY, "number")
-    by_line = by_line.agg(F.collect_list(F.struct("key", "indexed", "probing", "listed")).alias("keys"))
-    wanted = by_line.groupBy(*IDENTITY).agg(F.collect_list(F.struct("number", "keys")).alias("wanted"))
+    membership = F.struct("key", "indexed", "probing", "listed")
+    by_line = by_line.agg(F.collect_list(membership).alias("keys"))
+    wanted = by_line.groupBy(*IDENTITY).agg(
+        F.collect_list(F.struct("number", "keys")).alias("wanted")
+    )
     split = with_texts(wanted, docs).withColumn("lines", F.split("text", "\n"))
-    fetched = F.transform("wanted", lambda one: one.withField("line", F.col("lines")[one["number"]]))
+    fetched = F.transform("wanted", lambda it: it.withField("line", F.col("lines")[it["number"]]))
     return split.select(*IDENTITY, F.inline(fetched)).select(
         _place().alias("place"),
         "line",
@@ -105,12 +108,16 @@ def _links(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
         return keep(verified, "line-pairs").where(F.col("distance") <= max_edits)
 
 
-def _distinct_lines(docs: DataFrame, max_edits: int, min_length: int) -> tuple[DataFrame, DataFrame]:
+def _distinct_lines(
+    docs: DataFrame, max_edits: int, min_length: int
+) -> tuple[DataFrame, DataFrame]:
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and less than min_length")
     occurrences = materialize(_occurrences(docs, max_edits, min_length), "lines")
     lines = occurrences.groupBy("digest").agg(
-        F.min(_place()).alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")
+        F.min(
+            _place()
+        ).alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")
     )
     return occurrences.drop("keys"), materialize(lines, "distinct-lines")
 
@@ -126,7 +133,8 @@ def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 10) ->
         pairs = _links(lines, docs, max_edits).select(
             "later.doc_id", "later.number", "earlier.doc_id", "earlier.number", "distance"
         )
-        return keep(pairs.toDF("doc_id", "line", "source_doc_id", "source_line", "distance"), "pairs")
+        names = ("doc_id", "line", "source_doc_id", "source_line", "distance")
+        return keep(pairs.toDF(*names), "pairs")
 
 
 def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
@@ -136,7 +144,9 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
         same = lines.where("copies > 1").select("digest", "first", F.lit(0))
         earliest = F.min(F.struct("earlier", "distance")).alias("source")
         sources = materialize(near.union(same).groupBy("digest").agg(earliest), "line-sources")
-        repeats = lookup(occurrences, sources, "digest", spread_by=[*IDENTITY, "number"], how="inner")
+        repeats = lookup(
+            occurrences, sources, "digest", spread_by=[*IDENTITY, "number"], how="inner"
+        )
         removal = F.struct(
             F.col("number").alias("line"),
             F.col("source.earlier.doc_id").alias("source_doc_id"),
@@ -144,7 +154,8 @@ def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
             "source.distance",
         )
         by_document = repeats.where(_place() > F.col("source.earlier")).groupBy(*IDENTITY)
-        return keep(by_document.agg(F.sort_array(F.collect_set(removal)).alias("removed")), "removals")
+        removed = F.sort_array(F.collect_set(removal)).alias("removed")
+        return keep(by_document.agg(removed), "removals")
 
 
 def _edited(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
@@ -168,7 +179,7 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 10) -
     ``line`` (from 0), and the ``source_doc_id``, ``source_line`` and ``distance`` of its earliest
     match.
 
-    Blank lines stay, so null and empty texts come back as they are. Lines of any length are compared
+    Blank lines stay, so null and empty texts come back as they are. Long lines are compared
     whole. Rows without an id come last, and texts that share an id are ordered by their hash.
     Repeated rows all come back, edited alike. Other columns are ignored; no rows give no rows.
     """

@@ -18,7 +18,7 @@ _SHINGLES_AT_ONCE = 4096
 
 
 def tune_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int, int]:
-    """The most selective (bands, rows) under which pairs at ``similarity`` collide with ``recall``."""
+    """The most selective (bands, rows) that find pairs at ``similarity`` with ``recall``."""
     for rows in range(max_hashes, 0, -1):
         for bands in range(1, max_hashes // rows + 1):
             if 1 - (1 - similarity**rows) ** bands >= recall:
@@ -63,7 +63,8 @@ class Sketch:
 
     def keys(self) -> np.ndarray:
         """Every key under which the text can collide with another."""
-        return np.concatenate([np.unique(self.window_keys), *(one.bands for one in self.paragraphs)])
+        bands = (paragraph.bands for paragraph in self.paragraphs)
+        return np.concatenate([np.unique(self.window_keys), *bands])
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,9 @@ _SLOT_COLUMNS = ["slot_length", "first_rank", "stop_rank", "each", "first_sequen
 _SLICES_PER_PARTITION = 8
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048
+) -> DataFrame:
     """Encode each text, append ``end_id``, and cut it into pieces of at most ``capacity`` tokens.
 
     Only the first piece of a document may be shorter. A piece has ``doc_id``, its number ``piece``,
@@ -62,7 +64,8 @@ def _slots(plan: Counter) -> pa.Table:
     for configuration, copies in sorted(plan.items()):
         offset = 0
         for length, each in configuration:
-            rows.append((length, taken[length], taken[length] + copies * each, each, sequence, offset))
+            ranks = (taken[length], taken[length] + copies * each)
+            rows.append((length, *ranks, each, sequence, offset))
             taken[length] += copies * each
             offset += length * each
         sequence += copies
@@ -74,7 +77,7 @@ def _ranked(pieces: DataFrame, histogram: dict[int, int], capacity: int) -> Data
     """Number the pieces of each length from 0. A frequent length is ranked in many slices."""
     wanted = _SLICES_PER_PARTITION * shuffle_partitions(pieces)
     slice_rows = max(1, sum(histogram.values()) / wanted)
-    per_length = [math.ceil(histogram.get(length, 1) / slice_rows) for length in range(capacity + 1)]
+    per_length = [math.ceil(histogram.get(size, 1) / slice_rows) for size in range(capacity + 1)]
     own_slice = F.pmod("draw", F.lit(np.array(per_length))[F.col("length")])
     sliced = pieces.withColumn("slice", own_slice)
 
@@ -102,14 +105,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     own = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     row = F.struct("*")
     length = F.coalesce(F.col("length").cast("int"), F.lit(0)).alias("length")
-    stored = materialize(pieces.select(row.alias("row"), length, F.xxhash64(row).alias("draw")), "pieces")
+    drawn = pieces.select(row.alias("row"), length, F.xxhash64(row).alias("draw"))
+    stored = materialize(drawn, "pieces")
     clamped = F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))
     histogram = dict(stored.groupBy(clamped).count().collect())
     # The plan's size is bounded by the capacity, however many pieces there are.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram, capacity))))
+    plan = plan_sequences(histogram, capacity)
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
 
     turn = F.col("rank") - F.col("first_rank")
-    fits = (F.col("length") == F.col("slot_length")) & (turn >= 0) & (F.col("rank") < F.col("stop_rank"))
+    fits = F.expr("length = slot_length AND rank >= first_rank AND rank < stop_rank")
     return (
         _ranked(stored, histogram, capacity)
         .join(slots, fits)
@@ -129,7 +134,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -97,7 +97,7 @@ def stored_tokens(
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of the documents in a training sequence, with a checksum of its ids."""
+    """The place of each piece of the documents in a sequence, with a checksum of its ids."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = cut_pieces(docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

@@ -11,7 +11,10 @@ WITH usable AS (
         floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS weight
     FROM usable
 ), scores AS (
-    SELECT asking.vec_id AS query_id, other.vec_id, sum(asking.weight * other.weight)::BIGINT AS score
+    SELECT
+        asking.vec_id AS query_id,
+        other.vec_id,
+        sum(asking.weight * other.weight)::BIGINT AS score
     FROM weights AS asking JOIN weights AS other USING (term)
     WHERE asking.vec_id % 100 = 0 AND other.vec_id <> asking.vec_id
     GROUP BY ALL

@@ -81,7 +81,8 @@ class TokenFileReader:
         self._stream = stream
         self._decompressor = zstandard.ZstdDecompressor()
         footer_start = stream.seek(0, 2) - struct.calcsize(_FOOTER)
-        count, flags, magic = struct.unpack(_FOOTER, self._at(footer_start, struct.calcsize(_FOOTER)))
+        footer = self._at(footer_start, struct.calcsize(_FOOTER))
+        count, flags, magic = struct.unpack(_FOOTER, footer)
         if (flags, magic) != (_HAS_CHECKSUMS, _SEEKABLE_MAGIC) or not count:
             raise DamagedTokenFile("The file doesn't end in a seek table")
         table_size = count * _SEEK_ENTRY.itemsize

@@ -40,7 +40,7 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Subsequences of ``order`` characters, weighted by ``decay`` for each of up to ``max_gap`` skips.
+    """Subsequences of ``order`` characters, times ``decay`` for each of up to ``max_gap`` skips.
 
     Words are NumPy strings, and are compared with a blank at either end.
     """
@@ -117,7 +117,7 @@ class SubsequenceKernel:
         return kernel
 
     def nystrom_map(self, landmarks: np.ndarray) -> np.ndarray:
-        """Turns kernels with the landmarks into vectors whose inner products approximate the kernel."""
+        """Turns kernels with the landmarks into vectors whose products approximate the kernel."""
         scales, axes = np.linalg.eigh(self.matrix(landmarks, landmarks).astype(float))
         return axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
 
@@ -132,8 +132,9 @@ def fit_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndar
     weights = np.zeros(signed.shape[1])
     for _ in range(50):
         inside = signed[signed @ weights < 1]
-        target = np.linalg.solve(inside.T @ inside + np.eye(len(weights)) / cost, inside.sum(axis=0))
-        better = min((weights + (target - weights) / 2**halved for halved in range(6)), key=objective)
+        curvature = inside.T @ inside + np.eye(len(weights)) / cost
+        step = np.linalg.solve(curvature, inside.sum(axis=0)) - weights
+        better = min((weights + step / 2**halved for halved in range(6)), key=objective)
         if objective(better) > objective(weights) * (1 - 1e-4):
             break
         weights = better

@@ -45,12 +45,13 @@ def _shared_keys(docs: DataFrame, matching: Matching) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             texts = chunk["text"].cast(pa.binary()).to_pylist()
-            keys = list_array([matching.sketch(text).keys().view(np.int64) for text in texts], np.int64)
-            yield chunk.select(IDENTITY).append_column("keys", keys)
+            keys = [matching.sketch(text).keys().view(np.int64) for text in texts]
+            yield chunk.select(IDENTITY).append_column("keys", list_array(keys, np.int64))
 
     sketches = identified(docs).mapInArrow(sketch, "doc_id long, version long, keys array<long>")
     keys = materialize(sketches, "minhashes").select(*IDENTITY, F.explode("keys").alias("key"))
-    shared = materialize(keys.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    shared = materialize(shared, "shared-keys")
     colliding = lookup(keys, shared, "key", spread_by=IDENTITY, how="semi")
     return colliding.groupBy(*IDENTITY).agg(F.collect_set("key").alias("keys"))
 
@@ -77,7 +78,9 @@ def _extract(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[
         yield found.append_column("paragraphs", pa.array(paragraphs, _PARAGRAPHS))
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+def _verify_tiles(
+    batches: Iterator[pa.RecordBatch], matching: Matching
+) -> Iterator[pa.RecordBatch]:
     """A spanning forest of each tile's similar pairs."""
     for tile in groups(batches, "tile"):
         side = tile["side"].to_numpy(zero_copy_only=False)
@@ -102,7 +105,7 @@ def _settle(crowded: DataFrame, matching: Matching) -> tuple[DataFrame, DataFram
     def matches(paragraphs: pa.Array, leaders: pa.Array) -> pa.Array:
         first, second = np.array([0]), np.array([1])
         pairs = zip(paragraphs.to_pylist(), leaders.to_pylist())
-        return pa.array([matching.similar(pair, first, second).item() for pair in pairs], pa.bool_())
+        return pa.array([matching.similar(two, first, second).item() for two in pairs], pa.bool_())
 
     leader = F.max_by(F.struct("node", "words"), F.struct("copies", "node")).alias("leader")
     led = lookup(crowded, crowded.groupBy("bucket").agg(leader), "bucket", spread_by=["node"])

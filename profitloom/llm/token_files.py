@@ -88,7 +88,9 @@ def write_token_files(
     files.write.parquet(manifest)
 
 
-def _opened(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[dict, TokenFileReader]]:
+def _opened(
+    batches: Iterator[pa.RecordBatch], folder: str
+) -> Iterator[tuple[dict, TokenFileReader]]:
     files, root = FileSystem.from_uri(folder)
     for batch in batches:
         for number in range(len(batch)):
@@ -115,12 +117,14 @@ def _read_frames(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
                     "doc_id": pa.array(reader.doc_ids[frames], mask=~reader.has_id[frames]),
                     "start": starts[frames],
                     "n_tokens": reader.lengths[frames],
-                    "ids": pa.array([reader.read(frame).tobytes() for frame in frames], pa.binary()),
+                    "ids": pa.array([reader.read(one).tobytes() for one in frames], pa.binary()),
                 }
             )
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of the stored documents.
 
     ``start`` counts the ids of all documents before this one, and ``ids`` are little-endian

@@ -66,7 +66,7 @@ class WordEncoder:
 
     def _ask_library(self, words: list[bytes]) -> Iterator[bytes]:
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
+            some = [raw.decode(errors="replace") for raw in words[start : start + _WORDS_PER_CALL]]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             packed = np.array(encoded.ids, "<u4").tobytes()
             cuts = (4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))).tolist()

@@ -71,7 +71,7 @@ class BlockMaxIndex:
         # The last block is filled up with its last row, which leaves its extremes as they are.
         rows = order[np.minimum(places, len(ids) - 1)]
         self._ids, self._forward, self._filler = ids[rows], vectors[rows], places >= len(ids)
-        # A negative query weight meets the term's minimum: it is a positive one on the negated term.
+        # A negative query weight meets the term's minimum, as a positive one on the negated term.
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> Hits:
@@ -109,7 +109,8 @@ def _search_shard(
     index = BlockMaxIndex(candidates["vec_id"].to_numpy(), matrix, block_rows)
     for start in range(0, len(asking), _QUERIES_AT_ONCE):
         some = asking.slice(start, _QUERIES_AT_ONCE)
-        hits = index.search(some["query_id"].to_numpy(), _matrix(some["vector"], terms), k, skip_own)
+        weights = _matrix(some["vector"], terms)
+        hits = index.search(some["query_id"].to_numpy(), weights, k, skip_own)
         yield pa.record_batch([hits.query_ids, hits.row_ids, hits.scores], names=_HIT_COLUMNS)
 
 
@@ -137,7 +138,7 @@ def top_k_search(
     skip_own: bool = False,
     block_rows: int = 16,
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` largest inner products.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best inner products.
 
     ``vectors`` has ``vec_id`` and ``queries`` has ``query_id``, each with an integer ``vector``;
     see `quantize`. Ties go to the smaller ``vec_id``. With ``skip_own``, a query doesn't find rows

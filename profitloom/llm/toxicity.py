@@ -27,7 +27,7 @@ def train_toxicity(
     training: Training = Training(),
     *,
     max_examples: int = 5000,
-    max_bytes: int = 24 * 2**20,
+    max_bytes: int = 12 * 2**20,
 ) -> ToxicityModel:
     """Fit a model to the documents or sentences that ``labels`` marks with ``toxic`` 1 or 0.
 
@@ -40,7 +40,9 @@ def train_toxicity(
     votes = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("int") == 1).alias("toxic"))
     drawn = F.broadcast(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
-    examples = labelled.groupBy(_readable_text().alias("text")).agg(F.bool_or("toxic").alias("toxic"))
+    examples = labelled.groupBy(_readable_text().alias("text")).agg(
+        F.bool_or("toxic").alias("toxic")
+    )
     with temporary_tables(docs.sparkSession):
         examples = materialize(examples.withColumn("draw", F.xxhash64("text")), "examples")
         sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").take(max_examples)
@@ -63,7 +65,9 @@ def _score(model: ToxicityModel) -> Column:
     return toxicity(_readable_text())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
     The score depends on the text alone, and is that of its worst sentence however long the text is.

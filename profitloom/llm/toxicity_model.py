@@ -2,8 +2,8 @@
 
 Labels may be given for single sentences or for whole texts. Every sentence of a clean text is a
 clean example. A toxic text has at least one toxic sentence, so training alternates between fitting
-the machine and labelling the sentences that it finds worst (Andrews et al., "Support Vector Machines
-for Multiple-Instance Learning", 2002).
+the machine and labelling the sentences that it finds worst (Andrews et al., "Support Vector
+Machines for Multiple-Instance Learning", 2002).
 """
 
 from dataclasses import dataclass, replace
@@ -28,8 +28,8 @@ _UNKNOWN_SENTENCES = 300
 class Sentences:
     """Texts as sentences of words. A word is the lower-cased letters of a run without white space.
 
-    ``words`` are the distinct words. Each occurrence has its ``word`` and its ``sentence``, and each
-    sentence its ``text``, all as ascending or distinct positions.
+    ``words`` are the distinct words. Each occurrence has its ``word`` and its ``sentence``, and
+    each sentence its ``text``, all given as positions.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -54,8 +54,9 @@ class Sentences:
         begins = place % _SENTENCE_WORDS == 0
 
         # A word counts once in a sentence, or saying a harmless one often would add up.
-        pairs = np.sort((np.cumsum(begins) - 1 << 32) + word[has_letters])
-        self.sentence, self.word = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        pairs = np.sort(((np.cumsum(begins) - 1) << 32) + word[has_letters])
+        pairs = pairs[run_starts(pairs)]
+        self.sentence, self.word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         self.text = np.searchsorted(runs.offsets.to_numpy(), token[begins], side="right") - 1
         self._texts = len(texts)
 
@@ -70,11 +71,12 @@ class Sentences:
         return largest
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text: its worst margin, and its sentences' excess over a clean one in all and per word."""
+        """Per text: its worst margin, and its excess over clean sentences in all and per word."""
         excess = np.bincount(self.text, (margins + _SLACK).clip(min=0), self._texts)
         words = np.bincount(self.text[self.sentence], minlength=self._texts)
         density = 100 * excess / (words + 100)
-        return np.column_stack([self.worst(margins).clip(-1, 1), np.log1p(excess), np.sqrt(density)])
+        worst = self.worst(margins).clip(-1, 1)
+        return np.column_stack([worst, np.log1p(excess), np.sqrt(density)])
 
     def has_words(self) -> np.ndarray:
         """Whether each text has any."""
@@ -110,7 +112,8 @@ class ToxicityModel:
         """The chance that each text is toxic; 0 if it has no words."""
         sentences = Sentences(texts)
         evidence = sentences.evidence(sentences.sums(self.word_scores(sentences.words)) + self.bias)
-        return sentences.has_words() * _sigmoid(evidence @ self.calibration[1:] + self.calibration[0])
+        log_odds = evidence @ self.calibration[1:] + self.calibration[0]
+        return sentences.has_words() * _sigmoid(log_odds)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -138,7 +141,9 @@ def _text_counts(sentences: Sentences, counted: np.ndarray) -> np.ndarray:
     """In how many of the counted texts each word occurs."""
     text = sentences.text[sentences.sentence]
     pairs = np.sort((text * len(sentences.words) + sentences.word)[counted[text]])
-    return np.bincount(pairs[run_starts(pairs)] % len(sentences.words), minlength=len(sentences.words))
+    return np.bincount(
+        pairs[run_starts(pairs)] % len(sentences.words), minlength=len(sentences.words)
+    )
 
 
 def _suspicion(words: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
@@ -155,7 +160,8 @@ def _choose_landmarks(
     """Likely insults, the clean words that look most like them, and the commonest words."""
     insults = _highest(suspicion * np.sqrt(in_toxic), in_toxic > in_clean, count // 3 + 1)
     lookalikes = _highest(suspicion, in_clean > 0, count // 3)
-    return np.unique(np.concatenate([insults, lookalikes, _highest(in_clean, in_clean > 0, count // 3 + 1)]))
+    commonest = _highest(in_clean, in_clean > 0, count // 3 + 1)
+    return np.unique(np.concatenate([insults, lookalikes, commonest]))
 
 
 def _sentence_kernels(
@@ -166,7 +172,8 @@ def _sentence_kernels(
     distinct, word = np.unique(sentences.word[inside], return_inverse=True)
     per_word = kernel.matrix(sentences.words[distinct], landmarks)
     sizes = np.bincount(sentences.sentence[inside], minlength=len(chosen))[chosen]
-    return np.stack([per_word[words].sum(axis=0) for words in np.split(word, offsets_of(sizes)[1:-1])])
+    by_sentence = np.split(word, offsets_of(sizes)[1:-1])
+    return np.stack([per_word[words].sum(axis=0) for words in by_sentence])
 
 
 def _insulting(sentences: Sentences, margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -202,12 +209,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     in_toxic_text = toxic[sentences.text]
     if in_toxic_text.all() or not in_toxic_text.any():
         prior = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
-        return ToxicityModel(kernel, sentences.words[:0], np.zeros(0), 0.0, np.array([prior, 0, 0, 0]))
+        calibration = np.array([prior, 0, 0, 0])
+        return ToxicityModel(kernel, sentences.words[:0], np.zeros(0), 0.0, calibration)
 
     in_toxic, in_clean = _text_counts(sentences, toxic), _text_counts(sentences, ~toxic)
     suspicion = _suspicion(sentences.words, in_toxic, in_clean)
-    landmarks = sentences.words[_choose_landmarks(suspicion, in_toxic, in_clean, training.landmarks)]
-    to_nystrom = kernel.nystrom_map(landmarks)
+    picked = _choose_landmarks(suspicion, in_toxic, in_clean, training.landmarks)
+    landmarks = sentences.words[picked]
+    to_nystrom = kernel.nystrom_map(landmarks).astype(np.float32)
 
     lottery = np.random.default_rng(0).random(len(sentences.text))
     margins = np.maximum.reduceat(suspicion[sentences.word], run_starts(sentences.sentence))
@@ -222,14 +231,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
 
         kernels = _sentence_kernels(sentences, chosen, kernel, landmarks)
         # Sentences that resemble no landmark, as in a language not seen here, must come out clean.
-        unknown = np.zeros((_UNKNOWN_SENTENCES, len(landmarks)))
+        unknown = np.zeros((_UNKNOWN_SENTENCES, len(landmarks)), np.float32)
         points = np.vstack([kernels, kernel.matrix(disguised, landmarks), unknown]) @ to_nystrom
         is_clean = np.concatenate([clean[chosen], [False] * len(disguised), [True] * len(unknown)])
         weights, bias = fit_svm(points, np.where(is_clean, -1.0, 1.0), training.cost)
         machine = ToxicityModel(kernel, landmarks, to_nystrom @ weights, bias, np.zeros(4))
         per_word = machine.word_scores(sentences.words)
         margins = sentences.sums(per_word) + bias
-        # Words that make a sentence toxic on their own come back in disguise, as one-word sentences.
+        # Words that are toxic on their own come back in disguise, as one-word sentences.
         sure = (per_word + bias > 0.5) & (in_toxic > 2) & (in_clean == 0)
         disguised = _disguised(sentences.words[sure], in_toxic[sure], alphabet)
     usable = sentences.has_words()

@@ -1,6 +1,6 @@
 """Judging captured URLs by block and allow lists as those stood on the day of each fetch.
 
-A list entry has a ``list_name``, a ``pattern``, an ``action`` and the day it is ``dated``. A pattern
+An entry has a ``list_name``, a ``pattern``, an ``action`` and the day it is ``dated``. A pattern
 is a domain, which covers its subdomains, and optionally whole leading segments of a path:
 ``example.com/ads`` covers ``https://m.example.com/ads/1?x`` but not ``example.com/adsl``. Hosts are
 compared without case, and schemes, credentials, ports, queries and fragments are ignored.
@@ -52,16 +52,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
     repeats = daily.withColumn("repeats", F.lag("action").over(history).eqNullSafe(F.col("action")))
-    changes = repeats.where("NOT repeats").withColumn("valid_until", F.lead("valid_from").over(history))
+    next_change = F.lead("valid_from").over(history)
+    changes = repeats.where("NOT repeats").withColumn("valid_until", next_change)
     return changes.where(F.col("action") != "remove").select(
         "list_name", "pattern", "action", "valid_from", "valid_until"
     )
 
 
 def _rulings(visits: DataFrame, intervals: DataFrame, most_labels: int) -> DataFrame:
-    """The deciding listing of each ``visit`` that has one: an as-of join on its possible patterns."""
+    """The deciding listing of each ``visit`` that has one: an as-of join on its patterns."""
     url, labels, segments = F.col("target"), F.col("labels"), F.col("segments")
-    split = visits.select("visit", "day", _labels(url).alias("labels"), _segments(url).alias("segments"))
+    split = visits.select(
+        "visit", "day", _labels(url).alias("labels"), _segments(url).alias("segments")
+    )
     hosts = split.withColumn(
         "host_depth", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))))
     )
@@ -98,7 +101,7 @@ def judge_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The captures, which have a ``url`` and a ``fetched_at``, with what the lists said of them.
 
     Adds ``verdict`` (block, allow, unlisted or invalid), ``blocked``, and the ``list_name``,
-    ``pattern`` and ``listed_since`` of the deciding listing. That is the active one with the longest
+    ``pattern`` and ``listed_since`` of the deciding listing: the active one with the longest
     domain and then the longest path; ties go to block, and then to the last list name. A fetch time
     with a zone is read in the session's.
 

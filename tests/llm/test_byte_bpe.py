@@ -42,13 +42,17 @@ def test_the_query_matches_the_library(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    rows = [*enumerate(AWKWARD_TEXTS), (None, prose("long", 150_000)), (1, ""), (9, "same"), (9, "same")]
+    rows = [
+        *enumerate(AWKWARD_TEXTS), (None, prose("long", 150_000)), (1, ""), (9, "same"), (9, "same")
+    ]
     docs, ranks = documents(spark, rows).coalesce(2), tokenizer_file("byte_bpe_50k.tiktoken")
     encoding, result = library(), byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
     assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in result) == Counter(
-        (doc_id, tuple(encoding.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows
+        (doc_id, tuple(encoding.encode_ordinary(text or "")), (text or "").encode())
+        for doc_id, text in rows
     )
-    assert rows_of(byte_bpe.round_trip(docs.where("text IS NULL"), ranks)) == Counter([(0, b"", b"")])
+    of_null = byte_bpe.round_trip(docs.where("text IS NULL"), ranks)
+    assert rows_of(of_null) == Counter([(0, b"", b"")])
     assert byte_bpe.encode(docs.limit(0), ranks).isEmpty()
 
 

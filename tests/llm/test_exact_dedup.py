@@ -40,7 +40,9 @@ def test_the_index_grows_and_forgets_deleted_contents():
     for entry in entries[::2]:
         index.delete(entry)
     found = [index.find(entry.digest, entry.content) for entry in entries]
-    assert found == [entry if number % 2 or not number else None for number, entry in enumerate(entries)]
+    assert found == [
+        entry if number % 2 or not number else None for number, entry in enumerate(entries)
+    ]
     assert sum(entry.digest in index.filter for entry in entries[2::2]) < 5
 
 
@@ -52,7 +54,9 @@ def test_contents_with_one_digest_stay_apart():
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(queries.exact_copies(spark, sample_dir), reference_sql.EXACT_COPIES, sample_dir)
+    assert_matches_sql(
+        queries.exact_copies(spark, sample_dir), reference_sql.EXACT_COPIES, sample_dir
+    )
 
 
 def test_odd_rows(spark):
@@ -70,7 +74,9 @@ def test_odd_rows(spark):
 
 
 def test_a_hot_text_is_split_over_shards_and_merged_again(spark):
-    docs = documents(spark, [(number, "Hot" if number % 3 else f"{number}") for number in range(3000)])
+    docs = documents(
+        spark, [(number, "Hot" if number % 3 else f"{number}") for number in range(3000)]
+    )
     shards = _sharded_changes(docs, F.lit(False), F.lit(0)).groupBy("shard").count()
     assert shards.agg(F.max("count")).first()[0] < 400
     assert rows_of(exact_duplicates(docs), *VERDICT) == Counter(

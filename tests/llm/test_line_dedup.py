@@ -30,7 +30,9 @@ def distance(one: str, other: str, limit: int) -> int:
     """The edit distance, or ``limit + 1``, by trying each edit at the first difference."""
     if one == other or abs(len(one) - len(other)) > limit or not limit:
         return 0 if one == other else limit + 1
-    same = next((at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    same = next(
+        (at for at, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other))
+    )
     skips = ((1, 1), (1, 0), (0, 1))
     return 1 + min(distance(one[same + a :], other[same + b :], limit - 1) for a, b in skips)
 
@@ -53,8 +55,12 @@ def test_verifier_and_filters_agree_with_levenshtein(spark, limit):
     luck, pairs = random.Random(limit), []
     for _ in range(3000):
         letters = luck.choice(["ab", "abcdefgh ", "aé中😀"])
-        one = "".join(luck.choices(letters, k=luck.choice([luck.randint(0, 9), luck.randint(0, 90)])))
-        pairs.append(sorted([one, garbled(luck, one, luck.randint(0, limit + 2), letters)], key=len))
+        one = "".join(
+            luck.choices(letters, k=luck.choice([luck.randint(0, 9), luck.randint(0, 90)]))
+        )
+        pairs.append(
+            sorted([one, garbled(luck, one, luck.randint(0, limit + 2), letters)], key=len)
+        )
     frame = spark.createDataFrame(pa.table(dict(zip(["short", "long"], map(list, zip(*pairs))))))
     short, long = F.col("short"), F.col("long")
     listed = F.slice(segment_keys(short, F.length(short), limit), 1, limit + 1)
@@ -65,7 +71,7 @@ def test_verifier_and_filters_agree_with_levenshtein(spark, limit):
         bounded_edit_distance(short, long, limit).alias("forward"),
         bounded_edit_distance(long, short, limit).alias("backward"),
         F.arrays_overlap(listed, segment_keys(long, F.length(long), limit)).alias("collide"),
-        may_be_within(character_counts(long), character_counts(short), longer_by, limit).alias("may"),
+        may_be_within(*map(character_counts, (long, short)), longer_by, limit).alias("may"),
     ).collect():
         assert row.forward == row.backward == row.expected, row
         assert row.expected > limit or (row.may and (row.collide or len(row.short) <= limit)), row
@@ -110,6 +116,8 @@ def test_odd_rows(spark):
         **{1: [(4, 1, 0, 1)], 2: [], 3: [], 4: [], 5: [(1, 1, 2, 0), (3, 1, 0, 2)]},
         **{6: [(0, 4, 0, 2)], None: [(0, 1, 0, 0)]},
     }
-    expected = [(1, "the first line\n\nyes\n "), *rows[1:4], *[(5, "yet\n")] * 2, (None, "its own line")]
+    expected = [
+        (1, "the first line\n\nyes\n "), *rows[1:4], *[(5, "yet\n")] * 2, (None, "its own line")
+    ]
     assert whole_rows(remove_duplicate_lines(docs), docs) == Counter(expected)
     assert duplicate_lines(docs.limit(0)).isEmpty()

@@ -73,13 +73,21 @@ def test_the_query_cuts_as_the_library_does_and_packs_tightly(spark, small_dir):
     packed = queries.packed_documents(spark, small_dir).collect()
     expected = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(rows, 2048))
     assert Counter(row[:5] for row in packed) == expected
-    assert gapless_sequences(packed, 2048) <= math.ceil(sum(row.length for row in packed) / 2048) + 1
+    tokens = sum(row.length for row in packed)
+    assert gapless_sequences(packed, 2048) <= math.ceil(tokens / 2048) + 1
 
 
 def test_odd_rows_and_a_hot_length(spark, as_if_large):
-    rows = [*enumerate(AWKWARD_TEXTS), (None, prose("long", 20_000)), *[(9, "same")] * 40, (10, " a" * 31)]
+    rows = [
+        *enumerate(AWKWARD_TEXTS),
+        (None, prose("long", 20_000)),
+        *[(9, "same")] * 40,
+        (10, " a" * 31),
+    ]
     docs = documents(spark, rows)
-    packed = pack(cut_pieces(docs, tokenizer_file(BYTES), 0, 32).withColumn("offset", F.lit("x")), 32)
+    packed = pack(
+        cut_pieces(docs, tokenizer_file(BYTES), 0, 32).withColumn("offset", F.lit("x")), 32
+    )
     placed = packed.collect()
     assert Counter(row[:5] for row in placed) == Counter(plain_pieces(rows, 32))
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}

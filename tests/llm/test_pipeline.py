@@ -9,7 +9,9 @@ from profitloom.storage.workspace import shared_folder
 from tests.llm.support import documents, library_ids, prose, with_word
 
 QUOTE, LONG = prose("quote", 60), prose("long", 30_000)
-TAUGHT = [(n, prose(n, 9) if n % 4 else with_word(prose(n, 9), 2, "blockhead")) for n in range(100, 400)]
+TAUGHT = [
+    (n, prose(n, 9) if n % 4 else with_word(prose(n, 9), 2, "blockhead")) for n in range(100, 400)
+]
 PLANTED = [
     *[(1, "you blockhead"), (2, "An exact copy"), (3, "an exact COPY"), (3, "an exact COPY")],
     *[(4, LONG), (5, with_word(LONG, 9, "other")), (6, f"{prose(6, 70)} {QUOTE}")],
@@ -22,7 +24,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     documents(spark, TAUGHT + PLANTED).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number % 4 == 0)) for number, _ in TAUGHT] + [(4, 0)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, toxic int")
+    table.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -36,7 +39,8 @@ def test_the_run_packs_exactly_what_the_stages_keep(spark, corpus_dir):
     kept |= dict(PLANTED[number] for number in (2, 4, 6, 9, 10)) | {7: prose(7, 70)}
     assert packed.keys() == kept.keys()
     for doc_id, text in kept.items():
-        assert np.frombuffer(packed[doc_id], "<u4").tolist() == [*library_ids("byte_bpe_50k.json", text), 0]
+        ids = np.frombuffer(packed[doc_id], "<u4").tolist()
+        assert ids == [*library_ids("byte_bpe_50k.json", text), 0]
     assert len(list_names(spark, scratch)) == before + 1
 
 

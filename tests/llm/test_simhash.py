@@ -15,7 +15,7 @@ from tests.llm.support import classes, documents, prose, rows_of, whole_rows, wi
 
 def plain_fingerprint(text: str | None) -> int:
     words = (text or "").encode().lower().split()
-    shingles = [words[start : start + 3] for start in range(max(1, len(words) - 2))] if words else []
+    shingles = [words[start : start + 3] for start in range(max(1, len(words) - 2)) if words]
     hashes = [xxhash.xxh64(b" ".join(shingle), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
@@ -25,7 +25,9 @@ def brute_force(rows) -> Counter:
     groups = classes((code for _, code in prints), lambda a, b: (a ^ b).bit_count() <= 3)
 
     def name(code: int) -> int | None:
-        return min((i for i, other in prints if i is not None and other in groups[code]), default=None)
+        return min(
+            (i for i, other in prints if i is not None and other in groups[code]), default=None
+        )
 
     return Counter((doc_id, f"{code:016x}", name(code)) for doc_id, code in prints)
 
@@ -35,7 +37,9 @@ def random_walks(count: int) -> np.ndarray:
     luck, codes = np.random.default_rng(count), []
     for number in range(count):
         code = codes[-1] if number % 20 else int(luck.integers(2**64, dtype=np.uint64))
-        codes.append(code ^ sum(1 << int(bit) for bit in set(luck.integers(64, size=luck.integers(1, 6)))))
+        codes.append(
+            code ^ sum(1 << int(bit) for bit in set(luck.integers(64, size=luck.integers(1, 6))))
+        )
     return np.unique(np.array(codes, np.uint64))
 
 
@@ -50,7 +54,8 @@ def test_the_index_finds_all_codes_within_the_limit(count, limit):
     index = GrayIndex(random_walks(count))
     asked = index.codes ^ np.arange(len(index.codes), dtype=np.uint64) % np.uint64(2)
     found = [pair for batch in index.search(asked, limit) for pair in zip(*batch)]
-    assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ index.codes) <= limit)))
+    distances = np.bitwise_count(asked[:, None] ^ index.codes)
+    assert sorted(found) == list(zip(*np.nonzero(distances <= limit)))
 
 
 def test_crowded_stretches_and_many_tasks_lose_no_link(spark, monkeypatch):
@@ -71,7 +76,8 @@ def test_the_query_equals_brute_force(spark, small_dir):
 def test_odd_rows(spark):
     long = prose("long", 70_000)
     rows = [
-        *[(5, None), (4, ""), (6, " \t\n"), (None, "two Words"), (8, "TWO\vwords"), (8, "TWO\vwords")],
+        *[(5, None), (4, ""), (6, " \t\n")],
+        *[(None, "two Words"), (8, "TWO\vwords"), (8, "TWO\vwords")],
         *[(None, "no id"), (9, long), (1, with_word(long, 69_999, "x")), (1, "É é")],
     ]
     docs = documents(spark, rows)

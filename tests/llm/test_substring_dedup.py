@@ -59,8 +59,8 @@ def test_paragraphs_right_at_the_limit_collide_and_verify():
         pair = [one.encode(), with_word(with_word(one, 20, "x"), 60, "y").encode()]
         collided += (np.equal(*(matching.sketch(text).paragraphs[0].bands for text in pair))).any()
     assert collided >= 995
-    others = np.array([1, 2])
-    assert matching.similar([*pair, pair[1] + b" z"], np.array([0]), others).tolist() == [[True, False]]
+    verdicts = matching.similar([*pair, pair[1] + b" z"], np.array([0]), np.array([1, 2]))
+    assert verdicts.tolist() == [[True, False]]
 
 
 @pytest.mark.parametrize(

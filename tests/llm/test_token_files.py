@@ -47,13 +47,16 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Prepend("_")
-    assert encoded(WordEncoder(tokenizer.to_str()), ["a b c", ""]) == [tokenizer.encode("a b c").ids, []]
+    encoder = WordEncoder(tokenizer.to_str())
+    assert encoded(encoder, ["a b c", ""]) == [tokenizer.encode("a b c").ids, []]
 
 
 def test_any_zstandard_reader_sees_the_bare_ids():
     reader = zstandard.ZstdDecompressor().stream_reader(token_file(), read_across_frames=True)
     widths = ("<u2", "<u2", "<u4", "<u2")
-    assert reader.read() == b"".join(np.array(ids, w).tobytes() for (_, ids), w in zip(CONTENTS, widths))
+    assert reader.read() == b"".join(
+        np.array(ids, w).tobytes() for (_, ids), w in zip(CONTENTS, widths)
+    )
 
 
 def test_a_damaged_frame_is_noticed_and_spares_the_others():
@@ -61,7 +64,9 @@ def test_a_damaged_frame_is_noticed_and_spares_the_others():
     data = bytearray(token_file())
     data[12] ^= 1
     reader = TokenFileReader(io.BytesIO(data))
-    assert [reader.read(frame).tolist() for frame in (3, 2, 1)] == [ids for _, ids in CONTENTS[:0:-1]]
+    assert [reader.read(frame).tolist() for frame in (3, 2, 1)] == [
+        ids for _, ids in CONTENTS[:0:-1]
+    ]
     with pytest.raises(DamagedTokenFile):
         reader.read(0)
     data[-90] ^= 1

@@ -39,7 +39,9 @@ def test_ties_repeats_and_odd_vectors_over_many_shards_and_batches(spark, monkey
     asked = [*rows[::20], (500, [0, 0]), (501, [1, 1, 1, 1, 1, 1])]
     vectors = spark.createDataFrame(rows + unusable, "vec_id long, vector array<long>")
     wanted = spark.createDataFrame(asked * 2 + unusable, "query_id long, vector array<long>")
-    found = top_k_search(vectors.withColumn("shard", F.lit("x")), wanted, 7, skip_own=True, block_rows=4)
+    found = top_k_search(
+        vectors.withColumn("shard", F.lit("x")), wanted, 7, skip_own=True, block_rows=4
+    )
     assert rows_of(found) == brute_force(rows, asked, 7)
 
 
@@ -60,7 +62,8 @@ def test_quantizing_floors_and_voids_what_is_not_finite(spark):
 @pytest.mark.parametrize("block_rows", [1, 16])
 def test_blocks_of_similar_rows_are_pruned(block_rows):
     luck = np.random.default_rng(2)
-    vectors = np.repeat(luck.integers(-99, 99, (50, 12)), 64, axis=0) + luck.integers(0, 5, (3200, 12))
+    topics = luck.integers(-99, 99, (50, 12))
+    vectors = np.repeat(topics, 64, axis=0) + luck.integers(0, 5, (3200, 12))
     ids = np.arange(len(vectors))
     hits = BlockMaxIndex(ids, vectors, block_rows).search(ids[::400], vectors[::400], 10, True)
     rows = list(enumerate(vectors.tolist()))

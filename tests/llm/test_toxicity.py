@@ -35,10 +35,14 @@ def plain_kernel(one: str, other: str, kernel: SubsequenceKernel) -> float:
 @pytest.fixture(scope="module")
 def model(spark):
     sentences = [
-        (n, prose(n, 8) if n % 4 else with_word(prose(n, 8), n % 7, INSULTS[n % 3])) for n in range(600)
+        (n, prose(n, 8) if n % 4 else with_word(prose(n, 8), n % 7, INSULTS[n % 3]))
+        for n in range(600)
     ]
-    labels = [(n, int(n % 4 == 0)) for n in range(600)] + [(None, 1), (1, None), (2, 7), (4, 1), (999, 1)]
-    return train_toxicity(documents(spark, [*sentences, (3, None)]), spark.createDataFrame(labels, LABELS))
+    labels = [(n, int(n % 4 == 0)) for n in range(600)]
+    labels += [(None, 1), (1, None), (2, 7), (4, 1), (999, 1)]
+    return train_toxicity(
+        documents(spark, [*sentences, (3, None)]), spark.createDataFrame(labels, LABELS)
+    )
 
 
 @pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 0.4, 9)])
@@ -46,7 +50,9 @@ def test_the_kernel_counts_gapped_subsequences(kernel):
     expected = np.array([[plain_kernel(one, other, kernel) for other in WORDS] for one in WORDS])
     assert np.allclose(kernel.matrix(WORDS, WORDS), expected, atol=1e-6)
     amounts = np.arange(len(WORDS)) - 3.0
-    assert np.allclose(kernel.apply(kernel.fold(WORDS, amounts), WORDS), expected @ amounts, atol=1e-5)
+    assert np.allclose(
+        kernel.apply(kernel.fold(WORDS, amounts), WORDS), expected @ amounts, atol=1e-5
+    )
     mapped = expected @ kernel.nystrom_map(WORDS)
     assert np.allclose(mapped @ mapped.T, expected, atol=1e-4)
 
@@ -58,11 +64,13 @@ def test_the_machine_finds_the_widest_margin():
 
 
 def test_disguised_insults_are_caught(spark, model):
-    disguised = ["BLOCKHEAD!", "n.i.t.w.i.t", "n i t w i t", "blocxkhead", "dunnderpaate", "nit-wit"]
+    disguised = [
+        "BLOCKHEAD!", "n.i.t.w.i.t", "n i t w i t", "blocxkhead", "dunnderpaate", "nit-wit"
+    ]
     texts = [with_word(prose(word, 8), 3, word) for word in disguised]
     texts += [prose(f"clean {number}", 8) for number in range(200)]
     scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
-    assert sorted(row.doc_id for row in scored.where("predicted = 1").collect()) == [0, 1, 2, 3, 4, 5]
+    assert {row.doc_id for row in scored.where("predicted = 1").collect()} == {0, 1, 2, 3, 4, 5}
 
 
 def test_odd_rows(spark, model):

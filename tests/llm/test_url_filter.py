@@ -54,7 +54,9 @@ def test_boundaries_and_odd_captures(spark):
     captures = captures.withColumns({"verdict": F.lit("old"), "row": F.lit(1)})
     entries = spark.createDataFrame(LISTS, ENTRIES)
     judged = judge_urls(captures, entries)
-    assert rows_of(judged, "url", "fetched_at", "verdict", "visit") == Counter((*c, c[2]) for c in cases)
+    assert rows_of(judged, "url", "fetched_at", "verdict", "visit") == Counter(
+        (*c, c[2]) for c in cases
+    )
     kept = Counter((*case, "old", 1) for case in cases if case[2] != "block")
     assert rows_of(drop_blocked(captures, entries)) == kept
     assert drop_blocked(captures, entries.limit(0)).count() == len(cases)
@@ -65,20 +67,27 @@ def test_random_histories_equal_a_replay(spark, as_if_large):
     luck, strength = random.Random(7), ["remove", "allow", "block"].index
 
     def place() -> tuple[list[str], list[str]]:
-        return [*luck.choices("ab", k=luck.randint(0, 2)), "test"], luck.choices("xy", k=luck.randint(0, 2))
+        labels, segments = (luck.choices(names, k=luck.randint(0, 2)) for names in ("ab", "xy"))
+        return [*labels, "test"], segments
 
     def spelled(labels: list[str], segments: list[str]) -> str:
         return "/".join([".".join(labels), *segments])
 
     entries = [
-        (luck.choice("PQ"), place(), luck.choice(["block", "allow", "remove", "remove"]), luck.randint(3, 28))
+        (
+            luck.choice("PQ"),
+            place(),
+            luck.choice(["block", "allow", "remove", "remove"]),
+            luck.randint(3, 28),
+        )
         for _ in range(80)
     ]
+    in_order = sorted(entries, key=lambda entry: (entry[3], strength(entry[2])))
     captures = [(number, place(), luck.randint(1, 28)) for number in range(2000)]
 
     def replay(labels: list[str], segments: list[str], day: int) -> str:
         latest = {}
-        for name, (host, path), action, dated in sorted(entries, key=lambda e: (e[3], strength(e[2]))):
+        for name, (host, path), action, dated in in_order:
             if dated <= day and labels[-len(host) :] == host and segments[: len(path)] == path:
                 latest[len(host), len(path), name] = action
         active = [(*key[:2], action) for key, action in latest.items() if action != "remove"]
@@ -86,9 +95,16 @@ def test_random_histories_equal_a_replay(spark, as_if_large):
 
     judged = judge_urls(
         spark.createDataFrame(
-            [(n, f"https://{spelled(*at)}?q", datetime(2024, 1, day, 23)) for n, at, day in captures],
+            [
+                (n, f"https://{spelled(*at)}?q", datetime(2024, 1, day, 23))
+                for n, at, day in captures
+            ],
             "id long, url string, fetched_at timestamp_ntz",
         ),
-        spark.createDataFrame([(n, spelled(*at), a, f"2024-01-{d:02}") for n, at, a, d in entries], ENTRIES),
+        spark.createDataFrame(
+            [(n, spelled(*at), a, f"2024-01-{d:02}") for n, at, a, d in entries], ENTRIES
+        ),
+    )
+    assert rows_of(judged, "id", "verdict") == Counter(
+        (n, replay(*at, day)) for n, at, day in captures
     )
-    assert rows_of(judged, "id", "verdict") == Counter((n, replay(*at, day)) for n, at, day in captures)
