@@ -20,17 +20,17 @@ from profitloom.storage.workspace import temporary_tables
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labels, rejects. Null and empty texts stay."""
+    """Drop what a classifier trained on the folder's labels rejects. Null and empty texts stay."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep one row with the largest id. Null is empty."""
+    """Of texts equal but for the case of A-Z, keep one row with the largest id. Null is empty."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group, keep one row with the smallest id. Texts without words are one group."""
+    """Of each SimHash group, keep one row with the smallest id. Wordless texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
