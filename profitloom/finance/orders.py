@@ -46,7 +46,7 @@ def product_months(lines: DataFrame) -> DataFrame:
 
 
 def monthly_overhead(merged: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each filed month's `OVERHEAD`, and the ``month_revenue`` to spread it over, if there is any."""
+    """Each filed month's `OVERHEAD`, and any ``month_revenue`` to spread it over."""
     earned = sales.groupBy("order_month").agg(F.sum("revenue").alias("month_revenue"))
     costs = (F.col(column).cast("double").alias(name) for name, column in OVERHEAD.items())
     filed = merged.select(F.col("pnl_month").alias("order_month"), *costs)

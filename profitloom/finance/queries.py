@@ -125,7 +125,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def order_economics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each order's size, revenue and margin, and whether it needs eco packing or a sign-off."""
+    """Store each order's size, revenue and margin, and if it needs eco packing or a sign-off."""
     sources = Sources(spark, data_dir)
     unidentified = valid_lines(sources.ledger.where("order_id IS NULL")).count()
     log.info("%d valid lines have no order id and belong to no order", unidentified)

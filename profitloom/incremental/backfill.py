@@ -25,7 +25,8 @@ def _reading(date_format: str) -> Column:
     if date_format not in NAMED_FORMATS:
         return parse_in_format("order_date", date_format)
     text, (shape, as_iso) = strip("order_date"), NAMED_FORMATS[date_format]
-    return F.when(text.rlike(shape), F.regexp_replace(text, shape, as_iso).try_cast("timestamp_ntz"))
+    rearranged = F.when(text.rlike(shape), F.regexp_replace(text, shape, as_iso))
+    return rearranged.try_cast("timestamp_ntz")
 
 
 def with_recovered_dates(rejected: DataFrame, date_formats: Sequence[str]) -> DataFrame:
@@ -54,7 +55,9 @@ def recovery_report(lines: DataFrame, master: DataFrame) -> DataFrame:
     """What became of each line that has a customer, by the rows that the master holds for it."""
     misdated = lines.where(F.col("customer_id").isNotNull())
     stored = master.join(misdated, "row_id", "semi").groupBy("row_id")
-    stored = stored.agg(F.count("*").alias("master_rows"), F.min("acq_channel").alias("acq_channel"))
+    stored = stored.agg(
+        F.count("*").alias("master_rows"), F.min("acq_channel").alias("acq_channel")
+    )
     return misdated.join(stored, "row_id", "left").select(
         "row_id",
         F.col("order_date").alias("raw_date"),

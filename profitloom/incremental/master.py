@@ -85,7 +85,7 @@ class StoredMaster:
         return True
 
     def catch_up(self, sources: Sources, customers: DataFrame, products: DataFrame) -> DataFrame:
-        """Refresh from an input folder, and return its ledger with the row ids that are used here."""
+        """Refresh from an input folder, and return its ledger with the row ids used here."""
         if (ledger := sources.ledger_by_file) is None:
             self.refresh(sources.ledger, customers, products)
             return sources.ledger

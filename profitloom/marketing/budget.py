@@ -105,7 +105,7 @@ def response_curves(monthly: DataFrame) -> DataFrame:
 
 
 def _rungs(curves: DataFrame, steps: int, max_change: float) -> DataFrame:
-    """Each channel's way down (``direction`` -1) and up in equal rungs, with their returns per unit."""
+    """Each channel's way down (``direction`` -1) and up in equal rungs, with returns per unit."""
     sized = with_scalars(curves, curves.agg((total("monthly_spend") / steps).alias("longest")))
     reach = max_change * F.col("monthly_spend")
     count = F.greatest(F.ceil(reach / F.col("longest") - NEGLIGIBLE), F.lit(1))
@@ -186,7 +186,7 @@ class PassCriteria:
 
 
 def _with_silent_months(monthly: DataFrame) -> DataFrame:
-    """Spend, customers and value per calendar month and channel; zeros where a channel fell silent."""
+    """Spend, customers and value per month and channel, with zeros where a channel fell silent."""
     dated = monthly.where(is_calendar_month("month_key"))
     value_won = F.col("new_customers") * F.col("avg_projected_ltv")
     next_month = month_from_index(month_index("month_key") + 1).alias("month_key")
@@ -223,7 +223,7 @@ def _with_baselines(monthly: DataFrame, months: int) -> DataFrame:
     blended = blended.select(
         "month_key",
         F.struct(*_SUMMED).alias("blended"),
-        F.struct(*(F.avg(name).over(earlier).alias(name) for name in _SUMMED)).alias("blended_before"),
+        F.struct(*(F.avg(it).over(earlier).alias(it) for it in _SUMMED)).alias("blended_before"),
     )
     return own.where("is_judged AND baseline_spend IS NOT NULL").join(blended, "month_key")
 

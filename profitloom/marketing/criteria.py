@@ -43,7 +43,7 @@ def judge_changes(
 ) -> DataFrame:
     """One row per row of figures and ``criterion``, which names a column of them.
 
-    ``passed`` is null if the change is undefined, and ``missed_twice`` marks a second miss in a row.
+    ``passed`` is null if the change is undefined, and ``missed_twice`` marks two misses in a row.
     """
     values = (F.col(name).cast("double") for name in targets)
     dated = figures.where(is_calendar_month(month)).select(month, *keys, *values)
@@ -67,7 +67,7 @@ def judge_changes(
 def portfolio_figures(
     monthly: DataFrame, lines: DataFrame, assumptions: Assumptions = DEFAULTS
 ) -> DataFrame:
-    """The figures of `PORTFOLIO_TARGETS` per ``month_key``, from CAC and LTV by month and channel."""
+    """The figures of `PORTFOLIO_TARGETS` per month, from CAC and LTV by month and channel."""
     valued = F.when(F.col("avg_projected_ltv").isNotNull(), F.col("new_customers"))
     ltv = ratio(F.sum(valued * F.col("avg_projected_ltv")), F.sum(valued)).alias("ltv")
     per_buyer = ratio(total("line_margin"), F.count_distinct("customer_id"))
@@ -83,7 +83,7 @@ def portfolio_figures(
 
 
 def _newcomers(lines: DataFrame, days: int) -> DataFrame:
-    """Each buyer's first month and its ``margin``, and whether they ``repeated`` if they had time."""
+    """Each buyer's first month and its ``margin``; if they had time, whether they ``repeated``."""
     purchases = buyer_lines(lines)
     margins = purchases.groupBy("customer_id", F.col("order_month").alias("month_key"))
     starts = with_scalars(first_visits(purchases), lines.agg(F.max("order_date").alias("latest")))
@@ -95,7 +95,7 @@ def _newcomers(lines: DataFrame, days: int) -> DataFrame:
 
 
 def channel_figures(spend: DataFrame, lines: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The figures of `CHANNEL_TARGETS` for each month and lower-cased channel with spend or buyers."""
+    """The figures of `CHANNEL_TARGETS` per month and lower-cased channel with spend or buyers."""
     signups = channel_signups(profiles, "return_rate_pct", ignore_case=True)
     members = signups.groupBy("customer_id", "channel").agg(
         F.sum("return_rate_pct").alias("risk"), F.count("return_rate_pct").alias("rated")

@@ -122,12 +122,13 @@ class _BulkOverlaps:
     def _add_shared(self, pairs: DataFrame, baskets: DataFrame) -> DataFrame:
         """Add to ``shared`` those of each set of twins' ``baskets`` that hold the partner too."""
         theirs = self._held.withColumnsRenamed(_AS_PARTNER).withColumn("both", F.lit(True))
-        tried = pairs.join(baskets, "twins", "left").join(theirs, ["basket", "partner_twins"], "left")
+        own = pairs.join(baskets, "twins", "left")
+        tried = own.join(theirs, ["basket", "partner_twins"], "left")
         counted = tried.groupBy(*pairs.columns).agg(F.count("both").alias("more"))
         return counted.withColumn("shared", F.col("shared") + F.col("more"))
 
     def complete(self, pairs: DataFrame, min_shared: int) -> DataFrame:
-        """Add the bulk baskets to pairs from ordinary ones, unless that can't take them far enough."""
+        """Add the bulk baskets to pairs from ordinary ones, where that could be enough."""
         described = pairs.join(self._twins, "item", "left").join(
             self._twins.withColumnsRenamed(_AS_PARTNER), "partner", "left"
         )
@@ -137,7 +138,7 @@ class _BulkOverlaps:
         return hopeful.where(at_most == 0).select(*_PAIR).union(completed.select(*_PAIR))
 
     def _overlaps(self, asking: DataFrame, answering: DataFrame) -> DataFrame:
-        """The pairs of sets of twins that share as many baskets as the asking set has ``needed``."""
+        """The pairs of sets of twins that share as many baskets as the asking set ``needed``."""
         others = self._held.withColumnsRenamed(_AS_PARTNER).join(answering, "partner_twins", "semi")
         others = materialize(others, "partner-baskets")
         widths = others.groupBy("basket").agg(F.count("*").alias("width"))
@@ -156,7 +157,7 @@ class _BulkOverlaps:
     def bulk_pairs(
         self, items: DataFrame, partners: DataFrame, min_shared: int, twins_listed: int
     ) -> DataFrame:
-        """Each item with the preferred partners of each set of twins, by their bulk baskets alone."""
+        """Each item with the preferred partners of each set of twins, by bulk baskets alone."""
         mutual = "needed" in items.columns
         needed = F.greatest(F.min("needed"), F.lit(min_shared)) if mutual else F.lit(min_shared)
         members = self._twins.join(items, "item")
@@ -171,5 +172,6 @@ class _BulkOverlaps:
         if mutual:
             ends = ("twins", "partner_twins")
             overlaps = overlaps.select(F.stack(F.lit(2), *ends, *ends[::-1]).alias(*ends), "shared")
-        pairs = members.select("item", "twins").join(overlaps.join(listed, "partner_twins"), "twins")
+        proposed = overlaps.join(listed, "partner_twins")
+        pairs = members.select("item", "twins").join(proposed, "twins")
         return pairs.where(F.col("item") != F.col("partner")).select(*_PAIR)

@@ -41,7 +41,8 @@ class Output:
 
 def _report(findings: DataFrame, name: str, output_dir: str) -> None:
     rows = findings.collect()
-    write_export(small_frame(findings.sparkSession, rows, findings.schema).coalesce(1), output_dir, name)
+    found = small_frame(findings.sparkSession, rows, findings.schema)
+    write_export(found.coalesce(1), output_dir, name)
     for finding in rows:
         log.info("%s: %s", name, finding.asDict())
 

@@ -40,7 +40,9 @@ def etl_full_run(
         return deliver(spark, outputs, output_dir or new_folder(spark, "etl"), "etl", **checks)
 
 
-def _prepare(sources: Sources, assumptions: Assumptions) -> tuple[list[Output], dict[str, DataFrame]]:
+def _prepare(
+    sources: Sources, assumptions: Assumptions
+) -> tuple[list[Output], dict[str, DataFrame]]:
     # Every source is opened before any work is done, so that a missing one stops the run early.
     lines = valid_lines(sources.ledger)
     products = product_dimension(sources.catalog, assumptions)

@@ -26,8 +26,8 @@ def bi_full_run(
     """Publish seven reporting tables and the board summary, straight from the raw sources.
 
     The order table and the roles of its columns are discovered and logged, and the summary names
-    the table; ``roles`` such as ``{"price_column": "NetPrice"}`` override that. Returns the manifest
-    of the eight outputs. A rerun replaces everything.
+    the table; ``roles`` such as ``{"price_column": "NetPrice"}`` override that. Returns the
+    manifest of the eight outputs. A rerun replaces everything.
     """
     output_dir = output_dir or new_folder(spark, "reporting")
     with temporary_tables(spark):

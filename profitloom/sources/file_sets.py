@@ -35,7 +35,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_all_files(spark: SparkSession, path: str) -> DataFrame:
-    """`read_files` and the files of no bytes, which Spark lists but passes over. They have no date."""
+    """`read_files` plus the files of no bytes, undated, which Spark lists but passes over."""
     files = read_files(spark, path)
     listed = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
     if len(listed) == files.count():

@@ -76,7 +76,8 @@ class LiveChannelMonths(_LiveTable):
         if (counted := self._counted.before(batch)) is None:
             return members
         months = [row.order_month for row in lines.select("order_month").distinct().collect()]
-        return members.join(counted.where(F.col("order_month").isin(months)), members.columns, "anti")
+        in_months = counted.where(F.col("order_month").isin(months))
+        return members.join(in_months, members.columns, "anti")
 
     def _store(self, customers: DataFrame, ledger: DataFrame, batch: int) -> None:
         with temporary_tables(ledger.sparkSession):

@@ -41,7 +41,9 @@ def test_a_stream_that_starts_on_an_empty_feed(spark, tmp_path, monkeypatch):
     live = totals.LiveChannelMonths(spark, str(tmp_path / "table"))
     stream = live.start(LedgerFeed(spark, str(feed), interval="100 milliseconds"), profiles)
     try:
-        pq.write_table(tables.arrow_table("order_ledger", [tables.line()] * LINES), tmp_path / "new")
+        pq.write_table(
+            tables.arrow_table("order_ledger", [tables.line()] * LINES), tmp_path / "new"
+        )
         (tmp_path / "new").rename(feed / "1.parquet")
         stream.processAllAvailable()
     finally:

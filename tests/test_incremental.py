@@ -157,7 +157,12 @@ def test_misdated_lines_are_added_once_and_the_rest_quarantined(load, spark, tmp
     assert_rows(added.select("order_date", "order_month", "line_margin"), expected * 2)
     assert_rows(
         spark.read.parquet(str(tmp_path / "quarantine.parquet")).select("row_id", "reason"),
-        [(5, "unreadable_date"), (6, "unreadable_date"), (7, "missing_date"), (8, "missing_customer")],
+        [
+            (5, "unreadable_date"),
+            (6, "unreadable_date"),
+            (7, "missing_date"),
+            (8, "missing_customer"),
+        ],
     )
 
 

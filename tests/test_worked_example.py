@@ -59,7 +59,9 @@ TABLES = {
         line("CUST-1", "2024-01-10", order_id="A", product_id="Good", quantity=4),
         line("CUST-1", "2024-01-10", order_id="A", product_id="Poor"),
         line("CUST-1", "2024-02-05", order_id=None, product_id="Poor"),
-        *[line("CUST-2", "2024-02-01", order_id="B", product_id="Good", transaction_log="promo=X")] * 2,
+        *[
+            line("CUST-2", "2024-02-01", order_id="B", product_id="Good", transaction_log="promo=X")
+        ] * 2,
         line(" CUST-2", "2024-03-20", order_id="C", product_id=None, return_flag=1),
     ],
     "customer_profiles": [
@@ -76,7 +78,9 @@ TABLES = {
         spent(FEBRUARY, "Email", 10.0),
         spent(MARCH, "Email", 15.0),
     ],
-    "monthly_pnl": [filing(JANUARY, 1e3, 200), filing(FEBRUARY, 500.0, 300), filing(JANUARY, 1e3, 50)],
+    "monthly_pnl": [
+        filing(JANUARY, 1e3, 200), filing(FEBRUARY, 500.0, 300), filing(JANUARY, 1e3, 50)
+    ],
     "ops_log": [{"raw_line": f"{month}~Kim~250~100~10~0~0.1~1~1"} for month in (JANUARY, FEBRUARY)],
     "shop_databases": [{"file_name": "shop.db", "file_bytes": files.database(SHOP)}],
 }
@@ -118,7 +122,10 @@ EXPECTED = {
     ),
     "reconcile_ops_with_pnl": (
         "",
-        [(JANUARY, 250, 250, 0, 100, 100, 0, "match"), (FEBRUARY, 250, 300, -50, 100, 100, 0, "mismatch")],
+        [
+            (JANUARY, 250, 250, 0, 100, 100, 0, "match"),
+            (FEBRUARY, 250, 300, -50, 100, 100, 0, "mismatch"),
+        ],
     ),
     "reconcile_ledger_with_pnl": (
         "month_key ledger_amount pnl_amount",
@@ -128,19 +135,26 @@ EXPECTED = {
     ),
     "reconcile_storage_fees": (
         "",
-        [("Good", "Eco-Friendly", 3.0, None, 0, "no_card_fee"), ("Poor", "Standard", 3.0, 6.0, 1, "mismatch")],
+        [
+            ("Good", "Eco-Friendly", 3.0, None, 0, "no_card_fee"),
+            ("Poor", "Standard", 3.0, 6.0, 1, "mismatch"),
+        ],
     ),
     "sku_contribution": ("product_id contribution_proxy", [("Good", 47.0), ("Poor", -43.0)]),
     "bottom10_skus": ("risk_rank product_id", [(1, "Poor"), (2, "Good")]),
     "bottom_fraction_skus": ("product_id delist_rank", [("Poor", 1)]),
-    "sku_rationalization": ("sku_rows cut_rows storage_savings return_savings", [(2, 1, 60.0, 0.75)]),
+    "sku_rationalization": (
+        "sku_rows cut_rows storage_savings return_savings", [(2, 1, 60.0, 0.75)]
+    ),
     "delisting_exposure": ("", [("Poor", 1, 6.0, 21.0)]),
     "spend_mix": ("", [("Email", 45.0, 90.0), ("EMAIL", 5.0, 10.0)]),
     "channel_cac_ltv": (
         "",
         [("Email", 45.0, 2, 55.0, 22.5, 55 / 22.5), ("EMAIL", 5.0, 0, None, None, None)],
     ),
-    "best_worst_channel": ("extreme channel cac", [("best", "Email", 22.5), ("worst", "Email", 22.5)]),
+    "best_worst_channel": (
+        "extreme channel cac", [("best", "Email", 22.5), ("worst", "Email", 22.5)]
+    ),
     "channel_label_audit": (
         "",
         [("Email", 3, 45.0, 2, "both", "Email"), ("EMAIL", 1, 5.0, 0, "spend_only", "Email")],
@@ -168,7 +182,9 @@ EXPECTED = {
     "channel_rollup": ("", [("Email", 3, 80.0, 56.665)]),
     "channel_mix_bridge": ("", [(FEBRUARY, 30.0, 50.0, 50.0, 0.0, -70.0)]),
     "repeat_rate_30d": ("", [(JANUARY, "Email", 1, 1, 1.0), (FEBRUARY, "Email", 1, 0, 0.0)]),
-    "promo_effectiveness": ("", [("X", 2, 1, 20.0, 20.0, 0.3, 0.0), (None, 4, 2, 70.0, 35.0, 3 / 7, 0.25)]),
+    "promo_effectiveness": (
+        "", [("X", 2, 1, 20.0, 20.0, 0.3, 0.0), (None, 4, 2, 70.0, 35.0, 3 / 7, 0.25)]
+    ),
     "order_economics": (
         "",
         [
