@@ -115,9 +115,9 @@ def _distinct_lines(
         raise ValueError("max_edits must be at least 0 and less than min_length")
     occurrences = materialize(_occurrences(docs, max_edits, min_length), "lines")
     lines = occurrences.groupBy("digest").agg(
-        F.min(
-            _place()
-        ).alias("first"), F.count("*").alias("copies"), F.any_value("keys").alias("keys")
+        F.min(_place()).alias("first"),
+        F.count("*").alias("copies"),
+        F.any_value("keys").alias("keys"),
     )
     return occurrences.drop("keys"), materialize(lines, "distinct-lines")
 
