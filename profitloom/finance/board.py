@@ -11,8 +11,8 @@ from profitloom.functions.numbers import nan_to_null, percent, total
 from profitloom.functions.text import lenient_flag
 from profitloom.marketing.budget import reallocation_savings
 from profitloom.marketing.spend import spend_by_month
-from profitloom.operators.joins import with_scalars
-from profitloom.products.contribution import delisting_savings, storage_total
+from profitloom.operators.joins import one_row, with_scalars
+from profitloom.products.contribution import catalog_figures, storage_total
 from profitloom.sources.keyed_json import flatten_profiles
 
 # The assumptions that are published next to the savings that rest on them.
@@ -33,20 +33,20 @@ def merged_months(
 
 
 def savings_summary(
-    merged: DataFrame,
+    filings: DataFrame,
+    spend: DataFrame,
     contributions: DataFrame,
     efficiency: DataFrame,
     assumptions: Assumptions = DEFAULTS,
 ) -> DataFrame:
     """The period's profit, what delisting products and moving spend would add, and on what terms.
 
-    ``merged`` comes from `merged_months`, and ``efficiency`` holds CAC and LTV per channel.
+    ``efficiency`` holds CAC and LTV per channel.
     """
+    products = one_row(catalog_figures(contributions, assumptions))
+    merged = pnl.ebitda_proxy(pnl.monthly_filings(filings), spend_by_month(spend, ()), products)
     figures = with_scalars(
-        pnl.period_totals(merged),
-        storage_total(contributions),
-        delisting_savings(contributions, assumptions),
-        reallocation_savings(efficiency, assumptions),
+        pnl.period_totals(merged), products, reallocation_savings(efficiency, assumptions)
     )
     return figures.select(
         "pnl_months",

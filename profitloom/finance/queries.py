@@ -11,11 +11,12 @@ from profitloom.fulfillment.shifts import monthly_operations
 from profitloom.functions.numbers import total
 from profitloom.marketing.acquisition import channel_efficiency
 from profitloom.master.ledger import valid_lines
+from profitloom.operators.joins import one_row
 from profitloom.products.contribution import product_contributions
 from profitloom.sources import Sources
 from profitloom.sources.delimited import parse_shift_lines
 from profitloom.storage.sinks import publish, read_export, write_export
-from profitloom.storage.workspace import materialize, new_folder
+from profitloom.storage.workspace import materialize, new_folder, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -78,9 +79,10 @@ def board_summary(
     """Publish the period's profit and the two savings levers; the file states the assumptions."""
     sources = Sources(spark, data_dir)
     contributions = product_contributions(sources.catalog, sources.rate_card, assumptions)
-    merged = board.merged_months(sources.pnl, sources.spend, contributions, channels=())
     efficiency = channel_efficiency(sources.spend, sources.profiles)
-    summary = board.savings_summary(merged, contributions, efficiency, assumptions)
+    with temporary_tables(spark):
+        inputs = (sources.pnl, sources.spend, contributions, efficiency)
+        summary = one_row(board.savings_summary(*inputs, assumptions))
     return publish(summary, "board_summary", output_dir).drop(*board.STATED_ASSUMPTIONS)
 
 

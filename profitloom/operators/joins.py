@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profitloom.operators.columns import small_frame
 from profitloom.operators.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. It affects the balance, never the result.
@@ -120,14 +121,23 @@ def suffix_clashes(dimension: DataFrame, taken: Sequence[str], key: str, suffix:
     return dimension.withColumnsRenamed({name: name + suffix for name in clashes})
 
 
+def one_row(summary: DataFrame) -> DataFrame:
+    """Compute a one-row summary now, so that `with_scalars` can attach it without further jobs."""
+    return small_frame(summary.sparkSession, summary.take(2), summary.schema)
+
+
 def with_scalars(frame: DataFrame, *summaries: DataFrame) -> DataFrame:
     """Attach the columns of one-row summaries to every row, as scalar subqueries.
 
     A summary without rows gives nulls, and one with several rows is an error.
     """
     for summary in summaries:
-        packed = frame.withColumn("_summary", summary.select(F.struct("*")).scalar())
-        frame = packed.select(*frame.columns, "_summary.*")
+        if summary.isLocal() and len(rows := summary.collect()) == 1:
+            cells = zip(rows[0], summary.schema)
+            packed = F.struct(*(F.lit(it).cast(to.dataType).alias(to.name) for it, to in cells))
+        else:
+            packed = summary.select(F.struct("*")).scalar()
+        frame = frame.withColumn("_summary", packed).select(*frame.columns, "_summary.*")
     return frame
 
 

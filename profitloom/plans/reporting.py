@@ -45,7 +45,7 @@ def _prepare(sources: Sources, assumptions: Assumptions, roles: Mapping[str, str
 
     cohorts = behavior.cohort_summary(enriched)
     by_channel = behavior.cohort_channel_summary(enriched)
-    summary = savings_summary(months, contributions, efficiency, assumptions)
+    summary = savings_summary(sources.pnl, sources.spend, contributions, efficiency, assumptions)
     summary = summary.withColumn("order_table", F.lit(orders.table_name))
     return [
         Output("monthly_merged_table", months, "ebitda_proxy"),

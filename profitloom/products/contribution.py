@@ -56,20 +56,28 @@ def delisted_products(contributions: DataFrame, assumptions: Assumptions = DEFAU
     return Ranking(ranking.rows.where(F.col("delist_rank") <= last), ranking.size)
 
 
-def delisting_savings(contributions: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
-    """One row: the storage fees and return losses that go away with the delisted products."""
-    cut = delisted_products(contributions.select(*WORST_FIRST, "return_loss_proxy"), assumptions)
-    storage = total("storage_burden")
-    returns = assumptions.avoidable_return_loss_share * total("return_loss_proxy")
-    return cut.rows.agg(
-        F.lit(cut.size).cast("bigint").alias("sku_rows"),
-        F.count("*").alias("cut_rows"),
+def catalog_figures(contributions: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """One row with `delisting_savings` and `storage_total`, from one stored ranking."""
+    ranking = rank_all(contributions.select(*WORST_FIRST, "return_loss_proxy"), WORST_FIRST, "rank")
+    is_cut = F.col("rank") <= share_of_rows(ranking.size, assumptions.delisted_share)
+    storage = total(F.when(is_cut, F.col("storage_burden")))
+    return_loss = total(F.when(is_cut, F.col("return_loss_proxy")))
+    returns = assumptions.avoidable_return_loss_share * return_loss
+    return ranking.rows.agg(
+        F.count("*").alias("sku_rows"),
+        F.count_if(is_cut).alias("cut_rows"),
         storage.alias("storage_savings"),
         returns.alias("return_savings"),
         (storage + returns).alias("total_savings"),
+        total("storage_burden").alias("storage_cost_total"),
     )
 
 
+def delisting_savings(contributions: DataFrame, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """One row: the storage fees and return losses that go away with the delisted products."""
+    return catalog_figures(contributions, assumptions).drop("storage_cost_total")
+
+
 def savings_scenarios(
     contributions: DataFrame,
     assumptions: Assumptions = DEFAULTS,

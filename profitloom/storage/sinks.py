@@ -63,7 +63,7 @@ def publish(
     The rows come from a typed copy, since CSV can neither hold every text nor be split for reading.
     Without an output folder the report goes to a new one in the cluster's shared folder.
     """
-    rows = materialize(frame, name)
+    rows = frame if frame.isLocal() else materialize(frame, name)
     rows = rows.orderBy(*order) if order else rows
     write_export(rows, output_dir or new_folder(frame.sparkSession, "report"), name)
     return rows
