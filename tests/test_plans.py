@@ -76,7 +76,7 @@ def test_dates_and_profiles_are_parsed_once(plans_of):
     assert plan.count("regexp_extract(order_date") == plan.count("from_json(StructField") == 1
     # The only other parse is for documents in which the first one met a value of the wrong kind.
     assert plan.count("from_json(") == 2
-    assert re.search(r"WHEN isnotnull\(\S+envelope_misfit\) THEN .*from_json\(MapType", plan)
+    assert re.search(r"(?s)envelope_misfit\) THEN transform\(.*from_json\(MapType", plan)
 
 
 def test_filters_reach_the_scan(plans_of):
