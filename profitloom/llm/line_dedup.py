@@ -1,8 +1,9 @@
 """Removing lines that repeat an earlier line up to a few edits, with Spark's own functions only.
 
 Identical lines are merged first. The distinct ones are joined on their segment keys, and only
-lines whose keys collide are read again to be verified. A crowded key is spread over a grid of
-cells, each with a bounded share of its probing and its indexed lines.
+lines whose keys collide are read again to be verified. Under a crowded key, lines meet the earlier
+ones in growing waves and drop out at their first match, so a large group of near copies isn't
+expanded into its pairs. Each wave is spread over a grid of cells of bounded size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +16,17 @@ from profitloom.llm.edit_distance import (
     may_be_within,
     segment_keys,
 )
+from profitloom.operators.columns import with_column_once
 from profitloom.operators.joins import lookup
+from profitloom.operators.ranking import rank_all
 from profitloom.operators.sizing import shuffle_partitions
 from profitloom.storage.workspace import materialize, temporary_tables
 
-_CELL_SIZE = 256
+_CELL = ["key", "row", "column"]
+_CELL_SIZE = 1024
+_CROWDED_ABOVE = 128
+_FIRST_WAVE = 32
+_WAVE_GROWTH = 8
 
 
 def _place() -> Column:
@@ -44,14 +51,11 @@ def _suspects(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     entries = lines.select("first.doc_id", "first.version", "first.number", keys).select(
         *IDENTITY, "number", "key", (F.col("position") <= max_edits).alias("indexed")
     )
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("probing"), F.count_if("indexed").alias("listed")
-    )
-    shared = materialize(buckets.where("probing > 1 AND listed > 0"), "shared-segments")
+    buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.max("indexed").alias("hit"))
+    shared = materialize(buckets.where("size > 1 AND hit").drop("hit"), "shared-segments")
     colliding = lookup(entries, shared, "key", spread_by=[*IDENTITY, "number"], how="inner")
     by_line = colliding.repartition(*IDENTITY).groupBy(*IDENTITY, "number")
-    membership = F.struct("key", "indexed", "probing", "listed")
-    by_line = by_line.agg(F.collect_list(membership).alias("keys"))
+    by_line = by_line.agg(F.collect_list(F.struct("key", "indexed", "size")).alias("keys"))
     wanted = by_line.groupBy(*IDENTITY).agg(
         F.collect_list(F.struct("number", "keys")).alias("wanted")
     )
@@ -66,46 +70,68 @@ def _suspects(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _candidates(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Each pair of a ``probe`` line and a ``listed`` one that the filters can't rule out."""
-    entries = suspects.select("place", "line", "length", "counts", F.inline("keys"))
-    line = F.struct("place", "line", "length", "counts")
+def _entries(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
+    """One row per suspect line and shared ``key``, with the ``size`` of that key's bucket."""
+    suspects = materialize(_suspects(lines, docs, max_edits), "suspect-lines")
+    return suspects.select("place", "line", "length", "counts", F.inline("keys"))
 
-    def own(size: str) -> Column:
-        return F.pmod(F.xxhash64("place"), F.ceil(F.col(size) / _CELL_SIZE))
 
-    def every(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / _CELL_SIZE) - 1))
+def _links(
+    asking: DataFrame, offered: DataFrame, max_edits: int, at_most: tuple = (None, None)
+) -> DataFrame:
+    """The ``later`` asking and ``earlier`` offered entries that are within ``distance`` edits.
 
-    probes = entries.select(
-        "key", own("probing").alias("row"), every("listed").alias("column"), line.alias("probe")
-    )
-    index = entries.where("indexed").select(
-        "key", every("probing").alias("row"), own("listed").alias("column"), line.alias("listed")
-    )
-    longer_by = F.col("probe.length") - F.col("listed.length")
-    pairs = probes.join(index, ["key", "row", "column"]).where(
-        may_be_within(F.col("probe.counts"), F.col("listed.counts"), longer_by, max_edits)
-        & ((longer_by > 0) | (F.col("probe.place") > F.col("listed.place")))
+    ``at_most`` may bound how many asking and offered entries a key has, to keep its grid small.
+    """
+    rows, columns = (F.ceil(F.least("size", F.lit(most)) / _CELL_SIZE) for most in at_most)
+    entry, draw = F.struct("place", "line", "length", "counts", "indexed"), F.xxhash64("place")
+    every_row, every_column = (F.explode(F.sequence(F.lit(0), n - 1)) for n in (rows, columns))
+    later = asking.select("key", F.pmod(draw, rows), every_column, entry).toDF(*_CELL, "new")
+    earlier = offered.select("key", every_row, F.pmod(draw, columns), entry).toDF(*_CELL, "old")
+
+    new, old = F.col("new"), F.col("old")
+    longer_by = new["length"] - old["length"]
+    pairs = later.join(earlier, _CELL).where(
+        may_be_within(new["counts"], old["counts"], F.abs(longer_by), max_edits)
+        & F.when(longer_by >= 0, old["indexed"]).otherwise(new["indexed"])
+        & (new["place"] > old["place"])
     )
-    places = pairs.select(F.struct("probe.place", "listed.place").alias("pair"), "probe", "listed")
+    pairs = pairs.select("new.place", "old.place", "new.line", "old.line")
+    pairs = pairs.toDF("later", "earlier", "line", "other")
     # Verifying costs far more than the pairs weigh, so their partitions must not be merged.
-    return places.repartition(shuffle_partitions(places), "pair").dropDuplicates(["pair"])
-
-
-def _links(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
-    """The first places, ``earlier`` and ``later``, of distinct lines within ``distance`` edits."""
-    with temporary_tables(docs.sparkSession) as keep:
-        suspects = materialize(_suspects(lines, docs, max_edits), "suspect-lines")
-        later = F.greatest("probe", "listed")
-        distance = bounded_edit_distance(F.col("probe.line"), F.col("listed.line"), max_edits)
-        verified = _candidates(suspects, max_edits).select(
-            F.least("probe.place", "listed.place").alias("earlier"),
-            later["place"].alias("later"),
-            F.md5(later["line"]).alias("digest"),
-            distance.alias("distance"),
-        )
-        return keep(verified, "line-pairs").where(F.col("distance") <= max_edits)
+    spread = pairs.repartition(shuffle_partitions(pairs), "later", "earlier").distinct()
+    distance = bounded_edit_distance(F.col("line"), F.col("other"), max_edits)
+    verified = with_column_once(spread, "distance", distance).where(F.col("distance") <= max_edits)
+    return verified.select("later", "earlier", F.md5("line").alias("digest"), "distance")
+
+
+def _first_matches(links: DataFrame) -> DataFrame:
+    source = F.min(F.struct("earlier", "distance")).alias("source")
+    matches = links.groupBy(F.col("later").alias("place"), "digest").agg(source)
+    return materialize(matches, "line-matches")
+
+
+def _matches(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` and ``digest`` of each line near an earlier one, with one such ``source``."""
+    few = entries.where(F.col("size") <= _CROWDED_ABOVE)
+    matches = _first_matches(_links(few, few, max_edits))
+    crowded = entries.where(F.col("size") > _CROWDED_ABOVE)
+    if crowded.isEmpty():
+        return matches
+
+    ranked = rank_all(crowded, ["key", "place"], "rank").rows
+    bases = ranked.groupBy("key").agg(F.min("rank").alias("base"))
+    crowded = lookup(ranked, bases, "key", spread_by=["rank"])
+    crowded = materialize(crowded.withColumn("turn", F.col("rank") - F.col("base")), "crowds")
+    start, stop = 0, _FIRST_WAVE
+    while True:
+        asking = crowded.where(F.col("turn") > start).join(matches, "place", "anti")
+        if not (most := asking.groupBy("key").count().agg(F.max("count")).first()[0]):
+            return matches
+        offered = crowded.where(F.col("turn").between(start, stop - 1))
+        wave = _links(asking, offered, max_edits, at_most=(most, stop - start))
+        matches = matches.union(_first_matches(wave))
+        start, stop = stop, stop * _WAVE_GROWTH
 
 
 def _distinct_lines(
@@ -130,7 +156,8 @@ def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 10) ->
     """
     with temporary_tables(docs.sparkSession) as keep:
         _, lines = _distinct_lines(docs, max_edits, min_length)
-        pairs = _links(lines, docs, max_edits).select(
+        entries = _entries(lines, docs, max_edits)
+        pairs = _links(entries, entries, max_edits).select(
             "later.doc_id", "later.number", "earlier.doc_id", "earlier.number", "distance"
         )
         names = ("doc_id", "line", "source_doc_id", "source_line", "distance")
@@ -140,7 +167,7 @@ def similar_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 10) ->
 def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     with temporary_tables(docs.sparkSession) as keep:
         occurrences, lines = _distinct_lines(docs, max_edits, min_length)
-        near = _links(lines, docs, max_edits).select("digest", "earlier", "distance")
+        near = _matches(_entries(lines, docs, max_edits), max_edits).select("digest", "source.*")
         same = lines.where("copies > 1").select("digest", "first", F.lit(0))
         earliest = F.min(F.struct("earlier", "distance")).alias("source")
         sources = materialize(near.union(same).groupBy("digest").agg(earliest), "line-sources")
@@ -176,8 +203,8 @@ def duplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 10) -
     A line goes if an earlier line of the corpus, by id and then position, is at most ``max_edits``
     insertions, deletions and substitutions away. Below ``min_length`` characters a few edits make
     a different word, so such lines match only if they are equal. Each entry of ``removed`` has the
-    ``line`` (from 0), and the ``source_doc_id``, ``source_line`` and ``distance`` of its earliest
-    match.
+    ``line`` (from 0), and the ``source_doc_id``, ``source_line`` and ``distance`` of an earlier
+    line that it matches.
 
     Blank lines stay, so null and empty texts come back as they are. Long lines are compared
     whole. Rows without an id come last, and texts that share an id are ordered by their hash.

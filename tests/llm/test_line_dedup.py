@@ -84,6 +84,8 @@ def test_the_query_equals_brute_force(spark, small_dir):
 
 def test_crowded_keys_lose_no_pair_and_need_no_python(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(line_dedup, "_CELL_SIZE", 8)
+    monkeypatch.setattr(line_dedup, "_CROWDED_ABOVE", 4)
+    monkeypatch.setattr(line_dedup, "_FIRST_WAVE", 1)
     plans, write = [], type(spark.range(0).write).parquet
 
     def recorded(writer, *arguments):
@@ -99,10 +101,18 @@ def test_crowded_keys_lose_no_pair_and_need_no_python(spark, monkeypatch, as_if_
         for earlier in range(later)
         if (edits := distance(line, lines[earlier], 2)) <= 2
     )
-    assert rows_of(similar_lines(documents(spark, list(enumerate(lines * 2))))) == expected
+    rows = list(enumerate(lines * 2))
+    assert rows_of(similar_lines(documents(spark, rows))) == expected
+    assert rows_of(duplicate_lines(documents(spark, rows)), "doc_id", "text") == brute_force(rows)
     assert plans and not any(word in plan for plan in plans for word in ("EvalPython", "InArrow"))
 
 
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark):
+    # All 200 million pairs of these lines are one edit apart.
+    docs = documents(spark, [(n, f"{prose('hot', 6)} {chr(0x4E00 + n)}") for n in range(20_000)])
+    assert rows_of(remove_duplicate_lines(docs), "doc_id") == Counter([(0,)])
+
+
 def test_odd_rows(spark):
     long = prose("long", 40_000)
     rows = [
