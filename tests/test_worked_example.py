@@ -4,7 +4,7 @@ A line sells for 10 a unit, with goods of 4 a unit, shipping of 2 and a fee of 1
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -65,8 +65,10 @@ TABLES = {
         line(" CUST-2", "2024-03-20", order_id="C", product_id=None, return_flag=1),
     ],
     "customer_profiles": [
-        profile("CUST-1", channel="Email", ltv=60, risk=10),
-        profile("CUST-2", channel="Email", ltv=50, risk=20),
+        profile(
+            "CUST-1", channel="Email", ltv=60, risk=10, tier="Gold", ip="::1", goals=["a", "b"]
+        ),
+        profile("CUST-2", channel="Email", ltv=50, risk=20, tier="Gold", ip="::1"),
     ],
     "sku_catalog": [product("Good", 0.8, "yes"), product("Poor", 0.2, "False")],
     "rate_card": [
@@ -86,7 +88,7 @@ TABLES = {
 }
 
 # Each job, with the columns that are compared (all if none are named) and their rows.
-EXPECTED = {
+PROFIT = {
     "attribution_gaps": ("", [("attributed", 2, 5, 80.0), ("other_spelling", 1, 1, 10.0)]),
     "resent_line_audit": (
         "",
@@ -248,20 +250,190 @@ EXPECTED = {
     ),
 }
 
+_EXPORTED = (
+    "row_id acq_channel line_margin is_dead_stock",
+    [(1, "Email", 21.0, False), (2, "Email", 3.0, True), (3, "Email", 3.0, True)]
+    + [(4, "Email", 3.0, False), (5, "Email", 3.0, False), (6, None, 3.0, None)],
+)
+CLEANING = {
+    "warehouse_load": ("row_count", [(6,), (6,), (4,), (3,), (2,), (2,)]),
+    "scan_delimited_log": (
+        "line_no line_status ops_month labor_cost error_rate",
+        [(1, "ok", JANUARY, 250, 0.1), (2, "ok", FEBRUARY, 250, 0.1)],
+    ),
+    "clean_transactions": (
+        "order_month line_revenue line_cogs line_margin",
+        [(JANUARY, 40.0, 16.0, 21.0)]
+        + [(month, 10.0, 4.0, 3.0) for month in (JANUARY, FEBRUARY, FEBRUARY, FEBRUARY, MARCH)],
+    ),
+    "clean_customers": ("customer_id projected_ltv", [("CUST-1", 60.0), ("CUST-2", 50.0)]),
+    "flatten_profile_goals": ("secondary_goals goal_count", [("a|b", 2), (None, 0)]),
+    "parse_transaction_log": ("promo_code key_count", [("X", 1)] * 2 + [(None, 0)] * 4),
+    "build_master": _EXPORTED,
+    "export_master_csv": _EXPORTED,
+    "export_master_json": _EXPORTED,
+    "raw_master": ("row_id return_rate_pct", [*enumerate([10.0, 10.0, 10.0, 20.0, 20.0, None], 1)]),
+    "join_quality_report": ("null_count master_rows null_pct", [(1, 6, 100 / 6)] * 4),
+    "dropped_row_audit": (
+        "rows_in rows_out",
+        [(6, 6), (2, 2), (2, 2), (3, 2), (2, 2), (4, 4), (1, 1)],
+    ),
+    "clean_ops_log": ("", [(it, 250, 100, 10, 0, 0.1, 1.0, 1.0) for it in (JANUARY, FEBRUARY)]),
+    "clean_skus": (
+        "product_id eco_friendly inventory_cost_burden is_dead_stock",
+        [("Good", None, 270.0, False), ("Poor", False, 270.0, True)],
+    ),
+    "clean_rate_card": ("", [("Bedding", "Standard", 6.0)]),
+    "clean_marketing": (
+        "channel spend",
+        [("Email", 20.0), ("EMAIL", 5.0), ("Email", 10.0), ("Email", 15.0)],
+    ),
+}
+PRODUCTS_AND_COSTS = {
+    "revenue_bridge": (
+        "",
+        [(JANUARY, 50.0, 0.0, 50.0, 0.0, 0.0, 0.0), (FEBRUARY, 30.0, 50.0, 0.0, 0.0, -20.0, 0.0)],
+    ),
+    "margin_and_returns_cube": (
+        "rolled_up line_count order_count revenue margin shipping_cost returned_revenue",
+        [(cell, 6, 3, 90.0, 36.0, 12.0, 10.0) for cell in range(8)],
+    ),
+    "ops_labor_efficiency": ("labor_per_order prior_labor_per_order", [(25.0, None), (25.0, 25.0)]),
+    "dead_stock_share": ("", [(2, 1, 50.0)]),
+    "top_category": ("", [("Bedding", 200.0)]),
+    "high_return_skus": ("return_rank product_id", [(1, "Good"), (2, "Poor")]),
+    "sku_storage_margin_quadrants": ("product_id quadrant", [("Good", "star"), ("Poor", "star")]),
+    "sku_performance": (
+        "product_id total_revenue total_units_sold total_line_margin total_orders",
+        [("Good", 60.0, 6, 27.0, 2), ("Poor", 20.0, 2, 6.0, 1)],
+    ),
+    "worst_margin_skus": ("margin_rank total_line_margin", [(1, 6.0), (2, 27.0)]),
+    "sku_savings_scenarios": (
+        "fee_scenario cut_rows total_savings forgone_gross_margin",
+        [("half", 1, 30.75, 20.0), ("base", 1, 60.75, 20.0), ("double", 1, 120.75, 20.0)] * 3,
+    ),
+    "reconcile_catalog_with_ledger": (
+        "product_id found_in ledger_revenue units_difference ledger_return_rate",
+        [("Good", "both", 60.0, -4, 0.0), ("Poor", "both", 20.0, -8, 0.0)],
+    ),
+}
+CHANNELS_AND_BUYERS = {
+    "marketing_pivot": (
+        "spend_month marketing_spend marketing_email marketing_podcast",
+        [(JANUARY, 25.0, 20.0, 0.0), (FEBRUARY, 10.0, 10.0, 0.0), (MARCH, 15.0, 15.0, 0.0)],
+    ),
+    "weekly_channel_scorecard": (
+        "week_start repeat_customers order_count margin aov",
+        [
+            (date(2024, 1, 8), 0, 1, 24.0, 50.0),
+            (date(2024, 1, 29), 0, 1, 6.0, 20.0),
+            (date(2024, 2, 5), 1, 0, 3.0, None),
+        ],
+    ),
+    "top_segments": ("", [("channel", 1, "Email", 2)]),
+    "monthly_cac_by_channel": (
+        "month_key channel cac ltv_to_cac",
+        [(JANUARY, "Email", 20.0, 3.0), (JANUARY, "EMAIL", None, None)]
+        + [(FEBRUARY, "Email", 10.0, 5.0), (MARCH, "Email", None, None)],
+    ),
+    "customer_purchase_behavior": (
+        "customer_id order_count revenue aov purchase_frequency_per_month cohort_month",
+        [("CUST-1", 2, 60.0, 30.0, 2.0, JANUARY), ("CUST-2", 2, 30.0, 15.0, 60.8 / 49, FEBRUARY)],
+    ),
+    "customer_behavior_enriched": ("revenue projected_ltv", [(60.0, 60.0), (30.0, 50.0)]),
+    "customer_cohorts": (
+        "",
+        [
+            (JANUARY, 1, 100.0, 2.0, 30.0, 60.0, 60.0, 10.0),
+            (FEBRUARY, 1, 100.0, 2.0, 15.0, 30.0, 50.0, 20.0),
+        ],
+    ),
+    "cohort_by_channel": (
+        "",
+        [(JANUARY, "Email", 1, 2.0, 60.0, 60.0), (FEBRUARY, "Email", 1, 2.0, 30.0, 50.0)],
+    ),
+    "cohort_retention": (
+        "cohort_month months_later retention_rate",
+        [(JANUARY, 0, 1.0), (JANUARY, 1, 1.0), (FEBRUARY, 0, 1.0), (MARCH, 0, 1.0)],
+    ),
+    "retention_curve": ("", [(0, 3, 1.0, 1.0), (1, 1, 1.0, 1.0)]),
+    "cohort_matrix": (
+        "cohort_month month_1 month_2 month_3",
+        [(JANUARY, 1.0, 0.0, None), (FEBRUARY, 0.0, None, None), (MARCH, None, None, None)],
+    ),
+    "customer_reactivation": (
+        "",
+        [(JANUARY, 1, 1, 0, 0, 0), (FEBRUARY, 2, 1, 1, 0, 0), (MARCH, 1, 0, 1, 0, 1)],
+    ),
+    "customer_profitability": (
+        "",
+        [("CUST-1", 3, 2700, True, 1, 2700), ("CUST-2", 3, 900, True, 2, 3600)],
+    ),
+    "projected_vs_realized_ltv": ("", [("Email", "Gold", 2, 2, 55.0, 45.0, 10.0)]),
+    "linked_accounts": ("group_key group_size locked_in_group", [("usr_profile_CUST-1", 2, 0)] * 2),
+}
+EXPECTED = PROFIT | CLEANING | PRODUCTS_AND_COSTS | CHANNELS_AND_BUYERS
+
+# A longer history: daily sales triple on day 60, and the best buyer came only once.
+DAYS = [str(date(2024, 1, 1) + timedelta(number)) for number in range(100)]
+HISTORY = TABLES | {
+    "order_ledger": [
+        *(line(day=day, quantity=1 if number < 60 else 3) for number, day in enumerate(DAYS)),
+        line("CUST-2", DAYS[0], quantity=500, category=None),
+        line("CUST-3", DAYS[40], category=None),
+        line("CUST-4", "2024-02-30"),
+    ],
+    "customer_profiles": [
+        *(profile(f"CUST-{number}", channel="Email", ltv=90) for number in (1, 2, 3)),
+        profile("CUST-4", channel="Video", ltv=90),
+    ],
+    "marketing_spend": [
+        spent(JANUARY, "Email", 20.0),
+        spent(FEBRUARY, "Email", 10.0),
+        spent(JANUARY, "Video", 100.0),
+    ],
+}
+EXPECTED_OF_HISTORY = {
+    "quarantine_invalid_lines": ("customer_id reason", [("CUST-4", "unreadable_date")]),
+    "revenue_step_change": ("", [("bedding", date(2024, 3, 1), 10.0, 30.0)]),
+    "winback_targets": ("", [("CUST-2", 500_000, datetime(2024, 1, 1), 99, None)]),
+    "marginal_cac_fit": (
+        "channel slope marginal_cac average_cac can_scale",
+        [("Email", 0.1, 10.0, 10.0, True), ("Video", None, None, None, False)],
+    ),
+    "budget_reallocation": ("", [("Video", "Email", 25.0, 22.5, 1.875)]),
+    "reallocation_lift": ("", [("Video", "Email", 20.0, 0.2, 2.0, 1.8, 0.09, 0.36, 204.3, 817.2)]),
+}
+
+
+@pytest.fixture(scope="module")
+def history_dir(tmp_path_factory):
+    return tables.write_tables(tmp_path_factory.mktemp("history"), **HISTORY)
+
 
 @pytest.fixture(scope="module")
-def comparisons(spark, tmp_path_factory):
+def comparisons(spark, tmp_path_factory, history_dir):
     """The outcome for each job. They mostly plan, on one core, so they run together."""
-    data_dir = tables.write_tables(tmp_path_factory.mktemp("example"), **TABLES)
+    example_dir = tables.write_tables(tmp_path_factory.mktemp("example"), **TABLES)
 
-    def compare(name):
-        columns, rows = EXPECTED[name]
+    def compare(name, data_dir, columns, rows):
         assert_rows(JOBS[name](spark, data_dir).select(columns.split() or "*"), rows)
 
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in EXPECTED}
+        return {
+            name: pool.submit(compare, name, data_dir, *expected)
+            for data_dir, cases in ((example_dir, EXPECTED), (history_dir, EXPECTED_OF_HISTORY))
+            for name, expected in cases.items()
+        }
 
 
-@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("name", EXPECTED | EXPECTED_OF_HISTORY)
 def test_job_gives_the_worked_figures(comparisons, name):
     comparisons[name].result()
+
+
+def test_the_budget_plan_gives_email_all_that_it_may_take(spark, history_dir):
+    last = max(JOBS["budget_mix_optimization"](spark, history_dir).collect())
+    assert (last.from_channel, last.to_channel) == ("Video", "Email")
+    outcome = (last.from_spend_after, last.to_spend_after, last.cumulative_value_gain)
+    assert outcome == pytest.approx((92.5, 22.5, 90 * 1.5 * (1.5**0.5 - 1)))
