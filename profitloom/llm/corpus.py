@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # An id alone doesn't identify a row: the same id can come with several texts.
 IDENTITY = ["doc_id", "version"]
 
+# The same identity without nulls, which would match nothing in a join.
+_JOIN_KEYS = ["seniority", "version"]
+
 LARGEST_ID = 2**63 - 1
 
 
@@ -21,12 +24,13 @@ def whole_text() -> Column:
 
 def seniority() -> Column:
     """Orders documents for rules under which the first one stays: by id, those without one last."""
-    return F.coalesce("doc_id", F.lit(LARGEST_ID))
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_ID))
 
 
 def identity() -> list[Column]:
     """The `IDENTITY` columns of an input row."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version")]
+    doc_id = F.col("doc_id").cast("long")
+    return [doc_id.alias("doc_id"), F.xxhash64("text", doc_id.isNull()).alias("version")]
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -34,25 +38,24 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), whole_text().alias("text"))
 
 
-def _row_key() -> Column:
-    """Unlike plain columns, structs match each other in a join even if a field is null."""
-    return F.struct(*identity()).alias("identity")
+def _row_keys() -> list[Column]:
+    return [seniority().alias("seniority"), identity()[1]]
 
 
 def _keyed(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("identity", F.struct(*IDENTITY))
+    return facts.withColumn("seniority", seniority())
 
 
 def with_texts(facts: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``text`` to facts keyed by `IDENTITY`, once however often its row repeats."""
-    texts = docs.select(_row_key(), whole_text().alias("text")).dropDuplicates(["identity"])
-    return texts.join(_keyed(facts), "identity").drop("identity")
+    texts = docs.select(*_row_keys(), whole_text().alias("text")).dropDuplicates(_JOIN_KEYS)
+    return texts.join(_keyed(facts), _JOIN_KEYS).drop("seniority")
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Every input row as the struct ``row``, with the facts about its `IDENTITY`."""
-    rows = docs.select(F.struct("*").alias("row"), _row_key())
-    return rows.join(_keyed(facts).drop(*IDENTITY), "identity", "left").drop("identity")
+    rows = docs.select(F.struct("*").alias("row"), *_row_keys())
+    return rows.join(_keyed(facts).drop("doc_id"), _JOIN_KEYS, "left").drop(*_JOIN_KEYS)
 
 
 def rewritten(edited: DataFrame, changed: Column) -> DataFrame:
@@ -79,6 +82,6 @@ def keep_once(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     """
     row = F.struct("*")
     details = F.to_json(row.withField("text", F.lit("")))
-    rows = docs.select(_row_key(), row.alias("row"), details.alias("details"))
-    single = rows.groupBy("identity").agg(F.min_by("row", "details").alias("row"))
-    return single.join(_keyed(keepers), "identity", "semi").select("row.*")
+    rows = docs.select(*_row_keys(), row.alias("row"), details.alias("details"))
+    single = rows.groupBy(*_JOIN_KEYS).agg(F.min_by("row", "details").alias("row"))
+    return single.join(_keyed(keepers), _JOIN_KEYS, "semi").select("row.*")
