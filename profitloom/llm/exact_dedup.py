@@ -8,21 +8,23 @@ Each of them forwards its content once to a second index, which merges the parti
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.llm.batches import groups
 from profitloom.llm.corpus import identity, keep_once, whole_text
 from profitloom.llm.cuckoo import ContentIndex, Entry
 from profitloom.operators.joins import lookup, salt_hot_keys
 from profitloom.operators.sizing import part_count, shuffle_partitions
 from profitloom.storage.workspace import materialize
 
-# The compressed input behind one shard, whose contents a task holds at once.
+# The compressed input behind one shard, whose distinct contents a task holds at once.
 _SHARD_BYTES = 4 * 2**20
 _SHARDS_PER_PARTITION = 16
+_ROWS_PER_BATCH = 5000
 
 _MEMBERS = (
     "doc_id long, version long, keep_id long, group_size long, kept boolean, digest binary, "
@@ -48,11 +50,10 @@ def _largest(holders: Iterable[tuple]) -> tuple:
     return max(holders, key=lambda holder: (holder[0] is not None, holder[0] or 0, holder[1:]))
 
 
-def _replay(shard: pa.RecordBatch) -> dict[Entry, Counter]:
-    """The documents that hold each content once the shard's changes are applied."""
+def _replay(changes: Iterable[tuple]) -> dict[Entry, Counter]:
+    """The documents that hold each content once a shard's changes are applied."""
     index, live = ContentIndex(), defaultdict(Counter)
-    changes = _rows(shard, "digest", "content", "deleted", "doc_id", "version")
-    for digest, content, deleted, *holder in changes:
+    for _, digest, content, deleted, *holder in changes:
         holder = tuple(holder)
         if not deleted:
             live[index.insert(digest, content)][holder] += 1
@@ -62,17 +63,24 @@ def _replay(shard: pa.RecordBatch) -> dict[Entry, Counter]:
     return {entry: +holders for entry, holders in live.items() if entry.holders}
 
 
-def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard in groups(batches, "shard"):
-        salted = set(shard["digest"].filter(shard["salted"]).to_pylist())
-        rows = []
-        for number, (entry, holders) in enumerate(_replay(shard).items()):
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each live row with its group. In a shard of salted texts, that is a ``part`` of the group."""
+    names = ("shard", "digest", "content", "deleted", "doc_id", "version")
+    changes = chain.from_iterable(_rows(batch, *names) for batch in batches)
+    for shard, of_shard in groupby(changes, key=itemgetter(0)):
+        for number, (entry, holders) in enumerate(_replay(of_shard).items()):
             keeper = _largest(holders)
             holders[keeper] -= 1
-            part = f"{shard['shard'][0]}/{number}" if entry.digest in salted else None
+            part = f"{shard}/{number}" if shard < 0 else None
             group = (keeper[0], entry.holders)
-            rows.append((*keeper, *group, True, entry.digest, part, part and entry.content))
-            rows += [(*one, *group, False, entry.digest, part, None) for one in holders.elements()]
+            yield *keeper, *group, True, entry.digest, part, part and entry.content
+            for copy in holders.elements():
+                yield *copy, *group, False, entry.digest, part, None
+
+
+def _index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = _members(batches)
+    while rows := list(islice(members, _ROWS_PER_BATCH)):
         yield _batch(rows, _MEMBERS, _MEMBER_TYPES)
 
 
@@ -110,12 +118,9 @@ def _sharded_changes(docs: DataFrame, deleted: Column, order: Column) -> DataFra
         changes, "digest", ["doc_id", "version"], lambda rows: rows.mapInArrow(_digested, schema)
     )
     shards = part_count(docs, _SHARD_BYTES, _SHARDS_PER_PARTITION * shuffle_partitions(docs))
-    dealt = salted.withColumns(
-        {
-            "shard": F.pmod(F.xxhash64("digest", "salt"), F.lit(shards)),
-            "salted": F.col("salt").isNotNull(),
-        }
-    )
+    shard = F.pmod(F.xxhash64("digest", "salt"), F.lit(shards))
+    # Salted texts get shards of their own, with negative numbers.
+    dealt = salted.withColumn("shard", F.when(F.col("salt").isNull(), shard).otherwise(-1 - shard))
     return dealt.repartition("shard").sortWithinPartitions("shard", "turn", "deleted")
 
 
