@@ -22,8 +22,6 @@ _GAP_BITS = 4
 _MIXER = np.uint32(0x9E3779B1)
 _WORDS_AT_ONCE = 1024
 
-CODES = 1 << _CODE_BITS
-
 
 class Features(NamedTuple):
     """Sparse unit vectors of some words: ``words[i]`` has ``sizes[i]`` entries, back to back."""
@@ -70,14 +68,14 @@ class SubsequenceKernel:
         raw = Features(words, is_first.sum(axis=1), codes[is_first], values)
         return raw._replace(values=values * np.repeat(raw.total(values**2) ** -0.5, raw.sizes))
 
-    def features(self, words: np.ndarray) -> Iterator[Features]:
+    def features(self, words: np.ndarray, at_once: int = _WORDS_AT_ONCE) -> Iterator[Features]:
         """The vectors of all words, a few at a time."""
         lengths = np.char.str_len(words)
         by_length = np.argsort(lengths, kind="stable")
         points = words.view(np.uint32).reshape(len(words), words.itemsize // 4)
         for equally_long in np.split(by_length, run_starts(lengths[by_length])[1:]):
-            for start in range(0, len(equally_long), _WORDS_AT_ONCE):
-                some = equally_long[start : start + _WORDS_AT_ONCE]
+            for start in range(0, len(equally_long), at_once):
+                some = equally_long[start : start + at_once]
                 length = lengths[some[0]]
                 letters = np.full((len(some), max(self.order, length + 2)), ord(" "), np.uint32)
                 letters[:, 1 : length + 1] = points[some, :length]
@@ -85,10 +83,11 @@ class SubsequenceKernel:
 
     def fold(self, words: np.ndarray, amounts: np.ndarray) -> np.ndarray:
         """The weighted sum of the words' vectors, with an entry for every code."""
-        table = np.zeros(CODES)
+        table = np.zeros(1 << _CODE_BITS, np.float32)
         for some in self.features(words):
-            np.add.at(table, some.codes, some.values * np.repeat(amounts[some.words], some.sizes))
-        return table.astype(np.float32)
+            weighted = some.values * np.repeat(amounts[some.words], some.sizes)
+            np.add.at(table, some.codes, weighted.astype(np.float32))
+        return table
 
     def apply(self, table: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The inner product of each word's vector with a table from `fold`."""
@@ -104,10 +103,12 @@ class SubsequenceKernel:
         order = np.argsort(codes)
         owners = np.concatenate([np.repeat(part.words, part.sizes) for part in parts])[order]
         values = np.concatenate([part.values for part in parts])[order]
-        postings = offsets_of(np.bincount(codes, minlength=CODES))
+        postings = np.zeros((1 << _CODE_BITS) + 1, np.int32)
+        np.add.at(postings, codes + 1, 1)
+        np.cumsum(postings, out=postings)
 
         kernel = np.zeros((len(words), len(landmarks)), np.float32)
-        for some in self.features(words):
+        for some in self.features(words, _WORDS_AT_ONCE // 8):
             first, hits = postings[some.codes], postings[some.codes + 1] - postings[some.codes]
             posting = np.repeat(first - offsets_of(hits)[:-1], hits) + np.arange(hits.sum())
             row = np.repeat(np.arange(len(some.words)), some.total(hits))
@@ -124,16 +125,17 @@ class SubsequenceKernel:
 
 def fit_svm(points: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Weights and bias that minimize the squared hinge loss, by Newton steps in the primal."""
-    signed = np.hstack([points, np.ones((len(points), 1))]) * signs[:, None]
+    signed = np.hstack([points, np.ones((len(points), 1), points.dtype)])
+    signed *= signs[:, None]
 
     def objective(weights: np.ndarray) -> float:
         return weights @ weights / cost + np.sum((1 - signed @ weights).clip(min=0) ** 2)
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(signed.shape[1], signed.dtype)
     for _ in range(50):
         inside = signed[signed @ weights < 1]
         curvature = inside.T @ inside + np.eye(len(weights)) / cost
-        step = np.linalg.solve(curvature, inside.sum(axis=0)) - weights
+        step = np.linalg.solve(curvature, inside.sum(axis=0)).astype(signed.dtype) - weights
         better = min((weights + step / 2**halved for halved in range(6)), key=objective)
         if objective(better) > objective(weights) * (1 - 1e-4):
             break

@@ -22,9 +22,47 @@ _WORD_LETTERS = 24
 _SLACK = 0.5
 _RIDGE = 0.05
 _DISGUISES = 300
+_SENTENCES_AT_ONCE = 1024
 _UNKNOWN_SENTENCES = 300
 
 
+def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs without white space, and the first of each text. A line break acts as a period."""
+    runs = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", ". "))
+    return runs.flatten().dictionary_encode(), runs.offsets.to_numpy().copy()
+
+
+def _read_tokens(tokens: pa.Array) -> tuple[np.ndarray, pa.ListArray, np.ndarray]:
+    """The distinct words, the positions of each token's words, and if it closes a sentence."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(tokens), r"\PL+", "")
+    long = pc.greater(pc.utf8_length(letters), _WORD_LETTERS)
+    cut = pc.replace_substring_regex(letters.filter(long), f".{{{_WORD_LETTERS}}}", r"\0 ")
+    parts = pc.split_pattern(pc.replace_with_mask(letters, long, cut), " ")
+    is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
+    words = parts.flatten().filter(is_word).dictionary_encode()
+    offsets = pa.array(offsets_of(is_word)[parts.offsets], pa.int32())
+    return (
+        words.dictionary.to_numpy(zero_copy_only=False).astype(f"U{_WORD_LETTERS}"),
+        pa.ListArray.from_arrays(offsets, words.indices),
+        pc.match_substring_regex(tokens, r"[.!?]$").to_numpy(zero_copy_only=False),
+    )
+
+
+def _sentence_beginnings(passage: np.ndarray) -> np.ndarray:
+    """Whether each word opens a sentence, given the stretch between periods that it lies in."""
+    starts = run_starts(passage).astype(np.int32)
+    first = np.repeat(starts, np.diff(starts, append=len(passage)))
+    return (np.arange(len(passage), dtype=np.int32) - first) % _SENTENCE_WORDS == 0
+
+
+def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct pairs of two arrays of 32-bit positions."""
+    packed = np.stack([minor, major], axis=1, dtype="<i4").view("<i8").ravel()
+    packed.sort()
+    minor, major = packed[run_starts(packed)].view("<i4").reshape(-1, 2).T
+    return major, minor
+
+
 class Sentences:
     """Texts as sentences of words. A word is the lower-cased letters of a run without white space.
 
@@ -33,32 +71,18 @@ class Sentences:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        runs = pc.ascii_split_whitespace(pc.replace_substring(texts, "\n", ". "))
-        tokens = runs.flatten().dictionary_encode()
-        letters = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"\PL+", "")
-        long = pc.greater(pc.utf8_length(letters), _WORD_LETTERS)
-        cut = pc.replace_substring_regex(letters.filter(long), f".{{{_WORD_LETTERS}}}", r"\0 ")
-        parts = pc.split_pattern(pc.replace_with_mask(letters, long, cut), " ")
-        words = parts.flatten().dictionary_encode()
-        self.words = words.dictionary.to_numpy(zero_copy_only=False).astype(f"U{_WORD_LETTERS}")
-
-        closes = pc.match_substring_regex(tokens.dictionary, r"[.!?]$").take(tokens.indices)
-        opens = np.append(True, closes.to_numpy(zero_copy_only=False))
-        opens[runs.offsets.to_numpy()] = True
-        spelled = pa.ListArray.from_arrays(parts.offsets, words.indices).take(tokens.indices)
-        word = spelled.flatten().to_numpy()
-        has_letters = (self.words != "")[word]
-        token = pc.list_parent_indices(spelled).to_numpy()[has_letters]
-        starts = run_starts(np.cumsum(opens, dtype=np.int32)[token])
-        place = np.arange(len(token)) - np.repeat(starts, np.diff(starts, append=len(token)))
-        begins = place % _SENTENCE_WORDS == 0
-
-        # A word counts once in a sentence, or saying a harmless one often would add up.
-        pairs = np.sort(((np.cumsum(begins) - 1) << 32) + word[has_letters])
-        pairs = pairs[run_starts(pairs)]
-        self.sentence, self.word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        self.text = np.searchsorted(runs.offsets.to_numpy(), token[begins], side="right") - 1
+        tokens, text_starts = _tokens(texts)
+        self.words, spellings, closes = _read_tokens(tokens.dictionary)
+        opens = np.append(True, closes[tokens.indices])
+        opens[text_starts] = True
+        spelled = spellings.take(tokens.indices)
+        token = np.repeat(np.arange(len(tokens), dtype=np.int32), spelled.value_lengths())
+        begins = _sentence_beginnings(np.cumsum(opens, dtype=np.int32)[token])
+        self.text = np.searchsorted(text_starts, token[begins], side="right") - 1
         self._texts = len(texts)
+        # A word counts once in a sentence, or saying a harmless one often would add up.
+        sentence = np.cumsum(begins, dtype=np.int32) - 1
+        self.sentence, self.word = _distinct_pairs(sentence, spelled.flatten().to_numpy())
 
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         """Each sentence's sum of a value of its words."""
@@ -139,11 +163,9 @@ def _highest(values: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
 
 def _text_counts(sentences: Sentences, counted: np.ndarray) -> np.ndarray:
     """In how many of the counted texts each word occurs."""
-    text = sentences.text[sentences.sentence]
-    pairs = np.sort((text * len(sentences.words) + sentences.word)[counted[text]])
-    return np.bincount(
-        pairs[run_starts(pairs)] % len(sentences.words), minlength=len(sentences.words)
-    )
+    text = sentences.text.astype(np.int32)[sentences.sentence]
+    _, word = _distinct_pairs(text[counted[text]], sentences.word[counted[text]])
+    return np.bincount(word, minlength=len(sentences.words))
 
 
 def _suspicion(words: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
@@ -169,11 +191,15 @@ def _sentence_kernels(
 ) -> np.ndarray:
     """The kernel of each chosen sentence with each landmark."""
     inside = chosen[sentences.sentence]
-    distinct, word = np.unique(sentences.word[inside], return_inverse=True)
-    per_word = kernel.matrix(sentences.words[distinct], landmarks)
-    sizes = np.bincount(sentences.sentence[inside], minlength=len(chosen))[chosen]
-    by_sentence = np.split(word, offsets_of(sizes)[1:-1])
-    return np.stack([per_word[words].sum(axis=0) for words in by_sentence])
+    by_sentence = np.split(sentences.word[inside], run_starts(sentences.sentence[inside])[1:])
+    kernels = np.zeros((len(by_sentence), len(landmarks)), np.float32)
+    for start in range(0, len(by_sentence), _SENTENCES_AT_ONCE):
+        some = by_sentence[start : start + _SENTENCES_AT_ONCE]
+        distinct = np.unique(np.concatenate(some))
+        per_word = kernel.matrix(sentences.words[distinct], landmarks)
+        for row, words in enumerate(some, start):
+            kernels[row] = per_word[np.searchsorted(distinct, words)].sum(axis=0)
+    return kernels
 
 
 def _insulting(sentences: Sentences, margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -206,6 +232,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     smoothed share of toxic examples, which is about 0 if there are none.
     """
     sentences, kernel, limit = Sentences(texts), training.kernel, training.sentences_per_class
+    pa.default_memory_pool().release_unused()
     in_toxic_text = toxic[sentences.text]
     if in_toxic_text.all() or not in_toxic_text.any():
         prior = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
