@@ -15,6 +15,7 @@ from profitloom.master.profiles import (
     unlocked_customers,
 )
 from profitloom.master.table import attach_customers, master_rows
+from profitloom.operators.sizing import spread
 from profitloom.products.catalog import product_dimension
 from profitloom.sources import Sources
 from profitloom.storage.sinks import read_export, write_export
@@ -94,7 +95,9 @@ def quarantine_invalid_lines(
 
 def build_master(spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """Every valid order line with its customer and product; logs what the joins left empty."""
-    master, tally = _master(Sources(spark, data_dir, date_formats)), Observation()
+    sources, tally = Sources(spark, data_dir, date_formats), Observation()
+    dimensions = customer_dimension(sources.profiles), product_dimension(sources.catalog)
+    master = master_rows(spread(sources.ledger, "row_id"), *dimensions)
     gaps = (F.count_if(F.col(name).isNull()).alias(name) for name in quality.WATCHED_COLUMNS)
     stored = materialize(master.observe(tally, F.count("*").alias("rows"), *gaps), "master")
     counts = tally.get
