@@ -1,6 +1,7 @@
 """Removing passages that repeat across documents, by MinHash banding of paragraphs.
 
-1. Every document is reduced to MinHash keys, and only those whose keys collide are read again.
+1. Every document is reduced to MinHash keys. Whole copies of an earlier one need no search, and of
+   the others only those whose keys collide are read again.
 2. Identical paragraphs are merged. Those that share a band are verified by exact Jaccard
    similarity, and the verified links are joined into components.
 3. A quotation inside an otherwise different paragraph leaves the paragraphs dissimilar. Each window
@@ -30,6 +31,8 @@ _CHUNK_BYTES = 2**21
 _BLOCK_SIZE = 256
 
 _WORD = re.compile(r"[^ \t-\r]+")
+_RANGE_KEY = [*IDENTITY, "start"]
+_SKETCHES = "doc_id long, version long, digest string, words int, keys array<long>"
 _COLLISIONS = (
     "doc_id long, version long, window_starts array<int>, window_digests array<long>, "
     "paragraphs array<struct<start: int, stop: int, words: binary, bands: array<long>>>"
@@ -39,20 +42,36 @@ _PARAGRAPHS = pa.list_(pa.struct(_RANGE | {"words": pa.binary(), "bands": pa.lis
 _EDIT = pa.struct({"text": pa.binary(), "words": pa.int32(), "spans": pa.list_(pa.struct(_RANGE))})
 
 
-def _shared_keys(docs: DataFrame, matching: Matching) -> DataFrame:
-    """The documents that have keys in common with some text, and those ``keys``."""
+def _sketch(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        sketches = map(matching.sketch, chunk["text"].cast(pa.binary()).to_pylist())
+        words, keys = zip(*((len(one.hashes), one.keys().view(np.int64)) for one in sketches))
+        counted = chunk.drop_columns("text").append_column("words", pa.array(words, pa.int32()))
+        yield counted.append_column("keys", list_array(keys, np.int64))
+
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            texts = chunk["text"].cast(pa.binary()).to_pylist()
-            keys = [matching.sketch(text).keys().view(np.int64) for text in texts]
-            yield chunk.select(IDENTITY).append_column("keys", list_array(keys, np.int64))
+def _sketches(docs: DataFrame, matching: Matching) -> DataFrame:
+    """The ``words`` and ``keys`` of each text that is long enough, and if it ``is_copy``."""
+    texts = identified(docs).withColumn("digest", F.md5("text"))
+    sketches = texts.mapInArrow(partial(_sketch, matching=matching), _SKETCHES)
+    sketches = materialize(sketches.where(F.col("words") >= matching.min_words), "minhashes")
+    copied = lookup(sketches, _first_owners(sketches), "digest", spread_by=IDENTITY)
+    return copied.withColumn("is_copy", (seniority() > F.col("first")).eqNullSafe(True))
 
-    sketches = identified(docs).mapInArrow(sketch, "doc_id long, version long, keys array<long>")
-    keys = materialize(sketches, "minhashes").select(*IDENTITY, F.explode("keys").alias("key"))
+
+def _first_owners(rows: DataFrame) -> DataFrame:
+    """The ``first`` document of each ``digest`` that several documents have, as a stored table."""
+    owners = rows.groupBy("digest").agg(
+        F.min(seniority()).alias("first"), F.max(seniority()).alias("last")
+    )
+    return materialize(owners.where("first < last").drop("last"), "first-owners")
+
+
+def _shared_keys(sketches: DataFrame) -> DataFrame:
+    """The documents that have keys in common with some text, and those ``keys``."""
+    keys = sketches.select(*IDENTITY, F.explode("keys").alias("key"))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    shared = materialize(shared, "shared-keys")
-    colliding = lookup(keys, shared, "key", spread_by=IDENTITY, how="semi")
+    colliding = lookup(keys, materialize(shared, "keys"), "key", spread_by=IDENTITY, how="semi")
     return colliding.groupBy(*IDENTITY).agg(F.collect_set("key").alias("keys"))
 
 
@@ -165,34 +184,38 @@ def _repeated_paragraphs(collisions: DataFrame, matching: Matching) -> DataFrame
     inherited = lookup(linked.drop("first"), by_component, "component", spread_by=["node"])
     firsts = own_firsts.unionByName(inherited.drop("component")).groupBy("node")
     firsts = firsts.agg(F.min("first").alias("first"))
-    return lookup(places.drop("words", "bands"), firsts, "node", spread_by=IDENTITY, how="inner")
+    owned = lookup(places.drop("words", "bands"), firsts, "node", spread_by=IDENTITY, how="inner")
+    return owned.where(seniority() > F.col("first")).select(*_RANGE_KEY, "stop")
 
 
-def _repeated_windows(collisions: DataFrame) -> DataFrame:
+def _repeated_windows(collisions: DataFrame, width: int) -> DataFrame:
     pairs = F.inline(F.arrays_zip("window_starts", "window_digests")).alias("start", "digest")
     windows = collisions.select(*IDENTITY, pairs)
-    owners = windows.groupBy("digest").agg(
-        F.min(seniority()).alias("first"), F.max(seniority()).alias("last")
-    )
-    firsts = materialize(owners.where("first < last").drop("last"), "repeated-windows")
-    return lookup(windows, firsts, "digest", spread_by=[*IDENTITY, "start"], how="inner")
+    owned = lookup(windows, _first_owners(windows), "digest", spread_by=_RANGE_KEY, how="inner")
+    # Windows that start within one width of each other overlap, so together they are one range.
+    stretch = F.floor(F.col("start") / width)
+    merged = owned.where(seniority() > F.col("first")).groupBy(*IDENTITY, stretch)
+    merged = merged.agg(F.min("start").alias("start"), (F.max("start") + width).alias("stop"))
+    return merged.select(*_RANGE_KEY, "stop")
 
 
 def _removals(docs: DataFrame, matching: Matching) -> DataFrame:
     """The word ``ranges`` that each affected document loses, as a stored table."""
-    spark, later = docs.sparkSession, seniority() > F.col("first")
+    spark = docs.sparkSession
     with temporary_tables(spark) as keep_result:
         with temporary_tables(spark) as keep:
-            suspects = with_texts(_shared_keys(docs, matching), docs)
-            found = suspects.mapInArrow(partial(_extract, matching=matching), _COLLISIONS)
-            collisions = keep(found, "collisions")
+            sketches = materialize(_sketches(docs, matching), "sketches")
+            copies = keep(sketches.where("is_copy").select(*IDENTITY, "words"), "whole-copies")
+            suspects = keep(_shared_keys(sketches.where("NOT is_copy")), "suspects")
+        extract = partial(_extract, matching=matching)
+        found = with_texts(suspects, docs).mapInArrow(extract, _COLLISIONS)
+        found = materialize(found, "collisions")
         with temporary_tables(spark) as keep:
-            paragraphs = _repeated_paragraphs(collisions, matching).where(later)
-            paragraphs = keep(paragraphs.select(*IDENTITY, "start", "stop"), "repeated-paragraphs")
-        windows = _repeated_windows(collisions).where(later)
-        windows = windows.select(*IDENTITY, "start", F.col("start") + matching.min_words)
-        ranges = F.collect_list(F.array("start", "stop")).alias("ranges")
-        return keep_result(paragraphs.union(windows).groupBy(*IDENTITY).agg(ranges), "removals")
+            paragraphs = keep(_repeated_paragraphs(found, matching), "repeated-paragraphs")
+        cuts = paragraphs.union(_repeated_windows(found, matching.min_words))
+        cuts = cuts.union(copies.select(*IDENTITY, F.lit(0), "words"))
+        ranges = F.collect_set(F.array("start", "stop")).alias("ranges")
+        return keep_result(cuts.groupBy(*IDENTITY).agg(ranges), "removals")
 
 
 def cut_words(text: str, ranges: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:

@@ -103,6 +103,6 @@ def test_odd_rows(spark):
     ]
     edited = [(6, f"{long} {broken} end"), *[(7, f"x {quote} {prose(7, 30)}")] * 2]
     edited.append((None, f"{quote} {prose(9, 30)}"))
-    docs = documents(spark, [*staying, *edited, (8, quote)])
+    docs = documents(spark, [*staying, *edited, (8, quote), (10, edited[1][1]), (10, edited[1][1])])
     expected = [*staying, (6, f"{long} end"), *[(7, f"x {prose(7, 30)}")] * 2, (None, prose(9, 30))]
     assert whole_rows(remove_repeated_passages(docs), docs) == Counter(expected)
