@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.operators.joins import lookup
-from profitloom.storage.workspace import materialize
+from profitloom.storage.workspace import iterate
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -30,6 +30,10 @@ def _small_star(edges: DataFrame, probe: DataFrame) -> DataFrame:
     return paired.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges), probe=edges)
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has just that one, and no children."""
     ends = edges.unpivot([], ["node", "parent"], "end", "member")
@@ -44,9 +48,7 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
-    edges = materialize(edges.distinct(), "links")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), probe=edges), "links")
+    edges = iterate(edges.distinct(), _both_stars, _only_stars, "links")
     roots = edges.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -1,7 +1,7 @@
 """Tables that are kept up to date batch by batch and stay usable if a batch is interrupted."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -28,6 +28,32 @@ class _Commit(NamedTuple):
         return cls(int(sequence), int(batch), kind, name)
 
 
+def _marker_folders(sequence: int) -> tuple[str, str]:
+    """Markers are filed by ten thousands and hundreds, so that the newest are cheap to find."""
+    return f"n{sequence // 10_000:08d}", f"n{sequence // 100:010d}"
+
+
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[_Commit]:
+    """The commits whose markers lie under a folder. Older folders are listed only on demand."""
+    for name in reversed(list_names(spark, folder)):
+        if name.startswith("n"):
+            yield from _newest_first(spark, join_path(folder, name))
+        else:
+            yield _Commit.parse(name)
+
+
+def _needed(newest_first: Iterable[_Commit], before: int | None = None) -> list[_Commit]:
+    """The latest attempt of each batch, from the newest back to the last full copy."""
+    needed = []
+    for commit in newest_first:
+        if before is None or commit.batch < before:
+            needed.append(commit)
+            before = commit.batch
+            if commit.kind == "full":
+                break
+    return needed
+
+
 class StateTable:
     """A Parquet table that absorbs numbered batches of changes, each exactly once.
 
@@ -49,32 +75,30 @@ class StateTable:
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch; 0 for a new table."""
-        history = self._history()
-        return history[-1].batch + 1 if history else 0
+        return next((commit.batch + 1 for commit in self._history()), 0)
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Commit a batch of changes that has at most one row per key."""
-        history = self._history()
-        earlier = self._live(history, before=batch)
+        earlier = self._live(before=batch)
         kind = "changes" if 0 < len(earlier) <= self._max_changes else "full"
         if kind == "full" and earlier:
             changes = self._combine(self._scan(earlier).unionByName(changes))
-        self._commit(changes, batch, kind, history)
+        self._commit(changes, batch, kind)
 
     def replace(self, rows: DataFrame) -> None:
         """Commit a new version of the whole table as the next batch."""
-        self._commit(rows, self.next_batch(), "full", self._history())
+        self._commit(rows, self.next_batch(), "full")
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str, history: list[_Commit]) -> None:
-        sequence = history[-1].sequence + 1 if history else 0
+    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
+        sequence = next((commit.sequence + 1 for commit in self._history()), 0)
         name = f"{sequence:012d}-{batch}-{kind}-{uuid4().hex}"
         rows.write.parquet(join_path(self._data, name))
-        create_marker(self._spark, join_path(self._markers, name))
+        create_marker(self._spark, join_path(self._markers, *_marker_folders(sequence), name))
         log.info("Committed batch %d to %s", batch, self._data)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the given keys."""
-        live = self._live(self._history())
+        live = self._live()
         if not live:
             raise FileNotFoundError(f"Nothing has been committed to {self._data}")
         rows = self._scan(live)
@@ -84,30 +108,22 @@ class StateTable:
 
     def before(self, batch: int) -> DataFrame | None:
         """The rows, not combined, that earlier batches stored: what a replay must start from."""
-        earlier = self._live(self._history(), before=batch)
+        earlier = self._live(before=batch)
         return self._scan(earlier) if earlier else None
 
     def stale_folders(self) -> list[str]:
         """Committed folders that the table no longer needs, for a housekeeping job to expire."""
-        history = self._history()
-        stale = {commit.name for commit in set(history) - set(self._live(history))}
+        # One listing serves both sides, or a batch committed meanwhile could be taken as stale.
+        history = list(self._history())
+        stale = {commit.name for commit in set(history) - set(_needed(history))}
         present = list_names(self._spark, self._data)
         return [join_path(self._data, name) for name in present if name in stale]
 
-    def _history(self) -> list[_Commit]:
-        return [_Commit.parse(name) for name in list_names(self._spark, self._markers)]
-
-    @staticmethod
-    def _live(history: list[_Commit], before: int | None = None) -> list[_Commit]:
-        """The latest attempt of each batch, from the newest back to the last full copy."""
-        live = []
-        for commit in reversed(history):
-            if before is None or commit.batch < before:
-                live.append(commit)
-                before = commit.batch
-                if commit.kind == "full":
-                    break
-        return live
+    def _history(self) -> Iterator[_Commit]:
+        return _newest_first(self._spark, self._markers)
+
+    def _live(self, before: int | None = None) -> list[_Commit]:
+        return _needed(self._history(), before)
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         return self._spark.read.parquet(*(join_path(self._data, commit.name) for commit in commits))

@@ -46,13 +46,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def _store(frame: DataFrame, label: str, scope: list[str] | None) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, label)
-    with session_settings(spark, _DROP_SHUFFLE_FILES):
-        frame.write.parquet(folder)
     if scope is not None:
         scope.append(folder)
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, as a Parquet table in the shared folder, and read from there.
 
@@ -61,6 +66,28 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _store(frame, label, _scoped_tables.get())
 
 
+def iterate(
+    frame: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    until: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Apply a step until a condition holds, and leave the result as `materialize` would.
+
+    Each pass is stored and then replaces the one before it, so at most two exist at a time.
+    """
+    passes: list[str] = []
+    try:
+        current = _store(frame, label, passes)
+        while not until(current):
+            current = _store(step(current), label, passes)
+            _remove(frame.sparkSession, passes.pop(0))
+        return current
+    finally:
+        if (scope := _scoped_tables.get()) is not None:
+            scope.extend(passes)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """On leaving the block, remove the tables that `materialize` created inside it.
@@ -75,5 +102,4 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
     finally:
         _scoped_tables.reset(token)
         for folder in created:
-            file_system, location = hadoop_path(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)

@@ -187,4 +187,4 @@ def test_exports_restate_the_master_atomically_and_once(load, spark, tmp_path, m
             ("2024-01", "(none)", 1, 1, 10.0, 10.0, None, None),
         ],
     )
-    assert len(list((tmp_path / "master" / "commits").glob("0*"))) == 2
+    assert len(list((tmp_path / "master" / "commits").rglob("0*"))) == 2

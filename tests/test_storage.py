@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from profitloom.operators.columns import small_frame
+from profitloom.storage import state
+from profitloom.storage.files import list_names
 from profitloom.storage.sinks import publish, write_export
 from profitloom.storage.state import StateTable
-from profitloom.storage.workspace import materialize, shared_folder, temporary_tables
+from profitloom.storage.workspace import iterate, materialize, shared_folder, temporary_tables
 from tests.support.comparison import assert_rows, read_csv_report
 
 # Text that is hard to quote, made up for the test.
@@ -68,6 +70,33 @@ def test_only_tables_made_inside_a_scope_are_removed(spark):
     assert outside.exists() and not inside.exists()
 
 
+def tables_named(spark, label):
+    return len(list(Path(urlparse(shared_folder(spark)).path).glob(f"profitloom/{label}-*")))
+
+
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    held = []
+
+    def reaches_three(rows):
+        held.append(tables_named(spark, "counter"))
+        return rows.first().id == 3
+
+    def increment(rows):
+        return rows.selectExpr("id + 1 AS id")
+
+    with temporary_tables(spark):
+        assert_rows(iterate(spark.range(1), increment, reaches_three, "counter"), [(3,)])
+    assert held == [1, 1, 1, 1]
+    assert tables_named(spark, "counter") == 0
+
+
+def test_a_scope_also_removes_a_table_whose_write_failed(spark):
+    failing = spark.range(1).select(F.raise_error("stopped for the test").cast("int").alias("id"))
+    with pytest.raises(PySparkException), temporary_tables(spark):
+        materialize(failing, "unfinished")
+    assert tables_named(spark, "unfinished") == 0
+
+
 def add_up(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
@@ -88,6 +117,38 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, max_changes):
     assert stale and not any(folder in file for folder in stale for file in needed)
 
 
+def test_a_batch_lists_only_the_newest_markers_of_a_long_history(spark, tmp_path, monkeypatch):
+    for number in range(998):
+        folder = tmp_path.joinpath("commits", *state._marker_folders(number))
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{number:012d}-{number}-full-expired").touch()
+    listed = set()
+
+    def recording(session, folder):
+        listed.update(names := list_names(session, folder))
+        return names
+
+    monkeypatch.setattr(state, "list_names", recording)
+    table = StateTable(spark, str(tmp_path), add_up)
+    table.replace(changes(spark, a=1))
+    for batch in (999, 1000):
+        table.merge(changes(spark, a=batch), batch)
+    assert table.next_batch() == 1001
+    assert_rows(table.read(), [("a", 2000)])
+    assert len(listed) < 120
+
+
+def test_markers_outside_the_numbered_folders_count_as_the_oldest(spark, tmp_path):
+    name = f"{0:012d}-0-full-first"
+    changes(spark, a=1).write.parquet(str(tmp_path / "data" / name))
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / name).touch()
+    table = StateTable(spark, str(tmp_path), add_up)
+    table.merge(changes(spark, a=2), table.next_batch())
+    assert table.next_batch() == 2
+    assert_rows(table.read(), [("a", 3)])
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     table = StateTable(spark, str(tmp_path), add_up)
     table.merge(changes(spark, a=1), 0)
