@@ -25,8 +25,8 @@ def comparisons(request, spark):
     def compare(name):
         assert_matches_sql(JOBS[name](spark, data_dir), specification(name), data_dir, name)
 
-    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
-    cases = (test.callspec.params for test in tests)
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in tests if request.fixturename in test.fixturenames)
     selected = [case["name"] for case in cases if case[request.fixturename] == request.param]
     with session_settings(spark, INPUTS[request.param]), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in selected}
