@@ -23,8 +23,7 @@ from profitloom.operators.sizing import shuffle_partitions
 
 _HIT_COLUMNS = ["query_id", "vec_id", "score"]
 _NO_SCORE = np.iinfo(np.int64).min
-# If no vector's weights add up to more than this, no score or bound can overflow 64 bits.
-_LARGEST_WEIGHT_SUM = 3e9
+_LARGEST = np.iinfo(np.int64).max
 _SHARD_WEIGHTS = 2**22
 _BATCH_WEIGHTS = 2**20
 _SMALLEST_SHARD = 2048
@@ -43,12 +42,17 @@ def quantize(vector: Column, scale: int) -> Column:
     return F.transform(vector, component)
 
 
+def _saturated(numbers: np.ndarray) -> np.ndarray:
+    """The nearest 64-bit numbers that can be negated. This keeps order, so bounds stay bounds."""
+    return numbers.clip(-_LARGEST, _LARGEST).astype(np.int64, copy=False)
+
+
 def _matrix(vectors: pa.ChunkedArray, terms: int) -> np.ndarray:
     """One row per vector, filled up with zeros."""
     vectors = vectors.combine_chunks()
     matrix = np.zeros((len(vectors), terms), np.int64)
     present = np.arange(terms) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[present] = vectors.flatten().to_numpy()
+    matrix[present] = _saturated(vectors.flatten().to_numpy())
     return matrix
 
 
@@ -73,10 +77,14 @@ class BlockMaxIndex:
         self._ids, self._forward, self._filler = ids[rows], vectors[rows], places >= len(ids)
         # A negative query weight meets the term's minimum, as a positive one on the negated term.
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
+        self._heaviest = float(self._maxima.max())
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> Hits:
         """Each query's ``k`` highest scores, with ties going to the smaller id."""
-        bounds = np.hstack([queries, -queries]).clip(min=0) @ self._maxima.T
+        # Sums that might overflow are taken in Python's unbounded integers.
+        if np.abs(queries).sum(axis=1, dtype=float).max() * self._heaviest > _LARGEST / 2:
+            queries = queries.astype(object)
+        bounds = _saturated(np.hstack([queries, -queries]).clip(min=0) @ self._maxima.T)
         agenda = np.argsort(-bounds, axis=1)
         scores = np.full((len(queries), k), _NO_SCORE)
         ids = np.zeros_like(scores)
@@ -88,7 +96,7 @@ class BlockMaxIndex:
                 break
             blocks = agenda[active, step : step + _BLOCKS_AT_ONCE]
             scored += blocks.size
-            new = np.einsum("qbrt,qt->qbr", self._forward[blocks], queries[active])
+            new = _saturated(np.einsum("qbrt,qt->qbr", self._forward[blocks], queries[active]))
             own = skip_own & (self._ids[blocks] == query_ids[active, None, None])
             new[own | self._filler[blocks]] = _NO_SCORE
             all_scores = np.hstack([scores[active], new.reshape(len(active), -1)])
@@ -115,10 +123,9 @@ def _search_shard(
 
 
 def _usable(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that have an id and a vector that can be scored. A null weight makes a null sum."""
+    """The rows that have an id and a vector without null weights."""
     typed = rows.select(F.col(key).cast("long"), F.col("vector").cast("array<long>"))
-    weight = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
-    return typed.where(F.col(key).isNotNull() & (weight <= _LARGEST_WEIGHT_SUM))
+    return typed.where(F.col(key).isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _extent(rows: DataFrame) -> tuple[int, int]:
@@ -144,8 +151,8 @@ def top_k_search(
     see `quantize`. Ties go to the smaller ``vec_id``. With ``skip_own``, a query doesn't find rows
     with its own id. Pruning saves the more, the more alike rows with neighboring ids are.
 
-    A row takes no part if its id, its vector or a weight is null, or if its absolute weights add up
-    to over 3e9, beyond which scores may not fit 64 bits. A short or empty vector has zeros for the
+    A row takes no part if its id, its vector or a weight is null. Weights and scores are exact up
+    to 2^63 - 1 either way, and count as that limit beyond. A short or empty vector has zeros for
     missing terms. Repeated candidates are ranked one after the other, while a repeated query id is
     searched once, with its largest vector. Other columns are ignored; an empty side gives no rows.
     """

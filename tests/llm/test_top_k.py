@@ -12,13 +12,15 @@ from tests.llm.support import rows_of
 from tests.support.comparison import assert_matches_sql
 
 
+def inner_product(one, other):
+    return max(1 - 2**63, min(2**63 - 1, sum(a * b for a, b in zip(one, other))))
+
+
 def brute_force(rows, asked, k):
     found = Counter()
     for query_id, query in asked:
         scored = sorted(
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
-            for vec_id, vector in rows
-            if vec_id != query_id
+            (-inner_product(query, vector), vec_id) for vec_id, vector in rows if vec_id != query_id
         )
         best = enumerate(scored[:k], start=1)
         found.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in best)
@@ -35,7 +37,7 @@ def test_ties_repeats_and_odd_vectors_over_many_shards_and_batches(spark, monkey
     monkeypatch.setattr(top_k, "_BATCH_WEIGHTS", 20)
     weights = np.random.default_rng(1).integers(-2, 3, (200, 4)).tolist()
     rows = [*enumerate(weights), (7, weights[7]), (-5, []), (300, [9]), (301, [0, 0, 0, 0, 9])]
-    unusable = [(None, [9, 9]), (400, None), (401, [9, None]), (402, [2**40])]
+    unusable = [(None, [9, 9]), (400, None), (401, [9, None])]
     asked = [*rows[::20], (500, [0, 0]), (501, [1, 1, 1, 1, 1, 1])]
     vectors = spark.createDataFrame(rows + unusable, "vec_id long, vector array<long>")
     wanted = spark.createDataFrame(asked * 2 + unusable, "query_id long, vector array<long>")
@@ -45,6 +47,16 @@ def test_ties_repeats_and_odd_vectors_over_many_shards_and_batches(spark, monkey
     assert rows_of(found) == brute_force(rows, asked, 7)
 
 
+@pytest.mark.parametrize("asking", [slice(0, 2), slice(None)])
+def test_huge_weights_take_part_and_never_wrap_around(spark, asking):
+    huge = [[2**40, 1], [2**40, -(2**40)], [2**40 + 1, 2**40], [-(2**50), 3], [2**50, 2**50]]
+    rows = list(enumerate([[1, 2], [-3, 1], *huge, *([number, 1] for number in range(30))]))
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    wanted = spark.createDataFrame(rows[asking], "query_id long, vector array<long>")
+    found = top_k_search(vectors, wanted, 4, skip_own=True, block_rows=2)
+    assert rows_of(found) == brute_force(rows, rows[asking], 4)
+
+
 def test_few_or_no_rows(spark):
     vectors = spark.createDataFrame([(1, [2]), (2, [-3])], "vec_id long, vector array<long>")
     asked = vectors.toDF("query_id", "vector").where("query_id = 1")
