@@ -2,16 +2,16 @@
 
 Documents are dealt by digest into shards of bounded size, and each shard replays its insertions
 and deletions through a `ContentIndex`. A text with very many copies is salted over many shards.
-Each of them forwards its content once to a second index, which merges the partial groups.
+Each task forwards its content once to a second index, which merges the partial groups.
 """
 
 import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
-from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +64,16 @@ def _replay(changes: Iterable[tuple]) -> dict[Entry, Counter]:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each live row with its group. In a shard of salted texts, that is a ``part`` of the group."""
+    """Each live row with its group. For a salted text, that is this task's ``part`` of it."""
+    task = TaskContext.get().partitionId()
     names = ("shard", "digest", "content", "deleted", "doc_id", "version")
     changes = chain.from_iterable(_rows(batch, *names) for batch in batches)
-    for shard, of_shard in groupby(changes, key=itemgetter(0)):
+    # Salted texts are few, so all of a task's shards of them can share one index.
+    for shard, of_shard in groupby(changes, key=lambda change: max(change[0], -1)):
         for number, (entry, holders) in enumerate(_replay(of_shard).items()):
             keeper = _largest(holders)
             holders[keeper] -= 1
-            part = f"{shard}/{number}" if shard < 0 else None
+            part = f"{task}/{number}" if shard < 0 else None
             group = (keeper[0], entry.holders)
             yield *keeper, *group, True, entry.digest, part, part and entry.content
             for copy in holders.elements():

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from profitloom.llm import queries, reference_sql
+from profitloom.llm import exact_dedup, queries, reference_sql
 from profitloom.llm.cuckoo import ContentIndex, CuckooFilter
 from profitloom.llm.exact_dedup import _sharded_changes, drop_exact_duplicates, exact_duplicates
 from tests.llm.support import documents, prose, rows_of, whole_rows
@@ -85,6 +85,24 @@ def test_a_hot_text_is_split_over_shards_and_merged_again(spark):
     )
 
 
+def test_a_task_forwards_a_hot_text_once(spark, as_if_large):
+    docs = documents(spark, [(number, "Hot") for number in range(3000)])
+    changes = _sharded_changes(docs, F.lit(False), F.lit(0))
+    members = changes.mapInArrow(exact_dedup._index_shards, exact_dedup._MEMBERS)
+    forwarded = members.where("content IS NOT NULL").select(F.spark_partition_id())
+    assert list(rows_of(forwarded).values()) == [1] * 8
+
+
+def test_deletions_reach_the_copies_of_hot_texts(spark, as_if_large):
+    text = "IF(id % 2 = 0, 'even', 'odd') AS text"
+    inserted = spark.range(3000).selectExpr("id AS doc_id", text, "false AS gone")
+    withdrawn = inserted.where("doc_id >= 2000").withColumn("gone", F.lit(True))
+    live = exact_duplicates(inserted.union(withdrawn), deleted="gone")
+    assert rows_of(live, *VERDICT) == Counter(
+        (number, 1998 + number % 2, 1000, number >= 1998) for number in range(2000)
+    )
+
+
 def test_a_change_log_hands_a_text_on_to_its_next_holder(spark):
     log = [
         *[(1, "a", False), (2, "A", False), (3, "a", None), (3, "a", True)],
