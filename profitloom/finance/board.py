@@ -11,6 +11,7 @@ from profitloom.functions.numbers import nan_to_null, percent, total
 from profitloom.functions.text import lenient_flag
 from profitloom.marketing.budget import reallocation_savings
 from profitloom.marketing.spend import spend_by_month
+from profitloom.operators.concurrency import concurrently
 from profitloom.operators.joins import one_row, with_scalars
 from profitloom.products.contribution import catalog_figures, storage_total
 from profitloom.sources.keyed_json import flatten_profiles
@@ -43,12 +44,13 @@ def savings_summary(
 
     ``efficiency`` holds CAC and LTV per channel.
     """
-    products = one_row(catalog_figures(contributions, assumptions))
+    levers = [
+        lambda: one_row(catalog_figures(contributions, assumptions)),
+        lambda: one_row(reallocation_savings(efficiency, assumptions)),
+    ]
+    products, marketing = concurrently(filings.sparkSession, levers)
     merged = pnl.ebitda_proxy(pnl.monthly_filings(filings), spend_by_month(spend, ()), products)
-    figures = with_scalars(
-        pnl.period_totals(merged), products, reallocation_savings(efficiency, assumptions)
-    )
-    return figures.select(
+    return with_scalars(pnl.period_totals(merged), products, marketing).select(
         "pnl_months",
         "total_net_revenue",
         "total_ebitda_proxy",

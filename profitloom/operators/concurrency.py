@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,11 @@ _CONCURRENT_JOBS = 8
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run the actions at once, so that small ones don't leave the cluster idle."""
+    """Run the actions at once, so that small ones don't leave the cluster idle.
+
+    Each stays in the caller's job group and scope of temporary tables.
+    """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, target) for target in targets]
         return [outcome.result() for outcome in pending]

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from profitloom.operators.columns import small_frame
+from profitloom.operators.concurrency import concurrently
 from profitloom.storage import state
 from profitloom.storage.files import list_names
 from profitloom.storage.sinks import publish, write_export
@@ -97,6 +98,13 @@ def test_a_scope_also_removes_a_table_whose_write_failed(spark):
     assert tables_named(spark, "unfinished") == 0
 
 
+def test_a_scope_covers_concurrent_actions(spark):
+    with temporary_tables(spark):
+        concurrently(spark, [lambda: materialize(spark.range(3), "threaded")] * 2)
+        assert tables_named(spark, "threaded") == 2
+    assert tables_named(spark, "threaded") == 0
+
+
 def add_up(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
