@@ -13,7 +13,7 @@ from profitloom.assumptions import DEFAULTS, Assumptions
 from profitloom.errors import MissingSourceError, SchemaError
 from profitloom.registry import FULL_RUNS, JOBS, LOADS, STREAMS
 from profitloom.session import session_builder
-from profitloom.storage.sinks import FILE_FORMATS, write_export
+from profitloom.storage.sinks import COMPRESSIONS, FILE_FORMATS, write_export
 from profitloom.storage.workspace import temporary_tables
 from profitloom.streaming.feed import FILES_PER_BATCH, LedgerFeed
 
@@ -27,6 +27,7 @@ _JOB_OPTIONS = {
     "warehouse": "--warehouse",
     "date_formats": "--date-format",
     "roles": "--roles",
+    "compression": "--compression",
 }
 
 
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add_command("run", JOBS, "run a batch job and write its result")
     run.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    run.add_argument("--compression", choices=COMPRESSIONS, help="of exported order lines")
     run.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model can't see")
     run.add_argument("--warehouse", help="name of the schema to load")
     run.add_argument("--roles", type=json.loads, help='JSON, such as {"price_column": "NetPrice"}')

@@ -28,6 +28,7 @@ class Output:
     control: str
     order: Sequence[ColumnOrName] = ()
     file_format: str = "csv"
+    compression: str = "none"
 
     def write(self, output_dir: str) -> tuple[str, str, int, float]:
         """Write the table and return its manifest line, which is tallied during the write."""
@@ -35,7 +36,7 @@ class Output:
         rows = self.rows.orderBy(*self.order) if self.order else self.rows
         control_total = total(self.control).cast("double")
         rows = rows.observe(tally, F.count("*").alias("rows"), control_total.alias("total"))
-        write_export(rows, output_dir, self.name, self.file_format)
+        write_export(rows, output_dir, self.name, self.file_format, self.compression)
         return self.name, self.file_format, tally.get["rows"], tally.get["total"]
 
 

@@ -20,6 +20,7 @@ from profitloom.products.rate_card import normalize_categories
 from profitloom.products.sales import best_sellers_first, product_performance
 from profitloom.sources import Sources
 from profitloom.sources.delimited import parse_shift_lines
+from profitloom.storage.sinks import choose_compression
 from profitloom.storage.workspace import materialize, new_folder, temporary_tables
 
 
@@ -29,19 +30,23 @@ def etl_full_run(
     output_dir: str | None = None,
     assumptions: Assumptions = DEFAULTS,
     date_formats: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Clean all sources, build the master table and publish it with three analytical datasets.
 
     Returns the manifest of the twelve outputs. Reports on the rows that were dropped and on the
     gaps that the joins left are written beside them. A rerun replaces everything.
+
+    ``compression`` (gzip or none) is for the three outputs that have a record per order line.
+    By default they are compressed if the ledger is large.
     """
     with temporary_tables(spark):
-        outputs, checks = _prepare(Sources(spark, data_dir, date_formats), assumptions)
+        outputs, checks = _prepare(Sources(spark, data_dir, date_formats), assumptions, compression)
         return deliver(spark, outputs, output_dir or new_folder(spark, "etl"), "etl", **checks)
 
 
 def _prepare(
-    sources: Sources, assumptions: Assumptions
+    sources: Sources, assumptions: Assumptions, compression: str | None
 ) -> tuple[list[Output], dict[str, DataFrame]]:
     # Every source is opened before any work is done, so that a missing one stops the run early.
     lines = valid_lines(sources.ledger)
@@ -50,6 +55,7 @@ def _prepare(
     rate_card = normalize_categories(sources.rate_card)
     pnl = ebitda_waterfall(sources.pnl)
     spend = spend_by_month_and_channel(sources.spend)
+    codec = choose_compression(sources.ledger, compression)
 
     # Each of these has several readers; stored, the JSON is parsed and the joins are run once.
     customers = materialize(customer_dimension(sources.profiles), "customers")
@@ -59,9 +65,9 @@ def _prepare(
     performance = product_performance(lines, customers, products)
     retention = retention_table(master)
     outputs = [
-        Output("master_transactions", master, "line_margin"),
-        Output("master_transactions", master, "line_margin", file_format="json"),
-        Output("transactions_clean", lines, "line_revenue"),
+        Output("master_transactions", master, "line_margin", compression=codec),
+        Output("master_transactions", master, "line_margin", file_format="json", compression=codec),
+        Output("transactions_clean", lines, "line_revenue", compression=codec),
         Output("analytics_customers_by_channel_month", channels, "total_orders", MONTH_AND_CHANNEL),
         Output("analytics_sku_performance", performance, "total_units_sold", best_sellers_first()),
         Output("analytics_cohort_retention", retention, "customers_active", COHORT_AND_AGE),

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,6 +52,17 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def bulky_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The odd tables with a ledger of 20 MB. Its long logs are made up for the tests."""
+    rows, dice = odd_tables.build(), Random(0)
+    rows["order_ledger"] += [
+        tables.line(row_id=10**9 + number, transaction_log=f"note={dice.randbytes(10_000).hex()}")
+        for number in range(1_000)
+    ]
+    return tables.write_tables(tmp_path_factory.mktemp("bulky"), **rows)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"))

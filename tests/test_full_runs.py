@@ -1,5 +1,8 @@
 """The end-to-end runs and the command line, judged by the files that they leave."""
 
+import csv
+import gzip
+import io
 import json
 
 import pytest
@@ -37,6 +40,32 @@ def test_a_rerun_of_the_extract_replaces_every_file(spark, small_dir, odd_dir, t
     assert len(read_csv_report(tmp_path / "join_quality_report.csv")) == 4
 
 
+def test_a_large_extract_compresses_its_order_lines(spark, bulky_dir, tmp_path):
+    def unpacked(name):
+        parts = (tmp_path / name).glob("part-*")
+        return [io.StringIO(gzip.decompress(part.read_bytes()).decode()) for part in parts]
+
+    def logs(records):
+        return sorted((int(row["row_id"]), row["transaction_log"] or "") for row in records)
+
+    manifest = etl_full_run(spark, bulky_dir, str(tmp_path))
+    assert_matches_sql(manifest, specification("etl_full_run"), bulky_dir)
+    master = logs(JOBS["build_master"](spark, bulky_dir).collect())
+    lines = logs(JOBS["clean_transactions"](spark, bulky_dir).collect())
+    for name, expected in {"master_transactions": master, "transactions_clean": lines}.items():
+        as_csv = (row for part in unpacked(f"{name}.csv") for row in csv.DictReader(part))
+        assert logs(as_csv) == expected
+    as_json = (json.loads(line) for part in unpacked("master_transactions.json") for line in part)
+    assert logs(as_json) == master
+    assert len(read_csv_report(tmp_path / "etl_manifest.csv")) == 12
+
+
+def test_an_unknown_compression_stops_the_extract_before_it_writes(spark, empty_dir, tmp_path):
+    with pytest.raises(ValueError, match="compression"):
+        etl_full_run(spark, empty_dir, str(tmp_path), compression="zip")
+    assert not list(tmp_path.iterdir())
+
+
 def test_only_a_complete_run_has_a_manifest(spark, small_dir, tmp_path, monkeypatch):
     write = Output.write
 
