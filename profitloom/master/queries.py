@@ -18,7 +18,7 @@ from profitloom.master.table import attach_customers, master_rows
 from profitloom.operators.sizing import spread
 from profitloom.products.catalog import product_dimension
 from profitloom.sources import Sources
-from profitloom.storage.sinks import read_export, write_export
+from profitloom.storage.sinks import choose_compression, read_export, write_export
 from profitloom.storage.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -43,10 +43,14 @@ def _master(sources: Sources) -> DataFrame:
     return master_rows(sources.ledger, customers, product_dimension(sources.catalog))
 
 
-def _export(master: DataFrame, output_dir: str | None, file_format: str) -> DataFrame:
+def _export(
+    sources: Sources, output_dir: str | None, file_format: str, compression: str | None
+) -> DataFrame:
+    compression = choose_compression(sources.ledger, compression)
+    master = _master(sources)
     spark = master.sparkSession
     output_dir = output_dir or new_folder(spark, "export")
-    path = write_export(master, output_dir, "master_transactions", file_format)
+    path = write_export(master, output_dir, "master_transactions", file_format, compression)
     return read_export(spark, path, master.schema).select(*EXPORT_CHECK_COLUMNS)
 
 
@@ -138,14 +142,26 @@ def dropped_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_master_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
-    """Export the whole master table as CSV, and return key columns as they read back."""
-    return _export(_master(Sources(spark, data_dir)), output_dir, "csv")
+    """Export the whole master table as CSV, and return key columns as they read back.
+
+    ``compression`` is gzip or none. By default the files are compressed if the ledger is large.
+    """
+    return _export(Sources(spark, data_dir), output_dir, "csv", compression)
 
 
 def export_master_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
-    """Export the whole master table as JSON Lines, and return key columns as they read back."""
-    return _export(_master(Sources(spark, data_dir)), output_dir, "json")
+    """Export the whole master table as JSON Lines, and return key columns as they read back.
+
+    ``compression`` is gzip or none. By default the files are compressed if the ledger is large.
+    """
+    return _export(Sources(spark, data_dir), output_dir, "json", compression)
