@@ -15,7 +15,7 @@ from profitloom.sources.schemas import LEDGER
 from profitloom.sources.sqlite import row_across_files
 from profitloom.storage.files import create_marker, exists, join_path, list_names
 from profitloom.storage.state import StateTable
-from profitloom.storage.workspace import materialize
+from profitloom.storage.workspace import COMPACT, materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ class StoredMaster:
         if not exists(self._spark, self._rows):
             # An empty copy keeps the columns known even while no month has any rows.
             rows.limit(0).write.parquet(self._schema, mode="append")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **COMPACT)
         writer.parquet(self._rows, mode="overwrite", partitionBy=["order_month", "load_id"])
 
     def refresh(self, ledger: DataFrame, customers: DataFrame, products: DataFrame) -> bool:

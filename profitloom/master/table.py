@@ -7,7 +7,7 @@ give its customer id.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.master.ledger import valid_lines
+from profitloom.master.ledger import line_amounts, valid_lines
 from profitloom.master.profiles import unlocked_customers
 from profitloom.operators.joins import lookup, suffix_clashes
 
@@ -37,10 +37,13 @@ def master_rows(ledger: DataFrame, customers: DataFrame, products: DataFrame) ->
     customers = suffix_clashes(customers, lines.columns, "customer_id", "_customer")
     products = products.select("product_id", *PRODUCT_COLUMNS)
     products = suffix_clashes(products, lines.columns + customers.columns, "product_id", "_sku")
+    # The amounts hardly compress, so they are worked out after the shuffles.
+    amounts = line_amounts()
+    master = lines.drop(*amounts)
     # The narrow product columns go first, so that the wide customer columns aren't shuffled again.
-    master = lines
     for dimension, key in ((products, "product_id"), (customers, "customer_id")):
         master = lookup(master, dimension, key, spread_by=["row_id"], probe=ledger)
+    master = master.withColumns(amounts)
     return master.select(*dict.fromkeys(lines.columns + customers.columns + products.columns))
 
 

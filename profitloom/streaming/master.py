@@ -5,9 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from profitloom.incremental.master import StoredMaster
 from profitloom.master.ledger import rejected_lines
-from profitloom.master.table import master_rows
+from profitloom.master.table import PRODUCT_COLUMNS, master_rows
 from profitloom.storage.files import join_path
-from profitloom.storage.workspace import materialize
+from profitloom.storage.workspace import COMPACT, materialize
 from profitloom.streaming.feed import LedgerFeed
 
 
@@ -22,8 +22,10 @@ class LiveMaster:
 
     def start(self, feed: LedgerFeed, customers: DataFrame, products: DataFrame) -> StreamingQuery:
         """Start or resume. The dimensions are fixed until the next start."""
-        customers = materialize(customers, "customers")
-        products = materialize(products, "products")
+        # A copy that outgrows the broadcast limit costs a shuffle of every line that arrives.
+        customers = materialize(customers, "customers", **COMPACT)
+        products = products.select("product_id", *PRODUCT_COLUMNS)
+        products = materialize(products, "products", **COMPACT)
 
         def store(ledger: DataFrame, batch: int) -> None:
             self._master.write_load(master_rows(ledger, customers, products), batch)

@@ -1,6 +1,7 @@
 """Streams give the batch result, whatever the batches and however often they are stopped."""
 
 import os
+import re
 import time
 from datetime import date
 from random import Random
@@ -10,7 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from profitloom.incremental.master import StoredMaster
+from profitloom.master.profiles import customer_dimension
+from profitloom.master.table import PRODUCT_COLUMNS, master_rows
+from profitloom.products.catalog import product_dimension
+from profitloom.sources import Sources
 from profitloom.specs import expand, specification
+from profitloom.storage import workspace
 from profitloom.storage.state import StateTable
 from profitloom.streaming import jobs
 from profitloom.streaming.feed import LedgerFeed
@@ -18,6 +24,7 @@ from profitloom.streaming.master import LiveMaster
 from profitloom.streaming.totals import LiveBuyers, LiveChannelMonths, LiveDailyRevenue
 from tests.support import odd_tables, tables
 from tests.support.comparison import assert_matches_sql, assert_rows
+from tests.support.plans import physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,6 +78,27 @@ def test_master_rows_are_appended_exactly_once(spark, odd_dir, table_dir, replay
     assert_matches_sql(live.read_quarantine().drop("load_id"), expand(rejects), odd_dir)
 
 
+def test_the_live_master_is_stored_compactly(spark, odd_dir, tmp_path, monkeypatch):
+    feed, kept = LedgerFeed(spark, str(tmp_path / "feed")), tmp_path / "kept"
+    Sources(spark, odd_dir).ledger.write.parquet(feed.folder)
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(kept))
+    jobs.follow_master(feed, str(kept), odd_dir).awaitTermination()
+    for folder in ("master/rows/*/*", "profitloom/customers-*", "profitloom/products-*"):
+        files = [pq.read_metadata(file) for file in kept.glob(f"{folder}/*.parquet")]
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    products = next(kept.glob("profitloom/products-*/*.parquet"))
+    assert pq.read_schema(products).names == ["product_id", *PRODUCT_COLUMNS]
+
+
+def test_line_amounts_are_not_shuffled_to_the_dimensions(spark, odd_dir):
+    sources = Sources(spark, odd_dir)
+    dimensions = customer_dimension(sources.profiles), product_dimension(sources.catalog)
+    plan = physical_plan(master_rows(sources.ledger, *dimensions))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+    assert "transaction_log" in shuffled
+    assert not re.findall("line_revenue|line_cogs|line_margin", shuffled)
+
+
 def test_channel_months_count_distinct_values_across_batches(spark, odd_dir, table_dir, replay):
     replay(lambda feed: jobs.follow_channels(feed, table_dir, odd_dir))
     months = LiveChannelMonths(spark, table_dir).read()
