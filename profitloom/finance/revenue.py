@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from profitloom.functions.dates import day_of, month_from_index, month_index
 from profitloom.functions.numbers import total
 from profitloom.functions.text import fold_label
-from profitloom.operators.joins import with_scalars
+from profitloom.operators.joins import salt_hot_keys, with_scalars
+from profitloom.operators.sizing import part_count
 from profitloom.storage.workspace import materialize
 
 CUBE_LABELS = ("category", "ship_region", "shipping_provider")
 
+# The compressed input whose orders one task tells apart; their cells take far more in memory.
+_CUBE_PART_BYTES = 4 * 2**20
+
 # Splits whose fit differs by less than this share of a series' energy differ by rounding only.
 _TIE_TOLERANCE = 1e-14
 
@@ -101,28 +105,43 @@ def margin_cube(lines: DataFrame) -> DataFrame:
 
     ``rolled_up`` has one bit per label that is summed over and shown as ``(all)``.
 
-    Lines are first summed per order and labels, so only those sums are copied to the eight cells.
-    Orders are then told apart by aggregation, which spreads a much reused order id over tasks.
+    Lines are dealt out by order, to more tasks the larger the input is. Each task counts its own
+    orders in the eight cells, and those counts add up. Only a much reused order id is spread over
+    several tasks, and told apart afterwards.
     """
-    labels = (F.coalesce(name, F.lit("(none)")).alias(name) for name in CUBE_LABELS)
+    labels = {name: F.coalesce(name, F.lit("(none)")) for name in CUBE_LABELS}
     amounts = {
-        "revenue": "line_revenue",
-        "margin": "line_margin",
-        "shipping_cost": "shipping_cost",
+        "revenue": F.col("line_revenue"),
+        "margin": F.col("line_margin"),
+        "shipping_cost": F.col("shipping_cost"),
         "returned_revenue": F.when(F.col("return_flag") == 1, F.col("line_revenue")),
     }
-    orders = lines.groupBy("order_id", *labels).agg(
-        F.count("*").alias("line_count"),
-        *(F.sum(amount).alias(name) for name, amount in amounts.items()),
+    salted = salt_hot_keys(
+        lines, "order_id", ["row_id", *CUBE_LABELS], lambda rows: rows.withColumns(labels | amounts)
+    )
+    parts = part_count(lines, _CUBE_PART_BYTES, lines.sparkSession.sparkContext.defaultParallelism)
+    dealt = salted.withColumn("route", F.xxhash64("order_id", "salt")).repartition(parts, "route")
+    # With the route among their keys, the next two aggregations need no shuffle of their own.
+    order = ("route", "order_id", "salt")
+    orders = dealt.groupBy(*order, *CUBE_LABELS).agg(
+        F.count("*").alias("line_count"), *(F.sum(name).alias(name) for name in amounts)
+    )
+    shown = (
+        F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).otherwise("(all)").alias(name)
+        for name, bit in zip(CUBE_LABELS, (4, 2, 1), strict=True)
+    )
+    cells = (
+        orders.withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .groupBy(*order, "rolled_up", *shown)
+        .agg(*(F.sum(name).alias(name) for name in ("line_count", *amounts)))
     )
-    cells = orders.cube(*CUBE_LABELS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    whole_orders = F.count(F.when(F.col("salt").isNull(), F.col("order_id")))
+    split_orders = F.count_distinct(F.when(F.col("salt").isNotNull(), F.col("order_id")))
+    return cells.groupBy("rolled_up", *CUBE_LABELS).agg(
         F.sum("line_count").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
+        (whole_orders + split_orders).alias("order_count"),
         *(total(name).alias(name) for name in amounts),
     )
-    shown = (F.coalesce(name, F.lit("(all)")).alias(name) for name in CUBE_LABELS)
-    return cells.select("rolled_up", *shown, "line_count", "order_count", *amounts)
 
 
 def order_value_spread(lines: DataFrame, accuracy: int = 2_000) -> DataFrame:
